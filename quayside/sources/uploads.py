@@ -1,0 +1,17 @@
+"""The register of uploads: one row per file that reached the landing folder, unique by ``file_id``."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quayside.operators.joins import lookup_join
+
+
+def select_uploads(landed_files: DataFrame, file_kind: str, write_mode: str | None = None) -> DataFrame:
+    """The uploads of one kind (``avro``, ``csv``) and, if given, one mode (``append``, ``truncate``)."""
+    uploads = landed_files.where(F.col("file_kind") == file_kind)
+    return uploads if write_mode is None else uploads.where(F.col("write_mode") == write_mode)
+
+
+def rows_of_uploads(rows: DataFrame, uploads: DataFrame, *upload_columns: str) -> DataFrame:
+    """The records or lines that belong to ``uploads``, with the named columns of their upload."""
+    return lookup_join(rows, uploads.select("file_id", *upload_columns), ["file_id"], "inner")
