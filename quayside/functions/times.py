@@ -20,6 +20,11 @@ def span_micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def shifted(instant: Column, by: timedelta) -> Column:
+    """The instant moved by elapsed time. Adding an interval would follow the session's daylight saving."""
+    return F.timestamp_micros(F.unix_micros(instant) + by // timedelta(microseconds=1))
+
+
 def window_number(instant: Column, size: timedelta) -> Column:
     """How many whole windows lie between the epoch and ``instant``; negative before 1970."""
     return F.call_function("div", _floor_micros(instant, size), F.lit(span_micros(size)))

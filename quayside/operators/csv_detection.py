@@ -1,26 +1,43 @@
 """Column types of CSV lines, detected from every value rather than from a sample."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_fields import split_fields, typed_value
+from quayside.operators.sizing import spread_if_small
 from quayside.sources.schema_files import FIELD_TYPES
 
-# Narrowest first: a column gets the first of these that fits all its values, and otherwise STRING.
-CANDIDATE_TYPES = ["INT64", "FLOAT64", "BOOL", "TIMESTAMP"]
+# Sets of types as bits, narrowest first. Every integer is also a FLOAT64; no other types overlap.
+_TYPE_BITS = {"INT64": 0b0011, "FLOAT64": 0b0010, "BOOL": 0b0100, "TIMESTAMP": 0b1000, "STRING": 0b0000}
 
 
 def detect_types(lines: DataFrame, *per: str) -> DataFrame:
     """The ``detected_type`` and ``value_count`` of each ``column_pos``, overall or within groups.
 
-    Lines with broken quoting are skipped, empty fields are no values, and a column without values is text.
+    A column gets the narrowest type that fits all its values. Lines with broken quoting are skipped, empty
+    fields are no values, and a column without values is text.
     """
+    fields = F.posexplode(split_fields(F.col("line"))).alias("position", "value")
     value = F.col("value")
-    values = lines.select(*per, F.posexplode(split_fields(F.col("line"))).alias("position", "value"))
-    fits = [
-        F.when(F.bool_and(F.when(value != "", typed_value(value, FIELD_TYPES[name]).isNotNull())), name)
-        for name in CANDIDATE_TYPES
-    ]
-    return values.groupBy(*per, (F.col("position") + 1).alias("column_pos")).agg(
-        F.coalesce(*fits, F.lit("STRING")).alias("detected_type"), F.count_if(value != "").alias("value_count")
+    shared_bits = F.bit_and(F.when(value != "", _fitting_types(value)))
+    names = [F.when(shared_bits == bits, name) for name, bits in _TYPE_BITS.items()]
+    return (
+        spread_if_small(lines)
+        .select(*per, fields)
+        .groupBy(*per, (F.col("position") + 1).alias("column_pos"))
+        .agg(F.coalesce(*names, F.lit("STRING")).alias("detected_type"), F.count_if(value != "").alias("value_count"))
+    )
+
+
+def _fitting_types(value: Column) -> Column:
+    """The types that a value can be read as. Its last character leaves at most two worth trying."""
+
+    def first_fit(*names: str) -> Column:
+        tries = [F.when(typed_value(value, FIELD_TYPES[name]).isNotNull(), _TYPE_BITS[name]) for name in names]
+        return F.coalesce(*tries, F.lit(_TYPE_BITS["STRING"]))
+
+    return (
+        F.when(value.endswith("Z"), first_fit("TIMESTAMP"))
+        .when(value.endswith("e") | value.endswith("E"), first_fit("BOOL"))
+        .otherwise(first_fit("INT64", "FLOAT64"))
     )

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import printed_pair
-from quayside.functions.times import window_last_instant, window_start
+from quayside.functions.times import window_end, window_last_instant, window_start
 from quayside.operators.joins import LookupTable, lookup_join
-from quayside.operators.snapshots import newest_snapshot, snapshot_maps, snapshot_per_period, snapshots_used_by
-from quayside.operators.timeline import with_latest_instant
-from quayside.scratch import materialize
+from quayside.operators.snapshots import newest_snapshot, snapshot_maps
+from quayside.operators.timeline import AsOfIndex, TimedRows
 from quayside.sinks.quarantine import Quarantine
 
 
@@ -56,8 +55,9 @@ def enrich_as_of(
     load_id: str | None = None,
 ) -> DataFrame:
     """Enrich each message from the latest snapshot at or before ``time``, named in ``snapshot_ts``."""
-    assigned = with_latest_instant(messages, time, snapshots.select("snapshot_ts"), "snapshot_ts")
-    return _enrich_from_assigned(assigned, snapshots, repeats, load_id)
+    index = AsOfIndex(messages, time, snapshots, "snapshot_ts")
+    maps = snapshot_maps(index.history_in_use(), repeats, load_id)
+    return KeyValueMap(maps, ["snapshot_ts"]).enrich(index.matched_rows())
 
 
 def enrich_by_window(
@@ -68,31 +68,34 @@ def enrich_by_window(
     repeats: Quarantine | None = None,
     load_id: str | None = None,
 ) -> DataFrame:
-    """Enrich each message from the snapshot of its window; see :func:`with_window_snapshot`."""
-    assigned = with_window_snapshot(messages, F.col("publish_ts"), snapshots, window, refresh)
-    return _enrich_from_assigned(assigned, snapshots, repeats, load_id)
+    """Enrich each message from the snapshot of its window of ``publish_ts``; see :func:`choose_snapshots`."""
+    windowed = with_windows(messages, F.col("publish_ts"), window, refresh)
+    chosen = choose_snapshots(windowed, snapshots, refresh)
+    maps = snapshot_maps(chosen.pick_from(snapshots, "snapshot_ts"), repeats, load_id)
+    return KeyValueMap(maps, ["snapshot_ts"]).enrich(lookup_join(windowed, chosen.rows, ["refresh_start"]))
 
 
-def with_window_snapshot(
-    rows: DataFrame, time: Column, snapshots: DataFrame, window: timedelta, refresh: timedelta
-) -> DataFrame:
-    """Add each row's ``window_start``, ``refresh_start`` and ``snapshot_ts``.
-
-    A whole window sees one snapshot: the latest of the refresh period that holds the window's last instant.
-    It may be newer than the row. If that period has no snapshot, no other stands in for it.
-    """
-    windowed = rows.withColumns(
+def with_windows(rows: DataFrame, time: Column, window: timedelta, refresh: timedelta) -> DataFrame:
+    """Add ``window_start``, and the ``refresh_start`` of the period that holds the window's last instant."""
+    return rows.withColumns(
         {
             "window_start": window_start(time, window),
             "refresh_start": window_start(window_last_instant(time, window), refresh),
         }
     )
-    # Stored, so that a snapshot which arrives meanwhile cannot change the choice between two readings.
-    return lookup_join(windowed, materialize(snapshot_per_period(snapshots, refresh)), ["refresh_start"])
 
 
-def _enrich_from_assigned(
-    messages: DataFrame, snapshots: DataFrame, repeats: Quarantine | None, load_id: str | None
-) -> DataFrame:
-    maps = snapshot_maps(snapshots_used_by(snapshots, messages), repeats, load_id)
-    return KeyValueMap(maps, ["snapshot_ts"]).enrich(messages)
+def choose_snapshots(windowed: DataFrame, snapshots: DataFrame, refresh: timedelta) -> TimedRows:
+    """The ``snapshot_ts`` for each ``refresh_start`` that occurs in ``windowed``.
+
+    A whole window sees one snapshot: the latest of the refresh period in which the window ends. It may be
+    newer than a message. If that period has no snapshot, no other stands in for it.
+    """
+    periods = TimedRows.store(windowed.select("refresh_start").distinct(), F.array("refresh_start"))
+    taken = F.col("snapshot_ts")
+    latest = (
+        snapshots.where((taken >= periods.first) & (taken < window_end(periods.last, refresh)))
+        .groupBy(window_start(taken, refresh).alias("refresh_start"))
+        .agg(F.max(taken).alias("snapshot_ts"))
+    )
+    return TimedRows.store(latest.join(periods.rows, "refresh_start", "left_semi"), F.array(taken))

@@ -1,18 +1,19 @@
-"""Joins of many rows to a table with one row per key, safe against hot keys and large tables."""
+"""Joins of many rows to a table with one or a few rows per key, safe against hot keys and large tables."""
 
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from quayside.operators.sizing import estimated_bytes, row_bytes
 from quayside.scratch import materialize_measured
 from quayside.sources.generated import literal_table
 
 # The sample only decides how keys are spread over tasks; every row takes part in the join.
 HOT_KEY_SAMPLE_FRACTION = 0.01
-_FIELD_BYTES = 8
+# Spark's threshold is meant for compressed file sizes. Measured rows may take this many times as much.
+COMPRESSION_ALLOWANCE = 4
 
 
 class LookupTable:
@@ -26,11 +27,10 @@ class LookupTable:
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
         limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        size = _estimated_bytes(table)
-        if size > limit:
-            table, size = materialize_measured(table, _row_bytes(table))
-        self._table = table
-        self._fits_broadcast = size <= limit
+        self._table, self._fits_broadcast = table, estimated_bytes(table) <= limit
+        if not self._fits_broadcast:
+            self._table, size = materialize_measured(table, row_bytes(table))
+            self._fits_broadcast = size <= limit * COMPRESSION_ALLOWANCE
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -79,16 +79,3 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     counts, total = materialize_measured(sample.groupBy("key_hash").count(), F.col("count"))
     hot = counts.where(F.col("count") * half_tasks > total).collect()
     return {hashed: math.ceil(count * half_tasks / total) for hashed, count in hot}
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _row_bytes(table: DataFrame) -> Column:
-    """Roughly what a row takes in memory, which compressed file sizes do not tell."""
-    size = F.lit(_FIELD_BYTES * (len(table.columns) + 1)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType | T.ArrayType | T.MapType | T.StructType):
-            size += F.coalesce(F.octet_length(table[field.name].cast("string")), F.lit(0))
-    return size

@@ -3,14 +3,12 @@
 Snapshots are rows of ``snapshot_ts``, ``lookup_key`` and ``lookup_value``. The rows that share a time are
 one reload. Its map leaves out null keys, and also every key that it holds more than once, since there is
 no telling which value is meant. A key that a map lacks is absent, whatever earlier maps said.
+A snapshot must appear in its source all at once and never change afterwards.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.times import window_start
 from quayside.operators.joins import lookup_join
 from quayside.scratch import materialize
 from quayside.sinks.quarantine import Quarantine
@@ -18,24 +16,23 @@ from quayside.sinks.quarantine import Quarantine
 ENTRY_KEY = ["snapshot_ts", "lookup_key"]
 
 
-def key_entries(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot and key, with the number of its ``copies`` and, if that is 1, its value."""
-    return (
-        snapshots.where(F.col("lookup_key").isNotNull())
-        .groupBy(ENTRY_KEY)
-        .agg(F.count("*").alias("copies"), F.max("lookup_value").alias("lookup_value"))
-    )
+def key_copies(snapshots: DataFrame) -> DataFrame:
+    """How many ``copies`` of each key each snapshot holds."""
+    return snapshots.where(F.col("lookup_key").isNotNull()).groupBy(ENTRY_KEY).agg(F.count("*").alias("copies"))
 
 
 def snapshot_maps(
     snapshots: DataFrame, repeats: Quarantine | None = None, load_id: str | None = None
 ) -> DataFrame:
-    """The entries of each snapshot's map. Repeated keys are reported to ``repeats``, if given."""
-    entries = key_entries(snapshots)
+    """The entries of each snapshot's map. Repeated keys are reported to ``repeats``, if given.
+
+    Only the keys are shuffled. The repeated ones are usually few, and are then filtered out in place.
+    """
+    repeated = materialize(key_copies(snapshots).where(F.col("copies") > 1))
     if repeats is not None:
-        entries = materialize(entries)
-        repeats.put(entries.where(F.col("copies") > 1).drop("lookup_value"), load_id)
-    return entries.where(F.col("copies") == 1).drop("copies")
+        repeats.put(repeated, load_id)
+    keyed = snapshots.where(F.col("lookup_key").isNotNull())
+    return lookup_join(keyed, repeated.select(ENTRY_KEY), ENTRY_KEY, "left_anti")
 
 
 def newest_snapshot(snapshots: DataFrame) -> DataFrame:
@@ -44,22 +41,6 @@ def newest_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("snapshot_ts") == F.timestamp_micros(F.lit(newest).cast("bigint")))
 
 
-def snapshots_used_by(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
-    """The snapshots that ``rows`` name in ``snapshot_ts``. The scan is limited to their span of time."""
-    used = materialize(rows.select("snapshot_ts").distinct())
-    span = used.agg(F.unix_micros(F.min("snapshot_ts")), F.unix_micros(F.max("snapshot_ts"))).first()
-    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
-    in_span = snapshots.where(F.col("snapshot_ts").between(first, last))
-    return lookup_join(in_span, used, ["snapshot_ts"], "left_semi")
-
-
-def snapshot_per_period(snapshots: DataFrame, refresh: timedelta) -> DataFrame:
-    """The latest ``snapshot_ts`` within each epoch-aligned refresh period that has one."""
-    return snapshots.groupBy(window_start(F.col("snapshot_ts"), refresh).alias("refresh_start")).agg(
-        F.max("snapshot_ts").alias("snapshot_ts")
-    )
-
-
 def check_keys(snapshots: DataFrame) -> DataFrame:
     """Per snapshot, how many keys are null, repeated or contradictory, and whether it is a proper map."""
     copies = F.col("copies")

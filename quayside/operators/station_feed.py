@@ -10,70 +10,97 @@ from pyspark.sql import functions as F
 from quayside.functions.evaluation import evaluated_once
 from quayside.functions.json_values import json_type, parse_object
 from quayside.functions.text import printed_pair
+from quayside.operators.sizing import spread_if_small
+from quayside.scratch import materialize
 from quayside.sinks.quarantine import Quarantine
 
 OK = "ok"
 
 _STATIONS_PATH = "$.data.stations"
 _STATIONS_AS_TEXT = "data struct<stations: array<map<string,string>>>"
+_PREVIEW_LINES = 64
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add a ``verdict`` and, for usable lines, the ``station_count``.
 
-    The verdict is the first that applies of ``bad_json``, ``no_path``, ``not_array``, ``bad_element``, ``ok``.
+    The verdicts, in the order tried, are ``bad_json``, ``no_path``, ``not_array``, ``bad_element``, ``ok``.
     """
     station_count = F.when(F.col("verdict") == OK, F.size("_stations"))
     return _parsed(lines).select(*lines.columns, "verdict", station_count.alias("station_count"))
 
 
-def quarantine_unusable(lines: DataFrame, rejects: Quarantine, load_id: str | None = None) -> None:
-    """Store the lines that are not usable, unchanged, with their verdict."""
-    rejects.put(judge_lines(lines).where(F.col("verdict") != OK).drop("station_count"), load_id)
-
-
-def stations(lines: DataFrame, with_texts: bool = False) -> DataFrame:
-    """One row per station, with its ``station_pos`` from 0 and its fields as the variant map ``station``.
-
-    Variants keep JSON types but not the order of nested names, so ``with_texts`` parses the line a second
-    time to add the fields as the text map ``station_texts``.
+def station_field(name: str) -> Column:
+    """For :func:`stations`: the variant in the field of exactly that name, or null if it is missing."""
+    return F.try_element_at("_station.variants", F.lit(name))
+
+
+def stations(
+    lines: DataFrame,
+    *columns: Column,
+    with_texts: bool = False,
+    rejects: Quarantine | None = None,
+    load_id: str | None = None,
+) -> DataFrame:
+    """One row per station, with its ``station_pos`` from 0 and ``columns`` built on :func:`station_field`.
+
+    Variants keep JSON types but not the order of nested names, so ``with_texts`` uses a second parser to add
+    all fields as the text map ``texts``. With ``rejects``, the unusable lines are stored there, unchanged and
+    with their verdict. They ride along with the stations until then, so that no line is parsed again.
     """
     kept = [name for name in lines.columns if name != "line"]
-    views = [F.col("_stations").alias("station")]
+    is_usable = F.col("verdict") == OK
+    views = [F.col("_stations").alias("variants")]
     if with_texts:
-        views.append(F.from_json("line", _STATIONS_AS_TEXT)["data"]["stations"].alias("station_texts"))
-    return (
+        views.append(F.from_json("line", _STATIONS_AS_TEXT)["data"]["stations"].alias("texts"))
+        columns = (*columns, F.col("_station.texts"))
+    each_station = F.posexplode_outer(F.when(is_usable, F.arrays_zip(*views))).alias("station_pos", "_station")
+    flat = (
         _parsed(lines)
-        .where(F.col("verdict") == OK)
-        .select(*kept, F.posexplode(F.arrays_zip(*views)).alias("station_pos", "_views"))
-        .select(*kept, "station_pos", "_views.*")
+        .withColumn("_rejected", F.when(~is_usable, F.col("line")))
+        .select(*kept, "verdict", "_rejected", each_station)
+        .select(*kept, "verdict", F.col("_rejected").alias("line"), "station_pos", *columns)
     )
+    if rejects is not None:
+        flat = materialize(flat)
+        rejects.put(flat.where(~is_usable).select(*lines.columns, "verdict"), load_id)
+    return flat.where(F.col("station_pos").isNotNull()).drop("verdict", "line")
 
 
-def station_field(name: str) -> Column:
-    """The variant in the field of exactly that name, for rows from :func:`stations`; null if it is missing."""
-    return F.try_element_at("station", F.lit(name))
-
-
-def station_fields(lines: DataFrame) -> DataFrame:
+def station_fields(lines: DataFrame, rejects: Quarantine | None = None) -> DataFrame:
     """One row per field of every station, whatever its name, as text and as a ``printed`` line."""
-    flat = stations(lines, with_texts=True).drop("station")
     return (
-        flat.select("*", F.explode("station_texts").alias("field_name", "field_value"))
-        .drop("station_texts")
+        stations(lines, with_texts=True, rejects=rejects)
+        .select("*", F.explode("texts").alias("field_name", "field_value"))
+        .drop("texts")
         .withColumn("printed", printed_pair(F.col("field_name"), " : ", F.col("field_value")))
     )
 
 
+def station_field_count() -> Column:
+    """For :func:`stations`: how many fields the station has."""
+    return F.size("_station.variants")
+
+
 def first_station_fields(lines: DataFrame, *order_by: str) -> DataFrame:
-    """Preview a feed by the fields of the first station of the first usable line that has one."""
-    first_line = judge_lines(lines).where(F.col("station_count") > 0).orderBy(*order_by).limit(1)
-    return station_fields(first_line.select(lines.columns)).where(F.col("station_pos") == 0).drop("station_pos")
+    """Preview a feed by the fields of the first station of the first usable line that has one.
+
+    That line is nearly always among the first few, so the rest is parsed only if it is not.
+    """
+
+    def first_usable(candidates: DataFrame) -> DataFrame:
+        with_stations = judge_lines(candidates).where(F.col("station_count") > 0)
+        return with_stations.orderBy(*order_by).limit(1).select(lines.columns)
+
+    found = materialize(first_usable(lines.orderBy(*order_by).limit(_PREVIEW_LINES)))
+    if found.isEmpty():
+        found = first_usable(lines)
+    return station_fields(found).where(F.col("station_pos") == 0).drop("station_pos")
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """How often, in how many lines and from when to when each field name occurs with each JSON type."""
-    fields = stations(lines).select("line_id", "fetched_ts", F.explode("station").alias("field_name", "value"))
+    fields = stations(lines, F.explode("_station.variants").alias("field_name", "value"))
     return fields.groupBy("field_name", json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("occurrences"),
         F.count_distinct("line_id").alias("line_count"),
@@ -95,7 +122,8 @@ def _parsed(lines: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        lines.withColumn("_document", evaluated_once(parse_object(F.col("line"))))
+        spread_if_small(lines)
+        .withColumn("_document", evaluated_once(parse_object(F.col("line"))))
         .withColumn("_stations", evaluated_once(as_objects))
         .withColumn("verdict", verdict)
     )

@@ -1,15 +1,77 @@
-"""Looking back in time without sorting a whole history in one task."""
+"""Looking back in time without sorting or scanning a whole history."""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.times import window_number, window_start
-from quayside.operators.joins import lookup_join
+from quayside.functions.times import shifted, window_number, window_start
+from quayside.operators.joins import LookupTable, lookup_join
+from quayside.scratch import materialize_observed
 
 _SEARCH_SLOT = timedelta(minutes=1)
+_RECENT_PAST = timedelta(hours=1)
+
+
+@dataclass(frozen=True)
+class TimedRows:
+    """Stored ``rows`` that name some ``instants``, of which the ``first`` and ``last`` are known as literals."""
+
+    rows: DataFrame
+    instants: Column
+    first: Column
+    last: Column
+
+    @classmethod
+    def store(cls, rows: DataFrame, instants: Column) -> TimedRows:
+        """Store rows, each with an array of ``instants``, and note the span of those in the same pass."""
+        stored, span = materialize_observed(
+            rows,
+            first=F.unix_micros(F.min(F.array_min(instants))),
+            last=F.unix_micros(F.max(F.array_max(instants))),
+        )
+        first, last = (F.timestamp_micros(F.lit(span[end]).cast("bigint")) for end in ("first", "last"))
+        return cls(stored, instants, first, last)
+
+    def pick_from(self, history: DataFrame, time: str) -> DataFrame:
+        """The rows of ``history`` at one of the instants. Its scan skips everything outside their span."""
+        wanted = self.rows.select(F.explode(self.instants).alias(time))
+        return lookup_join(history.where(F.col(time).between(self.first, self.last)), wanted, [time], "left_semi")
+
+
+class AsOfIndex:
+    """Finds, for the ``time`` of each of ``rows``, the latest ``instant`` of a history at or before it.
+
+    This as-of match needs neither a range join nor a sort of the rows. The index holds, for each minute in
+    use, its own instants and the last one before it, and every row looks up its minute.
+    """
+
+    def __init__(self, rows: DataFrame, time: Column, history: DataFrame, instant: str) -> None:
+        self._rows, self._time, self._history, self._instant = rows, time, history, instant
+        asked = TimedRows.store(rows.select(_slot(time)).dropna().distinct(), F.array("_slot"))
+        known = _instants_around(history.select(F.col(instant).alias("_instant")), asked).distinct()
+        slots = (
+            known.select("_instant", _slot(F.col("_instant")))
+            .unionByName(asked.rows, allowMissingColumns=True)
+            .groupBy("_slot")
+            .agg(F.collect_list("_instant").alias("_within"), F.bool_or(F.isnull("_instant")).alias("_asked"))
+        )
+        index = with_previous(slots, [], "_slot", F.array_max("_within"), "_before").where("_asked").drop("_asked")
+        self._index = TimedRows.store(index, F.array_append("_within", F.col("_before")))
+
+    def matched_rows(self) -> DataFrame:
+        """The rows with their instant added, which is null for those that are older than the history."""
+        indexed = LookupTable(self._index.rows, ["_slot"]).join(self._rows.select("*", _slot(self._time)))
+        in_own_slot = F.array_max(F.filter("_within", lambda candidate: candidate <= self._time))
+        return indexed.select(*self._rows.columns, F.coalesce(in_own_slot, "_before").alias(self._instant))
+
+    def history_in_use(self) -> DataFrame:
+        """The part of the history that was in force during the minutes of the rows."""
+        return self._index.pick_from(self._history, self._instant)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str) -> DataFrame:
@@ -25,7 +87,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: Column
 
     key_day = [*keys, "_day"]
     dated = rows.withColumn("_day", window_number(F.col(time), timedelta(days=1)))
-    closing = dated.groupBy(key_day).agg(F.max_by(value, F.when(value.isNotNull(), F.col(time))).alias("_last"))
+    last_of_day = F.max_by(value, F.when(value.isNotNull(), F.col(time)))
+    closing = dated.groupBy(key_day).agg(last_of_day.alias("_last"))
     opening = closing.select(*key_day, last_earlier(F.col("_last"), keys, "_day").alias("_inherited"))
     within_day = dated.withColumn("_same_day", last_earlier(value, key_day, time))
     return within_day.join(opening, key_day, "left").select(
@@ -33,24 +96,13 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: Column
     )
 
 
-def with_latest_instant(rows: DataFrame, time: Column, instants: DataFrame, name: str) -> DataFrame:
-    """Add the latest of ``instants`` (one timestamp column) that is at or before ``time``, or else null.
+def _slot(time: Column) -> Column:
+    return window_start(time, _SEARCH_SLOT).alias("_slot")
 
-    This as-of match needs neither a range join nor a sort of ``rows``. An index holds, for each minute in
-    use, its own instants and the last one before it, and every row looks up its minute.
-    """
-    instant = F.col(instants.columns[0])
-    known = instants.select(window_start(instant, _SEARCH_SLOT).alias("_slot"), instant.alias("_instant"))
-    slotted = rows.withColumn("_slot", window_start(time, _SEARCH_SLOT))
-    slots = (
-        known.unionByName(slotted.select("_slot"), allowMissingColumns=True)
-        .where(F.col("_slot").isNotNull())
-        .distinct()
-        .groupBy("_slot")
-        .agg(F.collect_list("_instant").alias("_within"))
-    )
-    index = with_previous(slots, [], "_slot", F.array_max("_within"), "_before")
-    in_own_slot = F.array_max(F.filter("_within", lambda candidate: candidate <= time))
-    return lookup_join(slotted, index, ["_slot"]).select(
-        *rows.columns, F.coalesce(in_own_slot, "_before").alias(name)
-    )
+
+def _instants_around(instants: DataFrame, slots: TimedRows) -> DataFrame:
+    """The instants that can matter to the slots. The distant past is read only if the recent one has none."""
+    instant = F.col("_instant")
+    candidates = instants.where(instant < shifted(slots.last, _SEARCH_SLOT))
+    recent = candidates.where(instant >= shifted(slots.first, -_RECENT_PAST))
+    return candidates if recent.where(instant <= slots.first).isEmpty() else recent

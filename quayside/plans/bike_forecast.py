@@ -47,9 +47,9 @@ def forecast_bikes(lines: DataFrame, cutoff: datetime, model: Table, scores: Tab
 
 def bike_readings(lines: DataFrame) -> DataFrame:
     """The greatest plausible ``bikes`` per station and poll, with the station's ``previous_bikes``."""
-    reported = stations(lines.select("fetched_ts", "line")).select(
+    reported = stations(
+        lines.select("fetched_ts", "line"),
         json_string(station_field("id")).alias("station_id"),
-        "fetched_ts",
         json_integer(station_field("bikes")).alias("bikes"),
     )
     readings = (

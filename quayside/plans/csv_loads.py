@@ -11,9 +11,11 @@ from quayside.functions.times import utc_date
 from quayside.operators.csv_detection import detect_types
 from quayside.operators.csv_records import OK, merge_schemas, parse_lines
 from quayside.operators.joins import lookup_join
+from quayside.operators.sizing import spread_if_small
 from quayside.operators.stamping import EVENT_SCHEMA
+from quayside.scratch import materialize
 from quayside.sinks.days import DAY, in_partitions, partition_values, replace_days
-from quayside.sinks.ledger import UploadLedger
+from quayside.sinks.ledger import PendingLoad, UploadLedger
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import SchemaMismatchError, Table
 from quayside.sources.schema_files import FIELD_TYPES
@@ -38,7 +40,7 @@ def load_with_quarantine(
     The table gets ``columns``, by default those of an event row, and each row's file and line number.
     """
     columns = columns or StructType.fromDDL(EVENT_SCHEMA)
-    parsed = parse_lines(rows_of_uploads(lines, uploads, "schema_name"), schemas, columns)
+    parsed = parse_lines(rows_of_uploads(spread_if_small(lines), uploads, "schema_name"), schemas, columns)
     is_good = F.col("verdict") == OK
     rejects.put(parsed.where(~is_good).select(*_LINE_ORIGIN, "line", "verdict"))
     table.append(parsed.where(is_good).select(*_LINE_ORIGIN, "record.*"))
@@ -94,19 +96,17 @@ def stage_uploads(lines: DataFrame, uploads: DataFrame, table: Table, ledger: Up
     The table is partitioned by the day an upload landed, so a run rewrites just the days that gain or lose
     an upload.
     """
-    uploads = uploads.select("file_id", "uri", "landed_ts", utc_date(F.col("landed_ts")).alias(DAY))
+
+    def load(pending: PendingLoad) -> None:
+        changes = materialize(_replaced_uploads(ledger.table.read(), pending.uploads))
+        # An interrupted run may have stored lines of any pending upload, so all their days are rewritten.
+        days = partition_values(changes.select(f"old.{DAY}").dropna().union(pending.uploads.select(DAY)))
+        kept = lookup_join(table.read().where(in_partitions(DAY, days)), changes.select("uri"), ["uri"], "left_anti")
+        added = rows_of_uploads(lines, changes.select("uri", "new.*"), "uri", DAY)
+        replace_days(table, kept.unionByName(added), days)
+
     table.create(f"uri string, line_no bigint, file_id bigint, line string, {DAY} date", [DAY])
-    with ledger.loading(uploads) as load:
-        earlier = lookup_join(ledger.table.read(), load.uploads.select("uri").distinct(), ["uri"], "left_semi")
-        rivals = _last_uploads(earlier).unionByName(load.uploads)
-        new_winners = _last_uploads(rivals).join(load.uploads, "file_id", "left_semi")
-        # Pending uploads count as outdated too, in case an interrupted run has stored some of their lines.
-        outdated = lookup_join(rivals, new_winners.select("uri"), ["uri"], "left_semi")
-        days = partition_values(outdated)
-        if days:
-            stored = table.read().where(in_partitions(DAY, days))
-            kept = lookup_join(stored, new_winners.select("uri"), ["uri"], "left_anti")
-            replace_days(table, kept.unionByName(rows_of_uploads(lines, new_winners, "uri", DAY)), days)
+    ledger.load_new(uploads.select("file_id", "uri", "landed_ts", utc_date(F.col("landed_ts")).alias(DAY)), load)
 
 
 def staged_lines(table: Table, ledger: UploadLedger) -> DataFrame:
@@ -115,9 +115,12 @@ def staged_lines(table: Table, ledger: UploadLedger) -> DataFrame:
     return lookup_join(table.read().drop(DAY), counts, ["uri"])
 
 
-def _last_uploads(uploads: DataFrame) -> DataFrame:
-    last = F.max(F.struct("landed_ts", "file_id", DAY)).alias("last")
-    return uploads.groupBy("uri").agg(last).select("uri", "last.*")
+def _replaced_uploads(loaded: DataFrame, pending: DataFrame) -> DataFrame:
+    """The ``old`` and the ``new`` last upload of each uri for which a pending upload is the last."""
+    upload = F.struct("landed_ts", "file_id", DAY)
+    both = loaded.withColumn("old", upload).unionByName(pending, allowMissingColumns=True)
+    last = both.groupBy("uri").agg(F.max("old").alias("old"), F.max(upload).alias("new"))
+    return last.where(~F.col("old").eqNullSafe(F.col("new")))
 
 
 def _column_types(lines: DataFrame) -> list[str]:

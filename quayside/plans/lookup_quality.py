@@ -4,15 +4,16 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.times import window_start
+from quayside.functions.times import window_number, window_start
 from quayside.operators.deliveries import first_deliveries
-from quayside.operators.enrichment import with_window_snapshot
-from quayside.operators.joins import LookupTable, lookup_join
-from quayside.operators.snapshots import key_entries, snapshot_maps
-from quayside.operators.timeline import with_latest_instant
+from quayside.operators.enrichment import choose_snapshots, with_windows
+from quayside.operators.history import change_feed
+from quayside.operators.joins import lookup_join
+from quayside.operators.snapshots import ENTRY_KEY, key_copies, snapshot_maps
+from quayside.operators.timeline import AsOfIndex
 from quayside.scratch import materialize
 
 
@@ -21,13 +22,13 @@ def miss_rates(messages: DataFrame, snapshots: DataFrame, window: timedelta, ref
 
     Messages are counted per window and key first, so a hot key enters the join as one row per window.
     """
-    start, copies, count = F.col("window_start"), F.col("copies"), F.col("count")
-    demand = messages.groupBy(
-        window_start(F.col("publish_ts"), window).alias("window_start"), F.col("body").alias("lookup_key")
-    ).count()
-    assigned = with_window_snapshot(demand, start, snapshots, window, refresh)
-    entries = key_entries(snapshots).drop("lookup_value")
-    per_window = assigned.join(entries, ["snapshot_ts", "lookup_key"], "left").groupBy(start, "snapshot_ts").agg(
+    windowed = with_windows(messages, F.col("publish_ts"), window, refresh)
+    chosen = choose_snapshots(windowed, snapshots, refresh)
+    demand = windowed.groupBy("window_start", "refresh_start", F.col("body").alias("lookup_key")).count()
+    supply = key_copies(chosen.pick_from(snapshots, "snapshot_ts"))
+    served = lookup_join(demand, chosen.rows, ["refresh_start"]).join(supply, ENTRY_KEY, "left")
+    copies, count = F.col("copies"), F.col("count")
+    per_window = served.groupBy("window_start", "snapshot_ts").agg(
         F.sum(count).alias("message_count"),
         F.sum(F.when(copies == 1, count).otherwise(0)).alias("hit_count"),
         F.sum(F.when(copies > 1, count).otherwise(0)).alias("repeated_key_count"),
@@ -40,26 +41,22 @@ def staleness_by_period(messages: DataFrame, snapshots: DataFrame, periods_s: Se
     """For each refresh period, how many messages a cache reloaded that often would answer wrongly.
 
     The cached answer is the one at the start of the message's epoch-aligned period. A miss and a null value
-    are different answers. Messages that must get the same answers are counted together before any join.
+    are different answers. A cache is only ever wrong just after a change, so the messages are matched with
+    the change feed, which is far smaller than the snapshots. Each meets only the changes of its key within
+    one common multiple of the periods.
     """
-    times = snapshots.select("snapshot_ts")
-    step = window_start(F.col("publish_ts"), timedelta(seconds=math.gcd(*periods_s)))
-    demand = materialize(
-        with_latest_instant(messages, F.col("publish_ts"), times, "fresh_ts")
-        .groupBy(F.col("body").alias("lookup_key"), "fresh_ts", F.unix_seconds(step).alias("step_s"))
-        .count()
-    )
-    candidates = demand.withColumn("period_s", F.explode(F.lit(list(periods_s))))
-    reloaded_at = F.timestamp_seconds(F.col("step_s") - F.pmod("step_s", "period_s"))
-    behind = with_latest_instant(candidates, reloaded_at, times, "cached_ts").where(
-        ~F.col("cached_ts").eqNullSafe(F.col("fresh_ts"))
-    )
-    stale = _where_answers_differ(behind, snapshots, "fresh_ts", "cached_ts")
-    stale_counts = stale.groupBy("period_s").agg(F.sum("count").alias("stale_count"))
-    totals = demand.agg(F.sum("count").alias("message_count")).select(
-        F.explode(F.lit(list(periods_s))).alias("period_s"), "message_count"
-    )
-    return totals.join(stale_counts, "period_s", "left").fillna(0)
+    periods = [timedelta(seconds=seconds) for seconds in periods_s]
+    cycle = timedelta(seconds=math.lcm(*periods_s))
+    published, changed = F.col("publish_ts"), F.col("snapshot_ts")
+    asked = messages.select(F.col("body").alias("lookup_key"), published, window_number(published, cycle).alias("cycle"))
+    after_change = lookup_join(asked, _changes_missed_by_caches(snapshots, periods, cycle), ["lookup_key", "cycle"], "inner")
+    in_force = (published >= changed) & F.coalesce(published < F.col("next_change"), F.lit(True))
+    stale_counts = [
+        F.count_if(F.col("missed")[at] & (window_start(published, period) < changed)) for at, period in enumerate(periods)
+    ]
+    totals = after_change.where(in_force).agg(F.array(*stale_counts).alias("stale_count"))
+    per_period = totals.select(F.inline(F.arrays_zip(F.lit(list(periods_s)).alias("period_s"), "stale_count")))
+    return per_period.select("period_s", F.lit(messages.count()).cast("bigint").alias("message_count"), "stale_count")
 
 
 def repair_misses(messages: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -69,28 +66,42 @@ def repair_misses(messages: DataFrame, snapshots: DataFrame) -> DataFrame:
     has at most two such rows per reload, however many messages name it.
     """
     keyed = first_deliveries(messages).where(F.col("body").isNotNull()).drop("delivered_ts")
-    asked = with_latest_instant(materialize(keyed), F.col("publish_ts"), snapshots.select("snapshot_ts"), "seen_ts")
-    questions = asked.select("body", "seen_ts").distinct()
+    asked = AsOfIndex(materialize(keyed), F.col("publish_ts"), snapshots, "snapshot_ts").matched_rows()
+    questions = asked.select("body", "snapshot_ts").distinct()
+    taken = F.col("snapshot_ts")
     entries = snapshot_maps(snapshots).select(
-        F.col("lookup_key").alias("body"),
-        F.col("snapshot_ts").alias("seen_ts"),
-        F.struct(F.col("snapshot_ts").alias("repaired_ts"), "lookup_value").alias("entry"),
+        F.col("lookup_key").alias("body"), taken, F.struct(taken.alias("repaired_ts"), "lookup_value").alias("entry")
     )
-    backwards = Window.partitionBy("body").orderBy(F.desc_nulls_last("seen_ts"))
+    backwards = Window.partitionBy("body").orderBy(taken.desc_nulls_last())
+    is_hit = F.coalesce(F.col("next_entry.repaired_ts") == taken, F.lit(False))
     misses = (
         questions.unionByName(entries, allowMissingColumns=True)
         .withColumn("next_entry", F.last("entry", ignorenulls=True).over(backwards))
-        .where(F.col("entry").isNull() & ~(F.col("next_entry.repaired_ts") == F.col("seen_ts")).eqNullSafe(True))
+        .where(F.col("entry").isNull() & ~is_hit)
+    )
+    question = F.struct("body", taken).alias("question")
+    repaired = lookup_join(asked.select("*", question), misses.select(question, "next_entry.*"), ["question"], "inner")
+    return repaired.drop("question", "snapshot_ts")
+
+
+def _changes_missed_by_caches(snapshots: DataFrame, periods: Sequence[timedelta], cycle: timedelta) -> DataFrame:
+    """Each change with the key's ``next_change``, and for each period whether a cache has ``missed`` it.
+
+    A cache misses a change if the new answer differs from the one that it loaded at the period's start.
+    """
+    changed, kind = F.col("snapshot_ts"), F.col("change_kind")
+    before = F.when(kind != "insert", F.struct(F.col("old_value").alias("value")))
+    after = F.when(kind != "delete", F.struct(F.col("new_value").alias("value")))
+
+    def missed(period: timedelta) -> Column:
+        reloaded = window_start(changed, period)
+        in_period = Window.partitionBy("lookup_key", reloaded).orderBy(changed)
+        return ~F.first(F.when(changed == reloaded, after).otherwise(before)).over(in_period).eqNullSafe(after)
+
+    return change_feed(snapshots).select(
+        "lookup_key",
+        window_number(changed, cycle).alias("cycle"),
+        changed,
+        F.lead(changed).over(Window.partitionBy("lookup_key").orderBy(changed)).alias("next_change"),
+        F.array(*map(missed, periods)).alias("missed"),
     )
-    question = F.struct("body", "seen_ts").alias("question")
-    repairs = misses.select(question, "next_entry.*")
-    return lookup_join(asked.select("*", question), repairs, ["question"], "inner").drop("question", "seen_ts")
-
-
-def _where_answers_differ(rows: DataFrame, snapshots: DataFrame, one_ts: str, other_ts: str) -> DataFrame:
-    """The rows whose ``lookup_key`` gets different answers from the two snapshots they name."""
-    entries = snapshot_maps(snapshots).select("snapshot_ts", "lookup_key", F.struct("lookup_value").alias("answer"))
-    answers = LookupTable(entries, ["snapshot_ts", "lookup_key"])
-    with_one = answers.join(rows.withColumn("snapshot_ts", F.col(one_ts))).withColumnRenamed("answer", "one")
-    with_both = answers.join(with_one.withColumn("snapshot_ts", F.col(other_ts)))
-    return with_both.where(~F.col("one").eqNullSafe(F.col("answer")))

@@ -4,18 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.json_values import json_boolean, json_identifier, json_integer, json_number, json_string
-from quayside.functions.times import utc_date
 from quayside.operators.cells import put_columns, storable, visible_cells
-from quayside.operators.station_feed import (
-    OK,
-    judge_lines,
-    quarantine_unusable,
-    station_field,
-    station_fields,
-    stations,
-)
+from quayside.operators.station_feed import OK, judge_lines, station_field, station_fields, stations
 from quayside.sinks.cell_store import CellStore
-from quayside.sinks.days import DAY, append_by_day
+from quayside.sinks.days import append_by_event_day
 from quayside.sinks.fanout import fan_out
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import LOAD_ID, Table
@@ -24,9 +16,7 @@ from quayside.sources.files import Paths, read_numbered_lines
 
 def flatten_feed_files(spark: SparkSession, source: Paths, rejects: Quarantine) -> DataFrame:
     """Every field of every station in files of one JSON document per line, with its file and line number."""
-    lines = read_numbered_lines(spark, source)
-    quarantine_unusable(lines, rejects)
-    return station_fields(lines)
+    return station_fields(read_numbered_lines(spark, source), rejects)
 
 
 def validate_feed(lines: DataFrame, accepted: Table, rejects: Quarantine) -> None:
@@ -46,18 +36,16 @@ def validated_lines(accepted: Table, rejects: Quarantine) -> DataFrame:
 
 def load_status_table(lines: DataFrame, table: Table, rejects: Quarantine) -> None:
     """Append one typed row per station to the day it was fetched. A field of the wrong type gives null."""
-    quarantine_unusable(lines, rejects)
-    status = stations(lines).select(
-        "line_id",
-        "station_pos",
-        utc_date(F.col("fetched_ts")).alias(DAY),
+    status = stations(
+        lines,
         json_identifier(station_field("id")).alias("station_id"),
         json_integer(station_field("bikes")).alias("bikes"),
         json_integer(station_field("docks")).alias("docks"),
         json_boolean(station_field("ok")).alias("is_ok"),
         json_number(station_field("lat")).alias("lat"),
+        rejects=rejects,
     )
-    append_by_day(table, status, F.col(DAY))
+    append_by_event_day(table, status, F.col("fetched_ts"))
 
 
 def upsert_station_cells(lines: DataFrame, store: CellStore, rejects: Quarantine) -> None:
@@ -65,11 +53,9 @@ def upsert_station_cells(lines: DataFrame, store: CellStore, rejects: Quarantine
 
     A field that is null or missing in a later feed keeps its earlier value.
     """
-    quarantine_unusable(lines, rejects)
-    identified = stations(lines, with_texts=True).select(
-        json_string(station_field("id")).alias("station_id"), "fetched_ts", "station_texts"
-    )
-    fields = identified.select("station_id", "fetched_ts", F.explode("station_texts").alias("name", "text"))
+    station_id = json_string(station_field("id")).alias("station_id")
+    identified = stations(lines, station_id, with_texts=True, rejects=rejects)
+    fields = identified.select("station_id", "fetched_ts", F.explode("texts").alias("name", "text"))
     puts = fields.where(F.col("name") != "id").select(
         put_columns(F.col("station_id"), F.col("name"), F.col("text"), F.col("fetched_ts"))
     )

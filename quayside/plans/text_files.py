@@ -31,8 +31,13 @@ def write_word_counts(
     lines = read_lines(spark, source).observe(observation, *line_measures())
     printed = printed_pair(F.col("word"), COUNT_SEPARATOR, F.col("word_count"))
     write_lines(count_words(lines, pattern=pattern), printed, output)
-    logger.info("Counted the words of %s: %s", source, observation.get)
-    return observation.get
+    # When there is no word at all, Spark prunes the observed stage together with its metrics.
+    if read_lines(spark, output).isEmpty():
+        measures = read_lines(spark, source).agg(*line_measures()).first().asDict()
+    else:
+        measures = observation.get
+    logger.info("Counted the words of %s: %s", source, measures)
+    return measures
 
 
 def read_word_counts(spark: SparkSession, folder: str) -> DataFrame:

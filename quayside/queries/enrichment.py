@@ -113,8 +113,9 @@ STALE_ANSWERS_SQL = f"""
 WITH maps AS ({MAP_ENTRIES_SQL}), times AS ({SNAPSHOT_TIMES_SQL}),
 asked AS (
     SELECT *, {window_start_sql("publish_ts", "period_s")} AS reloaded_at
-    FROM (SELECT body, publish_ts, unnest([10, 30, 60, 300]) AS period_s FROM topic_messages))
-SELECT period_s, count(*) AS message_count,
+    FROM (SELECT unnest([10, 30, 60, 300]) AS period_s)
+    LEFT JOIN (SELECT *, unnest([10, 30, 60, 300]) AS period_s FROM topic_messages) USING (period_s))
+SELECT period_s, count(publish_ts) AS message_count,
        count(*) FILTER (fresh.lookup_key IS DISTINCT FROM cached.lookup_key
                         OR fresh.lookup_value IS DISTINCT FROM cached.lookup_value) AS stale_count
 FROM asked

@@ -1,7 +1,6 @@
 """Queries on ``station_feeds``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.functions.json_values import json_identifier
 from quayside.operators import station_feed
@@ -67,11 +66,10 @@ SELECT line_id, station_pos, station_id, len(json_keys(station))::INT AS field_c
 
 def json_array_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station of every usable line, with its id and its number of fields."""
-    return station_feed.stations(read_dataset(spark, data_dir, "station_feeds")).select(
-        "line_id",
-        "station_pos",
+    return station_feed.stations(
+        read_dataset(spark, data_dir, "station_feeds").drop("fetched_ts"),
         json_identifier(station_feed.station_field("id")).alias("station_id"),
-        F.size("station").alias("field_count"),
+        station_feed.station_field_count().alias("field_count"),
     )
 
 

@@ -55,8 +55,7 @@ FROM ticks LEFT JOIN minutes ON minutes.tick_ts = ticks.tick_ts GROUP BY ticks.t
 def stream_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clock that ticks once a minute from the first request to the last, with the requests of each tick."""
     workspace, period = Workspace(spark), timedelta(minutes=1)
-    table = workspace.table("ticks")
-    table.create(f"tick bigint, tick_ts timestamp, request_count bigint, {LOAD_ID} string", [LOAD_ID])
+    table = workspace.table("ticks").create_for_loads("tick bigint, tick_ts timestamp, request_count bigint")
     minute = window_start(F.col("requested_ts"), period).alias("tick_ts")
     load = read_dataset(spark, data_dir, "service_requests").groupBy(minute).agg(F.count("*").alias("request_count"))
     first, last = load.agg(F.unix_seconds(F.min("tick_ts")), F.unix_seconds(F.max("tick_ts"))).first()

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +76,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
-def materialize_measured(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and also sum the per-row ``amount`` in the same pass."""
+def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and also return the named ``aggregates``, computed in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.sum(amount.cast("bigint")).alias("total")))
-    return stored, observation.get.get("total") or 0
+    stored = materialize(rows.observe(observation, *(column.alias(name) for name, column in aggregates.items())))
+    return stored, observation.get
+
+
+def materialize_measured(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also return the sum of a per-row ``amount`` or count of a condition."""
+    stored, observed = materialize_observed(rows, total=F.sum(amount.cast("bigint")))
+    return stored, observed["total"] or 0

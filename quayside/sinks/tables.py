@@ -92,6 +92,18 @@ class Table:
         self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioning}")
         return self
 
+    def create_for_loads(self, columns: str, partition_by: Sequence[str] = ()) -> Table:
+        """Create an empty table for :meth:`append_once`, so that it can be read before the first load."""
+        return self.create(f"{columns}, {LOAD_ID} string", [*partition_by, LOAD_ID])
+
+    def get_property(self, key: str) -> str | None:
+        """A property of the table in the catalog, if it is set."""
+        return self._describe().get("table_properties", {}).get(key)
+
+    def set_property(self, key: str, value: str) -> None:
+        """Set a property of the table in the catalog."""
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_quoted(key)} = {_quoted(value)})")
+
     def add_columns(self, schema: StructType) -> None:
         """Add the fields that the table lacks; earlier rows read them as null. A changed type is refused."""
         known = {field.name.lower(): field.dataType for field in self.read().schema}

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.scratch import materialize
+
 
 def key_values(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Two columns as text ``lookup_key`` and ``lookup_value``. Rows without a key are left out."""
@@ -45,11 +47,15 @@ class LookupQuery:
         return key_values(self.run(spark), self.key, self.value)
 
     def snapshots(self, spark: SparkSession, read_at: Column | None = None) -> DataFrame:
-        """The source's snapshots. A source without a history is one snapshot, taken at ``read_at``."""
-        taken_at = F.col(self.taken_at) if self.taken_at else read_at
-        if taken_at is None:
+        """The source's snapshots.
+
+        A source without a history is one snapshot, taken at ``read_at``. It is copied, as it may change.
+        """
+        if self.taken_at:
+            return as_snapshots(self.run(spark), F.col(self.taken_at), self.key, self.value)
+        if read_at is None:
             raise ValueError("This job needs a lookup query with a taken_at column.")
-        return as_snapshots(self.run(spark), taken_at, self.key, self.value)
+        return materialize(as_snapshots(self.run(spark), read_at, self.key, self.value))
 
 
 def _entry_columns(key: str, value: str) -> list[Column]:

@@ -24,10 +24,14 @@ _ID_RANGES = 32
 
 
 def drain_subscription(subscription: str, table: Table, run: StreamRun) -> StreamingQuery:
-    """Append every delivery, as an event row, to the day on which it was published."""
+    """Append every delivery, as an event row, to the day on which it was published.
+
+    Nearly all of a micro-batch belongs to one day, so it is written without a shuffle.
+    """
+    table.create_for_loads(f"{EVENT_SCHEMA}, {DAY} date", [DAY])
     messages = message_stream(table.spark, subscription)
     events = messages_as_events(messages, utc_date(F.col("publish_ts")).alias(DAY))
-    return run.start(events, lambda batch, load_id: table.append_once(clustered(batch), load_id, [DAY]))
+    return run.start(events, lambda batch, load_id: table.append_once(batch, load_id, [DAY]))
 
 
 def keep_first_deliveries(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
@@ -66,6 +70,8 @@ def ingest_csv_uploads(
         good_lines = lookup_join(parsed, bad_files.select("file_id").distinct(), ["file_id"], "left_anti")
         table.append_once(good_lines.select("file_id", "record.*"), load_id)
 
+    table.create_for_loads(f"file_id bigint, {columns}")
+    rejects.table.create_for_loads("file_id bigint, schema_name string, reasons array<string>, bad_lines bigint")
     return run.start(csv_upload_stream(table.spark, folder), load)
 
 

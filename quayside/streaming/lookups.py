@@ -12,11 +12,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.times import window_end, window_start
+from quayside.functions.times import shifted, window_end, window_start
 from quayside.operators.enrichment import KeyValueMap, enrich_as_of, enrich_by_window, with_enriched_text
 from quayside.operators.snapshots import newest_snapshot, snapshot_maps
 from quayside.scratch import Scratch
@@ -68,8 +68,8 @@ def enrich_by_window_snapshot(
         if output.exists() and waiting.isEmpty():
             return
         snapshots = lookup.query.snapshots(output.spark)
-        horizon = snapshots.agg(F.unix_micros(F.greatest(F.max("snapshot_ts"), F.lit(clock() - patience))))
-        due = waiting.where(F.unix_micros(window_end(F.col("publish_ts"), window)) <= horizon.first()[0])
+        horizon = _settled_until(snapshots, clock() - patience)
+        due = waiting.where(window_end(F.col("publish_ts"), window) <= horizon)
         enriched = enrich_by_window(due, snapshots, window, lookup.refresh, lookup.repeats, load_id)
         output.append_once(with_enriched_text(enriched), load_id)
 
@@ -93,7 +93,7 @@ def enrich_as_delivered(
     def enrich(batch: DataFrame, load_id: str) -> None:
         delivered = F.col("delivered_ts")
         enriched = enrich_as_of(batch, lookup.query.snapshots(output.spark), delivered, lookup.repeats, load_id)
-        overdue = F.coalesce(F.col("snapshot_ts") + 2 * lookup.refresh < delivered, F.lit(True))
+        overdue = F.coalesce(shifted(F.col("snapshot_ts"), 2 * lookup.refresh) < delivered, F.lit(True))
         output.append_once(with_enriched_text(enriched).withColumn("lookup_overdue", overdue), load_id)
 
     return run.start(messages, enrich)
@@ -110,6 +110,12 @@ def enrich_live(
     return run.start(messages, lambda batch, load_id: output.append_once(live.enrich(batch, load_id), load_id))
 
 
+def _settled_until(snapshots: DataFrame, at_least: datetime) -> Column:
+    """The time up to which no further snapshot is expected."""
+    newest = snapshots.where(F.col("snapshot_ts") > at_least).agg(F.unix_micros(F.max("snapshot_ts"))).first()[0]
+    return F.lit(at_least) if newest is None else F.timestamp_micros(F.lit(newest))
+
+
 class _LiveMap:
     """A stored copy of a lookup query's result, replaced when it has reached the age of one refresh period."""
 
@@ -128,9 +134,9 @@ class _LiveMap:
 
     def _reload(self, now: datetime, load_id: str) -> None:
         query, repeats = self._lookup.query, self._lookup.repeats
-        snapshots = query.snapshots(repeats.table.spark, read_at=F.lit(now))
-        current = newest_snapshot(snapshots) if query.taken_at else snapshots
         self._scratch.release()
         with self._scratch.active():
+            snapshots = query.snapshots(repeats.table.spark, read_at=F.lit(now))
+            current = newest_snapshot(snapshots) if query.taken_at else snapshots
             self._map = KeyValueMap(snapshot_maps(current, repeats, load_id))
         self._read_at = now

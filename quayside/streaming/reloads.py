@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
-from quayside.operators.snapshots import snapshot_maps, snapshots_used_by
-from quayside.operators.timeline import with_latest_instant
+from quayside.operators.snapshots import snapshot_maps
+from quayside.operators.timeline import AsOfIndex
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import Table
 from quayside.sources.lookup_query import LookupQuery
@@ -46,10 +46,11 @@ def publish_map_per_tick(
 
     def publish(ticks: DataFrame, load_id: str) -> None:
         snapshots = query.snapshots(maps.spark, read_at=F.lit(clock.start))
-        served = with_latest_instant(ticks, F.col("tick_ts"), snapshots.select("snapshot_ts"), "snapshot_ts")
-        entries = snapshot_maps(snapshots_used_by(snapshots, served), repeats, load_id)
+        index = AsOfIndex(ticks, F.col("tick_ts"), snapshots, "snapshot_ts")
+        entries = snapshot_maps(index.history_in_use(), repeats, load_id)
         # These lists are no longer than a micro-batch of ticks.
-        readers = served.groupBy("snapshot_ts").agg(F.collect_list(F.struct("tick", "tick_ts")).alias("ticks"))
+        tick_list = F.collect_list(F.struct("tick", "tick_ts")).alias("ticks")
+        readers = index.matched_rows().groupBy("snapshot_ts").agg(tick_list)
         published = lookup_join(entries, readers, ["snapshot_ts"], "inner")
         maps.append_once(published.select(F.inline("ticks"), "lookup_key", "lookup_value"), load_id)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.times import utc_date
+from quayside.functions.times import shifted, utc_date
 from quayside.operators.joins import lookup_join
 from quayside.operators.plays import not_yet_stored, with_event_day
 from quayside.operators.sessions import SESSION_COLUMNS, merge_sessions, session_pieces
@@ -52,7 +52,8 @@ def _new_records(batch: DataFrame, seen: Table, load_id: str) -> DataFrame:
 def _within_reach(stored: DataFrame, pieces: DataFrame, gap: timedelta) -> DataFrame:
     """The stored sessions that lie within ``gap`` of the span that a play's new pieces cover."""
     reach = pieces.groupBy("play_id").agg(
-        (F.min("session_start") - gap).alias("reach_start"), (F.max("session_end") + gap).alias("reach_end")
+        shifted(F.min("session_start"), -gap).alias("reach_start"),
+        shifted(F.max("session_end"), gap).alias("reach_end"),
     )
     first_day = reach.agg(utc_date(F.min("reach_start"))).first()[0]
     candidates = lookup_join(stored.where(F.col(DAY) >= F.lit(first_day)), reach, ["play_id"], "inner")

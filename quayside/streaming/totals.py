@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.json_values import json_boolean, json_integer, json_string
 from quayside.functions.times import window_number
 from quayside.operators.deliveries import window_counts
-from quayside.operators.station_feed import quarantine_unusable, station_field, stations
+from quayside.operators.station_feed import station_field, stations
 from quayside.operators.words import add_word_counts, count_words
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import Table
@@ -56,15 +56,14 @@ def track_latest_readings(
     latest = RunningTable(table)
 
     def upsert(batch: DataFrame, load_id: str) -> None:
-        quarantine_unusable(batch, rejects, load_id)
-        readings = stations(batch).select(
+        readings = stations(
+            batch.select("fetched_ts", "line_id", "line"),
             json_string(station_field("id")).alias("station_id"),
-            "fetched_ts",
-            "line_id",
-            "station_pos",
             json_integer(station_field("bikes")).alias("bikes"),
             json_boolean(station_field("ok")).alias("is_ok"),
             F.lit(1).cast("bigint").alias("reading_count"),
+            rejects=rejects,
+            load_id=load_id,
         )
         latest.merge(readings.where(F.col("station_id").isNotNull()), _keep_latest_reading, load_id)
 

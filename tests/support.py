@@ -2,17 +2,24 @@
 
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from quayside.sinks.tables import Table
 from quayside.sources.datasets import DATASET_SCHEMAS
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+Rows = DataFrame | pa.Table | list[tuple]
+
 
 def data_folder(name: str) -> str:
     """A folder of datasets below ``TEST_DATA_DIR``."""
@@ -29,7 +36,7 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def bag(rows: DataFrame | pa.Table | list[tuple]) -> Counter:
+def bag(rows: Rows) -> Counter:
     """Rows as a multiset of tuples, with instants in UTC and doubles rounded."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
@@ -38,9 +45,11 @@ def bag(rows: DataFrame | pa.Table | list[tuple]) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
-def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
-    """Assert that a DataFrame holds exactly these rows, in any order."""
-    assert bag(actual) == bag(expected)
+def assert_rows(actual: Rows, expected: Rows) -> None:
+    """Assert that both hold the same rows equally often, in any order."""
+    actual_rows, expected_rows = bag(actual), bag(expected)
+    extra, missing = actual_rows - expected_rows, expected_rows - actual_rows
+    assert not (extra or missing), f"extra: {extra.most_common(3)}, missing: {missing.most_common(3)}"
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -57,9 +66,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    actual_rows, expected_rows = bag(actual), bag(expected)
-    extra, missing = actual_rows - expected_rows, expected_rows - actual_rows
-    assert not (extra or missing), f"extra: {extra.most_common(3)}, missing: {missing.most_common(3)}"
+    assert_rows(actual, expected)
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -67,6 +74,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stopped_at(table: Table, step: str, after: bool = False) -> Iterator[None]:
+    """Make the job in the block die just before, or just after, it first calls a method of ``table``."""
+    original = getattr(Table, step)
+
+    def die(self: Table, *args: object, **kwargs: object) -> object:
+        if self.name != table.name:
+            return original(self, *args, **kwargs)
+        if after:
+            original(self, *args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(Table, step, die), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         return round(value, 9)
