@@ -12,11 +12,13 @@ from quayside.plans.compaction import compact_days
 from quayside.plans.event_tables import fan_out_messages, load_sequence, load_text_files
 from quayside.plans.play_loads import convert_avro_to_parquet
 from quayside.plans.restatements import overwrite_day
+from quayside.plans.retention import superseded_files
 from quayside.plans.service_jobs import append_replies
 from quayside.plans.station_loads import flatten_feed_files
 from quayside.plans.text_files import copy_lines, write_word_counts
 from quayside.session import build_session
 from quayside.sinks.cell_store import CellStore
+from quayside.sinks.files import write_lines
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import Table
 from quayside.sources.lookup_query import LookupQuery
@@ -55,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     job("load-text", _load_text, "source", "table")
     job("fan-out", _fan_out, "messages", "table", "cells")
     job("compact", _compact, "table").add_argument("--file-mb", type=int, default=128)
+    job("list-superseded", _list_superseded, "table", "output").add_argument("--min-days", type=float, default=7)
     _add_quarantine_options(job("flatten-feed", _flatten_feed, "source", "table"))
 
     sequence = job("load-sequence", _load_sequence, "table")
@@ -120,6 +123,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact_days(Table(spark, args.table), args.file_mb * 1024 * 1024).show()
 
 
+def _list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the paths of a table's old, unused files to a new folder. Nothing is deleted."""
+    files = superseded_files(Table(spark, args.table), datetime.now(UTC) - timedelta(days=args.min_days))
+    write_lines(files, files.file_path, args.output)
+
+
 def _flatten_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append every field of every station in JSON-lines files to a table."""
     Table(spark, args.table).append(flatten_feed_files(spark, args.source, _quarantine(spark, args)))

@@ -8,39 +8,51 @@ from pyspark.sql import functions as F
 
 from quayside.operators.sizing import estimated_bytes, row_bytes
 from quayside.scratch import materialize_measured
+from quayside.session import broadcast_threshold, shuffle_partitions
 from quayside.sources.generated import literal_table
 
 # The sample only decides how keys are spread over tasks; every row takes part in the join.
 HOT_KEY_SAMPLE_FRACTION = 0.01
-# Spark's threshold is meant for compressed file sizes. Measured rows may take this many times as much.
-COMPRESSION_ALLOWANCE = 4
+# Spark's broadcast threshold is meant for file sizes. Rows in memory may take this many times as much.
+MEMORY_ALLOWANCE = 4
+# A table is measured unless it would fit even if its files were compressed by this factor.
+ASSUMED_COMPRESSION = 32
+# The largest share of a table that a task of a shuffled join holds in memory.
+TASK_HASH_TABLE_BYTES = 64 * 1024 * 1024
 
 
 class LookupTable:
     """The keyed side of a join, sized up once and then usable for many joins.
 
-    A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, so the other side is never
-    shuffled. Spark overestimates filtered and aggregated tables, so one that looks too large is stored and
-    measured. If it really is too large, both sides are shuffled and the hot keys are salted.
+    Spark overestimates filtered tables and underestimates compressed ones, so any table that is not clearly
+    tiny is stored and measured. If it fits ``spark.sql.autoBroadcastJoinThreshold``, it is broadcast and the
+    other side is never shuffled. Otherwise both sides are shuffled and the hot keys are salted; they are
+    also sorted only if even one task's share of the table is too large to hash.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self._keys = list(keys)
-        limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        self._table, self._fits_broadcast = table, estimated_bytes(table) <= limit
-        if not self._fits_broadcast:
-            self._table, size = materialize_measured(table, row_bytes(table))
-            self._fits_broadcast = size <= limit * COMPRESSION_ALLOWANCE
+        spark = table.sparkSession
+        broadcast_bytes = MEMORY_ALLOWANCE * broadcast_threshold(spark)
+        size = ASSUMED_COMPRESSION * estimated_bytes(table)
+        if size > broadcast_bytes:
+            table, size = materialize_measured(table, row_bytes(table))
+        self._table, self._keys = table, list(keys)
+        if size <= broadcast_bytes:
+            self._strategy = "broadcast"
+        elif size <= TASK_HASH_TABLE_BYTES * shuffle_partitions(spark):
+            self._strategy = "shuffle_hash"
+        else:
+            self._strategy = "merge"
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
         The columns of ``rows`` come first. Null keys match nothing; wrap keys in a struct to match nulls.
         """
-        if self._fits_broadcast:
+        if self._strategy == "broadcast":
             joined = rows.join(F.broadcast(self._table), self._keys, how)
         else:
-            joined = _salted_join(rows, self._table, self._keys, how)
+            joined = _salted_join(rows, self._table, self._keys, how, self._strategy)
         return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
@@ -49,12 +61,12 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return LookupTable(table, keys).join(rows, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, strategy: str) -> DataFrame:
     """Spread each hot key's rows over several tasks and send a copy of its table row to each of them."""
     key_hash = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
     hot_keys = _hot_keys(rows, key_hash)
     if not hot_keys:
-        return rows.join(table, keys, how)
+        return rows.join(table.hint(strategy), keys, how)
     spread = F.broadcast(literal_table(rows.sparkSession, hot_keys.items(), "_hash bigint, _tasks int"))
     tasks = F.coalesce("_tasks", F.lit(1))
 
@@ -66,7 +78,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     # the same when a lost task is run again.
     left = salted(rows, F.spark_partition_id() % tasks)
     right = salted(table, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return left.join(right.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
@@ -74,7 +86,7 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
 
     There are fewer such keys than twice the number of shuffle partitions, whatever the size of the input.
     """
-    half_tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    half_tasks = 2 * shuffle_partitions(rows.sparkSession)
     sample = rows.select(key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
     counts, total = materialize_measured(sample.groupBy("key_hash").count(), F.col("count"))
     hot = counts.where(F.col("count") * half_tasks > total).collect()

@@ -36,6 +36,7 @@ def compact_days(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> D
     stay where they are, so a stop at any point loses nothing.
     """
     stored = table.read()
+    table.require_partitioning([DAY])
     before = _files_per_day(stored)
     needed = {day: math.ceil(files.total_bytes / target_file_bytes) for day, files in before.items()}
     plan = {day: count for day, count in needed.items() if count < before[day].file_count}

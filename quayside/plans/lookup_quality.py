@@ -48,15 +48,16 @@ def staleness_by_period(messages: DataFrame, snapshots: DataFrame, periods_s: Se
     periods = [timedelta(seconds=seconds) for seconds in periods_s]
     cycle = timedelta(seconds=math.lcm(*periods_s))
     published, changed = F.col("publish_ts"), F.col("snapshot_ts")
-    asked = messages.select(F.col("body").alias("lookup_key"), published, window_number(published, cycle).alias("cycle"))
-    after_change = lookup_join(asked, _changes_missed_by_caches(snapshots, periods, cycle), ["lookup_key", "cycle"], "inner")
+    asked = messages.withColumns({"lookup_key": F.col("body"), "cycle": window_number(published, cycle)})
+    changes = _changes_missed_by_caches(snapshots, periods, cycle)
     in_force = (published >= changed) & F.coalesce(published < F.col("next_change"), F.lit(True))
-    stale_counts = [
-        F.count_if(F.col("missed")[at] & (window_start(published, period) < changed)) for at, period in enumerate(periods)
-    ]
-    totals = after_change.where(in_force).agg(F.array(*stale_counts).alias("stale_count"))
+    after_change = lookup_join(asked, changes, ["lookup_key", "cycle"], "inner").where(in_force)
+
+    is_stale = [F.col("missed")[at] & (window_start(published, period) < changed) for at, period in enumerate(periods)]
+    totals = after_change.agg(F.array(*map(F.count_if, is_stale)).alias("stale_count"))
     per_period = totals.select(F.inline(F.arrays_zip(F.lit(list(periods_s)).alias("period_s"), "stale_count")))
-    return per_period.select("period_s", F.lit(messages.count()).cast("bigint").alias("message_count"), "stale_count")
+    message_count = F.lit(messages.count()).cast("bigint")
+    return per_period.select("period_s", message_count.alias("message_count"), "stale_count")
 
 
 def repair_misses(messages: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def source_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded reply with the class of its status, taken from a table written in code."""
     classes = literal_table(spark, STATUS_CLASSES, "digit bigint, status_class string")
     replies = read_dataset(spark, data_dir, "service_replies").select("url", "attempt", "status_code")
-    return lookup_join(replies.withColumn("digit", F.floor(replies.status_code / 100)), classes, ["digit"]).drop("digit")
+    by_digit = replies.withColumn("digit", F.floor(F.col("status_code") / 100))
+    return lookup_join(by_digit, classes, ["digit"]).drop("digit")
 
 
 REQUESTS_WITH_REPLIES_SQL = f"""

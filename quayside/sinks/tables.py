@@ -26,7 +26,7 @@ from quayside.filesystem import Folder
 
 LOAD_ID = "load_id"
 
-_STAGING_FOLDER = "_staged"
+STAGING_FOLDER = "_staged"
 _COMPLETE_MARKER = "_COMPLETE"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -72,6 +72,11 @@ class Table:
         if not self.exists():
             raise MissingTableError(f"Table {self.name} does not exist, and this job does not create it.")
 
+    def require_partitioning(self, columns: Sequence[str]) -> None:
+        """Raise :class:`SchemaMismatchError` unless the table is partitioned by exactly these columns."""
+        if (actual := self._partition_columns()) != list(columns):
+            raise SchemaMismatchError(f"{self.name} is partitioned by {actual}, not {list(columns)}.")
+
     def read(self) -> DataFrame:
         """The table's current rows."""
         self.spark.catalog.refreshTable(self.name)
@@ -84,8 +89,7 @@ class Table:
     def create(self, schema: StructType | str, partition_by: Sequence[str] = ()) -> Table:
         """Create the table, empty, unless it exists. An existing one must be partitioned as asked."""
         if self.exists():
-            if (actual := self._partition_columns()) != list(partition_by):
-                raise SchemaMismatchError(f"{self.name} is partitioned by {actual}, not {list(partition_by)}.")
+            self.require_partitioning(partition_by)
             return self
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
@@ -96,6 +100,10 @@ class Table:
         """Create an empty table for :meth:`append_once`, so that it can be read before the first load."""
         return self.create(f"{columns}, {LOAD_ID} string", [*partition_by, LOAD_ID])
 
+    def home(self) -> Folder:
+        """The folder that the table was created in, wherever it points now. All its files lie below it."""
+        return Folder(self.spark, self._describe()["location"].partition(f"/{STAGING_FOLDER}/")[0])
+
     def get_property(self, key: str) -> str | None:
         """A property of the table in the catalog, if it is set."""
         return self._describe().get("table_properties", {}).get(key)
@@ -153,7 +161,7 @@ class Table:
         if load_id is not None and not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", load_id):
             raise ValueError(f"A load id is made of letters, digits, '_' and '-', unlike {load_id!r}.")
         columns = self._partition_columns()
-        attempts = self._home() / _STAGING_FOLDER / (load_id or new_load_id())
+        attempts = self.home() / STAGING_FOLDER / (load_id or new_load_id())
         for attempt in attempts.subfolders():
             if attempt.has_file(_COMPLETE_MARKER):
                 return StagedRows(attempt, len(columns), is_new=False)
@@ -189,7 +197,10 @@ class Table:
         return rows.to(schema)
 
     def _describe(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()[0][0])
+        description = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()[0][0])
+        if description.get("provider", "").lower() != "parquet":
+            raise SchemaMismatchError(f"{self.name} was not created with USING parquet.")
+        return description
 
     def _partition_columns(self) -> list[str]:
         return self._describe().get("partition_columns", [])
@@ -197,10 +208,6 @@ class Table:
     def _partition_specs(self) -> list[str]:
         return [_partition_spec(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
-    def _home(self) -> Folder:
-        """The folder that the table was created in, wherever it points now."""
-        return Folder(self.spark, self._describe()["location"].partition(f"/{_STAGING_FOLDER}/")[0])
-
 
 @dataclass(frozen=True)
 class StagedRows:

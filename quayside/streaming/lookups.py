@@ -9,7 +9,7 @@ The three jobs differ in which state of the table a message sees:
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -86,17 +86,17 @@ def enrich_as_delivered(
 ) -> StreamingQuery:
     """Enrich each message from the latest snapshot at or before its ``delivered_ts``.
 
-    The query is run again for every micro-batch, so new snapshots are picked up without a restart.
-    ``lookup_overdue`` marks the rows for which not even a snapshot within two refresh periods was there.
+    The query is run again for every micro-batch, so new snapshots are picked up without a restart. A job
+    that keeps running starts at most one micro-batch per refresh period, which spares the lookup's source.
     """
 
     def enrich(batch: DataFrame, load_id: str) -> None:
-        delivered = F.col("delivered_ts")
-        enriched = enrich_as_of(batch, lookup.query.snapshots(output.spark), delivered, lookup.repeats, load_id)
-        overdue = F.coalesce(shifted(F.col("snapshot_ts"), 2 * lookup.refresh) < delivered, F.lit(True))
-        output.append_once(with_enriched_text(enriched).withColumn("lookup_overdue", overdue), load_id)
+        snapshots = lookup.query.snapshots(output.spark)
+        enriched = enrich_as_of(batch, snapshots, F.col("delivered_ts"), lookup.repeats, load_id)
+        output.append_once(with_enriched_text(enriched), load_id)
 
-    return run.start(messages, enrich)
+    paced = run if run.every is None else replace(run, every=max(run.every, lookup.refresh))
+    return paced.start(messages, enrich)
 
 
 def enrich_live(

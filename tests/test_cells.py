@@ -58,7 +58,9 @@ def test_old_versions_are_dropped_before_a_cell_is_gathered(puts):
 def test_repairs_settle_missing_and_stale_cells_only(workspace, frame, puts):
     names = ["missing", "stale", "ahead", "conflict", "same"]
     plays = frame([(name, at(0), "stop") for name in names], "play_id string, date_time timestamp, play_event string")
-    stored = puts((b"stale", -1, b"x"), (b"ahead", 1, b"x"), (b"conflict", 0, b"x"), (b"same", 0, b"stop"), (b"orphan", 0, b"x"))
+    stored = puts(
+        (b"stale", -1, b"x"), (b"ahead", 1, b"x"), (b"conflict", 0, b"x"), (b"same", 0, b"stop"), (b"orphan", 0, b"x")
+    )
     repairs = workspace.table("repairs")
     verdicts = reconcile_play_events(plays, stored, repairs)
     assert_rows(verdicts.select("row_key", "verdict"), [(name.encode(), name) for name in [*names, "orphan"]])

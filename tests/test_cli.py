@@ -33,10 +33,14 @@ def test_text_commands(spark, launch, table, tmp_path):
     assert_rows(table.read().select("message"), [("to: 2",), ("be: 1",)])
 
 
-def test_sequence_and_compaction_commands(launch, table):
-    launch("load-sequence", table.name, "2018-11-18", 0, 100)
+def test_sequence_and_maintenance_commands(spark, launch, table, tmp_path):
+    for start in (0, 50):
+        launch("load-sequence", table.name, "2018-11-18", start, start + 50)
+    small_files = len(table.read().inputFiles())
     launch("compact", table.name)
+    launch("list-superseded", table.name, tmp_path / "unused", "--min-days", 0)
     assert (table.read().count(), len(table.read().inputFiles())) == (100, 1)
+    assert read_lines(spark, str(tmp_path / "unused")).count() == small_files
 
 
 def test_avro_commands(spark, frame, launch, table, tmp_path):
@@ -63,7 +67,9 @@ def test_message_commands(workspace, frame, launch, table, tmp_path):
     messages = frame([(1, "a", at(0), at(0))], DATASET_SCHEMAS["topic_messages"])
     topic, drained, enriched = tmp_path / "topic", workspace.table("drained"), workspace.table("enriched")
     messages.write.parquet(str(topic))
-    launch("fan-out", workspace.view("messages", messages), table.create(EVENT_SCHEMA).name, workspace.table("cells").name)
+    launch(
+        "fan-out", workspace.view("messages", messages), table.create(EVENT_SCHEMA).name, workspace.table("cells").name
+    )
     launch("drain", topic, drained.name, "--checkpoint", tmp_path / "drain")
     launch("enrich", topic, enriched.name, "SELECT 'a' AS id, 5 AS n", "id", "n", "--checkpoint", tmp_path / "enrich")
     assert_rows(drained.read().select(table.read().columns), table.read())

@@ -87,7 +87,8 @@ def test_the_prefilter_passes_all_known_keys_and_few_others(spark, rough_data):
         SELECT body, count(*), EXISTS (SELECT 1 FROM lookup_snapshots WHERE event_id = body)
         FROM topic_messages WHERE body IS NOT NULL GROUP BY body
     """
-    answers, exact = sorted(bag(estimates.approx_lookup_prefilter(spark, rough_data))), sorted(bag(run_sql(sql, rough_data)))
+    answers = sorted(bag(estimates.approx_lookup_prefilter(spark, rough_data)))
+    exact = sorted(bag(run_sql(sql, rough_data)))
     assert [row[:2] for row in answers] == [row[:2] for row in exact]
     outcomes = [(truth[2], answer[2]) for truth, answer in zip(exact, answers, strict=True)]
     assert (True, False) not in outcomes
@@ -104,7 +105,9 @@ def test_a_large_stored_filter_takes_under_four_bytes_per_key(spark, workspace):
 
 
 def test_an_empty_filter_knows_nothing(spark):
-    assert_rows(with_maybe_known(spark.range(1), F.col("id"), build_key_filter(spark.range(0), F.col("id"))), [(0, False)])
+    assert_rows(
+        with_maybe_known(spark.range(1), F.col("id"), build_key_filter(spark.range(0), F.col("id"))), [(0, False)]
+    )
 
 
 def test_the_volume_forecast_is_about_as_good_as_the_hourly_mean(spark, rough_data):
@@ -120,7 +123,9 @@ def test_the_volume_forecast_is_about_as_good_as_the_hourly_mean(spark, rough_da
     forecast = sorted(bag(estimates.forecast_hourly_load_volume(spark, rough_data)))
     baseline = sorted(bag(run_sql(sql, rough_data)))
     assert [row[:2] for row in forecast] == [row[:2] for row in baseline]
-    model_mae, baseline_mae = (sum(abs(actual - guess) for _, actual, guess in rows) / 72 for rows in (forecast, baseline))
+    model_mae, baseline_mae = (
+        sum(abs(actual - guess) for _, actual, guess in rows) / 72 for rows in (forecast, baseline)
+    )
     assert model_mae <= 1 + 1.1 * baseline_mae
 
 
@@ -154,13 +159,15 @@ def test_the_bike_forecast_beats_the_previous_reading(spark, rough_data):
 def test_a_bike_prediction_uses_no_later_reading_and_a_new_station_keeps_its_count(workspace, frame):
     def predictions(last_count):
         draw = random.Random(0)
-        counts = [int(20 + 10 * math.sin(hour * math.tau / 24)) + draw.randrange(3) for hour in range(39)] + [last_count]
+        counts = [int(20 + 10 * math.sin(hour * math.tau / 24)) + draw.randrange(3) for hour in range(39)]
         lines = []
-        for hour, count in enumerate(counts):
+        for hour, count in enumerate([*counts, last_count]):
             stations = [{"id": "old", "bikes": count}, {"id": "new", "bikes": 7 if hour >= 38 else None}]
             lines.append((hour, at(hour * HOUR_S), json.dumps({"data": {"stations": stations}})))
         feed = frame(lines, DATASET_SCHEMAS["station_feeds"])
-        return bag(forecast_bikes(feed, at(36 * HOUR_S), workspace.table("model"), workspace.table("scores")).drop("bikes"))
+        return bag(
+            forecast_bikes(feed, at(36 * HOUR_S), workspace.table("model"), workspace.table("scores")).drop("bikes")
+        )
 
     usual = predictions(last_count=13)
     assert usual == predictions(last_count=9000)

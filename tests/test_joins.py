@@ -40,11 +40,13 @@ def test_a_small_table_is_broadcast_and_the_rows_are_not_shuffled(skewed, odd_ke
     assert "hashpartitioning" not in plan
 
 
-def test_a_table_is_broadcast_by_its_measured_size_not_its_estimate(spark, skewed):
-    looks_large = spark.range(100_000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 50).alias("value"))
-    with sql_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10000"):
-        assert "SortMergeJoin" not in physical_plan(lookup_join(skewed, looks_large.where("key < 9"), ["key"]))
-        assert "SortMergeJoin" in physical_plan(lookup_join(skewed, looks_large, ["key"]))
+def test_the_join_strategy_follows_the_measured_size_not_the_estimate(spark, skewed, monkeypatch):
+    compressible = spark.range(20_000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 500).alias("value"))
+    with sql_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1m"):
+        assert "hashpartitioning" not in physical_plan(lookup_join(skewed, compressible.where("key < 9"), ["key"]))
+        assert "ShuffledHashJoin" in physical_plan(lookup_join(skewed, compressible, ["key"]))
+        monkeypatch.setattr("quayside.operators.joins.TASK_HASH_TABLE_BYTES", 1000)
+        assert "SortMergeJoin" in physical_plan(lookup_join(skewed, compressible, ["key"]))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

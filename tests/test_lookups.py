@@ -58,7 +58,9 @@ class RandomLookup:
 
 
 def test_a_window_sees_the_snapshot_of_its_last_refresh_period_or_none(snapshots, messages):
-    reloads = snapshots((0, "a", "a0"), (0, "c", "c0"), (10, "a", "a1"), (10, "b", "b1"), (20, "a", "a2"), (30, "a", "a3"))
+    reloads = snapshots(
+        (0, "a", "a0"), (0, "c", "c0"), (10, "a", "a1"), (10, "b", "b1"), (20, "a", "a2"), (30, "a", "a3")
+    )
     sent = messages(("a", 3), ("c", 5), ("a", 12), ("b", 19), ("a", 20), ("a", 41))
     enriched = enrichment.enrich_by_window(sent, reloads, timedelta(seconds=20), timedelta(seconds=10))
     expected = ["a, a1", "c, null", "a, a1", "b, b1", "a, a3", "a, null"]
@@ -107,7 +109,9 @@ def test_staleness_agrees_with_asking_twice_for_every_message(snapshots, message
         (period, 600, sum(lookup.answer(key, s) != lookup.answer(key, s - s % period) for key, s in lookup.messages))
         for period in periods
     ]
-    assert_rows(lookup_quality.staleness_by_period(messages(*lookup.messages), snapshots(*lookup.rows), periods), expected)
+    assert_rows(
+        lookup_quality.staleness_by_period(messages(*lookup.messages), snapshots(*lookup.rows), periods), expected
+    )
 
 
 def test_repairs_agree_with_searching_forward_from_every_miss(snapshots, messages):
@@ -115,7 +119,9 @@ def test_repairs_agree_with_searching_forward_from_every_miss(snapshots, message
     expected = []
     for number, (key, seconds) in enumerate(lookup.messages):
         if key is not None and lookup.answer(key, seconds) is MISS:
-            later = [(at(time), value) for (time, name), value in lookup.entries.items() if name == key and time > seconds]
+            later = [
+                (at(time), value) for (time, name), value in lookup.entries.items() if name == key and time > seconds
+            ]
             expected.append((number, key, at(seconds), *(later[0] if later else (None, None))))
     assert_rows(lookup_quality.repair_misses(messages(*lookup.messages), snapshots(*lookup.rows)), expected)
 

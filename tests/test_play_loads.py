@@ -167,7 +167,9 @@ def test_a_merge_inserts_each_record_once_and_rewrites_no_file(history, table):
     first_files = set(table.read().inputFiles())
     for _ in range(2):
         play_loads.merge_plays(records, files, table)
-    assert_rows(table.read().select("play_id", "first_file_id"), [("p1", 1), ("p3", 1), ("p5", 1), ("p2", 2), (None, 3)])
+    assert_rows(
+        table.read().select("play_id", "first_file_id"), [("p1", 1), ("p3", 1), ("p5", 1), ("p2", 2), (None, 3)]
+    )
     assert first_files < set(table.read().inputFiles())
 
 

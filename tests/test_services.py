@@ -62,7 +62,9 @@ def requests(frame):
 @pytest.fixture
 def service(frame):
     """Builds a transport from URLs, attempts, statuses, bodies and redirect targets."""
-    return lambda *replies: LoggingTransport(frame([(*reply, 5) for reply in replies], DATASET_SCHEMAS["service_replies"]))
+    return lambda *replies: LoggingTransport(
+        frame([(*reply, 5) for reply in replies], DATASET_SCHEMAS["service_replies"])
+    )
 
 
 def test_the_client_reuses_a_connection_and_replaces_one_that_was_closed(monkeypatch):
@@ -117,7 +119,8 @@ def test_live_calls_keep_to_the_cluster_wide_limit_and_survive_failures(requests
 
     transport = HttpTransport(max_in_flight=5, threads_per_task=2, new_client=Client)
     outcomes = call_each(requests(None, "slow", *["busy"] * 100).repartition(8), transport).collect()
-    assert sorted((row.request_id, row.message) for row in outcomes if row.status_code is None) == [(1, "Error"), (2, "Error")]
+    failures = {row.request_id: row.message for row in outcomes if row.status_code is None}
+    assert failures == {1: "Error", 2: "Error"}
     steps = sorted(step for row in outcomes if row.status_code == 503 for step in json.loads(row.message))
     assert len(steps) == 200
     assert 2 <= max(accumulate(change for _, change in steps)) <= 5
@@ -144,7 +147,9 @@ def test_a_cache_calls_once_per_url_and_period(requests, service):
 def test_only_failing_requests_are_retried_and_those_that_give_up_are_stored(workspace, requests, service):
     transport = service(("gone", 1, 404, "", None), ("busy", 1, 429, "", None), ("busy", 2, 200, "ok", None))
     backlog = workspace.table("backlog")
-    outcomes = service_jobs.enrich_with_retries(requests("gone", "busy", "down"), transport, backlog, backoff=timedelta(0))
+    outcomes = service_jobs.enrich_with_retries(
+        requests("gone", "busy", "down"), transport, backlog, backoff=timedelta(0)
+    )
     assert_rows(outcomes.select("tries", "message", "gave_up"), [(1, "", False), (2, "ok", False), (3, "Error", True)])
     assert sorted(transport.calls) == ["busy", "busy", "down", "down", "down", "gone"]
     assert_rows(backlog.read(), [(3, at(180), "down")])
@@ -154,7 +159,9 @@ def test_redirects_are_followed_exactly_up_to_the_limit(requests, service):
     chain = [(f"step {number}", 1, 301, "", f"step {number - 1}") for number in range(1, 9)]
     others = [("loop", 1, 308, "", "loop"), ("dead", 1, 302, "", "nowhere"), ("bare", 1, 302, "stay", None)]
     transport = service(("step 0", 1, 200, "end", "ignored"), *chain, *others)
-    outcomes = call_following_redirects(requests("step 7", "step 8", "loop", "dead", "bare", None), transport, max_hops=7)
+    outcomes = call_following_redirects(
+        requests("step 7", "step 8", "loop", "dead", "bare", None), transport, max_hops=7
+    )
     expected = [
         (1, 7, "step 0", "answered", 200, "end"),
         (2, 7, "step 1", "too_many", None, "Error"),
@@ -186,5 +193,7 @@ def test_successful_replies_that_are_no_json_object_are_quarantined(workspace, r
 
 def test_tail_latency_counts_only_answered_calls(frame):
     answered = [("HTTPS://A.example:8/x", 200 + 10 * latency, latency) for latency in range(1, 22)]
-    calls = frame([*answered, ("http://a.example?", None, 999), (None, None, None)], "url string, status_code int, latency_ms int")
+    calls = frame(
+        [*answered, ("http://a.example?", None, 999), (None, None, None)], "url string, status_code int, latency_ms int"
+    )
     assert_rows(service_jobs.health_per_host(calls), [("a.example", 22, 1, 2, 20), ("", 1, 1, 0, None)])

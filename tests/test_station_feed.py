@@ -71,7 +71,9 @@ def test_status_columns_take_only_values_of_their_own_type(workspace, feed):
         '{"id": 7.0, "Bikes": 5, "docks": 9223372036854775808, "ok": "true", "lat": 1e-1}',
     )
     station_loads.load_status_table(feed(line), table, workspace.quarantine())
-    expected = [("7", 5, -1, True, 2.0), ("92233720368547758070", None, None, None, None), (None, None, None, None, 0.1)]
+    expected = [
+        ("7", 5, -1, True, 2.0), ("92233720368547758070", None, None, None, None), (None, None, None, None, 0.1)
+    ]
     assert_rows(table.read().select("station_id", "bikes", "docks", "is_ok", "lat"), expected)
 
 
@@ -85,7 +87,9 @@ def test_the_preview_finds_the_first_station_however_late_it_comes(feed, lines_b
 def test_cells_keep_fields_that_a_later_feed_leaves_out(workspace, feed):
     store, rejects = CellStore(workspace.table("cells")), workspace.quarantine()
     first = document('{"id": "a", "bikes": 9, "note": "x"}', '{"id": 5, "bikes": 1}', '{"id": "", "bikes": 1}')
-    station_loads.upsert_station_cells(feed(first, document('{"id": "a", "bikes": 2, "note": null}'), "{"), store, rejects)
+    station_loads.upsert_station_cells(
+        feed(first, document('{"id": "a", "bikes": 2, "note": null}'), "{"), store, rejects
+    )
     assert_rows(store.read_text(), [("a", "bikes", "2", at(1)), ("a", "note", "x", at(0))])
     assert_rows(rejects.table.read().drop("load_id"), [(2, at(2), "{", "bad_json")])
 
@@ -95,7 +99,9 @@ def test_unusable_lines_of_a_file_are_quarantined_or_fail_a_strict_run(spark, wo
     rejects = workspace.quarantine()
     fields = station_loads.flatten_feed_files(spark, str(tmp_path), rejects)
     assert_rows(fields.select("line_no", "printed"), [(2, "id : 72")])
-    assert_rows(rejects.table.read().select("line_no", "line", "verdict"), [(1, "{}", "no_path"), (3, "<html>", "bad_json")])
+    assert_rows(
+        rejects.table.read().select("line_no", "line", "verdict"), [(1, "{}", "no_path"), (3, "<html>", "bad_json")]
+    )
     with pytest.raises(RejectedRowsError):
         station_loads.flatten_feed_files(spark, str(tmp_path), workspace.quarantine(strict=True))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -1,6 +1,7 @@
 """Streaming jobs, most of them killed in mid-batch and started again."""
 
 import time
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -92,7 +93,9 @@ def test_a_redelivery_is_removed_however_late_it_comes(topic, output, run):
         ingestion.keep_first_deliveries(topic.stream, output, run).awaitTermination()
     topic.land(message(-(2**63), "a", 0, 400 * DAY_S), message(2**63 - 1, "a", -DAY_S, 400 * DAY_S))
     ingestion.keep_first_deliveries(topic.stream, output, run).awaitTermination()
-    assert_rows(output.read().drop("load_id"), [message(-(2**63), "a", 0, 1), message(2**63 - 1, "a", -DAY_S, 400 * DAY_S)])
+    assert_rows(
+        output.read().drop("load_id"), [message(-(2**63), "a", 0, 1), message(2**63 - 1, "a", -DAY_S, 400 * DAY_S)]
+    )
 
 
 def test_csv_uploads_are_loaded_once_and_only_if_every_line_is_good(workspace, output, run, tmp_path):
@@ -156,7 +159,9 @@ def test_a_replayed_batch_keeps_the_outcome_of_its_first_calls(workspace, frame,
     with stopped_at(sinks.dead_letters, "stage"):
         enrich_requests(requests.stream, only_answering("a"), sinks, run).awaitTermination()
     enrich_requests(requests.stream, only_answering("b"), sinks, run).awaitTermination()
-    assert_rows(sinks.outcomes().select("url", "sink", "message"), [("a", "replies", "boom"), ("b", "dead_letter", "Error")])
+    assert_rows(
+        sinks.outcomes().select("url", "sink", "message"), [("a", "replies", "boom"), ("b", "dead_letter", "Error")]
+    )
 
 
 def test_words_are_counted_once_across_a_stop(output, run, tmp_path):
@@ -175,7 +180,9 @@ def test_a_late_message_corrects_its_window_and_rewrites_no_other_partition(topi
     files = set(output.read().inputFiles())
     topic.land(message(3, None, 0, 20))
     totals.count_messages_per_window(topic.stream, output, run).awaitTermination()
-    assert_rows(output.read().drop("window_group"), [(at(0), at(20), None, 2, 1), (at(DAY_S), at(DAY_S + 20), "a", 1, 0)])
+    assert_rows(
+        output.read().drop("window_group"), [(at(0), at(20), None, 2, 1), (at(DAY_S), at(DAY_S + 20), "a", 1, 0)]
+    )
     assert len(files & set(output.read().inputFiles())) == 1
 
 
@@ -238,7 +245,8 @@ def test_messages_wait_for_their_snapshot_and_leave_exactly_once(workspace, fram
 def test_new_snapshots_are_picked_up_without_a_restart(workspace, frame, topic, source, lookup, output):
     source.append(frame([(at(10), "a", "old"), (at(10), "b", "old")], SNAPSHOTS))
     topic.land(message(1, "a", 0, 9), message(2, "a", 0, 10))
-    job = lookups.enrich_as_delivered(topic.stream, lookup, output, StreamRun(workspace.path("run"), timedelta(0)))
+    brisk = replace(lookup, refresh=timedelta(milliseconds=100))
+    job = lookups.enrich_as_delivered(topic.stream, brisk, output, StreamRun(workspace.path("run"), timedelta(0)))
     try:
         job.processAllAvailable()
         source.append(frame([(at(20), "a", "new")], SNAPSHOTS))
@@ -246,8 +254,8 @@ def test_new_snapshots_are_picked_up_without_a_restart(workspace, frame, topic,
         job.processAllAvailable()
     finally:
         job.stop()
-    expected = [(None, "a, null", True), (at(10), "a, old", False), (at(20), "a, new", True), (at(20), "b, null", False)]
-    assert_rows(output.read().select("snapshot_ts", "enriched", "lookup_overdue"), expected)
+    expected = [(None, "a, null"), (at(10), "a, old"), (at(20), "a, new"), (at(20), "b, null")]
+    assert_rows(output.read().select("snapshot_ts", "enriched"), expected)
 
 
 def test_a_repeated_key_fails_a_strict_stream_before_it_writes(frame, topic, source, lookup, output, run):

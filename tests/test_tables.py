@@ -1,6 +1,6 @@
 """Table writes, day partitions, quarantines and scratch copies."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -8,6 +8,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.plans.retention import superseded_files
 from quayside.scratch import materialize, scratch_root, scratch_scope
 from quayside.sinks import days
 from quayside.sinks.fanout import fan_out
@@ -94,6 +95,16 @@ def test_a_row_outside_the_replaced_days_fails_and_changes_nothing(day_table, fr
     assert_rows(day_table.read(), STORED)
 
 
+def test_only_replaced_files_count_as_superseded(table, frame):
+    names = []
+    for value in range(3):
+        table.replace(frame([(value,)], "id int"))
+        names += [Path(uri).name for uri in table.read().inputFiles()]
+    superseded = superseded_files(table, written_before=datetime.now(UTC))
+    assert sorted(Path(row.file_path).name for row in superseded.collect()) == sorted(names[:2])
+    assert_rows(superseded_files(table, written_before=utc("2000-01-01")), [])
+
+
 def test_a_window_goes_whole_to_the_day_of_its_last_instant(table, frame):
     rows = frame([(utc("2018-11-25T23:30:00"),)], "time timestamp")
     days.append_by_window_day(table, rows, F.col("time"), timedelta(hours=1))
