@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"\p{L}+"
+_BOM = "\ufeff"
 
 
 def words(line: Column, pattern: str = WORD_PATTERN) -> Column:
@@ -24,6 +25,15 @@ def printed_pair(key: Column, separator: str, value: Column) -> Column:
     return F.concat(key_text, F.lit(separator), value_text)
 
 
+def as_file_line(line: Column) -> Column:
+    """A line that reads back unchanged even if it is the first in its task's file.
+
+    Readers strip a byte-order mark from the start of a file, so a line that begins with one gets another.
+    """
+    starts_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    return F.when(starts_file & line.startswith(_BOM), F.concat(F.lit(_BOM), line)).otherwise(line)
+
+
 def utf8_bytes(value: Column) -> Column:
     """The UTF-8 bytes of a value's text."""
     return value.cast("string").cast("binary")

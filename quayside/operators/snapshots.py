@@ -36,7 +36,7 @@ def snapshot_maps(
 
 
 def newest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """The rows of the last reload. Its time is fetched first, so the scan can skip all the others."""
+    """The rows of the last reload. Its time is fixed now, so a later reload does not change the result."""
     newest = snapshots.agg(F.unix_micros(F.max("snapshot_ts"))).first()[0]
     return snapshots.where(F.col("snapshot_ts") == F.timestamp_micros(F.lit(newest).cast("bigint")))
 

@@ -12,8 +12,7 @@ def minimum(rows: DataFrame, column: str) -> DataFrame:
 def above_minimum(rows: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
     """The rows strictly above the minimum of ``other``, with that ``threshold``; none if it is empty.
 
-    The one value is fetched first because a literal, unlike a subquery, is pushed down to the file scan.
+    Spark computes the one value first and pushes it down to the scan of ``rows``.
     """
-    data_type = other.schema[other_column].dataType
-    threshold = F.lit(minimum(other, other_column).toArrow()["minimum"][0].as_py()).cast(data_type)
+    threshold = minimum(other, other_column).scalar()
     return rows.where(F.col(column) > threshold).withColumn("threshold", threshold)

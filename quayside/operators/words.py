@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.text import WORD_PATTERN, is_blank, words
-from quayside.operators.sketches import quantiles
 
 
 def tokenize(lines: DataFrame, *keep: str, pattern: str = WORD_PATTERN) -> DataFrame:
@@ -54,9 +53,22 @@ def line_measures() -> list[Column]:
     ]
 
 
-def line_length_quantiles(lines: DataFrame, permilles: Sequence[int], rank_error: float = 0.0005) -> DataFrame:
-    """An estimated ``line_length`` for each ``permille``, and the exact ``line_count``; no rows without lines."""
-    lengths = quantiles(F.length("line"), [permille / 1000 for permille in permilles], rank_error)
-    summary = lines.agg(lengths.alias("line_length"), F.count("*").alias("line_count"))
-    pairs = F.arrays_zip(F.lit(list(permilles)).alias("permille"), "line_length")
-    return summary.select(F.inline(pairs), "line_count")
+def line_length_quantiles(lines: DataFrame, permilles: Sequence[int]) -> DataFrame:
+    """The ``line_length`` at each ``permille`` of the ascending lengths, and the ``line_count``.
+
+    Lengths repeat so much that a histogram is smaller than a quantile sketch, and it is exact. It stays
+    short, because k different lengths take k * (k - 1) / 2 characters of text.
+    """
+    histogram = lines.groupBy(F.length("line").alias("line_length")).count()
+    ascending = Window.orderBy("line_length")
+    ranks = histogram.select(
+        "line_length",
+        F.sum("count").over(ascending).alias("last_rank"),
+        F.sum("count").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
+    )
+    return (
+        ranks.withColumn("permille", F.explode(F.lit(list(permilles))))
+        .where(F.col("last_rank") * 1000 >= F.col("total") * F.col("permille"))
+        .groupBy("permille")
+        .agg(F.min("line_length").alias("line_length"), F.max("total").alias("line_count"))
+    )

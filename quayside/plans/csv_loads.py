@@ -13,13 +13,13 @@ from quayside.operators.csv_records import OK, merge_schemas, parse_lines
 from quayside.operators.joins import lookup_join
 from quayside.operators.sizing import spread_if_small
 from quayside.operators.stamping import EVENT_SCHEMA
+from quayside.operators.uploads import rows_of_uploads
 from quayside.scratch import materialize
 from quayside.sinks.days import DAY, in_partitions, partition_values, replace_days
 from quayside.sinks.ledger import PendingLoad, UploadLedger
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import SchemaMismatchError, Table
 from quayside.sources.schema_files import FIELD_TYPES
-from quayside.sources.uploads import rows_of_uploads
 
 MAX_DETECTED_COLUMNS = 10_000
 

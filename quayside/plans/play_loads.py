@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import utc_date
 from quayside.operators.plays import as_sales_rows, not_yet_stored, play_totals, with_event_day, with_leading_date
+from quayside.operators.uploads import rows_of_uploads, select_uploads
 from quayside.sinks.days import (
     DAY,
     INGESTION_DAY,
@@ -20,7 +21,6 @@ from quayside.sinks.tables import Table
 from quayside.sources.files import Paths, read_avro
 from quayside.sources.manifest import Manifest
 from quayside.sources.plays import PLAY_AVRO_SCHEMA, PLAY_IDENTITY, read_listed_plays, with_table_names
-from quayside.sources.uploads import rows_of_uploads, select_uploads
 
 
 def convert_avro_to_parquet(

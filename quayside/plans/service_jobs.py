@@ -1,5 +1,6 @@
 """Batch jobs that enrich requests from an HTTP service."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -31,6 +32,21 @@ def append_replies(requests: DataFrame, transport: Transport, table: Table) -> N
         table.append_existing(call_each(numbered, transport).drop("url"))
 
 
+def store_replies_in_slices(
+    requests: DataFrame, transport: Transport, table: Table, load_id: str, slice_size: int = 1_000_000
+) -> None:
+    """Call the service for a large, unchanging set of requests, storing the replies slice by slice.
+
+    A throttled service leaves room for only a few tasks, which would each run for days. With slices, a lost
+    executor repeats part of one slice, and a run with the same ``load_id`` skips those that are stored.
+    """
+    slices = max(1, math.ceil(requests.count() / slice_size))
+    slice_of_request = F.pmod(F.xxhash64("request_id"), F.lit(slices))
+    for number in range(slices):
+        replies = call_each(requests.where(slice_of_request == number), transport)
+        table.append_once(replies, f"{load_id}-{number + 1}-of-{slices}")
+
+
 def enrich_with_retries(
     requests: DataFrame,
     transport: Transport,

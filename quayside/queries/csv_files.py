@@ -7,11 +7,11 @@ from pyspark.sql.types import StructType
 from quayside.operators.backlog import split_into_runs
 from quayside.operators.csv_detection import detect_types
 from quayside.operators.stamping import EVENT_SCHEMA
+from quayside.operators.uploads import rows_of_uploads, select_uploads
 from quayside.plans import csv_loads
 from quayside.sinks.ledger import UploadLedger
 from quayside.sources.datasets import read_dataset
 from quayside.sources.schema_files import readable_schemas
-from quayside.sources.uploads import rows_of_uploads, select_uploads
 from quayside.workspace import Workspace
 
 SPLIT_LINES_SQL = '''

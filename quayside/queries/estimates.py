@@ -9,11 +9,11 @@ from quayside.functions.times import utc_date
 from quayside.operators.deliveries import lag_per_minute
 from quayside.operators.key_filter import build_key_filter, with_maybe_known
 from quayside.operators.sketches import daily_distinct_sketches, frequent_values, trailing_distinct
+from quayside.operators.uploads import rows_of_uploads, select_uploads
 from quayside.operators.words import line_length_quantiles
 from quayside.plans.bike_forecast import forecast_bikes
 from quayside.plans.volume_forecast import DayRange, forecast_volume
 from quayside.sources.datasets import read_dataset
-from quayside.sources.uploads import rows_of_uploads, select_uploads
 from quayside.workspace import Workspace
 
 

@@ -9,11 +9,11 @@ from quayside.functions.times import millis_instant, partition_name, sql_text, u
 from quayside.operators.backlog import split_into_runs
 from quayside.operators.plays import as_sales_rows, play_totals, with_leading_date, with_player_state
 from quayside.operators.thresholds import above_minimum
+from quayside.operators.uploads import select_uploads
 from quayside.plans.compaction import compact_days
 from quayside.plans.play_loads import append_as_landed, events_per_day, lateness_report, merge_plays
 from quayside.sinks.days import DAY, append_by_event_day
 from quayside.sources.datasets import read_dataset
-from quayside.sources.uploads import select_uploads
 from quayside.workspace import Workspace
 
 PLAYS_WITH_LEADING_DATE_SQL = "SELECT date_time::DATE AS date_for_partitioning, * FROM play_records"

@@ -18,10 +18,9 @@ from quayside.streaming.runner import StreamRun
 from quayside.workspace import Workspace
 
 
-def archived_lookup(workspace: Workspace, data_dir: str) -> ChangingLookup:
-    """The lookup from ``event_id`` to ``event_ts``, as a query over the archived snapshots."""
-    snapshots = workspace.view("lookup_snapshots", read_dataset(workspace.spark, data_dir, "lookup_snapshots"))
-    sql = f"SELECT snapshot_ts, event_id, event_ts FROM {snapshots}"
+def event_time_lookup(workspace: Workspace, snapshots: DataFrame) -> ChangingLookup:
+    """The lookup from ``event_id`` to ``event_ts``, as a query over rows of ``lookup_snapshots``."""
+    sql = f"SELECT snapshot_ts, event_id, event_ts FROM {workspace.view('lookup_snapshots', snapshots)}"
     query = LookupQuery(sql, key="event_id", value="event_ts", taken_at="snapshot_ts")
     return ChangingLookup(query, workspace.quarantine("repeated_keys"), REFRESH_PERIOD)
 
@@ -39,7 +38,8 @@ def stream_refreshing_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     table, run = workspace.table("enriched"), StreamRun(workspace.path("checkpoint"))
     messages = dataset_stream(spark, data_dir, "topic_messages").select("message_id", "body")
-    enrich_live(messages, archived_lookup(workspace, data_dir), table, run).awaitTermination()
+    lookup = event_time_lookup(workspace, read_dataset(spark, data_dir, "lookup_snapshots"))
+    enrich_live(messages, lookup, table, run).awaitTermination()
     return table.read().drop("lookup_read_ts", LOAD_ID)
 
 
@@ -83,7 +83,8 @@ JOIN ({MAP_ENTRIES_SQL}) USING (snapshot_ts)
 def lookup_reload_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup map for each of 120 ticks, ten seconds apart from 2018-11-24 23:50:10."""
     workspace = Workspace(spark)
-    maps, lookup = workspace.table("maps"), archived_lookup(workspace, data_dir)
+    maps = workspace.table("maps")
+    lookup = event_time_lookup(workspace, read_dataset(spark, data_dir, "lookup_snapshots"))
     start = datetime(2018, 11, 24, 23, 50, 10, tzinfo=UTC)
     clock = TickClock(start, lookup.refresh, count=120, ticks_per_batch=60)
     publish_map_per_tick(lookup.query, clock, maps, lookup.repeats, workspace.path("checkpoint"))

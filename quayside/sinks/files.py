@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column, DataFrame
 
+from quayside.functions.text import as_file_line
 from quayside.session import sql_setting
 
 
 def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
     """Write one line per row to sharded UTF-8 text files, in no particular order."""
-    rows.select(line).write.text(folder)
+    rows.select(as_file_line(line)).write.text(folder)
 
 
 def write_parquet_files(rows: DataFrame, folder: str) -> None:

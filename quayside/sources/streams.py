@@ -11,27 +11,27 @@ from quayside.sources.datasets import DATASET_SCHEMAS
 from quayside.sources.files import AVRO_FORMAT
 from quayside.sources.plays import PLAY_AVRO_COLUMNS, PLAY_AVRO_SCHEMA, with_table_names
 
+# Spark would silently skip a file that arrives with a timestamp a week older than the newest it has seen.
+MAX_FILE_AGE = "3650d"
 
-def message_stream(
-    spark: SparkSession, subscription: str, file_format: str = "parquet", **options: str
-) -> DataFrame:
+
+def message_stream(spark: SparkSession, subscription: str, file_format: str = "parquet", **options: str) -> DataFrame:
     """The deliveries that a subscription spools to a folder, under the declared message schema.
 
     A job's checkpoint remembers what it has consumed, so several jobs can read one subscription.
     """
-    schema = DATASET_SCHEMAS["topic_messages"]
-    return spark.readStream.load(subscription, format=file_format, schema=schema, **options)
+    return _file_stream(spark, subscription, file_format, DATASET_SCHEMAS["topic_messages"], **options)
 
 
 def dataset_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An archived dataset as a stream, to run a streaming job over past input."""
     # A stream cannot start from a plain file, but it can from a glob that matches one.
-    return spark.readStream.schema(DATASET_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _file_stream(spark, f"{data_dir}/{{{name}.parquet}}", "parquet", DATASET_SCHEMAS[name])
 
 
-def line_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``line`` of each text file that arrives in a folder."""
-    return spark.readStream.options(**options).text(folder).withColumnRenamed("value", "line")
+    return _file_stream(spark, folder, "text", "line string")
 
 
 def csv_upload_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,15 +39,12 @@ def csv_upload_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     An upload of several parts must be moved into place whole, since it is accepted or rejected as one.
     """
-    schema = "line string, schema_name string, file_id bigint"
-    return spark.readStream.load(folder, format="text", schema=schema)
+    return _file_stream(spark, folder, "text", "line string, schema_name string, file_id bigint")
 
 
-def play_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def play_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The records of each Avro play file that arrives in a folder, under the declared reader schema."""
-    return with_table_names(
-        spark.readStream.load(folder, AVRO_FORMAT, PLAY_AVRO_COLUMNS, avroSchema=PLAY_AVRO_SCHEMA, **options)
-    )
+    return with_table_names(_file_stream(spark, folder, AVRO_FORMAT, PLAY_AVRO_COLUMNS, avroSchema=PLAY_AVRO_SCHEMA))
 
 
 def with_heartbeat(stream: DataFrame) -> DataFrame:
@@ -81,5 +78,9 @@ class TickClock:
         return ticks if self.count is None else ticks.where(F.col("tick") < self.count)
 
 
+def _file_stream(spark: SparkSession, path: str, file_format: str, schema: str, **options: str) -> DataFrame:
+    return spark.readStream.option("maxFileAge", MAX_FILE_AGE).load(path, file_format, schema, **options)
+
+
 def _counter(spark: SparkSession, rows_per_batch: int) -> DataFrame:
     return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=rows_per_batch, numPartitions=1)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.times import shifted, window_end, window_start
+from quayside.functions.times import window_end, window_start
 from quayside.operators.enrichment import KeyValueMap, enrich_as_of, enrich_by_window, with_enriched_text
 from quayside.operators.snapshots import newest_snapshot, snapshot_maps
 from quayside.scratch import Scratch
@@ -25,6 +25,7 @@ from quayside.sinks.tables import Table
 from quayside.sources.lookup_query import LookupQuery
 from quayside.sources.streams import with_heartbeat
 from quayside.streaming.runner import StreamRun
+from quayside.streaming.running_table import RunningTable
 
 # The default sizes of a message window and of the lookup's refresh period.
 MESSAGE_WINDOW = timedelta(seconds=20)
@@ -62,9 +63,10 @@ def enrich_by_window_snapshot(
     Messages wait in ``held`` until that choice is final: once the lookup has a snapshot from the window's
     end or later, or else ``patience`` after that end. They are released even while no new message comes.
     """
+    waiting_room = RunningTable(held)
 
     def release_due(batch: DataFrame, load_id: str) -> None:
-        waiting = held.create(batch.schema).read().unionByName(batch)
+        waiting = waiting_room.read_like(batch).unionByName(batch)
         if output.exists() and waiting.isEmpty():
             return
         snapshots = lookup.query.snapshots(output.spark)
@@ -76,7 +78,7 @@ def enrich_by_window_snapshot(
         # What stays is decided from the stored output, which is the same in a replay; the horizon is not.
         released = output.read_load(load_id).agg(F.max("window_start")).scalar()
         still_open = F.coalesce(window_start(F.col("publish_ts"), window) > released, F.lit(True))
-        held.replace(waiting.where(still_open).hint("rebalance"), load_id=load_id)
+        waiting_room.rewrite(waiting.where(still_open), load_id)
 
     return run.start(with_heartbeat(messages), release_due)
 

@@ -38,9 +38,9 @@ class RunningTable:
         if self._partition:
             touched = partition_values(update, self._partition)
             stored = stored.where(in_partitions(self._partition, touched))
-        self.rewrite(combine(stored.unionByName(update)), touched, load_id)
+        self.rewrite(combine(stored.unionByName(update)), load_id, touched)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[PartitionValue], load_id: str) -> None:
+    def rewrite(self, rows: DataFrame, load_id: str, partitions: Collection[PartitionValue] = ()) -> None:
         """Make ``rows`` the content of ``partitions``, or of the whole table if it has none."""
         if self._partition:
             rows = clustered(rows, self._partition)

@@ -35,7 +35,7 @@ def track_sessions(
         changing = reopened.unionByName(pieces)
         days = partition_values(changing)
         unchanged = stored.where(in_partitions(DAY, days)).join(reopened, ["play_id", "session_start"], "left_anti")
-        running.rewrite(unchanged.unionByName(_with_end_day(merge_sessions(changing, gap))), days, load_id)
+        running.rewrite(unchanged.unionByName(_with_end_day(merge_sessions(changing, gap))), load_id, days)
 
     return run.start(plays, update)
 

@@ -1,6 +1,7 @@
 """Lookup joins, numbering, thresholds and other operators that must hold up under skew."""
 
 import random
+import re
 from bisect import bisect_right
 
 import pytest
@@ -11,6 +12,7 @@ from quayside.operators.joins import lookup_join
 from quayside.operators.numbering import number_after, number_rows
 from quayside.operators.thresholds import above_minimum
 from quayside.operators.timeline import AsOfIndex, with_previous
+from quayside.scratch import materialize
 from quayside.session import sql_setting
 from tests.support import assert_rows, at, bag, physical_plan
 
@@ -86,6 +88,13 @@ def test_rows_must_lie_strictly_above_the_minimum(frame):
     assert_rows(above_minimum(values, "value", limits.limit(0), "limit"), [])
 
 
+def test_the_minimum_is_a_filter_of_the_scan_rather_than_a_join(spark):
+    rows = materialize(spark.range(10))
+    plan = physical_plan(above_minimum(rows, "id", spark.range(5, 9), "id"))
+    assert re.search(r"DataFilters: .*id#\d+L > Subquery", plan)
+    assert "Join" not in plan
+
+
 @pytest.mark.parametrize("values", [[3, None, 1, 2, 2, 2, 9, 4], [5, 5], [None], []])
 def test_runs_cover_every_row_once_and_in_order(frame, values):
     runs = split_into_runs(frame([(value,) for value in values], "value int"), "value", runs=3)

@@ -17,7 +17,7 @@ from quayside.operators.transport import HttpTransport, RecordedTransport
 from quayside.plans import service_jobs
 from quayside.sinks.tables import MissingTableError
 from quayside.sources.datasets import DATASET_SCHEMAS
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, stopped_at
 
 
 class LoggingTransport(RecordedTransport):
@@ -137,6 +137,16 @@ def test_replies_are_numbered_on_and_a_missing_table_stops_the_job_before_any_ca
     assert_rows(table.read(), [("Error", 200, 1, 1), ("Error", None, 2, 2), ("", 404, 3, 1)])
 
 
+def test_a_resumed_run_keeps_the_slices_that_are_stored(workspace, requests, service):
+    table, pending = workspace.table("replies"), requests(*["a"] * 30)
+    with stopped_at(table, "publish", after=True):
+        service_jobs.store_replies_in_slices(pending, service(("a", 1, 200, "first run", None)), table, "load", 10)
+    service_jobs.store_replies_in_slices(pending, service(("a", 1, 200, "second run", None)), table, "load", 10)
+    assert_rows(table.read().select("request_id"), pending.select("request_id"))
+    expected = [("load-1-of-3", "first run"), ("load-2-of-3", "second run"), ("load-3-of-3", "second run")]
+    assert_rows(table.read().select("load_id", "message").distinct(), expected)
+
+
 def test_a_cache_calls_once_per_url_and_period(requests, service):
     transport = service(("a", 1, 200, "ok", None))
     outcomes = call_cached(requests("a", None, None, "a", "a"), transport, timedelta(minutes=5))

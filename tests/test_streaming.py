@@ -1,5 +1,6 @@
 """Streaming jobs, most of them killed in mid-batch and started again."""
 
+import os
 import time
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
@@ -164,11 +165,12 @@ def test_a_replayed_batch_keeps_the_outcome_of_its_first_calls(workspace, frame,
     )
 
 
-def test_words_are_counted_once_across_a_stop(output, run, tmp_path):
+def test_words_are_counted_once_across_a_stop_however_old_their_file(output, run, tmp_path):
     (tmp_path / "one.txt").write_text("to be\nto")
     with stopped_at(output, "publish", after=True):
         totals.count_arriving_words(str(tmp_path), output, run).awaitTermination()
     (tmp_path / "two.txt").write_text("to go")
+    os.utime(tmp_path / "two.txt", (0, time.time() - 30 * DAY_S))
     totals.count_arriving_words(str(tmp_path), output, run).awaitTermination()
     assert_rows(output.read(), [("to", 3), ("be", 1), ("go", 1)])
 
@@ -292,6 +294,12 @@ def test_ticks_resume_at_the_first_that_is_unpublished(frame, source, lookup, ou
     assert_rows(output.read().drop("load_id"), [(1, at(10), "a", "x"), (2, at(20), "a", "x"), (3, at(30), "b", None)])
 
 
+def test_a_source_without_a_history_is_published_as_it_stands(lookup, output, run):
+    query = LookupQuery("SELECT 7 AS id, 'x' AS name", "id", "name")
+    publish_map_per_tick(query, TickClock(at(5), timedelta(seconds=10), 2, 2), output, lookup.repeats, run.checkpoint)
+    assert_rows(output.read().drop("load_id"), [(0, at(5), "7", "x"), (1, at(15), "7", "x")])
+
+
 def test_a_failing_query_fails_the_reload(lookup, output, run):
     broken = LookupQuery("SELECT * FROM absent_table", "id", "name")
     with pytest.raises(StreamingQueryException, match="absent_table"):

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from quayside.operators.words import count_words, line_measures, top_words
 from quayside.plans.text_files import copy_lines, read_word_counts, write_word_counts
 from quayside.session import sql_setting
+from quayside.sinks.files import write_lines
 from quayside.sources.files import read_lines, read_numbered_lines
 from tests.support import assert_rows, physical_plan
 
@@ -55,6 +56,12 @@ def test_a_copy_changes_no_line_and_overwrites_no_folder(spark, tmp_path):
         copy_lines(spark, f"{tmp_path}/in.txt", f"{tmp_path}/out")
 
 
+def test_a_line_keeps_a_leading_byte_order_mark_wherever_it_lands(spark, frame, tmp_path):
+    lines = frame([("\ufeffmarked",)] * 6, "line string").coalesce(2)
+    write_lines(lines, lines.line, f"{tmp_path}/out")
+    assert_rows(read_lines(spark, f"{tmp_path}/out"), lines)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path):
     sizes = {"long.txt": 3000, "short.txt": 3}
     for name, size in sizes.items():
