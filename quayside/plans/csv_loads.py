@@ -4,27 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from quayside.functions.csv_fields import split_fields, typed_value
-from quayside.functions.times import utc_date
-from quayside.operators.csv_detection import detect_types
 from quayside.operators.csv_records import OK, merge_schemas, parse_lines
-from quayside.operators.joins import lookup_join
 from quayside.operators.sizing import spread_if_small
 from quayside.operators.stamping import EVENT_SCHEMA
 from quayside.operators.uploads import rows_of_uploads
-from quayside.scratch import materialize
-from quayside.sinks.days import DAY, in_partitions, partition_values, replace_days
-from quayside.sinks.ledger import PendingLoad, UploadLedger
+from quayside.sinks.fanout import fan_out
 from quayside.sinks.quarantine import Quarantine
-from quayside.sinks.tables import SchemaMismatchError, Table
-from quayside.sources.schema_files import FIELD_TYPES
-
-MAX_DETECTED_COLUMNS = 10_000
+from quayside.sinks.tables import Table
 
 _LINE_ORIGIN = ["file_id", "line_no", "schema_name"]
-_COLUMN_NAME = r"(?!(?i:true|false)\b)[A-Za-z_][A-Za-z0-9_]*+"
 
 
 def load_with_quarantine(
@@ -42,8 +32,11 @@ def load_with_quarantine(
     columns = columns or StructType.fromDDL(EVENT_SCHEMA)
     parsed = parse_lines(rows_of_uploads(spread_if_small(lines), uploads, "schema_name"), schemas, columns)
     is_good = F.col("verdict") == OK
-    rejects.put(parsed.where(~is_good).select(*_LINE_ORIGIN, "line", "verdict"))
-    table.append(parsed.where(is_good).select(*_LINE_ORIGIN, "record.*"))
+    fan_out(
+        parsed.withColumn("line", F.when(~is_good, F.col("line"))),
+        lambda rows: rejects.put(rows.where(~is_good).select(*_LINE_ORIGIN, "line", "verdict")),
+        lambda rows: table.append(rows.where(is_good).select(*_LINE_ORIGIN, "record.*")),
+    )
 
 
 def line_verdicts(table: Table, rejects: Quarantine) -> DataFrame:
@@ -64,74 +57,3 @@ def load_evolving(
     columns = merge_schemas([StructType.fromDDL(EVENT_SCHEMA), *used.values()])
     table.create(f"file_id bigint, line_no bigint, schema_name string, {EVENT_SCHEMA}").add_columns(columns)
     load_with_quarantine(lines, uploads, used, table, rejects, columns)
-
-
-def load_autodetected(lines: DataFrame, table: Table, rejects: Quarantine) -> StructType:
-    """Load files of one layout that have no schema file, and return the schema detected from all values.
-
-    No value is lost to a type: one that fits nothing else makes its column text, and short lines are padded
-    with nulls. Only broken quoting is rejected. First lines that consist of names are headers if the data
-    below them is not all text; without headers the columns are ``field_1``, ``field_2`` and so on.
-    """
-    looks_like_header = (F.col("line_no") == 1) & F.col("line").rlike(rf"\A{_COLUMN_NAME}(?:,{_COLUMN_NAME})*+\z")
-    well_quoted = rejects.screen(lines, F.when(split_fields(F.col("line")).isNull(), "quoting"))
-    data, names = well_quoted.where(~looks_like_header), []
-    types = _column_types(data)
-    if set(types) <= {"STRING"}:
-        data, types = well_quoted, _column_types(well_quoted)
-    else:
-        names = _header_names(well_quoted.where(looks_like_header))
-    names += [f"field_{position + 1}" for position in range(len(names), len(types))]
-    types += ["STRING"] * (len(names) - len(types))
-    schema = StructType([StructField(name, FIELD_TYPES[kind]) for name, kind in zip(names, types, strict=True)])
-
-    values = [typed_value(F.get("fields", at), field.dataType).alias(field.name) for at, field in enumerate(schema)]
-    table.append(data.withColumn("fields", split_fields(F.col("line"))).select("file_id", "line_no", *values))
-    return schema
-
-
-def stage_uploads(lines: DataFrame, uploads: DataFrame, table: Table, ledger: UploadLedger) -> None:
-    """Keep the raw lines of only the last upload of each ``uri``. Uploads may come in any order, or again.
-
-    The table is partitioned by the day an upload landed, so a run rewrites just the days that gain or lose
-    an upload.
-    """
-
-    def load(pending: PendingLoad) -> None:
-        changes = materialize(_replaced_uploads(ledger.table.read(), pending.uploads))
-        # An interrupted run may have stored lines of any pending upload, so all their days are rewritten.
-        days = partition_values(changes.select(f"old.{DAY}").dropna().union(pending.uploads.select(DAY)))
-        kept = lookup_join(table.read().where(in_partitions(DAY, days)), changes.select("uri"), ["uri"], "left_anti")
-        added = rows_of_uploads(lines, changes.select("uri", "new.*"), "uri", DAY)
-        replace_days(table, kept.unionByName(added), days)
-
-    table.create(f"uri string, line_no bigint, file_id bigint, line string, {DAY} date", [DAY])
-    ledger.load_new(uploads.select("file_id", "uri", "landed_ts", utc_date(F.col("landed_ts")).alias(DAY)), load)
-
-
-def staged_lines(table: Table, ledger: UploadLedger) -> DataFrame:
-    """The lines that :func:`stage_uploads` keeps, each with the ``upload_count`` of its uri."""
-    counts = ledger.table.read().groupBy("uri").agg(F.count("*").alias("upload_count"))
-    return lookup_join(table.read().drop(DAY), counts, ["uri"])
-
-
-def _replaced_uploads(loaded: DataFrame, pending: DataFrame) -> DataFrame:
-    """The ``old`` and the ``new`` last upload of each uri for which a pending upload is the last."""
-    upload = F.struct("landed_ts", "file_id", DAY)
-    both = loaded.withColumn("old", upload).unionByName(pending, allowMissingColumns=True)
-    last = both.groupBy("uri").agg(F.max("old").alias("old"), F.max(upload).alias("new"))
-    return last.where(~F.col("old").eqNullSafe(F.col("new")))
-
-
-def _column_types(lines: DataFrame) -> list[str]:
-    columns = detect_types(lines).orderBy("column_pos").take(MAX_DETECTED_COLUMNS + 1)
-    if len(columns) > MAX_DETECTED_COLUMNS:
-        raise SchemaMismatchError(f"A line has more than {MAX_DETECTED_COLUMNS} fields.")
-    return [column.detected_type for column in columns]
-
-
-def _header_names(header_lines: DataFrame) -> list[str]:
-    headers = header_lines.select("line").distinct().take(2)
-    if len(headers) > 1:
-        raise SchemaMismatchError(f"The files have different headers: {[row.line for row in headers]}.")
-    return headers[0].line.split(",") if headers else []

@@ -8,7 +8,7 @@ from quayside.operators.backlog import split_into_runs
 from quayside.operators.csv_detection import detect_types
 from quayside.operators.stamping import EVENT_SCHEMA
 from quayside.operators.uploads import rows_of_uploads, select_uploads
-from quayside.plans import csv_loads
+from quayside.plans import csv_autodetect, csv_loads, csv_staging
 from quayside.sinks.ledger import UploadLedger
 from quayside.sources.datasets import read_dataset
 from quayside.sources.schema_files import readable_schemas
@@ -51,7 +51,7 @@ def csv_autodetect_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = workspace.table("detected")
     lines, uploads = _lines_and_uploads(spark, data_dir)
     unnamed = rows_of_uploads(lines, uploads.where(F.col("schema_name").isNull()))
-    csv_loads.load_autodetected(unnamed, table, workspace.quarantine())
+    csv_autodetect.load_autodetected(unnamed, table, workspace.quarantine())
     return table.read()
 
 
@@ -124,8 +124,8 @@ def csv_reupload_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ledger = workspace.table("staged_lines"), UploadLedger(workspace.table("loaded_files"))
     lines, uploads = _lines_and_uploads(spark, data_dir)
     for run in split_into_runs(uploads, "landed_ts"):
-        csv_loads.stage_uploads(lines, run, table, ledger)
-    return csv_loads.staged_lines(table, ledger)
+        csv_staging.stage_uploads(lines, run, table, ledger)
+    return csv_staging.staged_lines(table, ledger)
 
 
 def _lines_and_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -11,6 +11,7 @@ from quayside.sinks.tables import PartitionValue, Table
 
 DAY = "partition_day"
 INGESTION_DAY = "ingestion_day"
+LANES_PER_PARTITION = 8
 
 
 def append_by_day(table: Table, rows: DataFrame, day: Column, column: str = DAY) -> None:
@@ -51,8 +52,13 @@ def replace_days(
 
 
 def clustered(rows: DataFrame, column: str = DAY) -> DataFrame:
-    """Gather rows by partition so that it gets few files. Spark splits a large partition over many tasks."""
-    return rows.hint("rebalance", column)
+    """Gather rows by partition so that it gets few files, without leaving a large one to a single task.
+
+    Each partition is dealt into a few lanes. Spark then merges small lanes and splits large ones further. A
+    small partition gets at most one file per lane, provided that shuffle partitions far outnumber the lanes.
+    """
+    laned = rows.withColumn("_lane", F.spark_partition_id() % LANES_PER_PARTITION)
+    return laned.hint("rebalance", column, "_lane").drop("_lane")
 
 
 def partition_values(rows: DataFrame, column: str = DAY) -> list[PartitionValue]:

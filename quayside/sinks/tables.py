@@ -173,7 +173,7 @@ class Table:
         return StagedRows(folder, len(columns), is_new=True)
 
     def publish(self, staged: StagedRows) -> None:
-        """Point the table, or each staged partition, at the staged files. No file is moved or deleted."""
+        """Point the table, or each staged partition in order, at the staged files. Nothing is moved or deleted."""
         if not staged.partition_depth:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(staged.folder.uri)}")
             return

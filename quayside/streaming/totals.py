@@ -15,22 +15,21 @@ from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import Table
 from quayside.sources.streams import line_stream
 from quayside.streaming.runner import StreamRun
-from quayside.streaming.running_table import RunningTable
+from quayside.streaming.running_table import RunningTable, RunningTotals
 
 WINDOW_GROUP = "window_group"
 WINDOWS_PER_GROUP = 15
 
 
-def count_arriving_words(folder: str, table: Table, run: StreamRun) -> StreamingQuery:
-    """Add the words of each text file that arrives in ``folder`` to the totals in ``table``.
+def word_totals(table: Table) -> RunningTotals:
+    """The word counts that :func:`count_arriving_words` keeps in a table."""
+    return RunningTotals(table, add_word_counts)
 
-    Old files are not read again: a micro-batch costs its own text plus one row per word of the vocabulary.
-    """
-    totals = RunningTable(table)
-    return run.start(
-        line_stream(table.spark, folder),
-        lambda lines, load_id: totals.merge(count_words(lines), add_word_counts, load_id),
-    )
+
+def count_arriving_words(folder: str, table: Table, run: StreamRun) -> StreamingQuery:
+    """Add the words of each text file that arrives in ``folder`` to the totals. No file is read twice."""
+    totals = word_totals(table)
+    return run.start(line_stream(table.spark, folder), lambda lines, load_id: totals.add(count_words(lines), load_id))
 
 
 def count_messages_per_window(
@@ -49,11 +48,16 @@ def count_messages_per_window(
     return run.start(messages, add)
 
 
+def latest_readings(table: Table) -> RunningTotals:
+    """The station readings that :func:`track_latest_readings` keeps in a table."""
+    return RunningTotals(table, _keep_latest_reading)
+
+
 def track_latest_readings(
     lines: DataFrame, table: Table, rejects: Quarantine, run: StreamRun
 ) -> StreamingQuery:
     """Keep each station's newest reading and the number of its readings. A late old one replaces nothing."""
-    latest = RunningTable(table)
+    latest = latest_readings(table)
 
     def upsert(batch: DataFrame, load_id: str) -> None:
         readings = stations(
@@ -65,7 +69,7 @@ def track_latest_readings(
             rejects=rejects,
             load_id=load_id,
         )
-        latest.merge(readings.where(F.col("station_id").isNotNull()), _keep_latest_reading, load_id)
+        latest.add(readings.where(F.col("station_id").isNotNull()), load_id)
 
     return run.start(lines, upsert)
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.csv_fields import split_fields
 from quayside.operators.csv_detection import detect_types
 from quayside.operators.csv_records import parse_lines
-from quayside.plans import csv_loads
+from quayside.plans import csv_autodetect, csv_loads, csv_staging
 from quayside.sinks.ledger import UploadLedger
 from quayside.sinks.tables import SchemaMismatchError
 from quayside.sources.files import read_csv
@@ -106,7 +106,7 @@ def test_a_column_gets_the_narrowest_type_that_fits_all_its_values(frame):
 def test_autodetection_uses_a_header_pads_short_lines_and_rejects_broken_ones(workspace, frame):
     table, rejects = workspace.table("detected"), workspace.quarantine()
     lines = numbered(1, "id,seen", "1,2018-11-18T10:00:00Z,true", '2,"') + numbered(2, "3")
-    detected = csv_loads.load_autodetected(frame(lines, LINES), table, rejects)
+    detected = csv_autodetect.load_autodetected(frame(lines, LINES), table, rejects)
     assert detected.simpleString() == "struct<id:bigint,seen:timestamp,field_3:boolean>"
     assert_rows(table.read(), [(1, 2, 1, utc("2018-11-18T10:00:00"), True), (2, 1, 3, None, None)])
     assert_rows(rejects.table.read().select("line", "reason"), [('2,"', "quoting")])
@@ -114,7 +114,7 @@ def test_autodetection_uses_a_header_pads_short_lines_and_rejects_broken_ones(wo
 
 def test_a_first_line_of_words_is_data_if_all_other_lines_are_text_too(workspace, frame):
     table = workspace.table("detected")
-    csv_loads.load_autodetected(frame(numbered(1, "ann,bo", "cy,di"), LINES), table, workspace.quarantine())
+    csv_autodetect.load_autodetected(frame(numbered(1, "ann,bo", "cy,di"), LINES), table, workspace.quarantine())
     assert_rows(table.read().select("field_1", "field_2"), [("ann", "bo"), ("cy", "di")])
 
 
@@ -144,12 +144,12 @@ def test_staging_keeps_the_last_upload_whatever_the_order_of_runs(workspace, fra
     files = [(1, "a", at(0)), (2, "b", at(0)), (3, "a", at(DAY_S)), (4, "b", at(DAY_S)), (5, "a", at(2 * DAY_S))]
     uploads = frame([*files, (6, "c", at(0))], "file_id bigint, uri string, landed_ts timestamp")
     lines = frame([(file_id, 1, f"line {file_id}") for file_id in (1, 2, 3, 5, 6)], LINES)
-    csv_loads.stage_uploads(lines, uploads.where("file_id IN (2, 6)"), table, ledger)
+    csv_staging.stage_uploads(lines, uploads.where("file_id IN (2, 6)"), table, ledger)
     with stopped_at(table, "publish", after=True):
-        csv_loads.stage_uploads(lines, uploads.where("file_id = 3"), table, ledger)
+        csv_staging.stage_uploads(lines, uploads.where("file_id = 3"), table, ledger)
     for condition in ("file_id > 1", "true", "true"):
-        csv_loads.stage_uploads(lines, uploads.where(condition), table, ledger)
-    assert_rows(csv_loads.staged_lines(table, ledger), [("a", 1, 5, "line 5", 3), ("c", 1, 6, "line 6", 1)])
+        csv_staging.stage_uploads(lines, uploads.where(condition), table, ledger)
+    assert_rows(csv_staging.staged_lines(table, ledger), [("a", 1, 5, "line 5", 3), ("c", 1, 6, "line 6", 1)])
 
 
 def test_trusted_files_are_read_by_schema_or_by_inference(spark, tmp_path):

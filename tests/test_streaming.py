@@ -2,6 +2,7 @@
 
 import os
 import time
+from collections import Counter
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from quayside.operators.transport import RecordedTransport
 from quayside.sinks.cell_store import CellStore
+from quayside.sinks.tables import Table
 from quayside.sources.datasets import DATASET_SCHEMAS
 from quayside.sources.files import AVRO_FORMAT
 from quayside.sources.lookup_query import LookupQuery
@@ -172,7 +174,7 @@ def test_words_are_counted_once_across_a_stop_however_old_their_file(output, run
     (tmp_path / "two.txt").write_text("to go")
     os.utime(tmp_path / "two.txt", (0, time.time() - 30 * DAY_S))
     totals.count_arriving_words(str(tmp_path), output, run).awaitTermination()
-    assert_rows(output.read(), [("to", 3), ("be", 1), ("go", 1)])
+    assert_rows(totals.word_totals(output).read(), [("to", 3), ("be", 1), ("go", 1)])
 
 
 def test_a_late_message_corrects_its_window_and_rewrites_no_other_partition(topic, output, run):
@@ -198,6 +200,27 @@ def test_a_running_table_removes_only_old_versions_that_it_wrote_itself(spark, o
     assert output.read().count() == 5
 
 
+def test_small_batches_leave_the_totals_alone_until_a_merge_that_may_be_cut_short(spark, frame, output, monkeypatch):
+    running, expected = totals.word_totals(output), Counter()
+
+    def add(words, load_id):
+        running.add(frame([(word, 1) for word in words], "word string, word_count bigint"), load_id)
+
+    for number, words in enumerate(["abcdefghijkl", "a", "z"]):
+        add(words, f"batch-{number}")
+        expected.update(words)
+    assert_rows(output.read().groupBy("layer").count(), [(0, 12), (1, 1), (2, 1)])
+    assert_rows(running.read(), list(expected.items()))
+
+    expected.update("a")
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_partition_specs", lambda table: ["PARTITION (layer = '0')"])
+        add("a", "batch-3")
+    assert_rows(running.read(), list(expected.items()))
+    add("a", "batch-3")
+    assert_rows(output.read().select("word", "word_count"), list(expected.items()))
+
+
 def test_an_older_reading_that_comes_late_is_counted_but_replaces_nothing(workspace, inbox, output, run):
     feed, rejects = inbox("station_feeds"), workspace.quarantine()
     feed.land((1, at(9), '{"data": {"stations": [{"id": "a", "bikes": "n/a", "ok": false}]}}'), (2, at(9), "junk"))
@@ -205,7 +228,8 @@ def test_an_older_reading_that_comes_late_is_counted_but_replaces_nothing(worksp
         totals.track_latest_readings(feed.stream, output, rejects, run).awaitTermination()
     feed.land((3, at(1), '{"data": {"stations": [{"id": "a", "bikes": 4, "ok": true}, {"id": 5}]}}'))
     totals.track_latest_readings(feed.stream, output, rejects, run).awaitTermination()
-    assert_rows(output.read().select("station_id", "bikes", "is_ok", "reading_count"), [("a", None, False, 2)])
+    latest = totals.latest_readings(output).read()
+    assert_rows(latest.select("station_id", "bikes", "is_ok", "reading_count"), [("a", None, False, 2)])
     assert_rows(rejects.table.read().select("line"), [("junk",)])
 
 

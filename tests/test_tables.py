@@ -1,5 +1,6 @@
 """Table writes, day partitions, quarantines and scratch copies."""
 
+from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.plans.retention import superseded_files
 from quayside.scratch import materialize, scratch_root, scratch_scope
+from quayside.session import sql_setting
 from quayside.sinks import days
 from quayside.sinks.fanout import fan_out
 from quayside.sinks.quarantine import RejectedRowsError
@@ -105,6 +107,17 @@ def test_only_replaced_files_count_as_superseded(table, frame):
     assert_rows(superseded_files(table, written_before=utc("2000-01-01")), [])
 
 
+def test_a_large_day_is_written_by_many_tasks_and_a_small_one_in_few_files(spark, table):
+    day = F.when(F.col("id") % 5000 == 0, MONDAY).otherwise(SUNDAY)
+    with (
+        sql_setting(spark, "spark.sql.shuffle.partitions", "1000"),
+        sql_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"),
+    ):
+        days.append_by_day(table, spark.range(0, 400_000, numPartitions=40), day)
+    files = Counter(Path(uri).parent.name for uri in table.read().inputFiles())
+    assert files["partition_day=2018-11-26"] <= days.LANES_PER_PARTITION < files["partition_day=2018-11-25"]
+
+
 def test_a_window_goes_whole_to_the_day_of_its_last_instant(table, frame):
     rows = frame([(utc("2018-11-25T23:30:00"),)], "time timestamp")
     days.append_by_window_day(table, rows, F.col("time"), timedelta(hours=1))
