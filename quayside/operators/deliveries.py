@@ -14,9 +14,8 @@ LAG_PERCENTILES = [50, 95, 99]
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """The earliest delivery of each ``message_id``."""
     earliest = F.min(F.struct("delivered_ts", "publish_ts", "body")).alias("first")
-    return messages.groupBy("message_id").agg(earliest).select(
-        "message_id", "first.body", "first.publish_ts", "first.delivered_ts"
-    )
+    firsts = messages.groupBy("message_id").agg(earliest)
+    return firsts.select("message_id", "first.body", "first.publish_ts", "first.delivered_ts")
 
 
 def window_counts(messages: DataFrame, window: timedelta) -> DataFrame:

@@ -31,9 +31,8 @@ def top_words(lines: DataFrame, per: str, limit: int = 10) -> DataFrame:
     """
     counts = count_words(lines, per)
     most_frequent_first = Window.partitionBy(per).orderBy(F.desc("word_count"), "word")
-    leaders = counts.withColumn("word_rank", F.row_number().over(most_frequent_first)).where(
-        F.col("word_rank") <= limit
-    )
+    ranked = counts.withColumn("word_rank", F.row_number().over(most_frequent_first))
+    leaders = ranked.where(F.col("word_rank") <= limit)
     totals = counts.groupBy(F.col(per).alias("group")).agg(F.sum("word_count").alias("total"))
     return leaders.join(totals, F.col(per).eqNullSafe(F.col("group"))).select(
         per, "word_rank", "word", "word_count", (F.col("word_count") / F.col("total")).alias("word_share")

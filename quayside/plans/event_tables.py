@@ -69,9 +69,8 @@ def fan_out_messages(messages: DataFrame, table: Table, store: CellStore) -> Non
 
 def messages_in_both_sinks(table: Table, store: CellStore) -> DataFrame:
     """Per distinct ``message`` of a fan-out, its rows in the table beside its visible cell."""
-    in_table = table.read().groupBy("message").agg(
-        F.count("*").alias("table_rows"), F.max("event_ts").alias("last_event_ts")
-    )
+    per_message = table.read().groupBy("message")
+    in_table = per_message.agg(F.count("*").alias("table_rows"), F.max("event_ts").alias("last_event_ts"))
     in_store = store.read_text(MESSAGE_QUALIFIER).select(F.col("row_key").alias("message"), "cell_text")
     return in_table.join(in_store, "message", "left")
 

@@ -31,7 +31,8 @@ def merge_snapshots(snapshots: DataFrame, table: Table, repeats: Quarantine) ->
     with scratch_scope():
         maps = snapshot_maps(snapshots.where(F.col("snapshot_ts") <= newest), repeats, f"through-{newest_micros}")
         seen = maps.withColumn("first_seen", F.col("snapshot_ts")).withColumnRenamed("snapshot_ts", "last_seen")
-        merged = current.select(seen.columns).unionByName(seen).groupBy("lookup_key").agg(
+        old_and_new = current.select(seen.columns).unionByName(seen)
+        merged = old_and_new.groupBy("lookup_key").agg(
             F.max_by("lookup_value", "last_seen").alias("lookup_value"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),

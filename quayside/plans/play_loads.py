@@ -49,7 +49,8 @@ def append_to_target_days(landing_dir: str, landed_files: DataFrame, table: Tabl
 
 def receipts_per_file(table: Table) -> DataFrame:
     """Which partition received how many records of each file, and what span of time those cover."""
-    return read_with_destination(table).groupBy("file_id", DAY, "destination").agg(
+    stored = read_with_destination(table)
+    return stored.groupBy("file_id", DAY, "destination").agg(
         F.count("*").alias("record_count"),
         F.min("date_time").alias("first_time"),
         F.max("date_time").alias("last_time"),

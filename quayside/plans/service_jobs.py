@@ -109,7 +109,8 @@ def health_per_host(calls: DataFrame) -> DataFrame:
     per_host = Window.partitionBy("host")
     timed = F.sum(F.when(latency.isNotNull(), F.col("call_count")))
     in_tail = 100 * timed.over(per_host.orderBy(latency)) >= 95 * timed.over(per_host)
-    return histogram.withColumn("in_tail", in_tail).groupBy("host").agg(
+    marked = histogram.withColumn("in_tail", in_tail)
+    return marked.groupBy("host").agg(
         *(F.sum(name).alias(name) for name in ("call_count", "io_failures", "http_errors")),
         F.min(F.when(F.col("in_tail"), latency)).alias("p95_latency_ms"),
     )

@@ -81,7 +81,8 @@ def fit_profile(hours: DataFrame) -> DataFrame:
     days = totals.select("day", F.col("total").between(low, high).alias("ordinary"))
     count, ordinary = F.col("actual_count"), F.col("ordinary")
     mostly_ordinary = F.avg(ordinary.cast("int")) >= MIN_ORDINARY_SHARE
-    return dated.join(days, "day").groupBy(_hour_of_day().alias("hour_of_day")).agg(
+    per_hour_of_day = dated.join(days, "day").groupBy(_hour_of_day().alias("hour_of_day"))
+    return per_hour_of_day.agg(
         F.when(mostly_ordinary, F.avg(F.when(ordinary, count))).otherwise(F.avg(count)).alias("expected_count"),
         F.avg(count).alias("baseline_count"),
     )

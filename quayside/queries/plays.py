@@ -149,7 +149,6 @@ def compact_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     for run in split_into_runs(read_dataset(spark, data_dir, "play_records"), "file_id", runs=3):
         append_by_event_day(table, run, F.col("date_time"))
     files = compact_days(table).withColumnRenamed(DAY, "day")
-    contents = table.read().groupBy(DAY).agg(
-        *play_totals(), F.min("date_time").alias("first_time"), F.max("date_time").alias("last_time")
-    )
+    time_span = [F.min("date_time").alias("first_time"), F.max("date_time").alias("last_time")]
+    contents = table.read().groupBy(DAY).agg(*play_totals(), *time_span)
     return contents.join(files, F.col(DAY).eqNullSafe(F.col("day"))).drop("day")

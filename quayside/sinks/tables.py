@@ -4,8 +4,8 @@
 *staged* in a fresh folder below the table and then *published* by pointing the table or its partitions at
 that folder with ``ALTER TABLE``. Readers see each partition either as it was or as it is meant to be.
 
-A write that carries a load id is staged at most once. Repeating it only repeats the catalog statements,
-which is what lets a stream replay its last micro-batch without changing the outcome.
+A write that carries a load id happens at most once. Repeating it finishes the steps that are still missing
+and otherwise does nothing, which is what lets a stream replay a micro-batch without changing the outcome.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from quayside.filesystem import Folder
 LOAD_ID = "load_id"
 
 STAGING_FOLDER = "_staged"
-_COMPLETE_MARKER = "_COMPLETE"
+_STAGED_MARKER = "_STAGED"
+_PUBLISHED_MARKER = "_PUBLISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 PartitionValue = date | int | None
@@ -163,30 +164,37 @@ class Table:
         columns = self._partition_columns()
         attempts = self.home() / STAGING_FOLDER / (load_id or new_load_id())
         for attempt in attempts.subfolders():
-            if attempt.has_file(_COMPLETE_MARKER):
-                return StagedRows(attempt, len(columns), is_new=False)
+            if attempt.has_file(_STAGED_MARKER):
+                return StagedRows(attempt, columns, is_new=False)
         folder = attempts / uuid.uuid4().hex
         self._aligned(rows).write.partitionBy(*columns).parquet(folder.uri)
         for value in partitions:
             (folder / f"{columns[0]}={_NULL_PARTITION if value is None else value}").create()
-        folder.write_file(_COMPLETE_MARKER)
-        return StagedRows(folder, len(columns), is_new=True)
+        folder.write_file(_STAGED_MARKER)
+        return StagedRows(folder, columns, is_new=True)
 
     def publish(self, staged: StagedRows) -> None:
         """Point the table, or each staged partition in order, at the staged files. Nothing is moved or deleted."""
-        if not staged.partition_depth:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(staged.folder.uri)}")
-            return
-        locations = {_partition_spec(path): _quoted(folder.uri) for path, folder in staged.leaves().items()}
-        if not locations:
+        if staged.folder.has_file(_PUBLISHED_MARKER):
             return
+        if staged.partition_columns:
+            self._publish_partitions(staged)
+        else:
+            self._relocate(staged.folder)
+        staged.folder.write_file(_PUBLISHED_MARKER)
+
+    def _publish_partitions(self, staged: StagedRows) -> None:
+        folders = {_partition_spec(path): folder for path, folder in staged.leaves().items()}
         # A load's own partitions never move, which spares a long-running stream the listing.
-        is_append = self._partition_columns()[-1] == LOAD_ID
-        moved = [] if is_append else [spec for spec in self._partition_specs() if spec in locations]
-        additions = " ".join(f"{spec} LOCATION {location}" for spec, location in locations.items())
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {additions}")
-        for spec in moved:
-            self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {locations[spec]}")
+        existing = set() if staged.partition_columns[-1] == LOAD_ID else self._partition_specs()
+        added = [f"{spec} LOCATION {_quoted(folders[spec].uri)}" for spec in sorted(folders.keys() - existing)]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added)}")
+        for spec in sorted(folders.keys() & existing):
+            self._relocate(folders[spec], spec)
+
+    def _relocate(self, folder: Folder, partition_spec: str = "") -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {partition_spec} SET LOCATION {_quoted(folder.uri)}")
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order and types. Absent columns are null; unknown ones refused."""
@@ -205,8 +213,8 @@ class Table:
     def _partition_columns(self) -> list[str]:
         return self._describe().get("partition_columns", [])
 
-    def _partition_specs(self) -> list[str]:
-        return [_partition_spec(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+    def _partition_specs(self) -> set[str]:
+        return {_partition_spec(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
 
 @dataclass(frozen=True)
@@ -214,13 +222,13 @@ class StagedRows:
     """Completely written rows that await publication. ``is_new`` is false if an earlier try wrote them."""
 
     folder: Folder
-    partition_depth: int
+    partition_columns: Sequence[str]
     is_new: bool
 
     def leaves(self) -> dict[str, Folder]:
         """The folders that hold the data files, by partition path such as ``partition_day=2018-11-25``."""
         folders = [self.folder]
-        for _ in range(self.partition_depth):
+        for _ in self.partition_columns:
             folders = [child for folder in folders for child in folder.subfolders() if "=" in child.name]
         return {folder.uri.removeprefix(self.folder.uri).lstrip("/"): folder for folder in folders}
 

@@ -63,11 +63,12 @@ def ingest_csv_uploads(
     def load(lines: DataFrame, load_id: str) -> None:
         schemas = read_schema_folder(table.spark, schema_folder)
         parsed = materialize(parse_lines(lines, schemas, StructType.fromDDL(columns)).drop("line"))
-        bad_files = parsed.where(F.col("verdict") != OK).groupBy("file_id", "schema_name").agg(
+        bad_lines = parsed.where(F.col("verdict") != OK)
+        bad_files = bad_lines.groupBy("file_id", "schema_name").agg(
             F.sort_array(F.collect_set("verdict")).alias("reasons"), F.count("*").alias("bad_lines")
         )
         rejects.put(bad_files, load_id)
-        good_lines = lookup_join(parsed, bad_files.select("file_id").distinct(), ["file_id"], "left_anti")
+        good_lines = lookup_join(parsed, bad_lines.select("file_id").distinct(), ["file_id"], "left_anti")
         table.append_once(good_lines.select("file_id", "record.*"), load_id)
 
     table.create_for_loads(f"file_id bigint, {columns}")
@@ -91,7 +92,8 @@ def fan_out_plays(folder: str, table: Table, store: CellStore, run: StreamRun) -
 
 def plays_in_both_sinks(table: Table, store: CellStore) -> DataFrame:
     """Per play of :func:`fan_out_plays`, its rows and days in the table beside its visible cell."""
-    in_table = table.read().where(F.col("play_id").isNotNull()).groupBy("play_id").agg(
+    records = table.read().where(F.col("play_id").isNotNull())
+    in_table = records.groupBy("play_id").agg(
         F.count("*").alias("table_rows"), F.count_distinct(DAY).alias("day_count")
     )
     in_store = store.read_text(EVENT_QUALIFIER).select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.filesystem import Folder
 from quayside.scratch import materialize_measured
-from quayside.sinks.days import clustered, in_partitions, partition_values
+from quayside.sinks.days import clustered
 from quayside.sinks.tables import PartitionValue, Table
 
 # The version before the current one is kept for queries that are still reading it.
@@ -40,14 +40,6 @@ class RunningTable:
         """The stored rows. An absent table is first created with the columns of ``rows``."""
         return self._table.create(rows.schema, [self._partition] if self._partition else []).read()
 
-    def merge(self, update: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: str) -> None:
-        """Store ``combine`` of the stored rows and ``update``. It must leave each row in its partition."""
-        stored, touched = self.read_like(update), []
-        if self._partition:
-            touched = partition_values(update, self._partition)
-            stored = stored.where(in_partitions(self._partition, touched))
-        self.rewrite(combine(stored.unionByName(update)), load_id, touched)
-
     def rewrite(self, rows: DataFrame, load_id: str, partitions: Collection[PartitionValue] = ()) -> None:
         """Make ``rows`` the content of ``partitions``, or of the whole table if it has none."""
         if self._partition:

@@ -11,6 +11,7 @@ from quayside.functions.times import window_number
 from quayside.operators.deliveries import window_counts
 from quayside.operators.station_feed import station_field, stations
 from quayside.operators.words import add_word_counts, count_words
+from quayside.sinks.days import in_partitions, partition_values
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import Table
 from quayside.sources.streams import line_stream
@@ -43,7 +44,10 @@ def count_messages_per_window(
 
     def add(batch: DataFrame, load_id: str) -> None:
         group = window_number(F.col("window_start"), window * WINDOWS_PER_GROUP)
-        counts.merge(window_counts(batch, window).withColumn(WINDOW_GROUP, group), _add_window_counts, load_id)
+        update = window_counts(batch, window).withColumn(WINDOW_GROUP, group)
+        groups = partition_values(update, WINDOW_GROUP)
+        stored = counts.read_like(update).where(in_partitions(WINDOW_GROUP, groups))
+        counts.rewrite(_add_window_counts(stored.unionByName(update)), load_id, groups)
 
     return run.start(messages, add)
 

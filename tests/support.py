@@ -3,7 +3,7 @@
 import os
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -90,6 +90,11 @@ def stopped_at(table: Table, step: str, after: bool = False) -> Iterator[None]:
         yield
 
 
+def stopped_after_first_partition(table: Table) -> AbstractContextManager[None]:
+    """Make the job in the block die when it has switched one of the partitions that it replaces."""
+    return stopped_at(table, "_relocate", after=True)
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         return round(value, 9)

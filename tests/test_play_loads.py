@@ -17,7 +17,16 @@ from quayside.sources.datasets import DATASET_SCHEMAS
 from quayside.sources.files import AVRO_FORMAT
 from quayside.sources.manifest import Manifest
 from quayside.sources.plays import PLAY_AVRO_COLUMNS
-from tests.support import assert_matches_sql, assert_rows, at, bag, physical_plan, stopped_at, utc
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    bag,
+    physical_plan,
+    stopped_after_first_partition,
+    stopped_at,
+    utc,
+)
 
 SUNDAY, MONDAY = date(2018, 11, 25), date(2018, 11, 26)
 P1 = ("p1", utc("2018-11-25T00:00:00"), "start")
@@ -128,8 +137,9 @@ def test_a_failed_overwrite_keeps_the_old_day(workspace, avro, filled_table, tmp
 def test_a_stopped_backfill_is_finished_by_the_next_run(workspace, history, table):
     rejects = workspace.quarantine()
     restatements.load_appends(*history, table)
-    with stopped_at(table, "publish"):
+    with stopped_after_first_partition(table):
         restatements.backfill(*history, table, rejects, "november")
+    assert_rows(table.read().where(F.col("partition_day") == MONDAY).select("file_id"), [(1,), (3,)])
     restatements.backfill(*history, table, rejects, "november")
     assert_rows(table.read().select("file_id", "play_id"), [(1, "p5"), (3, None), (4, "p1"), (4, "p1"), (5, "p2")])
     assert_rows(rejects.table.read().select("file_id", "reason"), [(4, "off_day"), (5, "undated")])

@@ -13,7 +13,6 @@ from pyspark.errors import StreamingQueryException
 
 from quayside.operators.transport import RecordedTransport
 from quayside.sinks.cell_store import CellStore
-from quayside.sinks.tables import Table
 from quayside.sources.datasets import DATASET_SCHEMAS
 from quayside.sources.files import AVRO_FORMAT
 from quayside.sources.lookup_query import LookupQuery
@@ -25,7 +24,7 @@ from quayside.streaming.runner import StreamRun
 from quayside.streaming.running_table import RunningTable
 from quayside.streaming.service import ServiceSinks, enrich_requests
 from quayside.streaming.sessions import track_sessions
-from tests.support import assert_rows, at, stopped_at
+from tests.support import assert_rows, at, stopped_after_first_partition, stopped_at
 
 DAY_S = 86_400
 SNAPSHOTS = "taken timestamp, id string, name string"
@@ -194,13 +193,13 @@ def test_a_running_table_removes_only_old_versions_that_it_wrote_itself(spark, o
     output.replace(spark.range(1))
     running, versions = RunningTable(output), [output.read().inputFiles()[0]]
     for batch in range(4):
-        running.merge(spark.range(1), lambda rows: rows, f"batch-{batch}")
+        running.rewrite(output.read().union(spark.range(1)), f"batch-{batch}")
         versions.append(output.read().inputFiles()[0])
     assert [Path(urlsplit(uri).path).exists() for uri in versions] == [True, False, False, True, True]
     assert output.read().count() == 5
 
 
-def test_small_batches_leave_the_totals_alone_until_a_merge_that_may_be_cut_short(spark, frame, output, monkeypatch):
+def test_small_batches_leave_the_totals_alone_until_a_merge_that_may_be_cut_short(frame, output):
     running, expected = totals.word_totals(output), Counter()
 
     def add(words, load_id):
@@ -213,8 +212,7 @@ def test_small_batches_leave_the_totals_alone_until_a_merge_that_may_be_cut_shor
     assert_rows(running.read(), list(expected.items()))
 
     expected.update("a")
-    with monkeypatch.context() as patch:
-        patch.setattr(Table, "_partition_specs", lambda table: ["PARTITION (layer = '0')"])
+    with stopped_after_first_partition(output):
         add("a", "batch-3")
     assert_rows(running.read(), list(expected.items()))
     add("a", "batch-3")
@@ -233,15 +231,15 @@ def test_an_older_reading_that_comes_late_is_counted_but_replaces_nothing(worksp
     assert_rows(rejects.table.read().select("line"), [("junk",)])
 
 
-@pytest.mark.parametrize("step", ["stage", "publish"])
-def test_a_late_record_bridges_two_sessions_across_midnight(workspace, inbox, output, run, step):
+@pytest.mark.parametrize("halfway", [False, True], ids=["stop_before_writing", "stop_between_days"])
+def test_a_late_record_bridges_two_sessions_across_midnight(workspace, inbox, output, run, halfway):
     plays, seen = inbox("play_records"), workspace.table("seen")
     before, bridge, after = at(DAY_S - 1800), at(DAY_S), at(DAY_S + 1800)
     plays.land((1, "p", before, None), (1, "p", after, "stop"), (1, "q", at(0), "Stop"), (1, "q", at(1801), "x"))
     track_sessions(plays.stream, output, seen, run).awaitTermination()
     assert output.read().count() == 4
     plays.land((2, "p", bridge, "seek"), (2, "p", before, None), (2, None, bridge, "x"), (2, "p", None, "x"))
-    with stopped_at(output, step, after=step == "publish"):
+    with stopped_after_first_partition(output) if halfway else stopped_at(output, "stage"):
         track_sessions(plays.stream, output, seen, run).awaitTermination()
     track_sessions(plays.stream, output, seen, run).awaitTermination()
     expected = [("p", before, after, 3, True), ("q", at(0), at(0), 1, False), ("q", at(1801), at(1801), 1, False)]

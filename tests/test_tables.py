@@ -65,6 +65,18 @@ def test_a_load_is_appended_once_however_often_it_is_tried(table, frame):
     assert_rows(table.read_load("007"), [("e", MONDAY)])
 
 
+def test_repeating_an_old_replacement_does_not_undo_a_newer_one(table, frame):
+    for load_id in ("old", "new", "old"):
+        table.replace(frame([(load_id,)], "name string"), load_id=load_id)
+    assert_rows(table.read(), [("new",)])
+
+
+def test_a_table_in_another_format_is_not_pointed_at_parquet_files(spark, table):
+    spark.range(1).write.format("orc").saveAsTable(table.name)
+    with pytest.raises(SchemaMismatchError, match="USING parquet"):
+        table.replace(spark.range(2))
+
+
 def test_a_load_id_cannot_leave_the_table_folder(table, frame):
     with pytest.raises(ValueError, match="load id"):
         table.append_once(frame([(1,)], "id int"), "../elsewhere")
