@@ -5,6 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A run of Unicode letters.
 WORD_PATTERN = r"\p{L}+"
 _BOM = "\ufeff"
 

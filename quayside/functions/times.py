@@ -64,7 +64,10 @@ def iso_text(instant: Column) -> Column:
     """UTC text like ``2018-11-25T00:00:00.000Z``, cut to milliseconds."""
     seconds = _utc_clock_text(_floor_micros(instant, timedelta(seconds=1)))
     millis = F.lpad(F.pmod(F.unix_millis(instant), F.lit(1000)).cast("string"), 3, "0")
-    return F.concat(F.replace(seconds, F.lit(" "), F.lit("T")), F.lit("."), millis, F.lit("Z"))
+    in_any_zone = F.concat(F.replace(seconds, F.lit(" "), F.lit("T")), F.lit("."), millis, F.lit("Z"))
+    # The formatter is twice as fast but follows the session's zone. The optimizer keeps only one branch.
+    formatted = F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return F.when(F.current_timezone().isin("UTC", "Etc/UTC"), formatted).otherwise(in_any_zone)
 
 
 def sql_text(instant: Column) -> Column:

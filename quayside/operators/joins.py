@@ -48,9 +48,12 @@ class LookupTable:
         """Join ``rows`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
         The columns of ``rows`` come first. Null keys match nothing; wrap keys in a struct to match nulls.
+        A stream cannot be sampled for hot keys, so join its micro-batches if the table may be large.
         """
         if self._strategy == "broadcast":
             joined = rows.join(F.broadcast(self._table), self._keys, how)
+        elif rows.isStreaming:
+            joined = rows.join(self._table.hint(self._strategy), self._keys, how)
         else:
             joined = _salted_join(rows, self._table, self._keys, how, self._strategy)
         return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))

@@ -30,4 +30,5 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     A few megabytes of compressed text can be minutes of work for one task. Larger inputs are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
+    is_small = not rows.isStreaming and estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows

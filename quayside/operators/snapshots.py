@@ -43,9 +43,9 @@ def newest_snapshot(snapshots: DataFrame) -> DataFrame:
 
 def check_keys(snapshots: DataFrame) -> DataFrame:
     """Per snapshot, how many keys are null, repeated or contradictory, and whether it is a proper map."""
-    copies = F.col("copies")
-    per_value = snapshots.groupBy(*ENTRY_KEY, "lookup_value").agg(F.count("*").alias("copies"))
-    per_key = per_value.groupBy(ENTRY_KEY).agg(F.sum(copies).alias("copies"), F.count("*").alias("values"))
+    copies, value = F.col("copies"), F.col("lookup_value")
+    values_differ = (F.min(value) != F.max(value)) | (F.bool_or(value.isNull()) & F.bool_or(value.isNotNull()))
+    per_key = snapshots.groupBy(ENTRY_KEY).agg(F.count("*").alias("copies"), values_differ.alias("conflicting"))
     has_key = F.col("lookup_key").isNotNull()
     return (
         per_key.groupBy("snapshot_ts")
@@ -54,7 +54,7 @@ def check_keys(snapshots: DataFrame) -> DataFrame:
             F.sum(F.when(has_key, 0).otherwise(copies)).alias("null_key_rows"),
             F.count_if(has_key).alias("key_count"),
             F.count_if(has_key & (copies > 1)).alias("repeated_keys"),
-            F.count_if(has_key & (F.col("values") > 1)).alias("conflicting_keys"),
+            F.count_if(has_key & F.col("conflicting")).alias("conflicting_keys"),
         )
         .withColumn("is_valid", F.col("repeated_keys") == 0)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import iso_text
 
+# The columns of an event row, and the number of ids that stamped rows draw from.
 EVENT_SCHEMA = "event_id bigint, message string, event_ts string"
 EVENT_ID_RANGE = 1000
 

@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.sinks.days import DAY, in_partitions
-from quayside.sinks.tables import Table
+from quayside.sinks.days import DAY, in_partitions, partition_values, replace_days
+from quayside.sinks.tables import LOAD_ID, Table
 from quayside.sources.files import read_parquet
 from quayside.sources.generated import literal_table
 
@@ -52,6 +52,20 @@ def compact_days(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> D
     return literal_table(table.spark, report, f"{DAY} date, files_before bigint, files_after bigint")
 
 
+def seal_days(streamed: Table, archive: Table, before: date = date.max) -> list[date]:
+    """Copy finished days from the many partitions of a stream's table into one partition each.
+
+    A stream only ever adds rows, so a sealed day needs copying again exactly if late rows have changed its
+    count. Returns the days that were copied.
+    """
+    finished = streamed.read().drop(LOAD_ID).where(F.col(DAY) < before)
+    sealed = archive.create(finished.schema, [DAY]).read()
+    days = sorted(partition_values(finished.groupBy(DAY).count().subtract(sealed.groupBy(DAY).count())))
+    if days:
+        replace_days(archive, finished.where(in_partitions(DAY, days)), days)
+    return days
+
+
 def _files_per_day(rows: DataFrame) -> dict[date | None, DayFiles]:
     files = rows.groupBy(DAY, "_metadata.file_path", "_metadata.file_size").count()
     days = files.groupBy(DAY).agg(F.count("*"), F.sum("file_size"), F.sum("count"))

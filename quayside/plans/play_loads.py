@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import utc_date
-from quayside.operators.plays import as_sales_rows, not_yet_stored, play_totals, with_event_day, with_leading_date
+from quayside.operators.plays import as_sales_rows, not_yet_stored, play_totals, with_leading_date
 from quayside.operators.uploads import rows_of_uploads, select_uploads
 from quayside.sinks.days import (
     DAY,
@@ -20,7 +20,7 @@ from quayside.sinks.files import write_parquet_files
 from quayside.sinks.tables import Table
 from quayside.sources.files import Paths, read_avro
 from quayside.sources.manifest import Manifest
-from quayside.sources.plays import PLAY_AVRO_SCHEMA, PLAY_IDENTITY, read_listed_plays, with_table_names
+from quayside.sources.plays import PLAY_AVRO_SCHEMA, PLAY_COLUMNS, read_listed_plays, with_table_names
 
 
 def convert_avro_to_parquet(
@@ -79,9 +79,9 @@ def merge_plays(records: DataFrame, uploads: DataFrame, table: Table) -> None:
     Nothing stored is rewritten, and a run that is repeated finds nothing to insert.
     """
     first_file = F.min_by("file_id", F.struct("landed_ts", "file_id")).alias("first_file_id")
-    arrived = with_event_day(rows_of_uploads(records, uploads, "landed_ts").groupBy(PLAY_IDENTITY).agg(first_file))
-    table.create(arrived.schema, [DAY])
-    table.append_existing(clustered(not_yet_stored(arrived, table.read())))
+    table.create(f"{PLAY_COLUMNS}, first_file_id bigint, {DAY} date", [DAY])
+    arrived = rows_of_uploads(records, uploads, "landed_ts")
+    table.append_existing(clustered(not_yet_stored(arrived, table.read(), first_file)))
 
 
 def events_per_day(table: Table, first_day: date, last_day: date) -> DataFrame:

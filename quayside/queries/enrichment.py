@@ -3,8 +3,15 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-
-from quayside.operators.enrichment import KeyValueMap, enrich_by_window, enrich_from_newest, with_enriched_text
+from pyspark.sql import functions as F
+
+from quayside.operators.enrichment import (
+    KeyValueMap,
+    enrich_as_of,
+    enrich_by_window,
+    enrich_from_newest,
+    with_enriched_text,
+)
 from quayside.plans.event_tables import build_event_lookup
 from quayside.plans.lookup_quality import miss_rates, repair_misses, staleness_by_period
 from quayside.queries.events import NEWEST_EVENT_PER_ID_SQL
@@ -36,6 +43,17 @@ def window_matches_sql(window_s: int) -> str:
     """
 
 
+def as_of_matches_sql(time: str) -> str:
+    """Every message with the snapshot in force at its ``time``, and the entry that it finds there."""
+    return f"""
+    SELECT message_id, {time}, body, times.snapshot_ts, lookup_key IS NOT NULL AS matched, lookup_value,
+           {ENRICHED_TEXT_SQL} AS enriched
+    FROM topic_messages
+    ASOF LEFT JOIN ({SNAPSHOT_TIMES_SQL}) times ON {time} >= times.snapshot_ts
+    LEFT JOIN ({MAP_ENTRIES_SQL}) maps ON maps.snapshot_ts = times.snapshot_ts AND lookup_key = body
+    """
+
+
 MESSAGES_WITH_NEWEST_EVENT_SQL = f"""
 SELECT message_id, body, event_id IS NOT NULL AS matched, message AS lookup_value,
        {ENRICHED_TEXT_SQL} AS enriched
@@ -68,6 +86,16 @@ def batch_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_enriched_text(enrich_from_newest(messages.select("message_id", "body"), snapshots, repeats))
 
 
+MESSAGES_AS_PUBLISHED_SQL = as_of_matches_sql("publish_ts")
+
+
+def lookup_enrich_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message enriched from the snapshot in force at its publication, and never from a later one."""
+    messages, snapshots = _messages_and_snapshots(spark, data_dir)
+    published = messages.select("message_id", "publish_ts", "body")
+    return with_enriched_text(enrich_as_of(published, snapshots, F.col("publish_ts")))
+
+
 MESSAGES_WITH_WINDOW_VALUE_SQL = f"""
 SELECT message_id, body, window_start, matched, lookup_value, {ENRICHED_TEXT_SQL} AS enriched
 FROM ({window_matches_sql(20)})

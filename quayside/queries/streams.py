@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import window_start
+from quayside.operators.transport import RecordedTransport
+from quayside.plans.compaction import seal_days
 from quayside.queries.lookup_history import MAP_ENTRIES_SQL, SNAPSHOT_TIMES_SQL
-from quayside.queries.sql_parts import window_start_sql
+from quayside.queries.services import MESSAGE_SQL
+from quayside.queries.sql_parts import iso_text_sql, window_start_sql
 from quayside.sinks.tables import LOAD_ID
 from quayside.sources.datasets import read_dataset
 from quayside.sources.lookup_query import LookupQuery
 from quayside.sources.streams import TickClock, dataset_stream
+from quayside.streaming.ingestion import append_by_publication_day
 from quayside.streaming.lookups import REFRESH_PERIOD, ChangingLookup, enrich_live
 from quayside.streaming.reloads import publish_map_per_tick, run_on_ticks
 from quayside.streaming.runner import StreamRun
+from quayside.streaming.service import ServiceSinks, enrich_requests, retry_dead_letters
 from quayside.workspace import Workspace
 
 
@@ -33,6 +38,41 @@ def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop(LOAD_ID)
 
 
+EVENTS_BY_PUBLICATION_DAY_SQL = f"""
+SELECT message_id AS event_id, body AS message, {iso_text_sql("publish_ts")} AS event_ts,
+       publish_ts::DATE AS partition_day
+FROM topic_messages
+"""
+
+
+def seal_streamed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of event rows after the message stream has been stored by day and all its days sealed."""
+    workspace = Workspace(spark)
+    streamed, archive = workspace.table("streamed_events"), workspace.table("sealed_events")
+    messages = dataset_stream(spark, data_dir, "topic_messages")
+    append_by_publication_day(messages, streamed, StreamRun(workspace.path("checkpoint"))).awaitTermination()
+    seal_days(streamed, archive)
+    return archive.read()
+
+
+OUTCOMES_AFTER_SECOND_TRY_SQL = f"""
+SELECT request_id, requested_ts, url, {MESSAGE_SQL} AS message, status_code
+FROM (SELECT *, unnest([1, 2]) AS attempt FROM service_requests) LEFT JOIN service_replies USING (url, attempt)
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY status_code IS NULL, attempt) = 1
+"""
+
+
+def service_replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's outcome after the stream's dead letters have been given a second try."""
+    workspace = Workspace(spark)
+    sinks = ServiceSinks(workspace.table("calls"), workspace.table("replies"), workspace.table("dead_letters"))
+    transport = RecordedTransport(read_dataset(spark, data_dir, "service_replies"))
+    requests = dataset_stream(spark, data_dir, "service_requests")
+    enrich_requests(requests, transport, sinks, StreamRun(workspace.path("checkpoint"))).awaitTermination()
+    retry_dead_letters(transport, sinks)
+    return sinks.replies.read().drop(LOAD_ID).unionByName(sinks.unanswered())
+
+
 def stream_refreshing_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message stream enriched from the newest snapshot that the lookup query shows while it runs."""
     workspace = Workspace(spark)

@@ -21,7 +21,8 @@ PLAY_AVRO_SCHEMA = json.dumps(
 )
 PLAY_AVRO_COLUMNS = "play_id string, dateTime timestamp, event string"
 
-# Two records are the same if they agree in these columns, whatever their file.
+# A record's columns in the play tables. Records that agree in them are the same, whatever their file.
+PLAY_COLUMNS = "play_id string, date_time timestamp, play_event string"
 PLAY_IDENTITY = ["play_id", "date_time", "play_event"]
 
 

@@ -24,12 +24,16 @@ _ID_RANGES = 32
 
 
 def drain_subscription(subscription: str, table: Table, run: StreamRun) -> StreamingQuery:
-    """Append every delivery, as an event row, to the day on which it was published.
+    """Run :func:`append_by_publication_day` on the deliveries that are spooled to a folder."""
+    return append_by_publication_day(message_stream(table.spark, subscription), table, run)
+
+
+def append_by_publication_day(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+    """Append every delivery, as an event row, to the day on which it was published. Creates the table if absent.
 
     Nearly all of a micro-batch belongs to one day, so it is written without a shuffle.
     """
     table.create_for_loads(f"{EVENT_SCHEMA}, {DAY} date", [DAY])
-    messages = message_stream(table.spark, subscription)
     events = messages_as_events(messages, utc_date(F.col("publish_ts")).alias(DAY))
     return run.start(events, lambda batch, load_id: table.append_once(batch, load_id, [DAY]))
 

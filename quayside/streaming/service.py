@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.service_calls import call_each
 from quayside.operators.transport import Transport
-from quayside.sinks.tables import LOAD_ID, Table
+from quayside.sinks.tables import LOAD_ID, Table, new_load_id
 from quayside.streaming.runner import StreamRun
 
 
@@ -26,6 +26,10 @@ class ServiceSinks:
         dead_letters = self.dead_letters.read().withColumn("sink", F.lit("dead_letter"))
         return replies.unionByName(dead_letters).drop(LOAD_ID)
 
+    def unanswered(self) -> DataFrame:
+        """The dead letters for which no later try has brought a reply."""
+        return self.dead_letters.read().drop(LOAD_ID).join(self.replies.read(), "request_id", "left_anti")
+
 
 def enrich_requests(
     requests: DataFrame, transport: Transport, sinks: ServiceSinks, run: StreamRun
@@ -43,3 +47,12 @@ def enrich_requests(
         sinks.dead_letters.append_once(calls.where(failed), load_id)
 
     return run.start(requests, call_and_split)
+
+
+def retry_dead_letters(transport: Transport, sinks: ServiceSinks, attempt: int = 2) -> None:
+    """Call the unanswered dead letters again, and add those that now get a reply to the reply table.
+
+    The dead-letter table stays as a record of the failures. Run this while the stream is stopped.
+    """
+    calls = call_each(sinks.unanswered().drop("message", "status_code"), transport, attempt)
+    sinks.replies.append_once(calls.where(F.col("status_code").isNotNull()), new_load_id())

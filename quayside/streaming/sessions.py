@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import shifted, utc_date
 from quayside.operators.joins import lookup_join
-from quayside.operators.plays import not_yet_stored, with_event_day
+from quayside.operators.plays import not_yet_stored
 from quayside.operators.sessions import SESSION_COLUMNS, merge_sessions, session_pieces
 from quayside.scratch import materialize
 from quayside.sinks.days import DAY, clustered, in_partitions, partition_values
-from quayside.sinks.tables import LOAD_ID, Table
-from quayside.sources.plays import PLAY_IDENTITY
+from quayside.sinks.tables import Table
+from quayside.sources.plays import PLAY_COLUMNS
 from quayside.streaming.runner import StreamRun
 from quayside.streaming.running_table import RunningTable
 
@@ -26,6 +26,7 @@ def track_sessions(
     ``seen`` holds the distinct records, so that a repeat counts once whenever it comes. Sessions are
     partitioned by the day they end on, and a micro-batch rewrites only the days on which one changes.
     """
+    seen.create_for_loads(f"{PLAY_COLUMNS}, {DAY} date", [DAY])
     running = RunningTable(sessions, DAY)
 
     def update(batch: DataFrame, load_id: str) -> None:
@@ -42,9 +43,7 @@ def track_sessions(
 
 def _new_records(batch: DataFrame, seen: Table, load_id: str) -> DataFrame:
     """The batch's records that no earlier batch had. They are stored, so a replay finds the same ones."""
-    records = with_event_day(batch.dropna(subset=["play_id", "date_time"]).select(PLAY_IDENTITY).distinct())
-    if seen.exists():
-        records = not_yet_stored(records, seen.read().drop(LOAD_ID))
+    records = not_yet_stored(batch.dropna(subset=["play_id", "date_time"]), seen.read())
     seen.append_once(clustered(records), load_id, [DAY])
     return seen.read_load(load_id)
 

@@ -2,7 +2,7 @@
 
 import itertools
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,14 +12,22 @@ from quayside.functions.csv_fields import split_fields
 from quayside.operators.csv_detection import detect_types
 from quayside.operators.csv_records import parse_lines
 from quayside.plans import csv_autodetect, csv_loads, csv_staging
+from quayside.queries.csv_files import csv_autodetect_load
 from quayside.sinks.ledger import UploadLedger
 from quayside.sinks.tables import SchemaMismatchError
 from quayside.sources.files import read_csv
 from quayside.sources.schema_files import parse_schema, readable_schemas
-from tests.support import assert_rows, at, stopped_at, utc
+from tests.support import assert_rows, at, bag, run_sql, stopped_at, utc
 
 LINES = "file_id bigint, line_no bigint, line string"
 DAY_S = 86_400
+VALUE_READERS = {
+    "bigint": int,
+    "double": float,
+    "boolean": lambda text: {"true": True, "false": False}[text.lower()],
+    "timestamp": datetime.fromisoformat,
+    "string": str,
+}
 
 
 def schema(**types):
@@ -112,6 +120,21 @@ def test_autodetection_uses_a_header_pads_short_lines_and_rejects_broken_ones(wo
     assert_rows(rejects.table.read().select("line", "reason"), [('2,"', "quoting")])
 
 
+def test_autodetected_files_keep_every_value(spark, rough_data):
+    sql = """
+        SELECT file_id, line_no, line FROM csv_lines JOIN landed_files USING (file_id)
+        WHERE file_kind = 'csv' AND schema_name IS NULL
+    """
+    table = csv_autodetect_load(spark, rough_data)
+    readers = [VALUE_READERS[sql_type] for _, sql_type in table.dtypes[2:]]
+    expected = []
+    for file_id, line_no, line in bag(run_sql(sql, rough_data)):
+        if (fields := split_by_hand(line)) is not None:
+            values = [read(field) if field else None for read, field in itertools.zip_longest(readers, fields)]
+            expected.append((file_id, line_no, *values))
+    assert_rows(table, expected)
+
+
 def test_a_first_line_of_words_is_data_if_all_other_lines_are_text_too(workspace, frame):
     table = workspace.table("detected")
     csv_autodetect.load_autodetected(frame(numbered(1, "ann,bo", "cy,di"), LINES), table, workspace.quarantine())

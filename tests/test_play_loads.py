@@ -212,6 +212,20 @@ def test_a_large_day_is_compacted_into_several_files(fragmented_table):
     assert bag(fragmented_table.read()) == before
 
 
+def test_a_day_is_sealed_when_it_is_over_and_again_only_after_late_rows(workspace, frame, table):
+    archive = workspace.table("archive")
+
+    def seal_after(load_id, *days):
+        table.append_once(frame([(1, day) for day in days], "id int, partition_day date"), load_id, ["partition_day"])
+        return compaction.seal_days(table, archive, before=MONDAY)
+
+    assert seal_after("first", SUNDAY, MONDAY) == [SUNDAY]
+    assert seal_after("second", MONDAY) == []
+    assert seal_after("late", SUNDAY) == [SUNDAY]
+    assert_rows(archive.read(), [(1, SUNDAY), (1, SUNDAY)])
+    assert len(archive.read().inputFiles()) == 1
+
+
 def test_a_rewrite_that_loses_rows_replaces_nothing(fragmented_table, monkeypatch):
     monkeypatch.setattr(compaction, "_dealt_into_files", lambda rows, plan: rows.where("id > 0"))
     with pytest.raises(compaction.RowCountError):

@@ -34,6 +34,7 @@ STATED_QUERIES = [
     (csv_files.csv_schema_evolution, csv_files.EVENTS_OF_ALL_VERSIONS_SQL),
     (enrichment.batch_lookup_enrich, enrichment.MESSAGES_WITH_CURRENT_VALUE_SQL),
     (enrichment.lookup_enrich, enrichment.MESSAGES_WITH_NEWEST_EVENT_SQL),
+    (enrichment.lookup_enrich_as_published, enrichment.MESSAGES_AS_PUBLISHED_SQL),
     (enrichment.lookup_miss_rate_per_window, enrichment.MISS_RATES_SQL),
     (enrichment.lookup_refresh_staleness, enrichment.STALE_ANSWERS_SQL),
     (enrichment.repair_missed_lookups, enrichment.REPAIRED_MISSES_SQL),
@@ -87,6 +88,8 @@ STATED_QUERIES = [
     (stations.station_fields_to_cells, stations.NEWEST_FIELD_VALUES_SQL),
     (stations.station_status_table, stations.STATION_STATUS_SQL),
     (streams.lookup_reload_per_tick, streams.MAP_PER_TICK_SQL),
+    (streams.seal_streamed_days, streams.EVENTS_BY_PUBLICATION_DAY_SQL),
+    (streams.service_replay_dead_letters, streams.OUTCOMES_AFTER_SECOND_TRY_SQL),
     (streams.stream_messages, writes.ALL_MESSAGES_SQL),
     (streams.stream_refreshing_lookup, enrichment.MESSAGES_WITH_CURRENT_VALUE_SQL),
     (streams.stream_ticks, streams.REQUESTS_PER_TICK_SQL),

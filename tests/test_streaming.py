@@ -11,6 +11,8 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quayside.operators.enrichment import KeyValueMap
+from quayside.operators.station_feed import station_fields
 from quayside.operators.transport import RecordedTransport
 from quayside.sinks.cell_store import CellStore
 from quayside.sources.datasets import DATASET_SCHEMAS
@@ -22,7 +24,7 @@ from quayside.streaming import ingestion, lookups, totals
 from quayside.streaming.reloads import publish_map_per_tick, run_on_ticks
 from quayside.streaming.runner import StreamRun
 from quayside.streaming.running_table import RunningTable
-from quayside.streaming.service import ServiceSinks, enrich_requests
+from quayside.streaming.service import ServiceSinks, enrich_requests, retry_dead_letters
 from quayside.streaming.sessions import track_sessions
 from tests.support import assert_rows, at, stopped_after_first_partition, stopped_at
 
@@ -89,6 +91,15 @@ def test_batches_of_a_new_checkpoint_are_not_taken_for_replays(workspace, topic,
     assert output.read().count() == 2
 
 
+def test_operators_also_take_a_stream_directly(frame, inbox, output, run, no_broadcasts):
+    feed = inbox("station_feeds")
+    feed.land((1, at(0), '{"data": {"stations": [{"id": "a"}, {"id": "b"}]}}'))
+    names = KeyValueMap(frame([("a", "Quay Street")], "lookup_key string, lookup_value string"))
+    enriched = names.enrich(station_fields(feed.stream).withColumnRenamed("field_value", "body"))
+    run.start(enriched, output.append_once).awaitTermination()
+    assert_rows(output.read().select("body", "lookup_value"), [("a", "Quay Street"), ("b", None)])
+
+
 def test_a_redelivery_is_removed_however_late_it_comes(topic, output, run):
     topic.land(message(-(2**63), "a", 0, 5), message(-(2**63), "a", 0, 1))
     with stopped_at(output, "publish", after=True):
@@ -151,7 +162,7 @@ def test_a_stop_between_two_sinks_is_healed_without_writing_the_first_again(work
     assert_rows(ingestion.plays_in_both_sinks(output, store), [("p", 3, 2, "stop", at(DAY_S)), ("", 1, 1, None, None)])
 
 
-def test_a_replayed_batch_keeps_the_outcome_of_its_first_calls(workspace, frame, inbox, run):
+def test_a_replayed_batch_keeps_its_first_outcomes_until_dead_letters_are_retried(workspace, frame, inbox, run):
     requests, sinks = inbox("service_requests"), ServiceSinks(*map(workspace.table, ["calls", "replies", "dead"]))
     requests.land((1, at(0), "a"), (2, at(0), "b"))
 
@@ -165,6 +176,11 @@ def test_a_replayed_batch_keeps_the_outcome_of_its_first_calls(workspace, frame,
         sinks.outcomes().select("url", "sink", "message"), [("a", "replies", "boom"), ("b", "dead_letter", "Error")]
     )
 
+    for _ in range(2):
+        retry_dead_letters(only_answering("b"), sinks, attempt=1)
+    assert_rows(sinks.replies.read().select("url"), [("a",), ("b",)])
+    assert_rows(sinks.unanswered(), [])
+
 
 def test_words_are_counted_once_across_a_stop_however_old_their_file(output, run, tmp_path):
     (tmp_path / "one.txt").write_text("to be\nto")

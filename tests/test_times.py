@@ -6,15 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions import times
+from quayside.session import sql_setting
 from tests.support import assert_rows, at, utc
 
 
-def evaluate(frame, values, sql_type, function):
-    return frame([(value,) for value in values], f"value {sql_type}").select("value", function(F.col("value")))
-
-
 def check(frame, sql_type, function, expected):
-    assert_rows(evaluate(frame, expected, sql_type, function), list(expected.items()))
+    """Assert that a column function maps each key of ``expected`` to its value."""
+    values = frame([(value,) for value in expected], f"value {sql_type}")
+    assert_rows(values.select("value", function(F.col("value"))), list(expected.items()))
 
 
 def test_days_turn_at_midnight_utc(frame):
@@ -39,14 +38,16 @@ def test_a_window_must_have_a_length():
         times.span_micros(timedelta(0))
 
 
-def test_iso_text_is_cut_to_milliseconds_and_ignores_daylight_saving(frame):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_iso_text_is_cut_to_milliseconds_in_any_session_zone(spark, frame, zone):
     expected = {
         utc("2018-11-25T00:00:00"): "2018-11-25T00:00:00.000Z",
         utc("2018-03-11T02:30:00.012999"): "2018-03-11T02:30:00.012Z",
         at(-0.0015): "1969-12-31T23:59:59.998Z",
         None: None,
     }
-    check(frame, "timestamp", times.iso_text, expected)
+    with sql_setting(spark, "spark.sql.session.timeZone", zone):
+        check(frame, "timestamp", times.iso_text, expected)
 
 
 def test_sql_text_cuts_toward_zero_and_keeps_one_fraction_digit(frame):
