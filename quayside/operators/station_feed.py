@@ -18,7 +18,7 @@ OK = "ok"
 
 _STATIONS_PATH = "$.data.stations"
 _STATIONS_AS_TEXT = "data struct<stations: array<map<string,string>>>"
-_PREVIEW_LINES = 64
+_PREVIEW_LINES = 16
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -85,14 +85,17 @@ def station_field_count() -> Column:
 def first_station_fields(lines: DataFrame, *order_by: str) -> DataFrame:
     """Preview a feed by the fields of the first station of the first usable line that has one.
 
-    That line is nearly always among the first few, so the rest is parsed only if it is not.
+    ``order_by`` must identify a line. The line sought is nearly always among the first few, so the text of
+    all the others is read only if it is not.
     """
+    position, leading = F.struct(*order_by), F.col(order_by[0])
 
     def first_usable(candidates: DataFrame) -> DataFrame:
-        with_stations = judge_lines(candidates).where(F.col("station_count") > 0)
-        return with_stations.orderBy(*order_by).limit(1).select(lines.columns)
+        first = judge_lines(candidates).where(F.col("station_count") > 0).agg(F.min(position))
+        return candidates.where(position == first.scalar())
 
-    found = materialize(first_usable(lines.orderBy(*order_by).limit(_PREVIEW_LINES)))
+    last_early = lines.select(leading).orderBy(leading).limit(_PREVIEW_LINES).agg(F.max(leading))
+    found = materialize(first_usable(lines.where(leading <= last_early.scalar())))
     if found.isEmpty():
         found = first_usable(lines)
     return station_fields(found).where(F.col("station_pos") == 0).drop("station_pos")

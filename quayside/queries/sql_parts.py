@@ -32,7 +32,8 @@ def json_text_sql(value: str) -> str:
 def json_object_sql(text: str) -> str:
     """The text as JSON if it is one object with no name twice at any depth, else null."""
     parsed = f"if(json_valid({text}), {text}, 'null')::JSON"
+    names_per_object = f"list_append(json_keys({parsed}, '$..*'), json_keys({parsed}))"
     return f"""
         CASE WHEN json_type({parsed}) = 'OBJECT'
-                  AND NOT EXISTS (SELECT 1 FROM json_tree({parsed}) GROUP BY parent, key HAVING count(*) > 1)
+                  AND len(list_filter({names_per_object}, lambda names: list_unique(names) < len(names))) = 0
              THEN {parsed} END"""

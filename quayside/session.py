@@ -1,7 +1,7 @@
 """Spark session set-up."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +40,15 @@ def sql_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, previous)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many paths with one task per core, unless the session says otherwise.
+
+    By default every path gets a task of its own, which takes longer to launch than the listing does.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return sql_setting(spark, key, spark.conf.get(key, None) or str(spark.sparkContext.defaultParallelism))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

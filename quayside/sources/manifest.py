@@ -7,12 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.session import sql_setting
+from quayside.session import batched_listing
 from quayside.sources.files import AVRO_FORMAT
 from quayside.sources.generated import literal_table
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 @dataclass(frozen=True)
 class Manifest:
@@ -38,6 +36,5 @@ class Manifest:
         if not self.paths:
             return literal_table(spark, [], schema_if_empty)
         options = {"basePath": self.base_path} if self.base_path else {}
-        # By default every path is listed by a task of its own, which takes longer than the listing.
-        with sql_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        with batched_listing(spark):
             return spark.read.load(list(dict.fromkeys(self.paths)), format=AVRO_FORMAT, **options)

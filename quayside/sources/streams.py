@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import span_micros
+from quayside.session import batched_listing
 from quayside.sources.datasets import DATASET_SCHEMAS
 from quayside.sources.files import AVRO_FORMAT
 from quayside.sources.plays import PLAY_AVRO_COLUMNS, PLAY_AVRO_SCHEMA, with_table_names
@@ -79,7 +80,8 @@ class TickClock:
 
 
 def _file_stream(spark: SparkSession, path: str, file_format: str, schema: str, **options: str) -> DataFrame:
-    return spark.readStream.option("maxFileAge", MAX_FILE_AGE).load(path, file_format, schema, **options)
+    with batched_listing(spark):
+        return spark.readStream.option("maxFileAge", MAX_FILE_AGE).load(path, file_format, schema, **options)
 
 
 def _counter(spark: SparkSession, rows_per_batch: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.scratch import scratch_scope
+from quayside.session import batched_listing
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -37,5 +38,9 @@ class StreamRun:
 
         writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.checkpoint)
         if self.every is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{self.every // timedelta(milliseconds=1)} milliseconds").start()
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.every // timedelta(milliseconds=1)} milliseconds")
+        # A stream keeps the settings that it was started with.
+        with batched_listing(stream.sparkSession):
+            return writer.start()
