@@ -35,5 +35,5 @@ def lag_per_minute(messages: DataFrame, rank_error: float = 0.005) -> DataFrame:
         F.max(lag).alias("max_lag_us"),
         quantiles(lag, [percent / 100 for percent in LAG_PERCENTILES], rank_error).alias("lags"),
     )
-    percentiles = {f"p{percent}_lag_us": F.get("lags", at) for at, percent in enumerate(LAG_PERCENTILES)}
+    percentiles = {f"p{percent}_lag_us": F.get("lags", index) for index, percent in enumerate(LAG_PERCENTILES)}
     return summary.withColumns(percentiles).drop("lags")

@@ -1,7 +1,7 @@
 """Enriching messages, whose ``body`` is a key, from lookup maps.
 
-Every function returns exactly one row per input row and adds ``matched`` and ``lookup_value``. Keys compare
-exactly, and a key with a null value is still a match. They differ in which snapshot a message sees.
+The ``enrich`` functions differ in which snapshot a message sees. Each returns exactly one row per message and
+adds ``matched`` and ``lookup_value``. Keys compare exactly, and a key with a null value is still a match.
 """
 
 from collections.abc import Sequence

@@ -31,8 +31,10 @@ def load_autodetected(lines: DataFrame, table: Table, rejects: Quarantine) -> St
         is_broken = F.col("fields").isNull()
         rejects.put(split.where(is_broken).select(*lines.columns, F.lit("quoting").alias("reason")))
         data, schema = _data_and_schema(split.where(~is_broken))
-        values = {field.name: typed_value(F.get("fields", at), field.dataType) for at, field in enumerate(schema)}
-        table.append(data.select("file_id", "line_no", *(value.alias(name) for name, value in values.items())))
+        values = [
+            typed_value(F.get("fields", index), field.dataType).alias(field.name) for index, field in enumerate(schema)
+        ]
+        table.append(data.select("file_id", "line_no", *values))
     return schema
 
 

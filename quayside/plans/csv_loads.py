@@ -42,7 +42,8 @@ def load_with_quarantine(
 def line_verdicts(table: Table, rejects: Quarantine) -> DataFrame:
     """What :func:`load_with_quarantine` did with every line: its verdict and, if loaded, its fields."""
     loaded = table.read().drop("schema_name").withColumn("verdict", F.lit(OK))
-    return rejects.table.read().select("file_id", "line_no", "verdict").unionByName(loaded, True)
+    rejected = rejects.table.read().select("file_id", "line_no", "verdict")
+    return rejected.unionByName(loaded, allowMissingColumns=True)
 
 
 def load_evolving(

@@ -53,7 +53,9 @@ def staleness_by_period(messages: DataFrame, snapshots: DataFrame, periods_s: Se
     in_force = (published >= changed) & F.coalesce(published < F.col("next_change"), F.lit(True))
     after_change = lookup_join(asked, changes, ["lookup_key", "cycle"], "inner").where(in_force)
 
-    is_stale = [F.col("missed")[at] & (window_start(published, period) < changed) for at, period in enumerate(periods)]
+    is_stale = [
+        F.col("missed")[index] & (window_start(published, period) < changed) for index, period in enumerate(periods)
+    ]
     totals = after_change.agg(F.array(*map(F.count_if, is_stale)).alias("stale_count"))
     per_period = totals.select(F.inline(F.arrays_zip(F.lit(list(periods_s)).alias("period_s"), "stale_count")))
     message_count = F.lit(messages.count()).cast("bigint")

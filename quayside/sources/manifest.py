@@ -29,7 +29,7 @@ class Manifest:
         return cls([f"{landing_dir}/file_id={file_id}" for file_id in file_ids], landing_dir)
 
     def read(self, spark: SparkSession, schema_if_empty: str) -> DataFrame:
-        """Read the listed files, and no others, under their own schema.
+        """Read the listed files, and no others, under their own schema, which they must share.
 
         A listed path that does not exist is an error: taking it for empty could wipe out a day.
         """

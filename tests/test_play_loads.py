@@ -1,5 +1,6 @@
 """Loading, restating, merging and compacting the play table."""
 
+import random
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -163,6 +164,30 @@ def test_late_appends_survive_earlier_overwrites_but_not_later_ones(workspace, h
     assert_rows(ledger.table.read().select("file_id", F.day("run_day")), runs)
 
 
+def test_catching_up_agrees_with_simulating_one_run_after_another(workspace, frame, table):
+    draw = random.Random(4)
+    days = [SUNDAY + timedelta(days=offset) for offset in range(5)]
+    files = [
+        upload(file_id, draw.randrange(20, 30), draw.choice(["append", "append", "truncate"]), draw.choice(days))
+        for file_id in range(40)
+    ]
+    contents = {file_id: draw.choices([*days, None], k=draw.randrange(8)) for file_id in range(40)}
+
+    expected = []
+    for landed in sorted({file[3] for file in files}):
+        run = [(file_id, mode, target) for file_id, _, _, when, mode, target, _ in files if when == landed]
+        restated = {target for _, mode, target in run if mode == "truncate"}
+        expected = [(file_id, day) for file_id, day in expected if day not in restated]
+        for file_id, mode, target in run:
+            expected += [(file_id, day) for day in contents[file_id] if mode == "append" or day == target]
+
+    records = [(file_id, "p", day and utc(str(day)), None) for file_id in contents for day in contents[file_id]]
+    history = frame(records, PLAYS), frame(files, DATASET_SCHEMAS["landed_files"])
+    for through in (date(2018, 11, 24), date.max):
+        run_daily_loads(*history, table, UploadLedger(workspace.table("ledger")), workspace.quarantine(), through)
+    assert_rows(table.read().select("file_id", "partition_day"), expected)
+
+
 def test_a_daily_load_that_stopped_after_its_append_loads_no_file_twice(workspace, history, table):
     ledger, rejects = UploadLedger(workspace.table("ledger")), workspace.quarantine()
     with stopped_at(table, "append_existing", after=True):

@@ -262,6 +262,22 @@ def test_a_late_record_bridges_two_sessions_across_midnight(workspace, inbox, ou
     assert_rows(output.read().drop("partition_day"), expected)
 
 
+def test_sessions_do_not_depend_on_the_order_of_arrival(workspace, inbox, output, run):
+    draw, plays = random.Random(5), inbox("play_records")
+    records = [(draw.choice("pq"), DAY_S + 600 * draw.randrange(-60, 60)) for _ in range(100)]
+    for start in range(0, len(records), 25):
+        plays.land(*((1, play, at(seconds), None) for play, seconds in records[start : start + 25]))
+        track_sessions(plays.stream, output, workspace.table("seen"), run).awaitTermination()
+
+    sessions = []
+    for play, seconds in sorted(set(records)):
+        if not sessions or sessions[-1][0] != play or seconds - sessions[-1][1][-1] > 1800:
+            sessions.append((play, []))
+        sessions[-1][1].append(seconds)
+    expected = [(play, at(times[0]), at(times[-1]), len(times), False) for play, times in sessions]
+    assert_rows(output.read().drop("partition_day"), expected)
+
+
 def test_messages_wait_for_their_snapshot_and_leave_exactly_once(workspace, frame, topic, source, lookup, output, run):
     held = workspace.table("held")
 
