@@ -1,6 +1,7 @@
 """Streaming jobs, most of them killed in mid-batch and started again."""
 
 import os
+import random
 import time
 from collections import Counter
 from dataclasses import replace
