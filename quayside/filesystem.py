@@ -23,6 +23,16 @@ class Folder:
         """The last part of the path."""
         return self.uri.rstrip("/").rpartition("/")[2]
 
+    def qualified_uri(self) -> str:
+        """The absolute, percent-encoded address with its scheme, for readers other than Spark."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        """Whether anything is stored under this path."""
+        system, path = self._resolve()
+        return system.exists(path)
+
     def create(self) -> None:
         """Make the folder and its parents, if absent."""
         system, path = self._resolve()
@@ -37,8 +47,7 @@ class Folder:
 
     def has_file(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""
-        system, path = (self / name)._resolve()
-        return system.exists(path)
+        return (self / name).exists()
 
     def write_file(self, name: str, text: str = "") -> None:
         """Write a small new file, such as a marker. An existing file is an error."""

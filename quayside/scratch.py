@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,15 +17,14 @@ _active_scratch: ContextVar[Scratch | None] = ContextVar("active_scratch", defau
 
 
 def scratch_root(spark: SparkSession) -> Folder:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in the warehouse, which must then be shared."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return Folder(spark, configured)
-    if context.master.partition("[")[0] != "local":
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if context.master.partition("[")[0] != "local" and warehouse.qualified_uri().startswith("file:"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
-    return Folder(spark, context.getCheckpointDir())
+    return warehouse / "quayside-scratch"
 
 
 class Scratch:

@@ -12,8 +12,8 @@ from quayside.sinks.tables import Table, create_database
 class Workspace:
     """A new catalog database and folder below ``spark.checkpoint.dir``, so that runs never meet.
 
-    It is left in place, because results are read from it lazily and quarantined rows may need a look.
-    ``DROP DATABASE <name> CASCADE`` disposes of it.
+    Results are read from it lazily, so it lasts as long as the catalog knows it: until the application ends,
+    or, in a persistent catalog, until ``DROP DATABASE <name> CASCADE``.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -21,6 +21,8 @@ class Workspace:
         self.database = f"quayside_{uuid.uuid4().hex}"
         self._folder = scratch_root(spark) / self.database
         create_database(spark, self.database, self._folder.uri)
+        if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            self._folder.remove_on_exit()
 
     def table(self, name: str) -> Table:
         """A table of this workspace, absent until it is written."""

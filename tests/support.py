@@ -23,6 +23,8 @@ Rows = DataFrame | pa.Table | list[tuple]
 
 def data_folder(name: str) -> str:
     """A folder of datasets below ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample datasets.", pytest.ExitCode.USAGE_ERROR)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
