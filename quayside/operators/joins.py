@@ -6,43 +6,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.sizing import estimated_bytes, row_bytes
-from quayside.scratch import materialize_measured
+from quayside.operators.sizing import estimated_bytes, measured_bytes
 from quayside.session import broadcast_threshold, shuffle_partitions
-from quayside.sources.generated import literal_table
 
 # The sample only decides how keys are spread over tasks; every row takes part in the join.
 HOT_KEY_SAMPLE_FRACTION = 0.01
-# Spark's broadcast threshold is meant for file sizes. Rows in memory may take this many times as much.
-MEMORY_ALLOWANCE = 4
-# A table is measured unless it would fit even if its files were compressed by this factor.
-ASSUMED_COMPRESSION = 32
-# The largest share of a table that a task of a shuffled join holds in memory.
-TASK_HASH_TABLE_BYTES = 64 * 1024 * 1024
 
 
 class LookupTable:
-    """The keyed side of a join, sized up once and then usable for many joins.
+    """The keyed side of any number of joins.
 
-    Spark overestimates filtered tables and underestimates compressed ones, so any table that is not clearly
-    tiny is stored and measured. If it fits ``spark.sql.autoBroadcastJoinThreshold``, it is broadcast and the
-    other side is never shuffled. Otherwise both sides are shuffled and the hot keys are salted; they are
-    also sorted only if even one task's share of the table is too large to hash.
+    Spark broadcasts a table whose files are small, however much they expand. Such a table is therefore measured,
+    and broadcast only if its rows fit ``spark.sql.autoBroadcastJoinThreshold``. For all other tables adaptive
+    execution picks the strategy from the real shuffle sizes, and the hot keys are salted.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        spark = table.sparkSession
-        broadcast_bytes = MEMORY_ALLOWANCE * broadcast_threshold(spark)
-        size = ASSUMED_COMPRESSION * estimated_bytes(table)
-        if size > broadcast_bytes:
-            table, size = materialize_measured(table, row_bytes(table))
-        self._table, self._keys = table, list(keys)
-        if size <= broadcast_bytes:
-            self._strategy = "broadcast"
-        elif size <= TASK_HASH_TABLE_BYTES * shuffle_partitions(spark):
-            self._strategy = "shuffle_hash"
-        else:
-            self._strategy = "merge"
+        threshold = broadcast_threshold(table.sparkSession)
+        looks_small = estimated_bytes(table) <= threshold
+        self._is_small = looks_small and measured_bytes(table) <= threshold
+        self._table = table.hint("broadcast" if self._is_small else "merge") if looks_small else table
+        self._keys = list(keys)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -50,12 +34,10 @@ class LookupTable:
         The columns of ``rows`` come first. Null keys match nothing; wrap keys in a struct to match nulls.
         A stream cannot be sampled for hot keys, so join its micro-batches if the table may be large.
         """
-        if self._strategy == "broadcast":
-            joined = rows.join(F.broadcast(self._table), self._keys, how)
-        elif rows.isStreaming:
-            joined = rows.join(self._table.hint(self._strategy), self._keys, how)
+        if self._is_small or rows.isStreaming:
+            joined = rows.join(self._table, self._keys, how)
         else:
-            joined = _salted_join(rows, self._table, self._keys, how, self._strategy)
+            joined = _salted_join(rows, self._table, self._keys, how)
         return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
@@ -64,33 +46,33 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return LookupTable(table, keys).join(rows, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, strategy: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key's rows over several tasks and send a copy of its table row to each of them."""
     key_hash = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
     hot_keys = _hot_keys(rows, key_hash)
     if not hot_keys:
-        return rows.join(table.hint(strategy), keys, how)
-    spread = F.broadcast(literal_table(rows.sparkSession, hot_keys.items(), "_hash bigint, _tasks int"))
-    tasks = F.coalesce("_tasks", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hash", key_hash).join(spread, "_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return rows.join(table, keys, how)
+    tasks = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot_keys.items()), F.lit(1))
 
-    # Unlike a hash of the row, the input partition separates identical rows. Unlike a random number, it is
-    # the same when a lost task is run again.
-    left = salted(rows, F.spark_partition_id() % tasks)
-    right = salted(table, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return left.join(right.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+    # The row's content splits a key that one partition holds, and the partition splits identical rows. Unlike a
+    # random number, both are the same when a lost task is run again.
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type and "variant" not in data_type]
+    left = rows.withColumn("_salt", F.pmod(F.hash(*hashable).cast("bigint") + F.spark_partition_id(), tasks))
+    right = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """How many tasks each key needs that would fill more than half of one, by the key's hash.
+def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
+    """The hashes of the keys that would fill more than half a task, by the power of two of tasks that they need.
 
     There are fewer such keys than twice the number of shuffle partitions, whatever the size of the input.
     """
     half_tasks = 2 * shuffle_partitions(rows.sparkSession)
     sample = rows.select(key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
-    counts, total = materialize_measured(sample.groupBy("key_hash").count(), F.col("count"))
-    hot = counts.where(F.col("count") * half_tasks > total).collect()
-    return {hashed: math.ceil(count * half_tasks / total) for hashed, count in hot}
+    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(half_tasks + 1))
+    total = counts.pop(None, 0)
+    hot_keys: dict[int, list[int]] = {}
+    for hashed, count in counts.items():
+        if count * half_tasks > total:
+            hot_keys.setdefault(2 ** math.ceil(math.log2(count * half_tasks / total)), []).append(hashed)
+    return hot_keys

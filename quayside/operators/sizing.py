@@ -1,6 +1,8 @@
 """How large a DataFrame is."""
 
-from pyspark.sql import Column, DataFrame
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,13 +17,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """Roughly what each row takes in memory, which compressed file sizes do not tell."""
+def measured_bytes(rows: DataFrame) -> int:
+    """What the rows take in memory, which compressed file sizes do not tell. This reads them once."""
     size = F.lit(_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
             size += F.coalesce(F.octet_length(rows[field.name].cast("string")), F.lit(0))
-    return size
+    return observed(rows, total=F.sum(size))["total"] or 0
+
+
+def observed(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """The named ``aggregates`` of all rows, computed in one stage rather than through a shuffle."""
+    observation = Observation()
+    watched = rows.observe(observation, *(column.alias(name) for name, column in aggregates.items()))
+    watched.write.format("noop").mode("overwrite").save()
+    return observation.get
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

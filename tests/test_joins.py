@@ -12,7 +12,7 @@ from quayside.operators.joins import lookup_join
 from quayside.operators.numbering import number_after, number_rows
 from quayside.operators.thresholds import above_minimum
 from quayside.operators.timeline import AsOfIndex, with_previous
-from quayside.scratch import materialize
+from quayside.scratch import Scratch, materialize
 from quayside.session import sql_setting
 from tests.support import assert_rows, at, bag, physical_plan
 
@@ -42,13 +42,15 @@ def test_a_small_table_is_broadcast_and_the_rows_are_not_shuffled(skewed, odd_ke
     assert "hashpartitioning" not in plan
 
 
-def test_the_join_strategy_follows_the_measured_size_not_the_estimate(spark, skewed, monkeypatch):
-    compressible = spark.range(20_000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 500).alias("value"))
-    with sql_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1m"):
+def test_a_small_file_of_large_rows_is_neither_broadcast_nor_copied(spark, skewed):
+    wide_value = F.repeat(F.lit("x"), 50_000).alias("value")
+    compressible = materialize(spark.range(2_000, numPartitions=1).select(F.col("id").alias("key"), wide_value))
+    assert "BroadcastHashJoin" in physical_plan(skewed.join(compressible, "key", "left"))
+    scratch = Scratch()
+    with scratch.active():
         assert "hashpartitioning" not in physical_plan(lookup_join(skewed, compressible.where("key < 9"), ["key"]))
-        assert "ShuffledHashJoin" in physical_plan(lookup_join(skewed, compressible, ["key"]))
-        monkeypatch.setattr("quayside.operators.joins.TASK_HASH_TABLE_BYTES", 1000)
-        assert "SortMergeJoin" in physical_plan(lookup_join(skewed, compressible, ["key"]))
+        assert "Broadcast" not in physical_plan(lookup_join(skewed, compressible, ["key"]))
+    assert scratch.folders == []
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -67,6 +69,15 @@ def test_a_salted_join_spreads_identical_rows_over_tasks(spark, no_broadcasts, s
         assert largest_task_share(lookup_join(skewed, odd_keys, ["key"])) < 0.15
 
 
+def test_a_hot_key_is_split_even_if_one_partition_holds_it(spark, no_broadcasts, skewed, odd_keys):
+    by_key = skewed.withColumn("payload", F.monotonically_increasing_id()).repartition(8, "key")
+    with (
+        sql_setting(spark, "spark.sql.shuffle.partitions", "32"),
+        sql_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        assert largest_task_share(lookup_join(by_key, odd_keys, ["key"])) < 0.15
+
+
 def test_numbers_have_no_gaps_and_follow_the_order_even_among_copies(spark, skewed):
     with sql_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         numbered = number_rows(skewed.fillna(-1), ["key"], "number", first=5)
