@@ -1,6 +1,7 @@
 """Turning texts into token ids inside a task."""
 
 import os
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -14,9 +15,10 @@ from quayside.llm.arrays import lists_of
 from quayside.llm.tasks import slice_bounds
 from quayside.llm.texts import Words
 
-MAX_MEMO_BYTES = 48 << 20
+MAX_MEMO_BYTES = 96 << 20
 
-_ENCODED_BYTES = 64 << 10
+_ENCODED_BYTES = 8 << 10
+_JOINED_BYTES = 4 << 10
 # Made-up text with the kinds of spacing that tell whether a tokenizer looks beyond a word.
 _PROBE = " It's a  test,\tof 12 words;\n\nhere  .\r\nÉnd "
 
@@ -55,10 +57,13 @@ class TextEncoder:
         asked = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        self._known_words = pa.concat_arrays([self._known_words, new_words])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_each(new_words)])
+        is_alphabetic = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain, other = (np.flatnonzero((places < 0) & wanted) for wanted in (is_alphabetic, ~is_alphabetic))
+        new = np.concatenate((plain, other))
+        places[new] = len(self._known_words) + np.arange(len(new))
+        self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
+        new_ids = [*self._encode_together(words.take(plain)), self._encode_each(words.take(other))]
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
         ids = self._known_ids.take(places)
         if self._known_words.nbytes + self._known_ids.nbytes > MAX_MEMO_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
@@ -66,10 +71,19 @@ class TextEncoder:
             self._known_words, self._known_ids = self._known_words[:older], self._known_ids[:older]
         return ids
 
+    def _encode_together(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """Words of letters as one text, which is faster, provided that the ids mark exactly one end for each."""
+        for start, end in slice_bounds(pc.binary_length(words).to_numpy(), _JOINED_BYTES):
+            joined = " ".join(words[start:end].to_numpy(zero_copy_only=False))
+            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+            lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+            yield lists_of(ids, lengths) if len(lengths) == end - start else self._encode_each(words[start:end])
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [lists_of(np.empty(0, np.uint32), np.empty(0, np.int64))]
         for start, end in slice_bounds(pc.binary_length(texts).to_numpy(), _ENCODED_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[start:end].to_pylist(), add_special_tokens=False)
+            some = texts[start:end].to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
         return pa.concat_arrays(parts)
 
@@ -79,6 +93,14 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return self._load()
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """Whether each id is that of a token with the vocabulary's end-of-word mark, if it has one."""
+        ends = np.zeros(self.greatest_id + 1, bool)
+        if mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            ends[[number for token, number in self._tokenizer.get_vocab().items() if token.endswith(mark)]] = True
+        return ends
+
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_padding()
