@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.steps import store_counted, store_observed
+from quayside.llm.steps import splittable, store_counted, store_observed
 
 _EDGES_IN_MEMORY = 1 << 20
 
@@ -57,7 +57,7 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
 
 
 def _moved_down(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("node").agg(F.min("parent").alias("own"))
+    smallest = splittable(edges.groupBy("node").agg(F.min("parent").alias("own")))
     ends = edges.select("node", "parent").join(smallest, "node").join(smallest.toDF("parent", "next"), "parent", "left")
     own, beyond = F.col("own"), F.coalesce("next", "parent")
     moved = ends.select(

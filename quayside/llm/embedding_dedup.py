@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.llm.arrays import codes_of, lists_of, owners_of, ranges
 from quayside.llm.components import connected_components, smallest_reachable
 from quayside.llm.corpus import bounded_sample, unique_rows
-from quayside.llm.steps import store, store_counted, stores_result
+from quayside.llm.steps import splittable, store, store_counted, stores_result
 from quayside.llm.tasks import broadcast_model
 
 _DESCRIBED_AT_ONCE = 512
@@ -112,7 +112,7 @@ def _linked(described: DataFrame, threshold: float, index: PivotIndex) -> DataFr
     postings = postings.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed)))
     lengths = postings.groupBy(_LIST).agg(F.ceil(F.count("*") / index.block).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
-    dealt = postings.join(lengths.where("blocks > 1"), _LIST, "left").select(
+    dealt = postings.join(splittable(lengths.where("blocks > 1")), _LIST, "left").select(
         *postings.columns,
         F.pmod(F.xxhash64("node"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),

@@ -48,6 +48,14 @@ def store(rows: DataFrame) -> DataFrame:
     return store_counted(rows)[0]
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined back to rows that may have a hot key.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle, so the aggregate is dealt anew.
+    """
+    return summary.hint("rebalance")
+
+
 def stores_result(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
     """Make ``job`` store its result and then remove the steps that it stored on the way."""
 
