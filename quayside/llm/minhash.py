@@ -81,6 +81,16 @@ def signatures(sets: Units, bins: int) -> np.ndarray:
     return signed.reshape(-1, bins)
 
 
+def parity_bitmaps(sets: Units, words: int) -> np.ndarray:
+    """For each set, ``words`` times 64 bits, of which every member flips one.
+
+    Members of both of two sets cancel out, so the sets differ in at least as many members as their bitmaps in bits.
+    """
+    bitmaps = np.zeros((len(sets.lengths), words), np.uint64)
+    np.bitwise_xor.at(bitmaps, (sets.owners(), (sets.values >> 6) % words), np.uint64(1) << (sets.values & 63))
+    return bitmaps.view(np.int64)
+
+
 def overlaps(texts: pa.Array, others: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and the union of each pair's shingle sets, compared word for word."""
     coded = pc.dictionary_encode(pa.concat_arrays([texts, others]))

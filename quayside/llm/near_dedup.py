@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from quayside.llm.arrays import lists_of
 from quayside.llm.components import connected_components
 from quayside.llm.corpus import documents_of
-from quayside.llm.minhash import Banding, overlaps, shingle_hashes
-from quayside.llm.steps import store, store_counted, store_observed, stores_result
+from quayside.llm.minhash import Banding, overlaps, parity_bitmaps, shingle_hashes
+from quayside.llm.steps import splittable, store, store_counted, store_observed, stores_result
 from quayside.llm.tasks import map_texts
 
 # How many times as many centres a bucket gets in each further pass.
 CENTRE_GROWTH = 64
 
+_BITMAP_WORDS = 32
+_LANE_MEMBERS = 256
+
 
 @dataclass(frozen=True)
 class _Similarity:
@@ -27,6 +31,11 @@ class _Similarity:
         """Whether an overlap reaches the threshold, decided in integers so that a tie counts."""
         return common * self.threshold.denominator >= union * self.threshold.numerator
 
+    def allows(self, difference: Column, sizes: Column) -> Column:
+        """Whether two sets whose sizes add up to ``sizes`` may differ in that many members."""
+        numerator, denominator = self.threshold.as_integer_ratio()
+        return difference.cast("bigint") * (denominator + numerator) <= sizes * (denominator - numerator)
+
 
 @stores_result
 def near_duplicate_groups(
@@ -76,7 +85,7 @@ def _signed(docs: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
 def _components(docs: DataFrame, members: DataFrame, similarity: _Similarity) -> DataFrame:
     """The components that the links between members of a bucket make."""
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    rays = store(members.join(shared, "bucket").where("doc_id != centre").select("bucket", "doc_id", "centre"))
+    rays = store(members.join(splittable(shared.drop("n")), "bucket").where("doc_id != centre"))
     involved = rays.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
     texts = store(docs.join(involved, "doc_id", "left_semi"))
     components = connected_components(_confirmed(rays, texts, similarity))
@@ -110,39 +119,55 @@ def _unsettled(members: DataFrame, components: DataFrame, centres: int) -> DataF
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("n", "component_id")).component_id.alias("largest"),
         (F.sum("n") - F.max("n")).alias("outsiders"),
+        F.ceil(F.sum("n") / _LANE_MEMBERS).alias("lanes"),
     )
     is_drawn = F.pmod(F.xxhash64("doc_id", F.lit(centres)), "outsiders") < centres
     is_centre = is_drawn & (F.col("component_id") != F.col("largest"))
-    return placed.join(buckets.where("outsiders > 0"), "bucket").withColumn("is_centre", is_centre).drop("largest")
+    return placed.join(splittable(buckets.where("outsiders > 0")), "bucket").withColumn("is_centre", is_centre)
 
 
 def _linkable(texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """The documents that share enough shingles with the others to link with any: ``n_shared`` of ``n_shingles``.
 
     Pages that only have boilerplate in common fill buckets without being alike. This drops them in linear time.
+    The others get a ``bitmap`` that bounds their overlaps.
     """
 
     def listed(batch: pa.RecordBatch) -> dict:
         sets = shingle_hashes(batch["text"], similarity.shingle_words)
-        return {"doc_id": batch["doc_id"], "shingles": lists_of(sets.values.view("int64"), sets.lengths)}
-
-    sets = map_texts(texts, listed, "doc_id bigint, shingles array<bigint>")
+        return {
+            "doc_id": batch["doc_id"],
+            "n_shingles": sets.lengths,
+            "bitmap": lists_of(parity_bitmaps(sets, _BITMAP_WORDS).ravel(), np.full(len(batch), _BITMAP_WORDS)),
+            "shingles": lists_of(sets.values.view(np.int64), sets.lengths),
+        }
+
+    sets = map_texts(texts, listed, "doc_id bigint, n_shingles bigint, bitmap array<bigint>, shingles array<bigint>")
     shingles = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
     private = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_private"))
-    sized = sets.select("doc_id", F.size("shingles").cast("bigint").alias("n_shingles")).join(private, "doc_id", "left")
-    shared = sized.select("doc_id", "n_shingles", (F.col("n_shingles") - F.zeroifnull("n_private")).alias("n_shared"))
+    shared = sets.drop("shingles").join(private, "doc_id", "left")
+    shared = shared.withColumn("n_shared", F.col("n_shingles") - F.zeroifnull("n_private"))
     return shared.where(similarity.holds(F.col("n_shared"), F.col("n_shingles")))
 
 
 def _further_rays(members: DataFrame, similarity: _Similarity) -> DataFrame:
-    """From each centre to the members of other components in its bucket, unless their sizes rule a link out."""
-    centres = members.where("is_centre").select("bucket", F.struct("*").alias("hub"))
-    common = F.least("n_shared", "hub.n_shared")
-    possible = similarity.holds(common, F.col("n_shingles") + F.col("hub.n_shingles") - common)
-    rays = members.join(centres, "bucket").where((F.col("component_id") != F.col("hub.component_id")) & possible)
-    once = rays.where(~F.col("is_centre") | (F.col("doc_id") > F.col("hub.doc_id")))
-    return once.select("doc_id", F.col("hub.doc_id").alias("centre"))
+    """From each centre to the members of other components in its bucket, unless a bound rules a link out.
+
+    A large bucket is dealt into lanes, which each get all its centres. The bounds are a few bit operations inside
+    the join, so a cloud of documents just below the threshold makes no rows and moves no text.
+    """
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    centres = members.where("is_centre").select("bucket", F.struct("*").alias("hub"), every_lane)
+    laned = members.withColumn("lane", F.pmod(F.xxhash64("doc_id"), "lanes"))
+
+    sizes = F.col("n_shingles") + F.col("hub.n_shingles")
+    unlike = sum(F.bit_count(F.col("bitmap")[at].bitwiseXOR(F.col("hub.bitmap")[at])) for at in range(_BITMAP_WORDS))
+    rays = laned.join(centres, ["bucket", "lane"]).where(F.col("component_id") != F.col("hub.component_id"))
+    rays = rays.where(~F.col("is_centre") | (F.col("doc_id") > F.col("hub.doc_id")))
+    for difference in (sizes - 2 * F.least("n_shared", "hub.n_shared"), unlike):
+        rays = rays.where(similarity.allows(difference, sizes))
+    return rays.select("doc_id", F.col("hub.doc_id").alias("centre"))
 
 
 def _confirmed(rays: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
