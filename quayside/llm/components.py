@@ -1,5 +1,6 @@
 """Connected components of a graph that no single machine needs to hold."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.steps import splittable, store_counted, store_observed
+from quayside.llm.steps import splittable, store, store_counted, store_observed
 
 _EDGES_IN_MEMORY = 1 << 20
 
@@ -15,13 +16,15 @@ _EDGES_IN_MEMORY = 1 << 20
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` of the two-column ``links`` that reaches a smaller one, the smallest as ``component_id``.
 
-    Each task first contracts the links that it holds into stars. Then every edge is moved to the smallest known
-    neighbours of its ends, which halves the paths, until only stars are left. Links that repeat, hold a null or
-    join a node to itself change nothing.
+    Tasks first contract the links into stars, a bounded number at a time. Then every edge is moved to the smallest
+    known neighbours of its ends, which halves the paths, until the stars are disjoint. Links that repeat, hold a
+    null or join a node to itself change nothing.
     """
     one, other = (F.col(name).cast("bigint") for name in links.columns)
     edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-    edges, unsettled = store_counted(edges.hint("rebalance", "node").mapInArrow(_contracted, edges.schema))
+    edges, count = store_counted(edges)
+    edges = store(edges.coalesce(max(1, math.ceil(count / _EDGES_IN_MEMORY))).mapInArrow(_contracted, edges.schema))
+    unsettled = _nodes_outside_stars(edges)
     while unsettled:
         edges, observed = store_observed(_moved_down(edges), moved=F.count_if("moved"))
         unsettled = observed["moved"]
@@ -56,6 +59,13 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "parent": parents}).filter(nodes != parents)
 
 
+def _nodes_outside_stars(edges: DataFrame) -> int:
+    """How many nodes have a parent and also another edge."""
+    ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
+    misplaced = (F.max("is_child") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(misplaced.alias("misplaced")).agg(F.count_if("misplaced")).first()[0]
+
+
 def _moved_down(edges: DataFrame) -> DataFrame:
     smallest = splittable(edges.groupBy("node").agg(F.min("parent").alias("own")))
     ends = edges.select("node", "parent").join(smallest, "node").join(smallest.toDF("parent", "next"), "parent", "left")

@@ -50,11 +50,13 @@ def text_families():
     return [*zip(random.Random(0).sample(range(-99, 999), len(texts)), texts, strict=True), *ODD_ROWS]
 
 
-def test_components_are_found_across_tasks(frame, many_tasks):
+def test_components_are_found_across_tasks(frame, many_tasks, monkeypatch):
+    monkeypatch.setattr("quayside.llm.components._EDGES_IN_MEMORY", 16)
     draw = random.Random(0)
     path = draw.sample(range(60), 60)
     links = [*zip(path, path[1:], strict=False), *((999, leaf) for leaf in range(500, 700))]
     links += [(draw.randrange(100, 300), draw.randrange(100, 300)) for _ in range(120)]
+    draw.shuffle(links)
     found = connected_components(frame([*links, (None, 1), (5, 5), links[0]], "one bigint, other bigint")).collect()
     assert sorted(found) == [pair for pair in smallest_linked(range(1000), links).items() if pair[0] != pair[1]]
 
