@@ -87,7 +87,7 @@ EVENTS_BY_LOAD_DAY_SQL = "SELECT *, DATE '2018-11-29' AS ingestion_day FROM even
 def append_ingestion_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all event rows under the day of a load that runs just after midnight UTC on 2018-11-29."""
     table, load_time = Workspace(spark).table("events"), datetime(2018, 11, 29, 0, 5, tzinfo=UTC)
-    days.append_by_load_day(table, read_dataset(spark, data_dir, "event_rows"), F.lit(load_time))
+    days.append_by_load_day(table, read_dataset(spark, data_dir, "event_rows"), load_time)
     return table.read()
 
 

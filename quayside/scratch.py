@@ -22,7 +22,7 @@ def scratch_root(spark: SparkSession) -> Folder:
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return Folder(spark, configured)
     warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
-    if context.master.partition("[")[0] != "local" and warehouse.qualified_uri().startswith("file:"):
+    if context.master.partition("[")[0] != "local" and warehouse.uri.startswith(("file:", "/")):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     return warehouse / "quayside-scratch"
 
@@ -59,7 +59,7 @@ def scratch_scope() -> Iterator[None]:
         scratch.release()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and return a reader of the copy, which lasts until the application ends.
 
     Unlike a cached DataFrame, the copy is not recomputed when an executor is lost. That matters for
@@ -67,7 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_root(spark) / f"quayside-rows-{uuid.uuid4().hex}"
-    rows.write.parquet(folder.uri)
+    rows.write.partitionBy(*partition_by).parquet(folder.uri)
     folder.remove_on_exit()
     if owner := _active_scratch.get():
         owner.folders.append(folder)

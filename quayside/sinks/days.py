@@ -1,7 +1,8 @@
 """Tables partitioned by day: the ways to choose a row's day, and to append to or replace days."""
 
+import re
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,12 @@ def append_by_event_day(table: Table, rows: DataFrame, event_time: Column) -> No
     append_by_day(table, rows, utc_date(event_time))
 
 
-def append_by_load_day(table: Table, rows: DataFrame, load_time: Column) -> None:
-    """Append each row to the ``ingestion_day`` on which it is loaded, whatever it says itself."""
-    append_by_day(table, rows, utc_date(load_time), INGESTION_DAY)
+def append_by_load_day(table: Table, rows: DataFrame, load_time: Column | datetime) -> None:
+    """Append each row to the ``ingestion_day`` on which it is loaded. One time for all needs no shuffle."""
+    if isinstance(load_time, datetime):
+        append_to_day(table, rows, load_time.astimezone(UTC).date(), INGESTION_DAY)
+    else:
+        append_by_day(table, rows, utc_date(load_time), INGESTION_DAY)
 
 
 def append_by_window_day(table: Table, rows: DataFrame, event_time: Column, window: timedelta) -> None:
@@ -34,9 +38,16 @@ def append_by_window_day(table: Table, rows: DataFrame, event_time: Column, wind
     append_by_day(table, rows, utc_date(window_last_instant(event_time, window)))
 
 
-def append_to_day(table: Table, rows: DataFrame, day: date) -> None:
+def append_to_day(table: Table, rows: DataFrame, day: date, column: str = DAY) -> None:
     """Append all rows to one named day. This needs no shuffle."""
-    table.append(rows.withColumn(DAY, F.lit(day)), [DAY])
+    table.append(rows.withColumn(column, F.lit(day)), [column])
+
+
+def parse_day_address(address: str) -> tuple[str, date]:
+    """The table and the day of an address like ``events$20181125``. Anything else is a ``ValueError``."""
+    if not (parts := re.fullmatch(r"(\w+(?:\.\w+){0,2})\$(\d{8})", address, re.ASCII)):
+        raise ValueError(f"A day is addressed as table$yyyyMMdd, unlike {address!r}.")
+    return parts[1], date.fromisoformat(parts[2])
 
 
 def replace_days(

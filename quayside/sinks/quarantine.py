@@ -27,5 +27,6 @@ class Quarantine:
 
     def screen(self, rows: DataFrame, reason: Column, load_id: str | None = None) -> DataFrame:
         """Store the rows for which ``reason`` is not null, with that reason, and return the others."""
-        self.put(rows.withColumn("reason", reason).where(F.col("reason").isNotNull()), load_id)
+        name = "rejection_reason" if "reason" in map(str.lower, rows.columns) else "reason"
+        self.put(rows.withColumn(name, reason).where(F.col(name).isNotNull()), load_id)
         return rows.where(reason.isNull())

@@ -3,6 +3,7 @@
 ``INSERT OVERWRITE`` deletes before it writes, so a failed job loses the old rows. Here new rows are first
 *staged* in a fresh folder below the table and then *published* by pointing the table or its partitions at
 that folder with ``ALTER TABLE``. Readers see each partition either as it was or as it is meant to be.
+They must go through the catalog: the table's own folder still holds the rows from before any replacement.
 
 A write that carries a load id happens at most once. Repeating it finishes the steps that are still missing
 and otherwise does nothing, which is what lets a stream replay a micro-batch without changing the outcome.
@@ -87,14 +88,19 @@ class Table:
         """The rows that :meth:`append_once` stored under ``load_id``."""
         return self.read().where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
 
-    def create(self, schema: StructType | str, partition_by: Sequence[str] = ()) -> Table:
-        """Create the table, empty, unless it exists. An existing one must be partitioned as asked."""
+    def create(self, schema: StructType | str, partition_by: Sequence[str] = (), location: str | None = None) -> Table:
+        """Create the table, empty, unless it exists. An existing one must be partitioned as asked.
+
+        Spark refuses a default folder that still holds files, as it does after ``DROP TABLE`` of a table that was
+        ever replaced. A new ``location`` makes the name usable again without deleting anything.
+        """
         if self.exists():
             self.require_partitioning(partition_by)
             return self
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioning}")
+        placement = f"LOCATION {_quoted(location)}" if location else ""
+        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioning} {placement}")
         return self
 
     def create_for_loads(self, columns: str, partition_by: Sequence[str] = ()) -> Table:
@@ -105,9 +111,17 @@ class Table:
         """The folder that the table was created in, wherever it points now. All its files lie below it."""
         return Folder(self.spark, self._describe()["location"].partition(f"/{STAGING_FOLDER}/")[0])
 
+    def properties(self) -> dict[str, str]:
+        """The properties of the table in the catalog."""
+        return self._describe().get("table_properties", {})
+
     def get_property(self, key: str) -> str | None:
         """A property of the table in the catalog, if it is set."""
-        return self._describe().get("table_properties", {}).get(key)
+        return self.properties().get(key)
+
+    def partitions(self) -> list[dict[str, str | None]]:
+        """The values of each partition, as text. This asks the catalog and reads no file."""
+        return [_partition_values(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
     def set_property(self, key: str, value: str) -> None:
         """Set a property of the table in the catalog."""
@@ -184,9 +198,9 @@ class Table:
         staged.folder.write_file(_PUBLISHED_MARKER)
 
     def _publish_partitions(self, staged: StagedRows) -> None:
-        folders = {_partition_spec(path): folder for path, folder in staged.leaves().items()}
+        folders = {_partition_spec(_partition_values(path)): folder for path, folder in staged.leaves().items()}
         # A load's own partitions never move, which spares a long-running stream the listing.
-        existing = set() if staged.partition_columns[-1] == LOAD_ID else self._partition_specs()
+        existing = set() if staged.partition_columns[-1] == LOAD_ID else set(map(_partition_spec, self.partitions()))
         added = [f"{spec} LOCATION {_quoted(folders[spec].uri)}" for spec in sorted(folders.keys() - existing)]
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added)}")
@@ -213,9 +227,6 @@ class Table:
     def _partition_columns(self) -> list[str]:
         return self._describe().get("partition_columns", [])
 
-    def _partition_specs(self) -> set[str]:
-        return {_partition_spec(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-
 
 @dataclass(frozen=True)
 class StagedRows:
@@ -233,11 +244,13 @@ class StagedRows:
         return {folder.uri.removeprefix(self.folder.uri).lstrip("/"): folder for folder in folders}
 
 
-def _partition_spec(path: str) -> str:
-    assignments = []
-    for part in path.split("/"):
-        column, _, value = part.partition("=")
-        assignments.append(f"{column} = {'NULL' if value == _NULL_PARTITION else _quoted(unquote(value))}")
+def _partition_values(path: str) -> dict[str, str | None]:
+    parts = (part.partition("=") for part in path.split("/"))
+    return {column: None if value == _NULL_PARTITION else unquote(value) for column, _, value in parts}
+
+
+def _partition_spec(values: dict[str, str | None]) -> str:
+    assignments = (f"{column} = {'NULL' if value is None else _quoted(value)}" for column, value in values.items())
     return f"PARTITION ({', '.join(assignments)})"
 
 

@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -92,6 +93,19 @@ def stopped_at(table: Table, step: str, after: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unreadable(table: Table, condition: str) -> Iterator[None]:
+    """Corrupt the files of some partitions while the block runs, so that a job which opens one fails."""
+    listed = table.read().where(condition).select("_metadata.file_path").distinct().collect()
+    contents = {path: path.read_bytes() for path in (Path(urlsplit(row.file_path).path) for row in listed)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def stopped_after_first_partition(table: Table) -> AbstractContextManager[None]:
     """Make the job in the block die when it has switched one of the partitions that it replaces."""
     return stopped_at(table, "_relocate", after=True)

@@ -16,7 +16,7 @@ from quayside.sinks import days
 from quayside.sinks.fanout import fan_out
 from quayside.sinks.quarantine import RejectedRowsError
 from quayside.sinks.tables import MissingTableError, SchemaMismatchError, Table, create_database
-from tests.support import assert_rows, bag, stopped_at, utc
+from tests.support import assert_rows, bag, physical_plan, stopped_at, utc
 
 SUNDAY, MONDAY = date(2018, 11, 25), date(2018, 11, 26)
 DATED = "name string, partition_day date"
@@ -167,4 +167,21 @@ def test_a_scope_removes_its_own_copies_and_no_others(spark):
 def test_a_cluster_must_name_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+        scratch_root(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/home/warehouse"}))
+    shared = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/warehouse"})
+    assert scratch_root(shared).uri == "hdfs:/warehouse/quayside-scratch"
+
+
+def test_a_dropped_table_can_be_created_again_in_a_new_place(spark, table, tmp_path):
+    table.replace(spark.range(3))
+    spark.sql(f"DROP TABLE {table.name}")
+    table.create("id bigint", location=str(tmp_path)).replace(spark.range(1))
+    assert_rows(table.read(), [(0,)])
+
+
+def test_rows_with_one_load_time_are_not_shuffled(spark):
+    plans = []
+    spy = SimpleNamespace(append=lambda rows, partition_by: plans.append(physical_plan(rows)))
+    days.append_by_load_day(spy, spark.range(9), utc("2018-11-25T00:05:00"))
+    assert "2018-11-25" in plans[0]
+    assert "Exchange" not in plans[0]
