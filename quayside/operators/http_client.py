@@ -1,12 +1,15 @@
 """The part of HTTP enrichment that runs inside a task: concurrent GETs for batches of rows."""
 
+import io
+import socket
 import sys
 import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing
-from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from functools import partial
+from http.client import HTTPConnection, HTTPException, HTTPResponse, HTTPSConnection
 from typing import NamedTuple, Protocol
 from urllib.parse import urljoin, urlsplit, urlunsplit
 
@@ -49,27 +52,32 @@ class KeepAliveClient:
         self._idle: dict[tuple[str, str], HTTPConnection] = {}
 
     def get(self, url: str, timeout_s: float) -> Reply:
-        """See :meth:`Client.get`. The timeout applies to connecting and to each read."""
+        """See :meth:`Client.get`. The timeout is a deadline for the whole call, however slowly the bytes come."""
+        deadline = time.monotonic() + timeout_s
         scheme, host, *_ = urlsplit(url)
         if scheme not in self._CONNECTION_TYPES or not host:
             raise ValueError(f"Not an HTTP address: {url!r}")
         if connection := self._idle.pop((scheme, host), None):
             try:
-                return self._exchange(connection, url)
+                return self._exchange(connection, url, deadline)
             except ConnectionError:
                 # The server closed the idle connection, which says nothing about this request.
                 pass
-        return self._exchange(self._CONNECTION_TYPES[scheme](host, timeout=timeout_s), url)
+        return self._exchange(self._CONNECTION_TYPES[scheme](host), url, deadline)
 
     def close(self) -> None:
         """Close all idle connections."""
         while self._idle:
             self._idle.popitem()[1].close()
 
-    def _exchange(self, connection: HTTPConnection, url: str) -> Reply:
+    def _exchange(self, connection: HTTPConnection, url: str, deadline: float) -> Reply:
         scheme, host, path, query, _ = urlsplit(url)
         with ExitStack() as on_failure:
             on_failure.callback(connection.close)
+            connection.timeout = _seconds_left(deadline)
+            if connection.sock:
+                connection.sock.settimeout(connection.timeout)
+            connection.response_class = partial(_TimedResponse, deadline)
             connection.request("GET", urlunsplit(("", "", path or "/", query, "")))
             response = connection.getresponse()
             body = _decoded(response.read(), response.headers.get_content_charset("utf-8"))
@@ -81,6 +89,32 @@ class KeepAliveClient:
         return Reply(response.status, body, urljoin(url, location) if location else None)
 
 
+class _TimedResponse(HTTPResponse):
+    """A response whose headers and body must have come by a deadline."""
+
+    def __init__(self, deadline: float, sock: socket.socket, *args: object, **kwargs: object) -> None:
+        super().__init__(sock, *args, **kwargs)
+        self.fp = io.BufferedReader(_TimedReader(self.fp, sock, deadline))
+
+
+class _TimedReader(io.RawIOBase):
+    """Gives each read from the socket only the time that is left."""
+
+    def __init__(self, stream: io.BufferedIOBase, sock: socket.socket, deadline: float) -> None:
+        self._stream, self._sock, self._deadline = stream, sock, deadline
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        self._sock.settimeout(_seconds_left(self._deadline))
+        return self._stream.readinto1(buffer)
+
+    def close(self) -> None:
+        self._stream.close()
+        super().close()
+
+
 def call_batches(
     batches: Iterator[pa.RecordBatch],
     new_client: Callable[[], Client],
@@ -118,6 +152,12 @@ def call_batches(
                 yield pa.record_batch(batch.columns + replies.columns, batch.schema.names + REPLY_FIELDS.names)
 
 
+def _seconds_left(deadline: float) -> float:
+    if (left := deadline - time.monotonic()) <= 0:
+        raise TimeoutError("The reply was not complete in time.")
+    return left
+
+
 def _decoded(body: bytes, charset: str) -> str:
     try:
         return body.decode(charset, errors="replace")

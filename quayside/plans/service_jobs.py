@@ -39,12 +39,15 @@ def store_replies_in_slices(
 
     A throttled service leaves room for only a few tasks, which would each run for days. With slices, a lost
     executor repeats part of one slice, and a run with the same ``load_id`` skips those that are stored.
+    The requests are written out once, by slice, so they are read twice however many slices there are.
     """
     slices = max(1, math.ceil(requests.count() / slice_size))
-    slice_of_request = F.pmod(F.xxhash64("request_id"), F.lit(slices))
-    for number in range(slices):
-        replies = call_each(requests.where(slice_of_request == number), transport)
-        table.append_once(replies, f"{load_id}-{number + 1}-of-{slices}")
+    sliced = requests.withColumn("call_slice", F.pmod(F.xxhash64("request_id"), F.lit(slices)))
+    with scratch_scope():
+        stored = materialize(sliced.hint("rebalance", "call_slice"), "call_slice")
+        for number in range(slices):
+            replies = call_each(stored.where(F.col("call_slice") == number).drop("call_slice"), transport)
+            table.append_once(replies, f"{load_id}-{number + 1}-of-{slices}")
 
 
 def enrich_with_retries(

@@ -41,6 +41,9 @@ class ScriptedSocket:
     def sendall(self, data):
         self.requests.append(data.split(b"\r\n")[0])
 
+    def settimeout(self, seconds):
+        assert seconds > 0
+
     def makefile(self, mode):
         return io.BytesIO(self.responses.pop(0) if self.responses else b"")
 
@@ -81,6 +84,21 @@ def test_the_client_reuses_a_connection_and_replaces_one_that_was_closed(monkeyp
     assert first.requests[:2] == [b"GET / HTTP/1.1", b"GET /x?y=1 HTTP/1.1"]
 
 
+@pytest.mark.parametrize("head", [b"HTTP/1.1 200 OK\r\nContent-Length: 999\r\n\r\n", b"HTTP/1.1 200 OK\r\nSlow: "])
+def test_a_reply_that_drips_in_fails_at_the_deadline(monkeypatch, head):
+    class Dripping(io.BytesIO):
+        def readinto1(self, buffer):
+            time.sleep(0.02)
+            return super().readinto1(buffer[: 1 if self.tell() else len(head)])
+
+    sock = ScriptedSocket()
+    monkeypatch.setattr(sock, "makefile", lambda mode: Dripping(head + b"x" * 999))
+    monkeypatch.setattr(HTTPConnection, "connect", lambda connection: setattr(connection, "sock", sock))
+    (replies,) = call_batches(iter([pa.record_batch({"url": ["http://a.example"]})]), KeepAliveClient, 1, 0.2, 0)
+    assert replies["status_code"].to_pylist() == [None]
+    assert 200 <= replies["latency_ms"][0].as_py() < 2000
+
+
 @pytest.mark.parametrize("url", ["", "a.example/x", "file:///etc/hostname", "http://"])
 def test_the_client_calls_nothing_but_http_addresses(url):
     with pytest.raises(ValueError, match="Not an HTTP address"):
@@ -147,6 +165,16 @@ def test_a_resumed_run_keeps_the_slices_that_are_stored(workspace, requests, ser
     assert_rows(table.read().select("load_id", "message").distinct(), expected)
 
 
+def test_slices_do_not_read_the_requests_again(workspace, requests, service):
+    source, transport, files_read = workspace.table("requests"), service(), set()
+    source.append(requests(*["a"] * 30))
+    answer = transport.get
+    transport.get = lambda rows, attempt: files_read.update(rows.inputFiles()) or answer(rows, attempt)
+    service_jobs.store_replies_in_slices(source.read(), transport, workspace.table("replies"), "load", 10)
+    assert len(transport.calls) == 30
+    assert files_read.isdisjoint(source.read().inputFiles())
+
+
 def test_a_cache_calls_once_per_url_and_period(requests, service):
     transport = service(("a", 1, 200, "ok", None))
     outcomes = call_cached(requests("a", None, None, "a", "a"), transport, timedelta(minutes=5))
