@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.json_texts import with_exact_texts
+
 # The JSON type of a variant, by the start of its schema. Every other schema is a number.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
@@ -25,7 +27,7 @@ def field_texts(object_text: Column) -> Column:
     Strings are unescaped, fractions are printed as doubles (``1.50`` gives ``1.5``), arrays and objects
     stay compact JSON in source order, and JSON null is null.
     """
-    return F.from_json(object_text, "map<string,string>")
+    return F.from_json(with_exact_texts(object_text), "map<string,string>")
 
 
 def json_type(value: Column) -> Column:

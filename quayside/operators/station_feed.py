@@ -4,10 +4,13 @@ A line is *usable* if it is one valid JSON object, with no name twice in any obj
 array of objects. The flattening functions skip all other lines and keep every input column but ``line``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.evaluation import evaluated_once
+from quayside.functions.json_texts import with_exact_texts
 from quayside.functions.json_values import json_type, parse_object
 from quayside.functions.text import printed_pair
 from quayside.operators.sizing import spread_if_small
@@ -41,37 +44,45 @@ def stations(
     with_texts: bool = False,
     rejects: Quarantine | None = None,
     load_id: str | None = None,
+    once_stored: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per station, with its ``station_pos`` from 0 and ``columns`` built on :func:`station_field`.
 
     Variants keep JSON types but not the order of nested names, so ``with_texts`` uses a second parser to add
     all fields as the text map ``texts``. With ``rejects``, the unusable lines are stored there, unchanged and
     with their verdict. They ride along with the stations until then, so that no line is parsed again.
+    ``once_stored`` may then change the columns that came with the lines, as numbering them does.
     """
     kept = [name for name in lines.columns if name != "line"]
     is_usable = F.col("verdict") == OK
-    views = [F.col("_stations").alias("variants")]
+    parsed, views = _parsed(lines), [F.col("_stations").alias("variants")]
     if with_texts:
-        views.append(F.from_json("line", _STATIONS_AS_TEXT)["data"]["stations"].alias("texts"))
+        document = with_exact_texts(F.col("line"), "data", "stations")
+        parsed = parsed.withColumn("_exact", evaluated_once(document))
+        views.append(F.from_json("_exact", _STATIONS_AS_TEXT)["data"]["stations"].alias("texts"))
         columns = (*columns, F.col("_station.texts"))
     each_station = F.posexplode_outer(F.when(is_usable, F.arrays_zip(*views))).alias("station_pos", "_station")
     flat = (
-        _parsed(lines)
-        .withColumn("_rejected", F.when(~is_usable, F.col("line")))
+        parsed.withColumn("_rejected", F.when(~is_usable, F.col("line")))
         .select(*kept, "verdict", "_rejected", each_station)
-        .select(*kept, "verdict", F.col("_rejected").alias("line"), "station_pos", *columns)
+        .select(*kept, F.col("_rejected").alias("line"), "verdict", "station_pos", *columns)
     )
     if rejects is not None:
-        flat = materialize(flat)
-        rejects.put(flat.where(~is_usable).select(*lines.columns, "verdict"), load_id)
+        of_station = flat.columns[flat.columns.index("station_pos") :]
+        flat = once_stored(materialize(flat)) if once_stored else materialize(flat)
+        rejects.put(flat.where(~is_usable).drop(*of_station), load_id)
     return flat.where(F.col("station_pos").isNotNull()).drop("verdict", "line")
 
 
 def station_fields(lines: DataFrame, rejects: Quarantine | None = None) -> DataFrame:
     """One row per field of every station, whatever its name, as text and as a ``printed`` line."""
+    return listed_fields(stations(lines, with_texts=True, rejects=rejects))
+
+
+def listed_fields(with_texts: DataFrame) -> DataFrame:
+    """One row per entry of the ``texts`` of :func:`stations`."""
     return (
-        stations(lines, with_texts=True, rejects=rejects)
-        .select("*", F.explode("texts").alias("field_name", "field_value"))
+        with_texts.select("*", F.explode("texts").alias("field_name", "field_value"))
         .drop("texts")
         .withColumn("printed", printed_pair(F.col("field_name"), " : ", F.col("field_value")))
     )

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from quayside.functions.json_values import json_boolean, json_identifier, json_integer, json_number, json_string
 from quayside.operators.cells import put_columns, storable, visible_cells
-from quayside.operators.station_feed import OK, judge_lines, station_field, station_fields, stations
+from quayside.operators.station_feed import OK, judge_lines, listed_fields, station_field, stations
 from quayside.sinks.cell_store import CellStore
 from quayside.sinks.days import append_by_event_day
 from quayside.sinks.fanout import fan_out
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import LOAD_ID, Table
-from quayside.sources.files import Paths, read_numbered_lines
+from quayside.sources.files import Paths, read_placed_lines, with_line_numbers
 
 
 def flatten_feed_files(spark: SparkSession, source: Paths, rejects: Quarantine) -> DataFrame:
     """Every field of every station in files of one JSON document per line, with its file and line number."""
-    return station_fields(read_numbered_lines(spark, source), rejects)
+    lines = read_placed_lines(spark, source)
+    return listed_fields(stations(lines, with_texts=True, rejects=rejects, once_stored=with_line_numbers))
 
 
 def validate_feed(lines: DataFrame, accepted: Table, rejects: Quarantine) -> None:

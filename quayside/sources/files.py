@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,28 +21,35 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Like :func:`read_lines`, with each line's ``file_path`` and its ``line_no`` there, from 1.
+    """Like :func:`read_lines`, with each line's ``file_path`` and its ``line_no`` there, from 1."""
+    return with_line_numbers(materialize(read_placed_lines(spark, paths)))
+
+
+def read_placed_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Like :func:`read_lines`, with the places that :func:`with_line_numbers` needs."""
+    return read_lines(spark, paths).select(
+        "*",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+
+
+def with_line_numbers(placed: DataFrame) -> DataFrame:
+    """Turn places into ``file_path`` and ``line_no``. Every line must have left at least one row.
 
     Large files stay split over many tasks: a line's number is its place in its split plus the lines of the
-    file's earlier splits. The places are stored first, since a second scan might be split differently.
+    file's earlier splits. The rows must be stored, since a second scan might be split differently.
     """
-    lines = read_lines(spark, paths)
-    placed = materialize(
-        lines.select(
-            "*",
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("place"),
-        )
-    )
     splits = placed.groupBy("file_path", "split_start").agg(
-        F.min("place").alias("first_place"), F.count("*").alias("line_count")
+        F.min("place").alias("first_place"), (F.max("place") - F.min("place") + 1).alias("line_count")
     )
     lines_through = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("split_start"))
     shift = lines_through - F.col("line_count") - F.col("first_place") + 1
     shifts = splits.select("file_path", "split_start", shift.alias("shift"))
+    others = placed.drop("file_path", "split_start", "place").columns
     return lookup_join(placed, shifts, ["file_path", "split_start"]).select(
-        "file_path", (F.col("place") + F.col("shift")).alias("line_no"), *lines.columns
+        "file_path", (F.col("place") + F.col("shift")).alias("line_no"), *others
     )
 
 
@@ -63,19 +70,23 @@ def read_csv(
     header: bool = False,
     quoted_line_breaks: bool = False,
 ) -> DataFrame:
-    """Read trusted CSV files under ``schema``, or with inferred types. A malformed record fails the read.
+    """Read trusted CSV files under ``schema``, or with inferred types.
 
-    With ``quoted_line_breaks`` a file cannot be split, so each is read by one task.
+    A malformed record, or a null in a field that is not nullable, fails the read. With ``quoted_line_breaks`` values
+    may span lines. The files in which one does are looked for first, since only those cannot be split among tasks.
     """
-    return spark.read.csv(
-        _as_list(paths),
-        schema=schema,
-        inferSchema=schema is None,
-        header=header,
-        multiLine=quoted_line_breaks,
-        escape='"',
-        mode="FAILFAST",
-    )
+
+    def read(columns: StructType | None, whole_files: bool) -> DataFrame:
+        options = {"header": header, "multiLine": whole_files, "escape": '"', "mode": "FAILFAST"}
+        return spark.read.csv(_as_list(paths), schema=columns, inferSchema=columns is None, **options)
+
+    unsplittable = _files_with_open_quotes(spark, paths) if quoted_line_breaks else []
+    rows = read(schema, whole_files=bool(unsplittable))
+    if unsplittable:
+        is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
+        splittable = read(rows.schema, whole_files=False).where(~is_unsplittable)
+        rows = rows.where(is_unsplittable).union(splittable)
+    return rows.withColumns({field.name: _required(field.name) for field in schema or [] if not field.nullable})
 
 
 def read_json_lines(spark: SparkSession, paths: Paths, schema: StructType | str) -> DataFrame:
@@ -83,5 +94,15 @@ def read_json_lines(spark: SparkSession, paths: Paths, schema: StructType | str)
     return spark.read.json(_as_list(paths), schema=schema, mode="FAILFAST", allowSingleQuotes=False)
 
 
+def _files_with_open_quotes(spark: SparkSession, paths: Paths) -> list[str]:
+    ends_in_quotes = F.regexp_count("line", F.lit('"')) % 2 == 1
+    files = read_lines(spark, paths).where(ends_in_quotes).select("_metadata.file_path").distinct()
+    return [row.file_path for row in files.collect()]
+
+
+def _required(name: str) -> Column:
+    return F.coalesce(name, F.raise_error(F.lit(f"The required field {name} is null.")))
+
+
 def _as_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)

@@ -59,6 +59,20 @@ def test_fields_become_text_whatever_their_name_and_type(feed):
     assert_rows(fields.drop("line_id", "fetched_ts"), expected)
 
 
+def test_rare_values_keep_their_exact_text(feed):
+    texts = {
+        "2e23": "2.0E23",
+        "100000000000000000000000.0": "1.0E23",
+        "-0": "-0",
+        "-1.25e-5": "-1.25E-5",
+        '["😀", {"n": -0, "t": true}, null, 1.50]': '["😀",{"n":-0,"t":true},null,1.5]',
+        '["\\ud83d\\ude00"]': '["😀"]',
+        '"[-0, 2e23]"': "[-0, 2e23]",
+    }
+    fields = station_feed.station_fields(feed(*(document(f'{{"value": {value}}}') for value in texts), "[-0"))
+    assert_rows(fields.select("line_id", "field_value"), list(enumerate(texts.values())))
+
+
 def test_a_line_is_not_parsed_again_for_each_test_on_it(feed):
     assert physical_plan(station_feed.station_fields(feed(document()))).count("parseJson") == 1
 
