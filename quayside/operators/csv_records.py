@@ -29,13 +29,16 @@ def merge_schemas(schemas: Iterable[StructType]) -> StructType:
 def parse_lines(lines: DataFrame, schemas: Mapping[str, StructType], target: StructType) -> DataFrame:
     """Add a ``verdict`` and a ``record`` to rows with a ``line`` and the ``schema_name`` of its file.
 
-    The verdict is the first that applies of ``no_schema``, ``quoting``, ``field_count``, ``required``,
-    ``type`` and ``ok``. The record has the fields of ``target``, matched by name and null where the line's
-    schema lacks them; it is null unless the line is ok. All schemas are handled in one pass.
+    The verdict is the first that applies of ``no_schema``, ``schema_conflict`` (the schema gives a field of
+    ``target`` another type), ``quoting``, ``field_count``, ``required``, ``type`` and ``ok``. The record has the
+    fields of ``target``, matched by name and null where the line's schema lacks them; it is null unless the line
+    is ok. All schemas are handled in one pass.
     """
-    merge_schemas([target, *(_fields_shared_with(schema, target) for schema in schemas.values())])
     fields = F.col("_fields")
-    verdicts = {name: _verdict(fields, schema) for name, schema in schemas.items()}
+    verdicts = {
+        name: F.lit("schema_conflict") if _conflicts(schema, target) else _verdict(fields, schema)
+        for name, schema in schemas.items()
+    }
     records = {name: _record(fields, schema, target) for name, schema in schemas.items()}
     no_record = F.lit(None).cast(target.toNullable())
     return (
@@ -46,9 +49,9 @@ def parse_lines(lines: DataFrame, schemas: Mapping[str, StructType], target: Str
     )
 
 
-def _fields_shared_with(schema: StructType, target: StructType) -> StructType:
-    wanted = {name.lower() for name in target.names}
-    return StructType([field for field in schema if field.name.lower() in wanted])
+def _conflicts(schema: StructType, target: StructType) -> bool:
+    wanted = {field.name.lower(): field.dataType for field in target}
+    return any(wanted.get(field.name.lower(), field.dataType) != field.dataType for field in schema)
 
 
 def _by_schema_name(choices: Mapping[str, Column], default: Column) -> Column:

@@ -2,35 +2,37 @@
 
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quayside.functions.csv_fields import split_fields, typed_value
 from quayside.operators.csv_detection import detect_types
-from quayside.scratch import materialize, scratch_scope
+from quayside.scratch import materialize_observed, scratch_scope
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import SchemaMismatchError, Table
 from quayside.sources.schema_files import FIELD_TYPES
 
-MAX_COLUMNS = 10_000
-
-_NAME = r"(?!(?i:true|false)\b)[A-Za-z_][A-Za-z0-9_]*+"
-_HEADER = rf"\A{_NAME}(?:,{_NAME})*+\z"
+_NAME = r"\A(?!(?i:true|false)\z)[A-Za-z_][A-Za-z0-9_ -]*+\z"
 
 
 def load_autodetected(lines: DataFrame, table: Table, rejects: Quarantine) -> StructType:
     """Load the numbered lines of files of one layout, and return the schema detected from all values.
 
     No value is lost to a type: one that fits nothing else makes its column text, and short lines are padded
-    with nulls. Only broken quoting is rejected. First lines that consist of names are headers if the data
-    below them is not all text; without headers the columns are ``field_1``, ``field_2`` and so on.
+    with nulls. Lines are rejected for broken quoting, or for over twice as many fields as nine in ten lines
+    have. First lines that consist of distinct names are headers if the data below them is not all text; spaces and
+    hyphens in them become underscores. Without headers the columns are ``field_1``, ``field_2`` and so on.
     """
     with scratch_scope():
-        split = materialize(lines.withColumn("fields", split_fields(F.col("line"))))
-        is_broken = F.col("fields").isNull()
-        rejects.put(split.where(is_broken).select(*lines.columns, F.lit("quoting").alias("reason")))
-        data, schema = _data_and_schema(split.where(~is_broken))
+        width = F.size("fields")
+        split, observed = materialize_observed(
+            lines.withColumn("fields", split_fields(F.col("line"))), usual_width=F.percentile_approx(width, 0.9)
+        )
+        too_wide = width > 2 * F.lit(observed["usual_width"]).cast("int")
+        reason = F.when(F.col("fields").isNull(), "quoting").when(too_wide, "field_count")
+        rejects.put(split.where(reason.isNotNull()).select(*lines.columns, reason.alias("reason")))
+        data, schema = _data_and_schema(split.where(reason.isNull()))
         values = [
             typed_value(F.get("fields", index), field.dataType).alias(field.name) for index, field in enumerate(schema)
         ]
@@ -40,7 +42,9 @@ def load_autodetected(lines: DataFrame, table: Table, rejects: Quarantine) -> St
 
 def _data_and_schema(lines: DataFrame) -> tuple[DataFrame, StructType]:
     """The lines that are no headers, and their schema."""
-    looks_like_header = (F.col("line_no") == 1) & F.col("line").rlike(_HEADER)
+    are_names = F.forall("fields", lambda field: field.rlike(_NAME))
+    distinct_names = F.array_distinct(F.transform(_as_column_names(), lambda name: F.lower(name)))
+    looks_like_header = (F.col("line_no") == 1) & are_names & (F.size(distinct_names) == F.size("fields"))
     data, headers = lines.where(~looks_like_header), lines.where(looks_like_header)
     types = _column_types(data)
     if set(types) <= {"STRING"}:
@@ -56,14 +60,15 @@ def _schema(names: list[str], types: list[str]) -> StructType:
 
 
 def _column_types(lines: DataFrame) -> list[str]:
-    columns = detect_types(lines).orderBy("column_pos").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise SchemaMismatchError(f"A line has more than {MAX_COLUMNS} fields.")
-    return [column.detected_type for column in columns]
+    return [column.detected_type for column in sorted(detect_types(lines).collect())]
+
+
+def _as_column_names() -> Column:
+    return F.transform("fields", lambda field: F.translate(field, " -", "__"))
 
 
 def _header_names(header_lines: DataFrame) -> list[str]:
-    headers = header_lines.select("line").distinct().take(2)
+    headers = [row[0] for row in header_lines.select(_as_column_names()).distinct().take(2)]
     if len(headers) > 1:
-        raise SchemaMismatchError(f"The files have different headers: {[row.line for row in headers]}.")
-    return headers[0].line.split(",") if headers else []
+        raise SchemaMismatchError(f"The files have different headers: {headers}.")
+    return headers[0] if headers else []

@@ -13,6 +13,7 @@ from quayside.operators.uploads import rows_of_uploads
 from quayside.sinks.fanout import fan_out
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import Table
+from quayside.sources.schema_files import schema_names
 
 _LINE_ORIGIN = ["file_id", "line_no", "schema_name"]
 
@@ -53,8 +54,7 @@ def load_evolving(
 
     A schema that would change the type of a column is refused before anything is written.
     """
-    named = uploads.where(F.col("schema_name").isin(list(schemas))).select("schema_name").distinct()
-    used = {name: schemas[name] for name in sorted(row.schema_name for row in named.collect())}
+    used = {name: schemas[name] for name in sorted(schema_names(uploads)) if name in schemas}
     columns = merge_schemas([StructType.fromDDL(EVENT_SCHEMA), *used.values()])
     table.create(f"file_id bigint, line_no bigint, schema_name string, {EVENT_SCHEMA}").add_columns(columns)
     load_with_quarantine(lines, uploads, used, table, rejects, columns)

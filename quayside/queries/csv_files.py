@@ -11,7 +11,7 @@ from quayside.operators.uploads import rows_of_uploads, select_uploads
 from quayside.plans import csv_autodetect, csv_loads, csv_staging
 from quayside.sinks.ledger import UploadLedger
 from quayside.sources.datasets import read_dataset
-from quayside.sources.schema_files import readable_schemas
+from quayside.sources.schema_files import readable_schemas, schema_names
 from quayside.workspace import Workspace
 
 SPLIT_LINES_SQL = '''
@@ -86,8 +86,9 @@ def csv_load_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all uploads under their schema files, and tell what became of every line."""
     workspace = Workspace(spark)
     table, rejects = workspace.table("events"), workspace.quarantine()
-    schemas = readable_schemas(read_dataset(spark, data_dir, "schema_files"))
-    csv_loads.load_with_quarantine(*_lines_and_uploads(spark, data_dir), schemas, table, rejects)
+    lines, uploads = _lines_and_uploads(spark, data_dir)
+    schemas = readable_schemas(read_dataset(spark, data_dir, "schema_files"), schema_names(uploads))
+    csv_loads.load_with_quarantine(lines, uploads, schemas, table, rejects)
     return csv_loads.line_verdicts(table, rejects)
 
 
@@ -103,8 +104,9 @@ def csv_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads of all schema versions into one growing table, and read it in the newest layout."""
     workspace = Workspace(spark)
     table = workspace.table("events")
-    schemas = readable_schemas(read_dataset(spark, data_dir, "schema_files"))
-    csv_loads.load_evolving(*_lines_and_uploads(spark, data_dir), schemas, table, workspace.quarantine())
+    lines, uploads = _lines_and_uploads(spark, data_dir)
+    schemas = readable_schemas(read_dataset(spark, data_dir, "schema_files"), schema_names(uploads))
+    csv_loads.load_evolving(lines, uploads, schemas, table, workspace.quarantine())
     layout = f"file_id bigint, line_no bigint, schema_name string, {EVENT_SCHEMA}, retries bigint, origin string"
     return table.read().to(StructType.fromDDL(layout))
 

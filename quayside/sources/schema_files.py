@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,6 @@ FIELD_TYPES = {
 }
 _NULLABLE_BY_MODE = {"NULLABLE": True, "REQUIRED": False}
 
-# Schemas become part of the query plan, so they must stay the size of configuration.
-MAX_SCHEMA_FILES = 1_000
-
 
 def parse_schema(schema_json: str) -> T.StructType:
     """The fields of one schema file; ``REQUIRED`` ones are not nullable. Raises ``ValueError`` if invalid."""
@@ -38,13 +36,16 @@ def parse_schema(schema_json: str) -> T.StructType:
     return schema
 
 
-def readable_schemas(schema_files: DataFrame) -> dict[str, T.StructType]:
-    """Parse rows of ``schema_name`` and ``schema_json``. Invalid files are logged and left out."""
-    rows = schema_files.select("schema_name", "schema_json").take(MAX_SCHEMA_FILES + 1)
-    if len(rows) > MAX_SCHEMA_FILES:
-        raise ValueError(f"One load cannot use more than {MAX_SCHEMA_FILES} schema files.")
+def schema_names(uploads: DataFrame) -> list[str]:
+    """The schemas that uploads name. Each becomes part of the plan of their load."""
+    return [row.schema_name for row in uploads.select("schema_name").dropna().distinct().collect()]
+
+
+def readable_schemas(schema_files: DataFrame, names: Sequence[str] | None = None) -> dict[str, T.StructType]:
+    """Parse rows of ``schema_name`` and ``schema_json``, or only the named ones. Invalid files are left out."""
+    wanted = schema_files if names is None else schema_files.where(F.col("schema_name").isin(list(names)))
     schemas = {}
-    for name, schema_json in sorted(rows):
+    for name, schema_json in sorted(wanted.select("schema_name", "schema_json").collect()):
         try:
             schemas[name] = parse_schema(schema_json)
         except ValueError as error:
@@ -52,14 +53,19 @@ def readable_schemas(schema_files: DataFrame) -> dict[str, T.StructType]:
     return schemas
 
 
-def read_schema_folder(spark: SparkSession, folder: str) -> dict[str, T.StructType]:
-    """The readable schema files of a folder, by file name."""
+def read_schema_folder(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> dict[str, T.StructType]:
+    """The readable schema files of a folder, or only the named ones, by file name."""
     files = spark.read.text(folder, wholetext=True)
     return readable_schemas(
-        files.select(F.col("_metadata.file_name").alias("schema_name"), F.col("value").alias("schema_json"))
+        files.select(F.col("_metadata.file_name").alias("schema_name"), F.col("value").alias("schema_json")), names
     )
 
 
+def read_schema_file(spark: SparkSession, path: str) -> T.StructType:
+    """The fields of one schema file. Raises ``ValueError`` if it is invalid."""
+    return parse_schema("".join(row.value for row in spark.read.text(path, wholetext=True).take(1)))
+
+
 def _parse_field(entry: object) -> T.StructField:
     match entry:
         case {"name": str(name), "type": str(type_name), **rest} if name and type_name.upper() in FIELD_TYPES:

@@ -13,6 +13,7 @@ from quayside.operators.csv_detection import detect_types
 from quayside.operators.csv_records import parse_lines
 from quayside.plans import csv_autodetect, csv_loads, csv_staging
 from quayside.queries.csv_files import csv_autodetect_load
+from quayside.session import sql_setting
 from quayside.sinks.ledger import UploadLedger
 from quayside.sinks.tables import SchemaMismatchError
 from quayside.sources.files import read_csv
@@ -120,6 +121,30 @@ def test_autodetection_uses_a_header_pads_short_lines_and_rejects_broken_ones(wo
     assert_rows(rejects.table.read().select("line", "reason"), [('2,"', "quoting")])
 
 
+def test_a_quoted_header_is_found_and_an_overwide_line_is_set_aside(workspace, frame):
+    table, rejects = workspace.table("detected"), workspace.quarantine()
+    lines = numbered(1, '"id","first name"', *["1,ann"] * 20, "," * 20_000)
+    detected = csv_autodetect.load_autodetected(frame(lines, LINES), table, rejects)
+    assert detected.simpleString() == "struct<id:bigint,first_name:string>"
+    assert_rows(rejects.table.read().select("line_no", "reason"), [(22, "field_count")])
+
+
+def test_only_the_named_schemas_are_read_however_many_there_are(frame):
+    files = [(f"v{number}", '[{"name": "id", "type": "INT64"}]') for number in range(1500)]
+    assert list(readable_schemas(frame(files, "schema_name string, schema_json string"), ["v7", "absent"])) == ["v7"]
+
+
+def test_required_fields_are_enforced_and_only_files_with_line_breaks_stay_whole(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("1,a\n" * 5000)
+    (tmp_path / "breaks.csv").write_text('2,"b\nc"\n,d\n')
+    with sql_setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
+        rows = read_csv(spark, str(tmp_path), schema(id="INT64", note="STRING"), quoted_line_breaks=True)
+        assert_rows(rows, [*[(1, "a")] * 5000, (2, "b\nc"), (None, "d")])
+        assert rows.select(F.spark_partition_id()).distinct().count() > 4
+    with pytest.raises(Exception, match="required field id"):
+        read_csv(spark, str(tmp_path), schema(id="INT64!", note="STRING"), quoted_line_breaks=True).collect()
+
+
 def test_autodetected_files_keep_every_value(spark, rough_data):
     sql = """
         SELECT file_id, line_no, line FROM csv_lines JOIN landed_files USING (file_id)
