@@ -1,6 +1,6 @@
 """Queries on the wide-column store. Results show bytes as upper-case hexadecimal."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from quayside.operators.backlog import split_into_runs
 from quayside.operators.cells import cells_as_of, newest_versions, rows_to_puts, with_cell
 from quayside.operators.plays import EVENT_QUALIFIER, event_puts
 from quayside.plans.cell_jobs import export_wide_table, reconcile_play_events
+from quayside.plans.deletions import PurgingStore
 from quayside.sinks.cell_store import CellStore
 from quayside.sources.datasets import read_dataset
 from quayside.workspace import Workspace
@@ -68,6 +69,26 @@ def cells_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select(_shown_cell())
 
 
+SURVIVING_VERSIONS_SQL = """
+SELECT hex(row_key) AS row_key_hex, cell_family, qualifier, cell_version, max(hex(cell_value)) AS value_hex
+FROM cell_puts
+WHERE cell_version >= epoch_us(TIMESTAMPTZ '2018-11-22 00:00:00Z') AND NOT EXISTS (
+    FROM cell_deletes WHERE cell_deletes.row_key = cell_puts.row_key AND delete_version >= cell_version)
+GROUP BY ALL
+"""
+
+
+def cells_delete_and_expire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a store that keeps a week holds on 2018-11-29, after all puts and deletions in two batches."""
+    workspace = Workspace(spark)
+    store = PurgingStore(workspace.table("cells"), workspace.table("markers"), max_age=timedelta(days=7))
+    puts, deletions = (read_dataset(spark, data_dir, name) for name in ("cell_puts", "cell_deletes"))
+    is_put = F.col("delete_version").isNull()
+    for batch in split_into_runs(puts.unionByName(deletions, allowMissingColumns=True), "received_ts"):
+        store.apply(batch.where(is_put), batch.where(~is_put), now=datetime(2018, 11, 29, tzinfo=UTC))
+    return store.read().select(_shown_cell())
+
+
 CELLS_AT_PAST_MOMENT_SQL = f"""
 WITH received AS (SELECT * FROM cell_puts WHERE received_ts <= TIMESTAMPTZ '2018-11-25 00:00:00Z')
 SELECT past.*, past.value_hex <> present.value_hex AS changed_since

@@ -11,6 +11,7 @@ from quayside.operators.plays import as_sales_rows, play_totals, with_leading_da
 from quayside.operators.thresholds import above_minimum
 from quayside.operators.uploads import select_uploads
 from quayside.plans.compaction import compact_days
+from quayside.plans.deletions import delete_plays
 from quayside.plans.play_loads import append_as_landed, events_per_day, lateness_report, merge_plays
 from quayside.sinks.days import DAY, append_by_event_day
 from quayside.sources.datasets import read_dataset
@@ -24,6 +25,22 @@ def add_partition_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_leading_date(read_dataset(spark, data_dir, "play_records"), "date_time", "date_for_partitioning")
 
 
+PLAYS_AFTER_DELETIONS_SQL = """
+SELECT date_time::DATE AS partition_day, * FROM play_records
+WHERE NOT EXISTS (
+    FROM cell_deletes
+    WHERE row_key = encode(nullif(play_id, '')) AND coalesce(epoch_us(date_time) <= delete_version, true))
+"""
+
+
+def delete_plays_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day-partitioned table of all records, after the cell store's deletions have been carried over to it."""
+    table, plays = Workspace(spark).table("plays"), read_dataset(spark, data_dir, "play_records")
+    append_by_event_day(table, plays, F.col("date_time"))
+    delete_plays(table, read_dataset(spark, data_dir, "cell_deletes"))
+    return table.read().select(DAY, *plays.columns)
+
+
 PLAY_TIMES_IN_MILLIS_SQL = """
 SELECT play_id, epoch_us(date_time) AS epoch_micros,
        make_timestamptz(epoch_micros // 1000 * 1000) AS instant,

@@ -23,6 +23,7 @@ DATASET_SCHEMAS = {
         "row_key binary, cell_family string, qualifier string, cell_value binary, cell_version bigint, "
         "received_ts timestamp"
     ),
+    "cell_deletes": "row_key binary, delete_version bigint, received_ts timestamp",
     "service_requests": "request_id bigint, requested_ts timestamp, url string",
     "service_replies": (
         "url string, attempt int, status_code int, reply_body string, redirect_url string, latency_ms int"

@@ -1,10 +1,13 @@
 """The cell store and the jobs around it."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import cells
 from quayside.plans.cell_jobs import reconcile_play_events
+from quayside.plans.deletions import PurgingStore
 from quayside.sinks.cell_store import CellStore
 from tests.support import assert_rows, at, bag, physical_plan, stopped_at
 
@@ -65,3 +68,18 @@ def test_repairs_settle_missing_and_stale_cells_only(workspace, frame, puts):
     verdicts = reconcile_play_events(plays, stored, repairs)
     assert_rows(verdicts.select("row_key", "verdict"), [(name.encode(), name) for name in [*names, "orphan"]])
     assert bag(repairs.read()) == bag(puts((b"missing", 0, b"stop"), (b"stale", 0, b"stop")))
+
+
+def test_a_deletion_outlasts_its_purge_and_old_versions_expire(workspace, frame, puts):
+    store = PurgingStore(workspace.table("cells"), workspace.table("markers"), max_age=timedelta(microseconds=100))
+
+    def apply(batch, *deletions, now_micros=100):
+        store.apply(batch, frame(deletions, "row_key binary, delete_version bigint"), at(now_micros / 1e6))
+        return store.read().select("row_key", "cell_version", "cell_value")
+
+    apply(puts((b"a", 5, b"x"), (b"a", 8, b""), (b"b", 0, b"x"), (b"b", -1, b"expired")))
+    with stopped_at(store.cells, "publish"):
+        apply(puts(), (b"a", 7))
+    assert store.read().count() == 3
+    assert_rows(apply(puts(), (b"a", 7), (b"a", 2)), [(b"a", 8, b""), (b"b", 0, b"x")])
+    assert_rows(apply(puts((b"a", 7, b"late"), (b"a", 8, b"\xff")), now_micros=101), [(b"a", 8, b"\xff")])
