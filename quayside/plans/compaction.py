@@ -1,6 +1,7 @@
 """Rewriting the many small files that appends leave in day partitions as few large ones."""
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
@@ -8,13 +9,15 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.sinks.days import DAY, in_partitions, partition_values, replace_days
+from quayside.sinks.days import DAY, in_partitions, replace_days
 from quayside.sinks.tables import LOAD_ID, Table
 from quayside.sources.files import read_parquet
 from quayside.sources.generated import literal_table
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
+_SEALED_LOADS = "quayside.sealed_loads"
+
 
 class RowCountError(RuntimeError):
     """A rewritten partition does not hold as many rows as the one it was to replace."""
@@ -52,17 +55,21 @@ def compact_days(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> D
     return literal_table(table.spark, report, f"{DAY} date, files_before bigint, files_after bigint")
 
 
-def seal_days(streamed: Table, archive: Table, before: date = date.max) -> list[date]:
-    """Copy finished days from the many partitions of a stream's table into one partition each.
+def seal_days(streamed: Table, archive: Table, before: date = date.max) -> list[date | None]:
+    """Copy finished days, and the null day, from the many partitions of a stream's table into one partition each.
 
-    A stream only ever adds rows, so a sealed day needs copying again exactly if late rows have changed its
-    count. Returns the days that were copied.
+    A stream only ever adds loads, so a day needs copying again exactly if it has more of them than the archive has
+    noted. That is decided from the catalog, and no other day is read. Returns the days that were copied.
     """
-    finished = streamed.read().drop(LOAD_ID).where(F.col(DAY) < before)
-    sealed = archive.create(finished.schema, [DAY]).read()
-    days = sorted(partition_values(finished.groupBy(DAY).count().subtract(sealed.groupBy(DAY).count())))
+    rows = streamed.read().drop(LOAD_ID)
+    sealed = archive.create(rows.schema, [DAY]).properties()
+    loads = Counter(values[DAY] and date.fromisoformat(values[DAY]) for values in streamed.partitions())
+    finished = sorted((day for day in loads if day is None or day < before), key=str)
+    days = [day for day in finished if sealed.get(f"{_SEALED_LOADS}.{day}") != str(loads[day])]
     if days:
-        replace_days(archive, finished.where(in_partitions(DAY, days)), days)
+        replace_days(archive, rows.where(in_partitions(DAY, days)), days)
+    for day in days:
+        archive.set_property(f"{_SEALED_LOADS}.{day}", str(loads[day]))
     return days
 
 

@@ -6,11 +6,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quayside.operators.csv_records import merge_schemas
+from quayside.operators.sizing import observed
 from quayside.session import batched_listing
+from quayside.sinks.tables import SchemaMismatchError
 from quayside.sources.files import AVRO_FORMAT
 from quayside.sources.generated import literal_table
 
+# An Avro file starts with this mark. Its header ends at a zero byte, and has the schema as JSON behind a key and a
+# length of variable size.
+_AVRO_MARK = b"Obj\x01"
+_SCHEMA_ENTRY = r"(?s)avro\.schema[\x80-\xff]*[\x00-\x7f](.*)"
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -29,12 +39,34 @@ class Manifest:
         return cls([f"{landing_dir}/file_id={file_id}" for file_id in file_ids], landing_dir)
 
     def read(self, spark: SparkSession, schema_if_empty: str) -> DataFrame:
-        """Read the listed files, and no others, under their own schema, which they must share.
+        """Read the listed files, and no others, with every field that any of them has, matched by name.
 
-        A listed path that does not exist is an error: taking it for empty could wipe out a day.
+        A field with different types in two files is an error. So is a listed path that does not exist: taking it
+        for empty could wipe out a day.
         """
         if not self.paths:
             return literal_table(spark, [], schema_if_empty)
         options = {"basePath": self.base_path} if self.base_path else {}
         with batched_listing(spark):
-            return spark.read.load(list(dict.fromkeys(self.paths)), format=AVRO_FORMAT, **options)
+            schema = merge_schemas(self._schemas(spark)) or schema_if_empty
+            return spark.read.load(sorted(set(self.paths)), AVRO_FORMAT, schema, **options)
+
+    def fingerprint(self, spark: SparkSession) -> str:
+        """A short text that stays the same for as long as the files and their sizes and times do."""
+        if not self.paths:
+            return "none"
+        with batched_listing(spark):
+            files = spark.read.load(sorted(set(self.paths)), "binaryFile", recursiveFileLookup=True)
+        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        return observed(files.drop("content"), digest=digest)["digest"] or "none"
+
+    def _schemas(self, spark: SparkSession) -> list[StructType]:
+        """The distinct schemas of the files. Spark's Avro reader would go by any one file's."""
+        chunks = spark.read.text(sorted(set(self.paths)), lineSep="\0", recursiveFileLookup=True)
+        chunk = F.col("value").cast("binary")
+        headers = chunks.where((F.col("_metadata.file_block_start") == 0) & F.startswith(chunk, F.lit(_AVRO_MARK)))
+        entry = F.encode(F.regexp_extract(F.decode(chunk, "ISO-8859-1"), _SCHEMA_ENTRY, 1), "ISO-8859-1")
+        texts = {row[0] for row in headers.select(F.get_json_object(entry.cast("string"), "$")).distinct().collect()}
+        if None in texts or not (texts or chunks.isEmpty()):
+            raise SchemaMismatchError("A listed file has no readable Avro schema.")
+        return [spark.read.load([], AVRO_FORMAT, avroSchema=text).schema for text in sorted(texts)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.plans import compaction, play_loads, restatements
 from quayside.plans.daily_load import run_daily_loads
+from quayside.plans.deletions import delete_plays
 from quayside.queries.plays import compact_day_partitions
 from quayside.sinks.days import append_by_event_day
 from quayside.sinks.ledger import UploadLedger
@@ -26,6 +27,7 @@ from tests.support import (
     physical_plan,
     stopped_after_first_partition,
     stopped_at,
+    unreadable,
     utc,
 )
 
@@ -116,7 +118,34 @@ def test_the_files_of_a_manifest_replace_a_day_together(workspace, avro, filled_
     for _ in range(2):
         restatements.overwrite_day(manifest, filled_table, SUNDAY, rejects)
         assert play_ids(filled_table) == ["p1", "p1", "p3", "p5"]
-    assert_rows(rejects.table.read().select("play_id", "reason").distinct(), [("p3", "off_day"), ("p5", "undated")])
+    assert_rows(rejects.table.read().select("play_id", "reason"), [("p3", "off_day"), ("p5", "undated")])
+
+
+@pytest.mark.parametrize("narrow_file", ["a", "z"])
+def test_files_of_different_schemas_keep_every_field(workspace, frame, avro, table, tmp_path, narrow_file):
+    frame([P1[1::-1]], "dateTime timestamp, play_id string").write.format(AVRO_FORMAT).save(str(tmp_path / narrow_file))
+    manifest = Manifest([str(tmp_path / narrow_file), avro("m", P2)])
+    restatements.overwrite_day(manifest, table, SUNDAY, workspace.quarantine())
+    assert_rows(table.read().select("play_id", "date_time", "play_event"), [(*P1[:2], None), P2])
+
+
+def test_a_bad_address_field_or_type_fails_before_anything_is_written(spark, workspace, frame, avro, table, tmp_path):
+    frame([(7,)], "play_id int").write.format(AVRO_FORMAT).save(str(tmp_path / "numbers"))
+    files, rejects = [avro("a", P1, P3)], workspace.quarantine()
+    cases = [("$2018-11-25", "dateTime", []), ("$20181131", "dateTime", []), ("$20181125", "event", [])]
+    for day, field, more in [*cases, ("$20181125", "when", []), ("$20181125", "dateTime", [str(tmp_path / "numbers")])]:
+        with pytest.raises(ValueError):
+            restatements.overwrite_addressed_day(spark, Manifest(files + more), table.name + day, field, rejects)
+    assert not (table.exists() or rejects.table.exists())
+
+
+def test_deletions_rewrite_only_the_days_that_lose_a_record(frame, filled_table):
+    sunday_noon = int(utc("2018-11-25T12:00:00").timestamp()) * 10**6
+    deleted = [(key, sunday_noon) for key in (b"p1", b"p2", b"P3", b"p5", b"\xff")]
+    deletions = frame(deleted, "row_key binary, delete_version bigint")
+    assert set(delete_plays(filled_table, deletions)) == {SUNDAY, None}
+    assert delete_plays(filled_table, deletions) == []
+    assert play_ids(filled_table) == ["p2", "p3"]
 
 
 def test_a_manifest_creates_the_table_and_an_empty_one_empties_the_day(workspace, avro, table):
@@ -249,6 +278,8 @@ def test_a_day_is_sealed_when_it_is_over_and_again_only_after_late_rows(workspac
     assert seal_after("late", SUNDAY) == [SUNDAY]
     assert_rows(archive.read(), [(1, SUNDAY), (1, SUNDAY)])
     assert len(archive.read().inputFiles()) == 1
+    with unreadable(table, "true"), unreadable(archive, "true"):
+        assert seal_after("undated", None) == [None]
 
 
 def test_a_rewrite_that_loses_rows_replaces_nothing(fragmented_table, monkeypatch):
