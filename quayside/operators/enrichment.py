@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import printed_pair
 from quayside.functions.times import window_end, window_last_instant, window_start
-from quayside.operators.joins import LookupTable, lookup_join
+from quayside.operators.joins import LookupTable
 from quayside.operators.snapshots import newest_snapshot, snapshot_maps
 from quayside.operators.timeline import AsOfIndex, TimedRows
 from quayside.sinks.quarantine import Quarantine
@@ -72,7 +72,8 @@ def enrich_by_window(
     windowed = with_windows(messages, F.col("publish_ts"), window, refresh)
     chosen = choose_snapshots(windowed, snapshots, refresh)
     maps = snapshot_maps(chosen.pick_from(snapshots, "snapshot_ts"), repeats, load_id)
-    return KeyValueMap(maps, ["snapshot_ts"]).enrich(lookup_join(windowed, chosen.rows, ["refresh_start"]))
+    per_period = maps.withColumn("refresh_start", window_start(F.col("snapshot_ts"), refresh))
+    return KeyValueMap(per_period, ["refresh_start"]).enrich(windowed)
 
 
 def with_windows(rows: DataFrame, time: Column, window: timedelta, refresh: timedelta) -> DataFrame:

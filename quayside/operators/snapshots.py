@@ -9,7 +9,6 @@ A snapshot must appear in its source all at once and never change afterwards.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup_join
 from quayside.scratch import materialize
 from quayside.sinks.quarantine import Quarantine
 
@@ -24,15 +23,13 @@ def key_copies(snapshots: DataFrame) -> DataFrame:
 def snapshot_maps(
     snapshots: DataFrame, repeats: Quarantine | None = None, load_id: str | None = None
 ) -> DataFrame:
-    """The entries of each snapshot's map. Repeated keys are reported to ``repeats``, if given.
-
-    Only the keys are shuffled. The repeated ones are usually few, and are then filtered out in place.
-    """
-    repeated = materialize(key_copies(snapshots).where(F.col("copies") > 1))
-    if repeats is not None:
-        repeats.put(repeated, load_id)
+    """The entries of each snapshot's map, from one aggregation. Repeated keys are reported to ``repeats``, if given."""
     keyed = snapshots.where(F.col("lookup_key").isNotNull())
-    return lookup_join(keyed, repeated.select(ENTRY_KEY), ENTRY_KEY, "left_anti")
+    counted = keyed.groupBy(ENTRY_KEY).agg(F.count("*").alias("copies"), F.max("lookup_value").alias("lookup_value"))
+    if repeats is not None:
+        counted = materialize(counted)
+        repeats.put(counted.where(F.col("copies") > 1).drop("lookup_value"), load_id)
+    return counted.where(F.col("copies") == 1).drop("copies")
 
 
 def newest_snapshot(snapshots: DataFrame) -> DataFrame:
