@@ -11,21 +11,23 @@ from quayside.operators.transport import HttpTransport
 from quayside.plans.compaction import compact_days
 from quayside.plans.event_tables import fan_out_messages, load_sequence, load_text_files
 from quayside.plans.play_loads import convert_avro_to_parquet
-from quayside.plans.restatements import overwrite_day
+from quayside.plans.restatements import overwrite_addressed_day, overwrite_day
 from quayside.plans.retention import superseded_files
 from quayside.plans.service_jobs import append_replies
 from quayside.plans.station_loads import flatten_feed_files
 from quayside.plans.text_files import copy_lines, write_word_counts
 from quayside.session import build_session
 from quayside.sinks.cell_store import CellStore
+from quayside.sinks.days import parse_day_address
 from quayside.sinks.files import write_lines
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import Table
 from quayside.sources.lookup_query import LookupQuery
 from quayside.sources.manifest import Manifest
-from quayside.sources.streams import message_stream
-from quayside.streaming.ingestion import drain_subscription, ingest_csv_uploads
-from quayside.streaming.lookups import REFRESH_PERIOD, ChangingLookup, enrich_live
+from quayside.sources.streams import TickClock, file_stream, message_stream
+from quayside.streaming.ingestion import drain_subscription, ingest_csv_uploads, ingest_plain_csv
+from quayside.streaming.lookups import MESSAGE_WINDOW, REFRESH_PERIOD, ChangingLookup, enrich_live
+from quayside.streaming.reloads import enrich_from_live_table
 from quayside.streaming.runner import StreamRun
 
 Command = Callable[[SparkSession, argparse.Namespace], object]
@@ -70,6 +72,10 @@ def build_parser() -> argparse.ArgumentParser:
     overwrite.add_argument("files", nargs="+")
     _add_quarantine_options(overwrite)
 
+    addressed = job("overwrite-partition", _overwrite_partition, "address", "time_field")
+    addressed.add_argument("files", nargs="+")
+    _add_quarantine_options(addressed)
+
     service = job("call-service", _call_service, "requests", "table")
     service.add_argument("--max-in-flight", type=int, default=HttpTransport.max_in_flight)
     service.add_argument("--timeout", type=_seconds, default=HttpTransport.timeout, metavar="SECONDS")
@@ -77,14 +83,22 @@ def build_parser() -> argparse.ArgumentParser:
     _add_stream_options(job("drain", _drain, "subscription", "table"))
 
     ingest = job("ingest-csv", _ingest_csv, "folder", "schemas", "table")
-    _add_quarantine_options(ingest)
-    _add_stream_options(ingest)
-
-    enrich = job("enrich", _enrich, "subscription", "table", "lookup_sql", "key", "value")
-    enrich.add_argument("--refresh", type=_seconds, default=REFRESH_PERIOD, metavar="SECONDS")
-    enrich.add_argument("--refresh-table", action="append", default=[], help="a table that another job writes")
-    _add_quarantine_options(enrich)
+    watch = job("watch-csv", _watch_csv, "path", "schema_file", "table")
+    for csv_job in (ingest, watch):
+        csv_job.add_argument("--max-batch-bytes", type=int, help="take a backlog in micro-batches of about this size")
+        _add_quarantine_options(csv_job)
+        _add_stream_options(csv_job)
+
+    enrich = job("enrich", _enrich, "subscription", "table")
+    _add_lookup_options(enrich)
     _add_stream_options(enrich)
+
+    windows = job("enrich-windows", _enrich_windows, "messages", "table")
+    _add_lookup_options(windows)
+    windows.add_argument("--window", type=_seconds, default=MESSAGE_WINDOW, metavar="SECONDS")
+    windows.add_argument("--start", type=datetime.fromisoformat, required=True, help="the time of the first tick")
+    windows.add_argument("--ticks", type=int, help="end after this many ticks")
+    windows.add_argument("--checkpoint", required=True, help="a shared folder for the job's progress")
     return parser
 
 
@@ -139,6 +153,12 @@ def _overwrite_day(spark: SparkSession, args: argparse.Namespace) -> None:
     overwrite_day(Manifest(args.files), Table(spark, args.table), args.day, _quarantine(spark, args))
 
 
+def _overwrite_partition(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the day addressed as table$yyyyMMdd with Avro records of any layout."""
+    args.table, _ = parse_day_address(args.address)
+    overwrite_addressed_day(spark, Manifest(args.files), args.address, args.time_field, _quarantine(spark, args))
+
+
 def _call_service(spark: SparkSession, args: argparse.Namespace) -> None:
     """GET the url of each row of a table, and append the replies to an existing table."""
     transport = HttpTransport(max_in_flight=args.max_in_flight, timeout=args.timeout)
@@ -152,18 +172,43 @@ def _drain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append each CSV upload that arrives in a folder, typed by its schema file."""
-    table, rejects = Table(spark, args.table), _quarantine(spark, args)
-    ingest_csv_uploads(args.folder, args.schemas, table, rejects, _stream_run(args)).awaitTermination()
+    sinks = Table(spark, args.table), _quarantine(spark, args), _stream_run(args)
+    ingest_csv_uploads(args.folder, args.schemas, *sinks, max_batch_bytes=args.max_batch_bytes).awaitTermination()
+
+
+def _watch_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append a CSV file, or each one that is dropped into a folder, typed by one schema file."""
+    sinks = Table(spark, args.table), _quarantine(spark, args), _stream_run(args)
+    ingest_plain_csv(args.path, args.schema_file, *sinks, max_batch_bytes=args.max_batch_bytes).awaitTermination()
 
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Enrich a subscription from a lookup query that is run again as it ages."""
-    query = LookupQuery(args.lookup_sql, args.key, args.value, refresh_tables=tuple(args.refresh_table))
-    lookup = ChangingLookup(query, _quarantine(spark, args), args.refresh)
+    lookup = ChangingLookup(_lookup_query(args), _quarantine(spark, args), args.refresh)
     messages = message_stream(spark, args.subscription)
     enrich_live(messages, lookup, Table(spark, args.table), _stream_run(args)).awaitTermination()
 
 
+def _enrich_windows(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Enrich Parquet files of (value, timestamp) in windows, from a live table that is read on every tick."""
+    messages = file_stream(spark, args.messages, "parquet", "value string, timestamp timestamp")
+    clock, table = TickClock(args.start.astimezone(UTC), args.refresh, args.ticks), Table(spark, args.table)
+    repeats = _quarantine(spark, args)
+    enrich_from_live_table(messages, _lookup_query(args), clock, table, repeats, args.checkpoint, args.window)
+
+
+def _add_lookup_options(options: argparse.ArgumentParser) -> None:
+    for positional in ("lookup_sql", "key", "value"):
+        options.add_argument(positional)
+    options.add_argument("--refresh", type=_seconds, default=REFRESH_PERIOD, metavar="SECONDS")
+    options.add_argument("--refresh-table", action="append", default=[], help="a table that another job writes")
+    _add_quarantine_options(options)
+
+
+def _lookup_query(args: argparse.Namespace) -> LookupQuery:
+    return LookupQuery(args.lookup_sql, args.key, args.value, refresh_tables=tuple(args.refresh_table))
+
+
 def _add_quarantine_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--rejects", help="the table for rejected rows (default: <table>_rejected)")
     options.add_argument("--strict", action="store_true", help="fail if any row is rejected")

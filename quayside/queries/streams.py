@@ -11,12 +11,13 @@ from quayside.plans.compaction import seal_days
 from quayside.queries.lookup_history import MAP_ENTRIES_SQL, SNAPSHOT_TIMES_SQL
 from quayside.queries.services import MESSAGE_SQL
 from quayside.queries.sql_parts import iso_text_sql, window_start_sql
+from quayside.scratch import materialize
 from quayside.sinks.tables import LOAD_ID
 from quayside.sources.datasets import read_dataset
 from quayside.sources.lookup_query import LookupQuery
 from quayside.sources.streams import TickClock, dataset_stream
 from quayside.streaming.ingestion import append_by_publication_day
-from quayside.streaming.lookups import REFRESH_PERIOD, ChangingLookup, enrich_live
+from quayside.streaming.lookups import REFRESH_PERIOD, ChangingLookup
 from quayside.streaming.reloads import publish_map_per_tick, run_on_ticks
 from quayside.streaming.runner import StreamRun
 from quayside.streaming.service import ServiceSinks, enrich_requests, retry_dead_letters
@@ -73,16 +74,6 @@ def service_replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame
     return sinks.replies.read().drop(LOAD_ID).unionByName(sinks.unanswered())
 
 
-def stream_refreshing_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message stream enriched from the newest snapshot that the lookup query shows while it runs."""
-    workspace = Workspace(spark)
-    table, run = workspace.table("enriched"), StreamRun(workspace.path("checkpoint"))
-    messages = dataset_stream(spark, data_dir, "topic_messages").select("message_id", "body")
-    lookup = event_time_lookup(workspace, read_dataset(spark, data_dir, "lookup_snapshots"))
-    enrich_live(messages, lookup, table, run).awaitTermination()
-    return table.read().drop("lookup_read_ts", LOAD_ID)
-
-
 REQUESTS_PER_TICK_SQL = f"""
 WITH minutes AS (SELECT {window_start_sql("requested_ts", 60)} AS tick_ts FROM service_requests),
 ticks AS (SELECT unnest(generate_series(min(tick_ts), max(tick_ts), INTERVAL 1 MINUTE)) AS tick_ts FROM minutes)
@@ -93,11 +84,15 @@ FROM ticks LEFT JOIN minutes ON minutes.tick_ts = ticks.tick_ts GROUP BY ticks.t
 
 
 def stream_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A clock that ticks once a minute from the first request to the last, with the requests of each tick."""
+    """A clock that ticks once a minute from the first request to the last, with the requests of each tick.
+
+    It catches up in micro-batches of four hours.
+    """
     workspace, period = Workspace(spark), timedelta(minutes=1)
     table = workspace.table("ticks").create_for_loads("tick bigint, tick_ts timestamp, request_count bigint")
     minute = window_start(F.col("requested_ts"), period).alias("tick_ts")
-    load = read_dataset(spark, data_dir, "service_requests").groupBy(minute).agg(F.count("*").alias("request_count"))
+    requests = read_dataset(spark, data_dir, "service_requests")
+    load = materialize(requests.groupBy(minute).agg(F.count("*").alias("request_count")))
     first, last = load.agg(F.unix_seconds(F.min("tick_ts")), F.unix_seconds(F.max("tick_ts"))).first()
 
     def store(ticks: DataFrame, load_id: str) -> None:
@@ -105,7 +100,7 @@ def stream_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     if first is not None:
         count = timedelta(seconds=last - first) // period + 1
-        clock = TickClock(datetime.fromtimestamp(first, UTC), period, count, ticks_per_batch=count)
+        clock = TickClock(datetime.fromtimestamp(first, UTC), period, count, ticks_per_batch=240)
         run_on_ticks(spark, clock, workspace.path("checkpoint"), store)
     return table.read().drop(LOAD_ID)
 

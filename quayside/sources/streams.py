@@ -1,5 +1,7 @@
 """Streaming sources: messages, arriving files and clock ticks."""
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -12,8 +14,21 @@ from quayside.sources.datasets import DATASET_SCHEMAS
 from quayside.sources.files import AVRO_FORMAT
 from quayside.sources.plays import PLAY_AVRO_COLUMNS, PLAY_AVRO_SCHEMA, with_table_names
 
-# Spark would silently skip a file that arrives with a timestamp a week older than the newest it has seen.
-MAX_FILE_AGE = "3650d"
+# Spark would silently skip a file that arrives with a timestamp a week older than the newest it has seen. This age
+# reaches from any date that a clock can show to long before 1970.
+_ANY_FILE_AGE = "10000000d"
+_UPLOAD_COLUMNS = "line string, schema_name string, file_id bigint"
+
+
+def file_stream(spark: SparkSession, path: str, file_format: str, schema: str, **options: str) -> DataFrame:
+    """The rows of every file that arrives below a path, however old its timestamp."""
+    with batched_listing(spark):
+        return spark.readStream.option("maxFileAge", _ANY_FILE_AGE).load(path, file_format, schema, **options)
+
+
+def bare_messages(stream: DataFrame, value: str = "value", timestamp: str = "timestamp") -> DataFrame:
+    """Any stream of a payload and a time, such as Kafka's, as the ``body`` and ``publish_ts`` that the jobs take."""
+    return stream.select(stream[value].cast("string").alias("body"), stream[timestamp].alias("publish_ts"))
 
 
 def message_stream(spark: SparkSession, subscription: str, file_format: str = "parquet", **options: str) -> DataFrame:
@@ -21,31 +36,49 @@ def message_stream(spark: SparkSession, subscription: str, file_format: str = "p
 
     A job's checkpoint remembers what it has consumed, so several jobs can read one subscription.
     """
-    return _file_stream(spark, subscription, file_format, DATASET_SCHEMAS["topic_messages"], **options)
+    return file_stream(spark, subscription, file_format, DATASET_SCHEMAS["topic_messages"], **options)
 
 
 def dataset_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An archived dataset as a stream, to run a streaming job over past input."""
     # A stream cannot start from a plain file, but it can from a glob that matches one.
-    return _file_stream(spark, f"{data_dir}/{{{name}.parquet}}", "parquet", DATASET_SCHEMAS[name])
+    return file_stream(spark, f"{data_dir}/{{{name}.parquet}}", "parquet", DATASET_SCHEMAS[name])
 
 
 def line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``line`` of each text file that arrives in a folder."""
-    return _file_stream(spark, folder, "text", "line string")
+    return file_stream(spark, folder, "text", "line string")
 
 
-def csv_upload_stream(spark: SparkSession, folder: str) -> DataFrame:
+def csv_upload_stream(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The raw lines of CSV uploads that arrive as ``<folder>/schema_name=<name>/file_id=<id>/``.
 
-    An upload of several parts must be moved into place whole, since it is accepted or rejected as one.
+    An upload of several parts must be moved into place whole, since it is accepted or rejected as one. With
+    ``max_batch_bytes`` a backlog comes in several micro-batches, which must each go through :func:`whole_uploads`.
     """
-    return _file_stream(spark, folder, "text", "line string, schema_name string, file_id bigint")
+    return _with_file_name(file_stream(spark, folder, "text", _UPLOAD_COLUMNS, **_batch_limit(max_batch_bytes)))
+
+
+def whole_uploads(batch: DataFrame, folder: str) -> DataFrame:
+    """All lines of the uploads whose first part is in a micro-batch, so that exactly one batch has each upload."""
+    file_ids = [row.file_id for row in batch.select("file_id").distinct().collect()]
+    landed = _with_file_name(batch.sparkSession.read.schema(_UPLOAD_COLUMNS).text(folder))
+    first_parts = landed.where(F.col("file_id").isin(file_ids)).groupBy("file_id").agg(F.min("file_name"))
+    owned = first_parts.intersect(batch.select("file_id", "file_name")).collect()
+    return landed.where(F.col("file_id").isin([row.file_id for row in owned]))
+
+
+def plain_file_stream(spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """Each ``line`` and its ``file_path``, of one file or of all that arrive in a folder. Neither need exist yet."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    pattern = path if set(name) & set("*?[]{}") else f"{parent}{slash}[{name[0]}]{name[1:]}"
+    lines = file_stream(spark, pattern, "text", "line string", **_batch_limit(max_batch_bytes))
+    return lines.select("line", F.col("_metadata.file_path").alias("file_path"))
 
 
 def play_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The records of each Avro play file that arrives in a folder, under the declared reader schema."""
-    return with_table_names(_file_stream(spark, folder, AVRO_FORMAT, PLAY_AVRO_COLUMNS, avroSchema=PLAY_AVRO_SCHEMA))
+    return with_table_names(file_stream(spark, folder, AVRO_FORMAT, PLAY_AVRO_COLUMNS, avroSchema=PLAY_AVRO_SCHEMA))
 
 
 def with_heartbeat(stream: DataFrame) -> DataFrame:
@@ -54,18 +87,25 @@ def with_heartbeat(stream: DataFrame) -> DataFrame:
     return stream.unionByName(no_rows, allowMissingColumns=True)
 
 
+def sleep_until(due: datetime) -> None:
+    """Return once the wall clock has reached ``due``."""
+    time.sleep(max(0.0, due.timestamp() - time.time()))
+
+
 @dataclass(frozen=True)
 class TickClock:
     """Ticks 0, 1, 2, ... one ``period`` apart from ``start``, endless unless ``count`` is given.
 
     A micro-batch holds ``ticks_per_batch`` of them: one when live, many to catch up on the past.
-    None of the values may change between runs that share a checkpoint.
+    None of the values may change between runs that share a checkpoint. ``wait`` returns when a tick is due; a replay
+    of the past can use it to bring its sources up to that time.
     """
 
     start: datetime
     period: timedelta
     count: int | None = None
     ticks_per_batch: int = 1
+    wait: Callable[[datetime], None] = sleep_until
 
     def time_of(self, tick: int) -> datetime:
         """When a tick is due."""
@@ -79,9 +119,13 @@ class TickClock:
         return ticks if self.count is None else ticks.where(F.col("tick") < self.count)
 
 
-def _file_stream(spark: SparkSession, path: str, file_format: str, schema: str, **options: str) -> DataFrame:
-    with batched_listing(spark):
-        return spark.readStream.option("maxFileAge", MAX_FILE_AGE).load(path, file_format, schema, **options)
+def _with_file_name(lines: DataFrame) -> DataFrame:
+    return lines.select("*", F.col("_metadata.file_name").alias("file_name"))
+
+
+def _batch_limit(max_bytes: int | None) -> dict[str, str]:
+    """The option that defers files beyond a size to later micro-batches. It drops and splits none."""
+    return {} if max_bytes is None else {"maxBytesPerTrigger": str(max_bytes)}
 
 
 def _counter(spark: SparkSession, rows_per_batch: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streams that load messages and files into tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -13,14 +13,19 @@ from quayside.operators.plays import EVENT_QUALIFIER, event_puts, with_event_day
 from quayside.operators.stamping import EVENT_SCHEMA, messages_as_events
 from quayside.scratch import materialize
 from quayside.sinks.cell_store import CellStore
-from quayside.sinks.days import DAY, clustered
+from quayside.sinks.days import DAY, clustered, in_partitions, partition_values
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import Table
-from quayside.sources.schema_files import read_schema_folder
-from quayside.sources.streams import csv_upload_stream, message_stream, play_stream
+from quayside.sources.generated import literal_table
+from quayside.sources.schema_files import read_schema_file, read_schema_folder, schema_names
+from quayside.sources.streams import csv_upload_stream, message_stream, plain_file_stream, play_stream, whole_uploads
 from quayside.streaming.runner import StreamRun
 
-_ID_RANGES = 32
+ID_RANGE = "id_range"
+
+# The ranges of ids wrap round after this many, so that even random ids make a bounded number of partitions.
+_ID_RANGES = 1024
+_FAULTS = "reasons array<string>, bad_lines bigint"
 
 
 def drain_subscription(subscription: str, table: Table, run: StreamRun) -> StreamingQuery:
@@ -38,46 +43,87 @@ def append_by_publication_day(messages: DataFrame, table: Table, run: StreamRun)
     return run.start(events, lambda batch, load_id: table.append_once(batch, load_id, [DAY]))
 
 
-def keep_first_deliveries(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+def keep_first_deliveries(
+    messages: DataFrame, table: Table, run: StreamRun, ids_per_range: int = 1 << 24
+) -> StreamingQuery:
     """Store each ``message_id`` once, however long after its first delivery it comes again.
 
-    The table itself is the memory of what has been seen. Its files are sorted by id, so the check skips
-    all row groups outside the ranges of ids that a micro-batch holds.
+    The table itself is the memory of what has been seen. It is partitioned by ``id_range``, so a micro-batch opens
+    only the files of the ranges that it has ids in. ``ids_per_range`` may not change between runs.
     """
+    id_range = F.pmod(F.expr(f"message_id DIV {ids_per_range}"), F.lit(_ID_RANGES))
 
     def append_unseen(batch: DataFrame, load_id: str) -> None:
-        unseen = first_deliveries(batch)
+        unseen = first_deliveries(batch).withColumn(ID_RANGE, id_range)
         if table.exists():
-            seen = table.read().where(_within_id_ranges(batch)).select("message_id")
+            ranges = partition_values(batch.withColumn(ID_RANGE, id_range), ID_RANGE)
+            seen = table.read().where(in_partitions(ID_RANGE, ranges)).select("message_id")
             unseen = unseen.join(seen, "message_id", "left_anti")
-        table.append_once(unseen.sortWithinPartitions("message_id"), load_id)
+        table.append_once(unseen, load_id, [ID_RANGE])
 
     return run.start(messages, append_unseen)
 
 
 def ingest_csv_uploads(
-    folder: str, schema_folder: str, table: Table, rejects: Quarantine, run: StreamRun, columns: str = EVENT_SCHEMA
+    folder: str,
+    schema_folder: str,
+    table: Table,
+    rejects: Quarantine,
+    run: StreamRun,
+    columns: str = EVENT_SCHEMA,
+    max_batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Append each CSV upload that arrives in ``folder`` once, and either whole or not at all.
 
-    An upload with a bad line, or without a readable schema, is listed in ``rejects`` with its faults and
-    left where it landed. Schema files are read again for every micro-batch, so new ones need no restart.
+    An upload with a bad line, or whose schema is unreadable or does not fit ``columns``, is listed in ``rejects``
+    with its faults and left where it landed. The schema files that a micro-batch names are read anew, so new ones
+    need no restart. With ``max_batch_bytes``, a backlog is taken in micro-batches of about that size.
     """
 
-    def load(lines: DataFrame, load_id: str) -> None:
-        schemas = read_schema_folder(table.spark, schema_folder)
-        parsed = materialize(parse_lines(lines, schemas, StructType.fromDDL(columns)).drop("line"))
-        bad_lines = parsed.where(F.col("verdict") != OK)
-        bad_files = bad_lines.groupBy("file_id", "schema_name").agg(
-            F.sort_array(F.collect_set("verdict")).alias("reasons"), F.count("*").alias("bad_lines")
-        )
-        rejects.put(bad_files, load_id)
-        good_lines = lookup_join(parsed, bad_lines.select("file_id").distinct(), ["file_id"], "left_anti")
+    def load(batch: DataFrame, load_id: str) -> None:
+        lines = batch if max_batch_bytes is None else whole_uploads(batch, folder)
+        schemas = read_schema_folder(table.spark, schema_folder, schema_names(lines))
+        parsed = parse_lines(lines, schemas, StructType.fromDDL(columns))
+        good_lines = _lines_of_good_files(parsed, ["file_id", "schema_name"], rejects, load_id)
         table.append_once(good_lines.select("file_id", "record.*"), load_id)
 
     table.create_for_loads(f"file_id bigint, {columns}")
-    rejects.table.create_for_loads("file_id bigint, schema_name string, reasons array<string>, bad_lines bigint")
-    return run.start(csv_upload_stream(table.spark, folder), load)
+    rejects.table.create_for_loads(f"file_id bigint, schema_name string, {_FAULTS}")
+    return run.start(csv_upload_stream(table.spark, folder, max_batch_bytes), load)
+
+
+def write_upload_receipts(folder: str, table: Table, rejects: Quarantine, receipts: Table) -> None:
+    """Replace ``receipts`` by the ``loaded_rows`` and ``bad_lines`` of each upload of :func:`ingest_csv_uploads`.
+
+    No scan yields a row for an empty file, so empty uploads are taken from Spark's listing of ``folder``.
+    Uploads that still wait for the stream get no receipt.
+    """
+    landed = table.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listing = literal_table(table.spark, zip(landed.inputFiles()), "path string")
+    file_id = F.regexp_extract("path", r"/file_id=(-?\d+)/[^/]+\z", 1).try_cast("bigint").alias("file_id")
+    empty = listing.select(file_id).subtract(landed.where("length > 0").select(file_id)).dropna()
+    loaded = table.read().groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
+    judged = loaded.unionByName(rejects.table.read().select("file_id", "bad_lines"), allowMissingColumns=True)
+    receipts.replace(judged.unionByName(empty, allowMissingColumns=True).fillna(0))
+
+
+def ingest_plain_csv(
+    path: str, schema_file: str, table: Table, rejects: Quarantine, run: StreamRun, max_batch_bytes: int | None = None
+) -> StreamingQuery:
+    """Wait for a CSV file, or for any in a folder, and append each once, either whole or not at all.
+
+    Files may have any name. The JSON ``schema_file`` types them, and gives the table its columns if it is absent.
+    A file with a bad line is listed in ``rejects`` with its faults and left where it landed.
+    """
+    schema = read_schema_file(table.spark, schema_file)
+
+    def load(lines: DataFrame, load_id: str) -> None:
+        parsed = parse_lines(lines.withColumn("schema_name", F.lit(schema_file)), {schema_file: schema}, schema)
+        table.append_once(_lines_of_good_files(parsed, ["file_path"], rejects, load_id).select("record.*"), load_id)
+
+    table.create_for_loads(schema.toNullable().toDDL())
+    rejects.table.create_for_loads(f"file_path string, {_FAULTS}")
+    return run.start(plain_file_stream(table.spark, path, max_batch_bytes), load)
 
 
 def fan_out_plays(folder: str, table: Table, store: CellStore, run: StreamRun) -> StreamingQuery:
@@ -108,16 +154,9 @@ def plays_in_both_sinks(table: Table, store: CellStore) -> DataFrame:
     return in_table.join(in_store, "play_id", "left")
 
 
-def _within_id_ranges(batch: DataFrame) -> Column:
-    """A filter of a few ranges that together cover every ``message_id`` of the batch.
-
-    One range from the least id to the greatest would span the whole history once an old message returns.
-    """
-    message_id = F.col("message_id")
-    least, greatest = batch.agg(F.min(message_id), F.max(message_id)).first()
-    covered = F.lit(False)
-    if least is not None:
-        part = F.floor((message_id.cast("double") - least) * (_ID_RANGES / (greatest - least + 1)))
-        for _, low, high in batch.groupBy(part).agg(F.min(message_id), F.max(message_id)).collect():
-            covered |= message_id.between(low, high)
-    return covered
+def _lines_of_good_files(parsed: DataFrame, file: list[str], rejects: Quarantine, load_id: str) -> DataFrame:
+    """Set aside the files that have a bad line, and return the others' lines. ``file`` starts with their key."""
+    stored = materialize(parsed.select(*file, "verdict", "record"))
+    faults = F.sort_array(F.collect_set("verdict")).alias("reasons"), F.count("*").alias("bad_lines")
+    rejects.put(stored.where(F.col("verdict") != OK).groupBy(file).agg(*faults), load_id)
+    return lookup_join(stored, rejects.table.read_load(load_id).select(file[0]), file[:1], "left_anti")

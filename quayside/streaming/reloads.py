@@ -1,18 +1,29 @@
-"""Publishing a lookup table as one key-value map per tick of a clock."""
+"""Publishing a lookup table as one key-value map per tick of a clock, and enriching messages from those maps."""
 
-import time
+from collections.abc import Callable
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup_join
+from quayside.functions.times import span_micros, window_number
+from quayside.operators.enrichment import KeyValueMap, with_enriched_text, with_windows
 from quayside.operators.snapshots import snapshot_maps
-from quayside.operators.timeline import AsOfIndex
+from quayside.operators.timeline import TimedRows
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import Table
-from quayside.sources.lookup_query import LookupQuery
-from quayside.sources.streams import TickClock
+from quayside.sources.generated import literal_table
+from quayside.sources.lookup_query import LookupQuery, as_snapshots
+from quayside.sources.streams import TickClock, bare_messages
+from quayside.streaming.lookups import MESSAGE_WINDOW
 from quayside.streaming.runner import BatchHandler, StreamRun
+from quayside.streaming.running_table import RunningTable
+
+_MAP_COLUMNS = "tick bigint, tick_ts timestamp, lookup_key string, lookup_value string"
+_TICK_HOUR = "tick_hour"
+_HOUR = timedelta(hours=1)
+_POLL_SECONDS = 0.02
 
 
 def run_on_ticks(spark: SparkSession, clock: TickClock, checkpoint: str, handle: BatchHandler) -> None:
@@ -20,19 +31,13 @@ def run_on_ticks(spark: SparkSession, clock: TickClock, checkpoint: str, handle:
 
     Ticks that are overdue, after a stop for instance, are handled without waiting.
     """
-    ticks_left = True
 
-    def when_due(ticks: DataFrame, load_id: str) -> None:
-        nonlocal ticks_left
-        last_tick = ticks.agg(F.max("tick")).first()[0]
-        ticks_left = last_tick is not None and last_tick + 1 != clock.count
-        if last_tick is not None:
-            time.sleep(max(0.0, clock.time_of(last_tick).timestamp() - time.time()))
-            handle(ticks, load_id)
+    def when_due(batch: DataFrame, ticks: list[int], load_id: str) -> None:
+        if ticks:
+            clock.wait(clock.time_of(ticks[-1]))
+            handle(batch, load_id)
 
-    # A running stream cannot end itself, so each micro-batch is a run of its own.
-    while ticks_left:
-        StreamRun(checkpoint).start(clock.stream(spark), when_due).awaitTermination()
+    _run_while_ticking(clock.stream(spark), checkpoint, when_due, idle_batches=1)
 
 
 def publish_map_per_tick(
@@ -40,18 +45,119 @@ def publish_map_per_tick(
 ) -> None:
     """Store the whole lookup map for every tick, resuming at the first tick that is not published yet.
 
-    A tick sees the latest snapshot at or before its time, or, if the source keeps no snapshots, its current
-    rows. A failing query fails the job.
+    A tick sees the latest snapshot at or before its time, or, if the source keeps no snapshots, the rows that it
+    has when the tick is due. A failing query fails the job.
+    """
+    reader = _MapReader(query, clock, repeats)
+
+    def publish(batch: DataFrame, ticks: list[int], load_id: str) -> None:
+        if ticks:
+            maps.append_once(reader.maps_of(ticks, load_id), load_id)
+
+    _run_while_ticking(clock.stream(maps.spark), checkpoint, publish, idle_batches=1)
+
+
+def enrich_from_live_table(
+    messages: DataFrame,
+    query: LookupQuery,
+    clock: TickClock,
+    output: Table,
+    repeats: Quarantine,
+    checkpoint: str,
+    window: timedelta = MESSAGE_WINDOW,
+) -> None:
+    """Enrich a stream of ``value`` and ``timestamp`` from a table that keeps no history, until the clock runs out.
+
+    One stream carries both messages and ticks, which must fall on multiples of their period. Each tick runs the
+    query and stores its map in ``<output>_maps``, where it stays for late messages. A message uses the map of the
+    last tick of its window, and waits in ``<output>_held`` until that exists. One without a time, or from before
+    the clock's start, matches nothing. A restart loses and repeats no row, and changes no stored map.
     """
+    spark, reader = output.spark, _MapReader(query, clock, repeats)
+    if timedelta(seconds=clock.start.timestamp()) % clock.period:
+        raise ValueError("The clock must start on a multiple of its period.")
+    maps, held = Table(spark, f"{output.name}_maps"), RunningTable(Table(spark, f"{output.name}_held"))
+    maps.create_for_loads(f"{_MAP_COLUMNS}, {_TICK_HOUR} bigint", [_TICK_HOUR])
+    tick_ts = F.col("tick_ts")
+
+    def publish_and_release(batch: DataFrame, ticks: list[int], load_id: str) -> None:
+        if ticks:
+            published = reader.maps_of(ticks, load_id).withColumn(_TICK_HOUR, window_number(tick_ts, _HOUR))
+            maps.append_once(published, load_id, [_TICK_HOUR])
+        arrived = batch.where(F.col("tick").isNull()).select("body", "publish_ts")
+        if not ticks and output.exists() and arrived.isEmpty():
+            return
+        waiting = with_windows(held.read_like(arrived).unionByName(arrived), F.col("publish_ts"), window, clock.period)
+        waiting = waiting.withColumnRenamed("refresh_start", "tick_ts")
+        is_early = F.coalesce(tick_ts > clock.time_of(ticks[-1] if ticks else clock.count - 1), F.lit(False))
+        due = waiting.where(~is_early)
+        asked = TimedRows.store(due.select(tick_ts).distinct(), F.array(tick_ts))
+        hours = F.col(_TICK_HOUR).between(window_number(asked.first, _HOUR), window_number(asked.last, _HOUR))
+        entries = KeyValueMap(asked.pick_from(maps.read().where(hours), "tick_ts"), ["tick_ts"])
+        output.append_once(with_enriched_text(entries.enrich(due)), load_id)
+        held.rewrite(waiting.where(is_early).select(arrived.columns), load_id)
+
+    stream = bare_messages(messages).unionByName(clock.stream(spark), allowMissingColumns=True)
+    # After a restart the first micro-batch may be a replay, which takes no new messages.
+    _run_while_ticking(stream, checkpoint, publish_and_release, idle_batches=2)
+
+
+def _run_while_ticking(
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, list[int], str], None], idle_batches: int
+) -> None:
+    """Run one stream, handing on each micro-batch with its ticks, until ``idle_batches`` have had none."""
+    idle = 0
+
+    def on_batch(batch: DataFrame, load_id: str) -> None:
+        nonlocal idle
+        ticks = sorted(row.tick for row in batch.select("tick").dropna().collect())
+        handle(batch, ticks, load_id)
+        idle += not ticks
+
+    running = StreamRun(checkpoint, every=timedelta(0)).start(stream, on_batch)
+    try:
+        while idle < idle_batches and not running.awaitTermination(_POLL_SECONDS):
+            continue
+    finally:
+        running.stop()
+
+
+class _MapReader:
+    """Reads the maps of one micro-batch of ticks after the other."""
+
+    def __init__(self, query: LookupQuery, clock: TickClock, repeats: Quarantine) -> None:
+        self._query, self._clock, self._repeats = query, clock, repeats
+        self._spark = repeats.table.spark
+        self._last_taken: datetime | None = None
+
+    def maps_of(self, ticks: list[int], load_id: str) -> DataFrame:
+        """The entries of each tick's map. This returns when the last tick is due."""
+        times = [self._clock.time_of(tick) for tick in ticks]
+        snapshots, taken = self._from_history(times) if self._query.taken_at else self._from_live_table(times)
+        # One row per tick of a micro-batch is all that is broadcast.
+        readers = literal_table(
+            self._spark, zip(ticks, times, taken, strict=True), "tick bigint, tick_ts timestamp, snapshot_ts timestamp"
+        )
+        published = snapshot_maps(snapshots, self._repeats, load_id).join(F.broadcast(readers), "snapshot_ts")
+        return published.select("tick", "tick_ts", "lookup_key", "lookup_value")
+
+    def _from_live_table(self, times: list[datetime]) -> tuple[DataFrame, list[datetime]]:
+        reads = []
+        for due in times:
+            self._clock.wait(due)
+            reads.append(as_snapshots(self._query.run(self._spark), F.lit(due), self._query.key, self._query.value))
+        return reduce(DataFrame.union, reads), times
 
-    def publish(ticks: DataFrame, load_id: str) -> None:
-        snapshots = query.snapshots(maps.spark, read_at=F.lit(clock.start))
-        index = AsOfIndex(ticks, F.col("tick_ts"), snapshots, "snapshot_ts")
-        entries = snapshot_maps(index.history_in_use(), repeats, load_id)
-        # These lists are no longer than a micro-batch of ticks.
-        tick_list = F.collect_list(F.struct("tick", "tick_ts")).alias("ticks")
-        readers = index.matched_rows().groupBy("snapshot_ts").agg(tick_list)
-        published = lookup_join(entries, readers, ["snapshot_ts"], "inner")
-        maps.append_once(published.select(F.inline("ticks"), "lookup_key", "lookup_value"), load_id)
-
-    run_on_ticks(maps.spark, clock, checkpoint, publish)
+    def _from_history(self, times: list[datetime]) -> tuple[DataFrame, list[datetime | None]]:
+        """One aggregation finds the last snapshot before each tick. It skips what earlier batches have passed."""
+        self._clock.wait(times[-1])
+        snapshots, time = self._query.snapshots(self._spark), F.col("snapshot_ts")
+        unread = snapshots.where(time.between(self._last_taken, times[-1]) if self._last_taken else time <= times[-1])
+        elapsed = F.unix_micros(time) - F.unix_micros(F.lit(times[0]))
+        first_reader = F.greatest(F.ceil(elapsed / span_micros(self._clock.period)), F.lit(0))
+        newest = dict(zip(*unread.groupBy(first_reader).agg(F.max(time)).toArrow().to_pydict().values(), strict=True))
+        taken = []
+        for position in range(len(times)):
+            self._last_taken = newest.get(position, self._last_taken)
+            taken.append(self._last_taken)
+        return unread.where(time.isin(list(set(taken) - {None}))), taken

@@ -4,6 +4,7 @@ These jobs must take rows however late they come, so no watermark could ever evi
 in the output table instead of Spark's state store, where it would be held a second time and forever.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Collection
 
@@ -11,19 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.filesystem import Folder
-from quayside.scratch import materialize_measured
-from quayside.sinks.days import clustered
+from quayside.scratch import materialize_observed
+from quayside.sinks.days import clustered, in_partitions
 from quayside.sinks.tables import PartitionValue, Table
 
 # The version before the current one is kept for queries that are still reading it.
 VERSIONS_KEPT = 2
 
-# Subtotals are merged when their rows reach this share of the totals', or when there are this many layers.
-MAX_UNMERGED_SHARE = 0.25
-MAX_LAYERS = 100
-_LAYER = "layer"
-_MERGES = "merges"
-
 
 class RunningTable:
     """Applies each micro-batch to a table exactly once, rewriting only the partitions that it touches.
@@ -53,44 +48,9 @@ class RunningTable:
                 if len(versions) > VERSIONS_KEPT:
                     versions.pop(0).remove()
 
-
-class RunningTotals:
-    """Totals per key for streams whose batches touch keys all over the table, so that no partitioning helps.
-
-    Layer 0 of the table holds the totals. A batch that is small beside them is stored as a further layer of
-    subtotals, and the layers are merged into the totals once they have grown. So the work per batch follows
-    the size of the batch, not of the table. ``combine`` reduces rows to one per key, and must give the same
-    result when it is applied to parts first.
-    """
-
-    def __init__(self, table: Table, combine: Callable[[DataFrame], DataFrame]) -> None:
-        self.table = table
-        self._combine = combine
-        self._layers = RunningTable(table, _LAYER)
-
-    def add(self, rows: DataFrame, load_id: str) -> None:
-        """Add a micro-batch, exactly once."""
-        subtotals, new_rows = materialize_measured(self._combine(rows), F.lit(1))
-        stored = self._layers.read_like(_placed(subtotals, layer=0, merges=0))
-        layers = stored.groupBy(_LAYER).agg(F.count("*").alias("size"), F.max(_MERGES).alias(_MERGES)).collect()
-        merges = max((row.merges for row in layers), default=0)
-        merged_rows = sum(row.size for row in layers if row.layer == 0)
-        unmerged_rows = sum(row.size for row in layers if row.layer > 0) + new_rows
-        if unmerged_rows < MAX_UNMERGED_SHARE * merged_rows and len(layers) < MAX_LAYERS:
-            self._layers.rewrite(_placed(subtotals, len(layers), merges), load_id)
-        else:
-            totals = self._combine(stored.drop(_LAYER, _MERGES).unionByName(subtotals))
-            self._layers.rewrite(_placed(totals, 0, merges + 1), load_id, [row.layer for row in layers])
-
-    def read(self) -> DataFrame:
-        """The current totals.
-
-        A merge publishes layer 0 first. Until the other layers are emptied, its count of merges hides them.
-        """
-        stored = self.table.read()
-        current = stored.where(F.col(_MERGES) == stored.agg(F.max(_MERGES)).scalar())
-        return self._combine(current.drop(_LAYER, _MERGES))
-
-
-def _placed(rows: DataFrame, layer: int, merges: int) -> DataFrame:
-    return rows.withColumns({_MERGES: F.lit(merges), _LAYER: F.lit(layer)})
+    def merge(self, update: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: str) -> None:
+        """Rewrite the numbered partitions that ``update`` has rows for, with what ``combine`` makes of both."""
+        update, observed = materialize_observed(update, touched=F.to_json(F.collect_set(self._partition)))
+        touched = json.loads(observed["touched"])
+        stored = self.read_like(update).where(in_partitions(self._partition, touched))
+        self.rewrite(combine(stored.unionByName(update)), load_id, touched)

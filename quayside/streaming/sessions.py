@@ -6,59 +6,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.times import shifted, utc_date
+from quayside.functions.times import shifted, window_number
 from quayside.operators.joins import lookup_join
-from quayside.operators.plays import not_yet_stored
 from quayside.operators.sessions import SESSION_COLUMNS, merge_sessions, session_pieces
+from quayside.operators.timeline import TimedRows
 from quayside.scratch import materialize
-from quayside.sinks.days import DAY, clustered, in_partitions, partition_values
+from quayside.sinks.days import clustered, in_partitions, partition_values
 from quayside.sinks.tables import Table
-from quayside.sources.plays import PLAY_COLUMNS
+from quayside.sources.plays import PLAY_COLUMNS, PLAY_IDENTITY
 from quayside.streaming.runner import StreamRun
 from quayside.streaming.running_table import RunningTable
 
+PERIOD = "period"
+
 
 def track_sessions(
-    plays: DataFrame, sessions: Table, seen: Table, run: StreamRun, gap: timedelta = timedelta(minutes=30)
+    plays: DataFrame,
+    sessions: Table,
+    seen: Table,
+    run: StreamRun,
+    gap: timedelta = timedelta(minutes=30),
+    period: timedelta = timedelta(hours=3),
 ) -> StreamingQuery:
     """Keep one row per session in ``sessions``, open ones included. A pause longer than ``gap`` ends one.
 
-    ``seen`` holds the distinct records, so that a repeat counts once whenever it comes. Sessions are
-    partitioned by the day they end on, and a micro-batch rewrites only the days on which one changes.
+    ``seen`` holds the distinct records, so that a repeat counts once whenever it comes. Both tables are partitioned
+    by ``period``, which may not change between runs, and sessions by the one that they end in. A micro-batch reads
+    only the records of its own span of time, and rewrites only the periods in which a session changes.
     """
-    seen.create_for_loads(f"{PLAY_COLUMNS}, {DAY} date", [DAY])
-    running = RunningTable(sessions, DAY)
+    seen.create_for_loads(f"{PLAY_COLUMNS}, {PERIOD} bigint", [PERIOD])
+    running = RunningTable(sessions, PERIOD)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PERIOD, window_number(F.col("session_end"), period))
 
     def update(batch: DataFrame, load_id: str) -> None:
-        pieces = _with_end_day(session_pieces(_new_records(batch, seen, load_id), gap))
+        pieces = placed(session_pieces(_new_records(batch, seen, period, load_id), gap))
         stored = running.read_like(pieces)
-        reopened = materialize(_within_reach(stored, pieces, gap))
+        reopened = materialize(_within_reach(stored, pieces, gap, period))
         changing = reopened.unionByName(pieces)
-        days = partition_values(changing)
-        unchanged = stored.where(in_partitions(DAY, days)).join(reopened, ["play_id", "session_start"], "left_anti")
-        running.rewrite(unchanged.unionByName(_with_end_day(merge_sessions(changing, gap))), load_id, days)
+        periods = partition_values(changing, PERIOD)
+        touched = stored.where(in_partitions(PERIOD, periods))
+        unchanged = touched.join(reopened, ["play_id", "session_start"], "left_anti")
+        running.rewrite(unchanged.unionByName(placed(merge_sessions(changing, gap))), load_id, periods)
 
     return run.start(plays, update)
 
 
-def _new_records(batch: DataFrame, seen: Table, load_id: str) -> DataFrame:
+def _new_records(batch: DataFrame, seen: Table, period: timedelta, load_id: str) -> DataFrame:
     """The batch's records that no earlier batch had. They are stored, so a replay finds the same ones."""
-    records = not_yet_stored(batch.dropna(subset=["play_id", "date_time"]), seen.read())
-    seen.append_once(clustered(records), load_id, [DAY])
+    records = batch.dropna(subset=["play_id", "date_time"]).select(PLAY_IDENTITY).distinct()
+    time = F.col("date_time")
+    arrived = TimedRows.store(records.withColumn(PERIOD, window_number(time, period)), F.array(time))
+    is_near = in_partitions(PERIOD, partition_values(arrived.rows, PERIOD)) & time.between(arrived.first, arrived.last)
+    unseen = arrived.rows.subtract(seen.read().where(is_near).select(arrived.rows.columns))
+    seen.append_once(clustered(unseen, PERIOD), load_id, [PERIOD])
     return seen.read_load(load_id)
 
 
-def _within_reach(stored: DataFrame, pieces: DataFrame, gap: timedelta) -> DataFrame:
+def _within_reach(stored: DataFrame, pieces: DataFrame, gap: timedelta, period: timedelta) -> DataFrame:
     """The stored sessions that lie within ``gap`` of the span that a play's new pieces cover."""
-    reach = pieces.groupBy("play_id").agg(
+    spans = pieces.groupBy("play_id").agg(
         shifted(F.min("session_start"), -gap).alias("reach_start"),
         shifted(F.max("session_end"), gap).alias("reach_end"),
     )
-    first_day = reach.agg(utc_date(F.min("reach_start"))).first()[0]
-    candidates = lookup_join(stored.where(F.col(DAY) >= F.lit(first_day)), reach, ["play_id"], "inner")
+    reach = TimedRows.store(spans, F.array("reach_start", "reach_end"))
+    is_near = (F.col(PERIOD) >= window_number(reach.first, period)) & (F.col("session_start") <= reach.last)
+    candidates = lookup_join(stored.where(is_near), reach.rows, ["play_id"], "inner")
     overlaps = (F.col("session_end") >= F.col("reach_start")) & (F.col("session_start") <= F.col("reach_end"))
-    return candidates.where(overlaps).select(*SESSION_COLUMNS, DAY)
-
-
-def _with_end_day(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn(DAY, utc_date(F.col("session_end")))
+    return candidates.where(overlaps).select(*SESSION_COLUMNS, PERIOD)

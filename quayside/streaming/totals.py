@@ -1,8 +1,12 @@
-"""Streams that keep counts and latest values up to date."""
+"""Streams that keep counts and latest values up to date.
+
+The tables always hold one row per key. They are partitioned into ``buckets`` by a hash of the key, and a micro-batch
+rewrites only the buckets that it touches. Choose the number for the table's final size; it may not change later.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,57 +15,54 @@ from quayside.functions.times import window_number
 from quayside.operators.deliveries import window_counts
 from quayside.operators.station_feed import station_field, stations
 from quayside.operators.words import add_word_counts, count_words
-from quayside.sinks.days import in_partitions, partition_values
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import Table
 from quayside.sources.streams import line_stream
 from quayside.streaming.runner import StreamRun
-from quayside.streaming.running_table import RunningTable, RunningTotals
+from quayside.streaming.running_table import RunningTable
 
+BUCKET = "bucket"
 WINDOW_GROUP = "window_group"
 WINDOWS_PER_GROUP = 15
 
 
-def word_totals(table: Table) -> RunningTotals:
-    """The word counts that :func:`count_arriving_words` keeps in a table."""
-    return RunningTotals(table, add_word_counts)
+def count_arriving_words(folder: str, table: Table, run: StreamRun, buckets: int = 16) -> StreamingQuery:
+    """Add the words of each text file that arrives in ``folder`` to the totals. No file is read twice."""
+    totals = RunningTable(table, BUCKET)
 
+    def summed(counts: DataFrame) -> DataFrame:
+        return add_word_counts(counts).withColumn(BUCKET, _bucket("word", buckets))
 
-def count_arriving_words(folder: str, table: Table, run: StreamRun) -> StreamingQuery:
-    """Add the words of each text file that arrives in ``folder`` to the totals. No file is read twice."""
-    totals = word_totals(table)
-    return run.start(line_stream(table.spark, folder), lambda lines, load_id: totals.add(count_words(lines), load_id))
+    def add(lines: DataFrame, load_id: str) -> None:
+        totals.merge(summed(count_words(lines)), summed, load_id)
+
+    return run.start(line_stream(table.spark, folder), add)
 
 
 def count_messages_per_window(
-    messages: DataFrame, table: Table, run: StreamRun, window: timedelta = timedelta(seconds=20)
+    messages: DataFrame, table: Table, run: StreamRun, window: timedelta = timedelta(seconds=20), buckets: int = 8
 ) -> StreamingQuery:
     """Keep the number of deliveries, and of late ones, per window and body.
 
-    Neighbouring windows share a partition, so a late message rewrites only the partition that it corrects.
+    A partition holds one bucket of bodies for a few neighbouring windows, and a late message rewrites only that.
     """
     counts = RunningTable(table, WINDOW_GROUP)
+    group = window_number(F.col("window_start"), window * WINDOWS_PER_GROUP) * buckets + _bucket("body", buckets)
 
     def add(batch: DataFrame, load_id: str) -> None:
-        group = window_number(F.col("window_start"), window * WINDOWS_PER_GROUP)
-        update = window_counts(batch, window).withColumn(WINDOW_GROUP, group)
-        groups = partition_values(update, WINDOW_GROUP)
-        stored = counts.read_like(update).where(in_partitions(WINDOW_GROUP, groups))
-        counts.rewrite(_add_window_counts(stored.unionByName(update)), load_id, groups)
+        counts.merge(window_counts(batch, window).withColumn(WINDOW_GROUP, group), _add_window_counts, load_id)
 
     return run.start(messages, add)
 
 
-def latest_readings(table: Table) -> RunningTotals:
-    """The station readings that :func:`track_latest_readings` keeps in a table."""
-    return RunningTotals(table, _keep_latest_reading)
-
-
 def track_latest_readings(
-    lines: DataFrame, table: Table, rejects: Quarantine, run: StreamRun
+    lines: DataFrame, table: Table, rejects: Quarantine, run: StreamRun, buckets: int = 16
 ) -> StreamingQuery:
     """Keep each station's newest reading and the number of its readings. A late old one replaces nothing."""
-    latest = latest_readings(table)
+    latest = RunningTable(table, BUCKET)
+
+    def newest(readings: DataFrame) -> DataFrame:
+        return _keep_latest_reading(readings).withColumn(BUCKET, _bucket("station_id", buckets))
 
     def upsert(batch: DataFrame, load_id: str) -> None:
         readings = stations(
@@ -73,11 +74,15 @@ def track_latest_readings(
             rejects=rejects,
             load_id=load_id,
         )
-        latest.add(readings.where(F.col("station_id").isNotNull()), load_id)
+        latest.merge(newest(readings.where(F.col("station_id").isNotNull())), newest, load_id)
 
     return run.start(lines, upsert)
 
 
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
 def _add_window_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("window_start", "window_end", "body", WINDOW_GROUP).agg(
         F.sum("message_count").alias("message_count"), F.sum("late_count").alias("late_count")

@@ -48,6 +48,8 @@ def test_avro_commands(spark, frame, launch, table, tmp_path):
     launch("avro-to-parquet", tmp_path / "avro", tmp_path / "parquet")
     launch("overwrite-day", table.name, "1970-01-01", tmp_path / "avro", "--strict")
     assert read_parquet(spark, str(tmp_path / "parquet")).count() == table.read().count() == 1
+    launch("overwrite-partition", f"{table.name}_raw$19700101", "dateTime", tmp_path / "avro")
+    assert spark.table(f"{table.name}_raw").columns == ["play_id", "dateTime", "event", "partition_day"]
 
 
 def test_feed_command(launch, table, tmp_path):
@@ -84,3 +86,13 @@ def test_csv_command(launch, table, tmp_path):
     (schemas / "ids.json").write_text('[{"name": "event_id", "type": "INT64"}]')
     launch("ingest-csv", tmp_path / "landing", schemas, table.name, "--checkpoint", tmp_path / "checkpoint")
     assert_rows(table.read().select("event_id"), [(7,)])
+    options = ["--checkpoint", tmp_path / "watch", "--rejects", f"{table.name}_files"]
+    launch("watch-csv", upload / "ids.csv", schemas / "ids.json", table.name, *options)
+    assert_rows(table.read().select("event_id"), [(7,), (7,)])
+
+
+def test_windowed_enrichment_command(frame, launch, table, tmp_path):
+    frame([("a", at(3))], "value string, timestamp timestamp").write.parquet(str(tmp_path / "topic"))
+    clock = ["--start", "1970-01-01T00:00:10Z", "--ticks", 1, "--checkpoint", tmp_path / "checkpoint"]
+    launch("enrich-windows", tmp_path / "topic", table.name, "SELECT 'a' AS id, 5 AS n", "id", "n", *clock)
+    assert_rows(table.read().select("enriched"), [("a, 5",)])

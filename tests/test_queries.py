@@ -22,6 +22,7 @@ from tests.support import assert_matches_sql
 STATED_QUERIES = [
     (cells.cells_as_of_time, cells.CELLS_AT_PAST_MOMENT_SQL),
     (cells.cells_compact_versions, cells.NEWEST_VERSIONS_SQL),
+    (cells.cells_delete_and_expire, cells.SURVIVING_VERSIONS_SQL),
     (cells.cells_to_wide_rows, cells.WIDE_ROWS_SQL),
     (cells.cells_upsert_latest, cells.VISIBLE_CELLS_SQL),
     (cells.enrich_from_cell_store, cells.PLAYS_WITH_DEVICE_SQL),
@@ -59,6 +60,7 @@ STATED_QUERIES = [
     (plays.append_by_ingestion_day, plays.EVENT_DAYS_PER_LOAD_DAY_SQL),
     (plays.day_key, plays.RECORDS_PER_DESTINATION_SQL),
     (plays.day_range_play_report, plays.EVENTS_PER_DAY_IN_RANGE_SQL),
+    (plays.delete_plays_from_table, plays.PLAYS_AFTER_DELETIONS_SQL),
     (plays.filter_above_side_minimum, plays.PLAYS_AFTER_FEED_START_SQL),
     (plays.literal_table_decode, plays.TOTALS_PER_PLAYER_STATE_SQL),
     (plays.merge_new_plays, plays.DISTINCT_PLAYS_WITH_FIRST_FILE_SQL),
@@ -91,7 +93,6 @@ STATED_QUERIES = [
     (streams.seal_streamed_days, streams.EVENTS_BY_PUBLICATION_DAY_SQL),
     (streams.service_replay_dead_letters, streams.OUTCOMES_AFTER_SECOND_TRY_SQL),
     (streams.stream_messages, writes.ALL_MESSAGES_SQL),
-    (streams.stream_refreshing_lookup, enrichment.MESSAGES_WITH_CURRENT_VALUE_SQL),
     (streams.stream_ticks, streams.REQUESTS_PER_TICK_SQL),
     (text.count_empty_lines, text.EMPTY_LINES_PER_FILE_SQL),
     (text.count_per_element, text.WORD_COUNTS_SQL),

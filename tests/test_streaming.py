@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 import time
 from collections import Counter
 from dataclasses import replace
@@ -22,12 +23,12 @@ from quayside.sources.lookup_query import LookupQuery
 from quayside.sources.plays import PLAY_AVRO_COLUMNS
 from quayside.sources.streams import TickClock
 from quayside.streaming import ingestion, lookups, totals
-from quayside.streaming.reloads import publish_map_per_tick, run_on_ticks
+from quayside.streaming.reloads import enrich_from_live_table, publish_map_per_tick, run_on_ticks
 from quayside.streaming.runner import StreamRun
 from quayside.streaming.running_table import RunningTable
 from quayside.streaming.service import ServiceSinks, enrich_requests, retry_dead_letters
 from quayside.streaming.sessions import track_sessions
-from tests.support import assert_rows, at, stopped_after_first_partition, stopped_at
+from tests.support import assert_rows, at, stopped_after_first_partition, stopped_at, unreadable
 
 DAY_S = 86_400
 SNAPSHOTS = "taken timestamp, id string, name string"
@@ -107,9 +108,17 @@ def test_a_redelivery_is_removed_however_late_it_comes(topic, output, run):
         ingestion.keep_first_deliveries(topic.stream, output, run).awaitTermination()
     topic.land(message(-(2**63), "a", 0, 400 * DAY_S), message(2**63 - 1, "a", -DAY_S, 400 * DAY_S))
     ingestion.keep_first_deliveries(topic.stream, output, run).awaitTermination()
-    assert_rows(
-        output.read().drop("load_id"), [message(-(2**63), "a", 0, 1), message(2**63 - 1, "a", -DAY_S, 400 * DAY_S)]
-    )
+    expected = [message(-(2**63), "a", 0, 1), message(2**63 - 1, "a", -DAY_S, 400 * DAY_S)]
+    assert_rows(output.read().drop("id_range", "load_id"), expected)
+
+
+def test_the_check_for_redeliveries_opens_no_file_of_other_ids(topic, output, run):
+    topic.land(*(message(message_id, "a", 0) for message_id in range(0, 200, 5)))
+    ingestion.keep_first_deliveries(topic.stream, output, run, ids_per_range=10).awaitTermination()
+    topic.land(message(5, "a", 0, DAY_S), message(6, "a", 0))
+    with unreadable(output, "id_range > 0"):
+        ingestion.keep_first_deliveries(topic.stream, output, run, ids_per_range=10).awaitTermination()
+    assert output.read().count() == 41
 
 
 def test_csv_uploads_are_loaded_once_and_only_if_every_line_is_good(workspace, output, run, tmp_path):
@@ -134,6 +143,41 @@ def test_csv_uploads_are_loaded_once_and_only_if_every_line_is_good(workspace, o
     assert_rows(rejects.table.read().select("file_id", "reasons"), [(3, ["field_count", "type"]), (4, ["no_schema"])])
 
 
+def test_a_backlog_splits_no_upload_and_every_upload_gets_a_receipt(workspace, output, run, tmp_path):
+    landing, schemas, rejects = tmp_path / "landing", tmp_path / "schemas", workspace.quarantine()
+    schemas.mkdir()
+    for name, type_name in {"v1": "INT64", "clash": "STRING", "unused": "BOOL"}.items():
+        (schemas / name).write_text(f'[{{"name": "event_id", "type": "{type_name}"}}]')
+    for file_id, (name, *parts) in enumerate([("v1", "1", "2"), ("v1", "3", "x"), ("clash", "4"), ("v1", "")]):
+        folder = landing / f"schema_name={name}" / f"file_id={file_id}"
+        folder.mkdir(parents=True)
+        for number, text in enumerate(parts):
+            (folder / f"{number}.csv").write_text(text)
+    ingestion.ingest_csv_uploads(str(landing), str(schemas), output, rejects, run, max_batch_bytes=1).awaitTermination()
+    assert_rows(output.read().select("event_id"), [(1,), (2,)])
+    assert_rows(rejects.table.read().select("file_id", "reasons"), [(1, ["type"]), (2, ["schema_conflict"])])
+    assert rejects.table.read().select("load_id").distinct().count() == 2
+    ingestion.write_upload_receipts(str(landing), output, rejects, workspace.table("receipts"))
+    assert_rows(workspace.table("receipts").read(), [(0, 2, 0), (1, 0, 1), (2, 0, 1), (3, 0, 0)])
+
+
+@pytest.mark.parametrize(("watched", "loaded", "rejected"), [("drop", 3, [["required"]]), ("drop/test.csv", 2, [])])
+def test_plain_csv_files_are_awaited_and_loaded_once(workspace, output, run, tmp_path, watched, loaded, rejected):
+    schema_file, rejects = tmp_path / "schema.json", workspace.quarantine()
+    schema_file.write_text('[{"name": "n", "type": "INT64", "mode": "REQUIRED"}, {"name": "note", "type": "STRING"}]')
+
+    def rows_after(**files):
+        for name, text in files.items():
+            (tmp_path / "drop").mkdir(exist_ok=True)
+            (tmp_path / "drop" / f"{name}.csv").write_text(text)
+        ingestion.ingest_plain_csv(str(tmp_path / watched), str(schema_file), output, rejects, run).awaitTermination()
+        return output.read().count()
+
+    assert [rows_after(), rows_after(test="1,a\n2,\n"), rows_after(good="3,c", bad="4,d\n,e")] == [0, 2, loaded]
+    assert output.read().columns == ["n", "note", "load_id"]
+    assert [row.reasons for row in rejects.table.read().collect()] == rejected
+
+
 def test_a_csv_stream_that_starts_on_an_empty_folder_waits_for_files(workspace, output, tmp_path):
     landing, upload = tmp_path / "landing", tmp_path / "schema_name=v1" / "file_id=1"
     for folder in (landing, upload, tmp_path / "schemas"):
@@ -188,9 +232,9 @@ def test_words_are_counted_once_across_a_stop_however_old_their_file(output, run
     with stopped_at(output, "publish", after=True):
         totals.count_arriving_words(str(tmp_path), output, run).awaitTermination()
     (tmp_path / "two.txt").write_text("to go")
-    os.utime(tmp_path / "two.txt", (0, time.time() - 30 * DAY_S))
+    os.utime(tmp_path / "two.txt", (0, 0))
     totals.count_arriving_words(str(tmp_path), output, run).awaitTermination()
-    assert_rows(totals.word_totals(output).read(), [("to", 3), ("be", 1), ("go", 1)])
+    assert_rows(output.read().drop("bucket"), [("to", 3), ("be", 1), ("go", 1)])
 
 
 def test_a_late_message_corrects_its_window_and_rewrites_no_other_partition(topic, output, run):
@@ -216,24 +260,16 @@ def test_a_running_table_removes_only_old_versions_that_it_wrote_itself(spark, o
     assert output.read().count() == 5
 
 
-def test_small_batches_leave_the_totals_alone_until_a_merge_that_may_be_cut_short(frame, output):
-    running, expected = totals.word_totals(output), Counter()
-
-    def add(words, load_id):
-        running.add(frame([(word, 1) for word in words], "word string, word_count bigint"), load_id)
-
-    for number, words in enumerate(["abcdefghijkl", "a", "z"]):
-        add(words, f"batch-{number}")
-        expected.update(words)
-    assert_rows(output.read().groupBy("layer").count(), [(0, 12), (1, 1), (2, 1)])
-    assert_rows(running.read(), list(expected.items()))
-
-    expected.update("a")
-    with stopped_after_first_partition(output):
-        add("a", "batch-3")
-    assert_rows(running.read(), list(expected.items()))
-    add("a", "batch-3")
-    assert_rows(output.read().select("word", "word_count"), list(expected.items()))
+def test_a_small_batch_leaves_one_row_per_word_and_touches_only_its_buckets(output, run, tmp_path):
+    (tmp_path / "one.txt").write_text(" ".join(string.ascii_lowercase))
+    totals.count_arriving_words(str(tmp_path), output, run).awaitTermination()
+    buckets = tuple({row.bucket for row in output.read().where("word IN ('a', 'b', 'c')").collect()})
+    (tmp_path / "two.txt").write_text("a b c")
+    with unreadable(output, f"bucket NOT IN {buckets}"):
+        with stopped_after_first_partition(output):
+            totals.count_arriving_words(str(tmp_path), output, run).awaitTermination()
+        totals.count_arriving_words(str(tmp_path), output, run).awaitTermination()
+    assert_rows(output.read().drop("bucket"), list(Counter(string.ascii_lowercase + "abc").items()))
 
 
 def test_an_older_reading_that_comes_late_is_counted_but_replaces_nothing(workspace, inbox, output, run):
@@ -243,7 +279,7 @@ def test_an_older_reading_that_comes_late_is_counted_but_replaces_nothing(worksp
         totals.track_latest_readings(feed.stream, output, rejects, run).awaitTermination()
     feed.land((3, at(1), '{"data": {"stations": [{"id": "a", "bikes": 4, "ok": true}, {"id": 5}]}}'))
     totals.track_latest_readings(feed.stream, output, rejects, run).awaitTermination()
-    latest = totals.latest_readings(output).read()
+    latest = output.read()
     assert_rows(latest.select("station_id", "bikes", "is_ok", "reading_count"), [("a", None, False, 2)])
     assert_rows(rejects.table.read().select("line"), [("junk",)])
 
@@ -260,7 +296,17 @@ def test_a_late_record_bridges_two_sessions_across_midnight(workspace, inbox, ou
         track_sessions(plays.stream, output, seen, run).awaitTermination()
     track_sessions(plays.stream, output, seen, run).awaitTermination()
     expected = [("p", before, after, 3, True), ("q", at(0), at(0), 1, False), ("q", at(1801), at(1801), 1, False)]
-    assert_rows(output.read().drop("partition_day"), expected)
+    assert_rows(output.read().drop("period"), expected)
+
+
+def test_a_new_record_opens_neither_the_records_nor_the_sessions_of_earlier_hours(workspace, inbox, output, run):
+    plays, seen = inbox("play_records"), workspace.table("seen")
+    plays.land(*((1, "p", at(3600 * hour), None) for hour in range(23)))
+    track_sessions(plays.stream, output, seen, run).awaitTermination()
+    plays.land((2, "p", at(3600 * 22 + 60), "stop"))
+    with unreadable(seen, "period < 7"), unreadable(output, "period < 7"):
+        track_sessions(plays.stream, output, seen, run).awaitTermination()
+    assert_rows(output.read().groupBy("record_count").count(), [(1, 22), (2, 1)])
 
 
 def test_sessions_do_not_depend_on_the_order_of_arrival(workspace, inbox, output, run):
@@ -276,7 +322,7 @@ def test_sessions_do_not_depend_on_the_order_of_arrival(workspace, inbox, output
             sessions.append((play, []))
         sessions[-1][1].append(seconds)
     expected = [(play, at(times[0]), at(times[-1]), len(times), False) for play, times in sessions]
-    assert_rows(output.read().drop("partition_day"), expected)
+    assert_rows(output.read().drop("period"), expected)
 
 
 def test_messages_wait_for_their_snapshot_and_leave_exactly_once(workspace, frame, topic, source, lookup, output, run):
@@ -355,6 +401,27 @@ def test_a_source_without_a_history_is_published_as_it_stands(lookup, output, ru
     assert_rows(output.read().drop("load_id"), [(0, at(5), "7", "x"), (1, at(15), "7", "x")])
 
 
+def test_windows_wait_for_the_map_of_their_last_tick_and_a_restart_changes_none(spark, workspace, topic, output, run):
+    def enrich(label):
+        def change_table(due):
+            workspace.view("live", spark.sql(f"SELECT 'a' AS id, '{label} {due.second}' AS name"))
+
+        query = LookupQuery(f"SELECT * FROM {workspace.database}_live", "id", "name")
+        clock = TickClock(at(0), timedelta(seconds=10), count=4, ticks_per_batch=2, wait=change_table)
+        messages = topic.stream.selectExpr("body AS value", "publish_ts AS timestamp")
+        enrich_from_live_table(messages, query, clock, output, workspace.quarantine(), run.checkpoint)
+
+    topic.land(message(1, "a", 3), message(2, "a", 21), message(3, "b", 21), message(4, "a", -1), message(5, "a", 40))
+    with stopped_at(output, "stage"):
+        enrich("first")
+    enrich("second")
+    topic.land(message(6, "a", 19))
+    enrich("third")
+    expected = [(3, "first 10"), (21, "second 30"), (21, None), (-1, None), (19, "first 10")]
+    assert_rows(output.read().select("publish_ts", "lookup_value"), [(at(time), value) for time, value in expected])
+    assert_rows(workspace.table("output_held").read(), [("a", at(40))])
+
+
 def test_a_failing_query_fails_the_reload(lookup, output, run):
     broken = LookupQuery("SELECT * FROM absent_table", "id", "name")
     with pytest.raises(StreamingQueryException, match="absent_table"):
