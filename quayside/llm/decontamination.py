@@ -176,6 +176,5 @@ def _combined(scans: DataFrame) -> DataFrame:
     def gathered(name: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name))))
 
-    return scans.groupBy("doc_id", "n_words").agg(
-        gathered("items").alias("items"), F.aggregate(gathered("spans"), F.array().cast(_SPANS), extended).alias("spans")
-    )
+    spans = F.aggregate(gathered("spans"), F.array().cast(_SPANS), extended)
+    return scans.groupBy("doc_id", "n_words").agg(gathered("items").alias("items"), spans.alias("spans"))

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording that announces a ``license``. Licenses of one ``family`` are worded so alike that only the best counts."""
+    """A wording that announces a ``license``. Those of a ``family`` are worded so alike that only the best counts."""
 
     license: str
     family: str

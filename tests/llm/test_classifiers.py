@@ -93,7 +93,8 @@ def test_the_block_max_search_is_exact_and_breaks_ties_by_order():
 
 
 def test_toxicity_is_accurate_and_calibrated_on_held_out_labels(spark):
-    scored = toxicity_scores(spark, data_folder("sf0.1")).join(read_table(spark, data_folder("sf0.1"), "labels"), "doc_id")
+    folder = data_folder("sf0.1")
+    scored = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     scores, labels = np.array(scored.where("held_out").select("score", "toxic").collect()).T
     assert (scores[labels == 1] >= 0.5).mean() >= 0.85
     assert (scores[labels == 0] >= 0.5).mean() <= 0.01

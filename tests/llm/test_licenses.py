@@ -24,7 +24,7 @@ def brute_force(text):
             if 5 * (held := len(wanted.intersection(shingles[at : at + span]))) >= 4 * len(wanted):
                 found.append((held / len(wanted), -at, template))
     leading = {template.family: containment for containment, _, template in sorted(found)}
-    best = {template.license: (share, -at) for share, at, template in sorted(found) if share == leading[template.family]}
+    best = {match.license: (share, -at) for share, at, match in sorted(found) if share == leading[match.family]}
     return sorted((identifier, *match) for identifier, match in best.items())
 
 

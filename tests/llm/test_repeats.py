@@ -30,7 +30,7 @@ def corpus():
 
 def brute_force(documents, window, keep_first):
     """For each document of hashable units: the number of units, the removed spans and the kept units."""
-    windows = {key: [units[at : at + window] for at in range(len(units) - window + 1)] for key, units in documents.items()}
+    windows = {key: [doc[at : at + window] for at in range(len(doc) - window + 1)] for key, doc in documents.items()}
     totals, seen, results = Counter(part for parts in windows.values() for part in parts), set(), {}
     for doc_id, units in documents.items():
         removed = [False] * len(units)
@@ -49,7 +49,9 @@ def test_the_suffix_array_is_the_sorted_order(text):
     assert suffix_array(text) == sorted(range(len(text)), key=lambda start: text[start:])
 
 
-@pytest.mark.parametrize(("length", "keep_first", "max_group_pieces"), [(100, True, 256), (100, True, 1), (9, False, 8)])
+@pytest.mark.parametrize(
+    ("length", "keep_first", "max_group_pieces"), [(100, True, 256), (100, True, 1), (9, False, 8)]
+)
 def test_repeated_bytes_are_those_of_brute_force(table, length, keep_first, max_group_pieces):
     found = remove_repeated_bytes(table(corpus()), length, keep_first, max_group_pieces).collect()
     documents = {doc_id: text.encode() for doc_id, text in texts_by_id(corpus()).items()}
@@ -66,7 +68,7 @@ def test_repeated_passages_are_those_of_brute_force(table, window, keep_first, c
     found = remove_repeated_passages(table(corpus()), window, keep_first, counters_per_key, max_group_pieces).collect()
     documents = {doc_id: tuple(words_of(text)) for doc_id, text in texts_by_id(corpus()).items()}
     expected = brute_force(documents, window, keep_first)
-    assert sorted(map(tuple, found)) == [(doc_id, *sizes, " ".join(kept)) for doc_id, (*sizes, kept) in expected.items()]
+    assert sorted(map(tuple, found)) == [(key, *sizes, " ".join(kept)) for key, (*sizes, kept) in expected.items()]
 
 
 def test_a_crowded_sketch_never_underestimates():
