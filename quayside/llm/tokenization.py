@@ -1,6 +1,7 @@
 """Turning texts into token ids inside a task."""
 
 import os
+import string
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
@@ -11,9 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quayside.llm.arrays import lists_of
+from quayside.llm.arrays import binaries_of, lists_of
 from quayside.llm.tasks import slice_bounds
-from quayside.llm.texts import Words
+from quayside.llm.texts import Bytes, Words
 
 MAX_MEMO_BYTES = 96 << 20
 
@@ -47,11 +48,19 @@ class TextEncoder:
         if not self._by_word:
             ids = self._encode_each(texts)
             return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
-        words = Words.of(texts)
+        words = Words.of(self._with_marks_apart(texts))
         coded = pc.dictionary_encode(words.values)
         ids = self._recalled(coded.dictionary).take(coded.indices)
         return ids.flatten().to_numpy(), words.totals(ids.value_lengths().to_numpy())
 
+    def _with_marks_apart(self, texts: pa.Array) -> pa.Array:
+        """A space between a letter and a mark that ends its word anyway, so that ``word,`` is no new word."""
+        text = Bytes.of(texts)
+        marks = np.flatnonzero(np.frombuffer(text.values[1:].tobytes().translate(self._word_ending_marks), bool)) + 1
+        cuts = marks[(text.values[marks - 1] | 0x20) - ord("a") < 26]
+        lengths = np.diff(text.bounds + cuts.searchsorted(text.bounds))
+        return binaries_of(np.insert(text.values, cuts, ord(" ")), lengths)
+
     def _recalled(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the unknown ones are encoded."""
         asked = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
@@ -101,6 +110,19 @@ class TextEncoder:
             ends[[number for token, number in self._tokenizer.get_vocab().items() if token.endswith(mark)]] = True
         return ends
 
+    @cached_property
+    def _word_ending_marks(self) -> bytes:
+        """For each byte, whether it is an ASCII mark before which the tokenizer ends a word of any ASCII letter."""
+        reserved = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+
+        def ends_words(mark: str) -> bool:
+            spellings = [" ".join(f"a{letter}{gap}{mark}s" for letter in string.ascii_letters) for gap in ("", " ")]
+            together, apart = self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)
+            return bool(self._ends_word[together.ids].any()) and together.ids == apart.ids
+
+        candidates = set(string.punctuation) - set(reserved)
+        return bytes(chr(byte) in candidates and ends_words(chr(byte)) for byte in range(256))
+
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_padding()

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -18,6 +18,7 @@ from tests.llm.corpora import ODD_ROWS, prose
 
 # Made-up texts on which encoding word by word could go wrong.
 TRICKY_TEXTS = ["it 's it's ΟΔΟΣ İ", "e ́ é a b\x1cc\x85d", "<|endoftext|> a<|startoftext|>b", "12 3.4 !? !"]
+FRAGMENTS = [*"aSé1 \n.,'!=<|", "re", "ll", "\u0301", "\u0338", "<|endoftext|>"]
 
 
 def vocabulary(name):
@@ -59,6 +60,17 @@ def test_files_hold_the_tokenizers_ids_in_id_order(spark, table, many_tasks, tmp
     assert [shard[at].tolist() for shard in shards for at in range(len(shard))] == [ids for _, ids in stored]
 
 
+@pytest.fixture(scope="module")
+def both_encoders():
+    return [TextEncoder(vocabulary("word_bpe_49k.json"), by_word) for by_word in (True, False)]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+def test_word_by_word_gives_the_ids_of_the_whole_text(both_encoders, texts):
+    assert all(map(np.array_equal, *(encoder.encode(pa.array(texts)) for encoder in both_encoders)))
+
+
 def test_a_full_memo_changes_no_ids(monkeypatch):
     monkeypatch.setattr("quayside.llm.tokenization.MAX_MEMO_BYTES", 2000)
     by_word, whole = (TextEncoder(vocabulary("word_bpe_49k.json"), choice) for choice in (True, False))
