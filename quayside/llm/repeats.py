@@ -39,10 +39,10 @@ from quayside.llm.tasks import map_texts, slice_bounds, text_slices
 from quayside.llm.texts import Bytes, Words
 from quayside.session import shuffle_partitions
 
-MAX_GROUP_PIECES = 256
+MAX_GROUP_PIECES = 32
 
 _BUCKET_BYTES = 8 << 20
-_CLASSIFIED_BYTES = 16 << 10
+_CLASSIFIED_BYTES = 6 << 10
 _PIECES = "key bigint, text binary, doc_id bigint, start bigint, copies bigint"
 _RUNS = "doc_id bigint, start bigint, windows bigint"
 
