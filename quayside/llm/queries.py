@@ -1,6 +1,7 @@
 """Ready-made runs of the corpus operators over a folder of tables, each a function of ``(spark, data_dir)``."""
 
 import os
+import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
+_ASCII_LOWER_SQL = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_NORMALISED_WORDS_SQL = rf"regexp_extract_all({_ASCII_LOWER_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``."""
@@ -50,8 +54,28 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_HITS_SQL = f"""
+WITH docs AS (SELECT doc_id, {_NORMALISED_WORDS_SQL} AS w FROM documents),
+items AS (SELECT item_id, {_NORMALISED_WORDS_SQL} AS w FROM benchmark),
+wanted AS (
+    SELECT item_id, least(len(w), 10) AS size, unnest([w[i:i + 9] FOR i IN range(1, greatest(len(w) - 8, 2))]) AS run
+    FROM items WHERE len(w) > 0),
+runs AS (
+    SELECT doc_id, unnest(range(1, len(w) - size + 2)) AS place,
+           unnest([w[i:i + size - 1] FOR i IN range(1, len(w) - size + 2)]) AS run
+    FROM docs, (SELECT DISTINCT size FROM wanted)),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS found
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + size)) AS word FROM runs JOIN wanted USING (run))
+    GROUP BY doc_id)
+SELECT doc_id, coalesce(len(w), 0) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(found), 0) AS n_items,
+       sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256, found IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)
+"""
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that each document shares with benchmark items in runs of ten, and where they are."""
+    """The words that each document shares with benchmark items in runs of ten."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark, window=10).select(
         "doc_id",
@@ -60,7 +84,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         _length("items", "n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
-        "spans",
     )
 
 
@@ -72,6 +95,23 @@ def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.drop("shard")
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE docs AS (SELECT doc_id, regexp_extract_all({_ASCII_LOWER_SQL}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([concat_ws(' ', w[i], w[i + 1], w[i + 2]) FOR i IN range(1, greatest(len(w) - 1, 2))]) AS shingle
+    FROM docs WHERE len(w) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS goal FROM documents UNION SELECT doc_id, other FROM reached JOIN links ON goal = one)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(goal) AS component_id, doc_id = min(goal) AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a Jaccard similarity of 0.85 on shingles of three words."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold=0.85, shingle_words=3)
