@@ -12,7 +12,7 @@ Hashes only route rows. Whether two windows are equal is always decided on their
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -42,7 +42,7 @@ from quayside.session import shuffle_partitions
 MAX_GROUP_PIECES = 256
 
 _BUCKET_BYTES = 8 << 20
-_CLASSIFIED_BYTES = 16 << 10
+_CLASSIFIED_BYTES = 1 << 20
 _PIECES = "key bigint, text binary, doc_id bigint, start bigint, copies bigint"
 _RUNS = "doc_id bigint, start bigint, windows bigint"
 
@@ -51,9 +51,9 @@ _RUNS = "doc_id bigint, start bigint, windows bigint"
 class RepeatRule:
     """Which repeats go, and how they are found.
 
-    ``classify`` takes texts and the starts of their windows, and gives equal numbers to equal windows only. With
-    ``keep_first``, the earliest occurrence of a window is no repeat. ``max_group_pieces`` and ``counters_per_key``
-    change the work but never the result.
+    ``classify`` takes a text for each group of pieces and the starts of their windows, and gives equal numbers to
+    equal windows only. With ``keep_first``, the earliest occurrence of a window is no repeat. ``max_group_pieces``
+    and ``counters_per_key`` change the work but never the result.
     """
 
     unit: type[Bytes | Words]
@@ -173,9 +173,11 @@ def _earliest_of_classes(
 
 def _spared_runs(rule: RepeatRule, bucket: pa.Table) -> pa.Table:
     """The runs of windows that stay, in a bucket of whole groups."""
-    pieces = bucket.sort_by("key").combine_chunks().to_batches()[0]
-    opens_group = changes(pieces["key"].to_numpy())
-    is_alone = opens_group & np.roll(opens_group, -1)
+    # Groups that are classified together take as many steps as the largest, so those of like size go together.
+    _, group, sizes = np.unique(bucket["key"].to_numpy(), return_inverse=True, return_counts=True)
+    order = np.lexsort((group, -sizes[group]))
+    pieces = bucket.take(order).combine_chunks().to_batches()[0]
+    opens_group, is_alone = changes(group[order]), sizes[group[order]] == 1
 
     # The windows of one piece have their anchor at different places, so a piece that is alone has no equal ones.
     alone = pieces.filter(is_alone & (rule.keep_first | (pieces["copies"].to_numpy() == 1)))
@@ -194,7 +196,8 @@ def _spared_among(rule: RepeatRule, pieces: pa.RecordBatch) -> pa.RecordBatch:
     counts = units.window_counts(rule.window)
     piece, starts = owners_of(counts), ranges(pieces["start"].to_numpy(), counts)
     doc_ids, copies = (pieces[name].to_numpy()[piece] for name in ("doc_id", "copies"))
-    classes = rule.classify(units, ranges(units.bounds[:-1], counts), rule.window)
+    groups = replace(units, bounds=units.bounds[np.append(changes(pieces["key"].to_numpy()), True)])
+    classes = rule.classify(groups, ranges(units.bounds[:-1], counts), rule.window)
     earliest, totals = _earliest_of_classes(classes, doc_ids, starts, copies)
     spared = np.sort(earliest[rule.keep_first | (totals == 1)])
     heads = np.flatnonzero(changes(spared + piece[spared] - np.arange(len(spared))))

@@ -39,6 +39,6 @@ def remove_repeated_passages(
     return cleaned.withColumn("kept", F.col("kept").cast("string"))
 
 
-def _classes_by_words(pieces: Words, starts: np.ndarray, length: int) -> np.ndarray:
-    windows = sliding_window_view(codes_of(pieces.values).astype(np.int32), length)[starts]
+def _classes_by_words(groups: Words, starts: np.ndarray, length: int) -> np.ndarray:
+    windows = sliding_window_view(codes_of(groups.values).astype(np.int32), length)[starts]
     return codes_of(binaries_of(windows.tobytes(), np.full(len(starts), length * windows.itemsize)))

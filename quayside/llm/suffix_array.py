@@ -1,88 +1,124 @@
-"""Suffix sorting in linear time and without recursion, by grouping suffixes on their longest Lyndon prefixes.
+"""Suffix sorting without recursion, by grouping suffixes on their longest Lyndon prefixes.
 
-The method is that of Baier, "Linear-time Suffix Sorting: A New Approach for Suffix Array Construction" (2016).
+The method is that of Baier, "Linear-time Suffix Sorting: A New Approach for Suffix Array Construction" (2016). Each
+suffix is finished once and moves at most one other to a new group. Groups are split and emitted by integer keys,
+as in Bertram, Ellert and Fischer, "Lyndon Words Accelerate Suffix Sorting" (2021), so no strings are compared.
+
+The groups of one text must be taken in turn, but texts do not depend on each other. Every step therefore takes the
+next group of all texts at once, in array operations.
 """
 
-from itertools import chain
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from quayside.llm.arrays import bounds_of, changes, owners_of, ranges
+from quayside.llm.texts import Bytes
 
-_BYTE_VALUES = 256
-_DONE = -1
 
+class _Finished(NamedTuple):
+    """One group of each text, which together fill the ``ranks``.
 
-def suffix_array(text: bytes) -> list[int]:
-    """The starts of all suffixes in their lexicographic order."""
-    return _ordered_within_groups(*_lyndon_groups(text))
+    Each of the ``suffixes`` is some copies of its group's prefix and then the smaller suffix ``rest``. Its ``tier``
+    rises with the group and with the number of copies.
+    """
+
+    ranks: np.ndarray
+    suffixes: np.ndarray
+    tier: np.ndarray
+    rest: np.ndarray
 
 
-def _lyndon_groups(text: bytes) -> tuple[list[int], list[int]]:
-    """For each suffix, the first rank of its group and the nearest smaller suffix before it (-1 if none).
+def suffix_arrays(texts: Bytes) -> np.ndarray:
+    """For one text after the other, the places in ``texts.values`` of its suffixes, in their lexicographic order."""
+    # A mark that is less than every byte stands before each text, so no prefix reaches into the next.
+    letters = np.insert(texts.values.astype(np.uint16) + 1, texts.bounds[:-1], 0)
+    owners = owners_of(texts.lengths + 1)
+    rank_of = np.zeros(len(letters) + 1, np.int64)
+    for ranks, suffixes, tier, rest in reversed(list(_lyndon_groups(letters, owners))):
+        rank_of[suffixes[(tier << 32 | rank_of[rest]).argsort()]] = ranks
+    order = np.empty(len(texts.values), np.int64)
+    order[(rank_of[:-1] - owners - 1)[letters > 0]] = np.arange(len(order))
+    return order
 
-    Suffixes start out grouped by their first byte. Groups are finished from the greatest down. The prefix that a
-    finished group shares is appended to that of each member's previous smaller suffix, which thereby moves into a
-    new group just above its old one. In the end a group holds the suffixes with one longest Lyndon prefix.
+
+def _lyndon_groups(letters: np.ndarray, owners: np.ndarray) -> Iterator[_Finished]:
+    """The suffixes of each text with one longest Lyndon prefix, from the greatest prefix down.
+
+    The prefix of a finished group is appended to that of each member's previous smaller suffix. All greater
+    suffixes are finished by then, so that one is the member's neighbour in a linked list of the unfinished.
     """
-    # The extra entry is what position -1 reads, and it stops every walk to the left.
-    group_of = [*text, 0]
-    members: list[list[int]] = [[] for _ in range(_BYTE_VALUES + 1)]
-    for position, byte in enumerate(text):
-        members[byte].append(position)
-    below, above = list(range(-1, _BYTE_VALUES)), list(range(1, _BYTE_VALUES + 2))
-    first_rank, previous_smaller = [0] * len(text), [0] * len(text)
-
-    group, unranked = _BYTE_VALUES, len(text)
-    while (group := below[group]) >= 0:
-        suffixes = [suffix for suffix in members[group] if group_of[suffix] == group]
-        unranked -= len(suffixes)
-        appended: dict[int, int] = {}
-        for suffix in suffixes:
-            smaller = suffix - 1
-            while group_of[smaller] == _DONE:
-                smaller = previous_smaller[smaller]
-            previous_smaller[suffix], first_rank[suffix], group_of[suffix] = smaller, unranked, _DONE
-            appended[smaller] = appended.get(smaller, 0) + 1
-        is_even = len(appended) == len(suffixes)
-        appended.pop(-1, None)
-
-        for extended in (appended,) if is_even else _by_falling_count(appended):
-            successors: dict[int, int] = {}
-            for suffix in extended:
-                old = group_of[suffix]
-                if old in successors:
-                    new = successors[old]
-                    members[new].append(suffix)
-                else:
-                    new = successors[old] = len(members)
-                    members.append([suffix])
-                    below.append(old)
-                    above.append(above[old])
-                    below[above[old]] = new
-                    above[old] = new
-                group_of[suffix] = new
-    return first_rank, previous_smaller
-
-
-def _by_falling_count(counts: dict[int, int]) -> list[list[int]]:
-    """The keys in buckets. A prefix that grows by more copies of a group's prefix ends up in a greater group."""
-    buckets: list[list[int]] = [[] for _ in range(max(counts.values(), default=0))]
-    for key, count in counts.items():
-        buckets[-count].append(key)
-    return buckets
-
-
-def _ordered_within_groups(first_rank: list[int], previous_smaller: list[int]) -> list[int]:
-    """Members of a group are ordered as the suffixes that follow their common prefix.
-
-    So the suffixes are visited in rising order, from the empty one, and each gives the next free rank of their
-    groups to those whose prefix ends just before it. They lie on the chain of previous smaller suffixes.
+    groups = _Groups(letters, owners)
+    previous, following = np.arange(-1, len(letters)), np.arange(1, len(letters) + 1)
+    ends = np.flatnonzero(np.append(letters, 0) == 0)[1:]
+    # A text's mark has the rank of its own place, and the text is done when only that is left.
+    while (is_open := letters[ends - 1] > 0).any():
+        ends = ends[is_open]
+        greatest = groups.ending_at[ends]
+        suffixes, sizes = groups.members(greatest), ends - greatest
+
+        # Members that follow each other in the list share their previous smaller suffix.
+        before, places = previous[suffixes], np.arange(len(suffixes))
+        heads, copies = _runs(before[1:] != suffixes[:-1])
+        tails = heads + copies - 1
+        smaller, rest = before[heads], following[suffixes[tails]]
+        following[smaller], previous[rest] = rest, smaller
+        groups.lift(smaller, copies)
+
+        tier = greatest.repeat(sizes) + tails.repeat(copies) - places
+        yield _Finished(ranges(greatest, sizes), suffixes, tier, rest.repeat(copies))
+        ends = greatest
+
+
+class _Groups:
+    """Suffixes in groups of consecutive ranks, at first by their text and letter. A group goes by its first rank.
+
+    A group's members are listed once, from left to right. Those that have moved on since are skipped on reading.
     """
-    size = len(first_rank)
-    order, next_free = [0] * size, list(range(size))
-    waiting = [*first_rank, _DONE]
-    for visited in chain([size], order):
-        suffix = visited - 1
-        while (group := waiting[suffix]) != _DONE:
-            order[next_free[group]] = suffix
-            next_free[group] += 1
-            waiting[suffix] = _DONE
-            suffix = previous_smaller[suffix]
-    return order
+
+    def __init__(self, letters: np.ndarray, owners: np.ndarray) -> None:
+        tables = np.empty((5, len(letters) + 1), np.int64)
+        self.ending_at, self._end_of, self._group_of, self._list_start, self._list_size = tables
+        self._lists, self._listed = np.empty(2 * len(letters), np.int64), 0
+        if len(letters):
+            suffixes = letters.argsort(kind="stable")
+            keys = (owners << 32 | letters)[suffixes]
+            heads, sizes = _runs(keys[1:] != keys[:-1])
+            groups, rising = np.empty_like(sizes), keys[heads].argsort()
+            groups[rising] = bounds_of(sizes[rising])[:-1]
+            self._add(groups, heads, sizes, suffixes)
+
+    def members(self, groups: np.ndarray) -> np.ndarray:
+        """The suffixes of one group after the other."""
+        sizes = self._list_size[groups]
+        listed = self._lists[ranges(self._list_start[groups], sizes)]
+        return listed[self._group_of[listed] == groups.repeat(sizes)]
+
+    def lift(self, suffixes: np.ndarray, copies: np.ndarray) -> None:
+        """Move suffixes into new groups at the top of their old ones, those that gained more ``copies`` higher."""
+        keys = self._group_of[suffixes] << 32 | copies
+        rising = keys.argsort(kind="stable")
+        keys = keys[rising]
+        heads, sizes = _runs(keys[1:] != keys[:-1])
+        old = keys[heads] >> 32
+        new = self._end_of[old] - keys.searchsorted(old + 1 << 32) + heads
+        borders_old = changes(old) & (new > old)
+        self._close(old[borders_old], new[borders_old])
+        self._add(new, heads, sizes, suffixes[rising])
+
+    def _add(self, groups: np.ndarray, heads: np.ndarray, sizes: np.ndarray, suffixes: np.ndarray) -> None:
+        self._close(groups, groups + sizes)
+        self._group_of[suffixes] = groups.repeat(sizes)
+        self._list_start[groups], self._list_size[groups] = self._listed + heads, sizes
+        self._lists[self._listed : self._listed + len(suffixes)] = suffixes
+        self._listed += len(suffixes)
+
+    def _close(self, groups: np.ndarray, ends: np.ndarray) -> None:
+        self._end_of[groups], self.ending_at[ends] = ends, groups
+
+
+def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the runs of some items, given whether a run ``breaks`` between each two."""
+    bounds = np.concatenate(([True], breaks, [True])).nonzero()[0]
+    return bounds[:-1], bounds[1:] - bounds[:-1]

@@ -5,7 +5,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from quayside.llm.repeats import MAX_GROUP_PIECES, RepeatRule, remove_repeats
-from quayside.llm.suffix_array import suffix_array
+from quayside.llm.suffix_array import suffix_arrays
 from quayside.llm.texts import Bytes
 
 
@@ -31,13 +31,13 @@ def remove_repeated_bytes(
     return remove_repeats(docs, rule).withColumnRenamed("n_units", "n_bytes")
 
 
-def _classes_by_suffix_order(pieces: Bytes, starts: np.ndarray, length: int) -> np.ndarray:
-    """Suffixes that begin with the same string are neighbours in the suffix array."""
-    window_at = np.full(len(pieces.values), -1)
+def _classes_by_suffix_order(groups: Bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    """Suffixes that begin with the same string are neighbours in the suffix array of their group."""
+    window_at = np.full(len(groups.values), -1)
     window_at[starts] = np.arange(len(starts))
-    in_order = window_at[suffix_array(pieces.values.tobytes())]
+    in_order = window_at[suffix_arrays(groups)]
     in_order = in_order[in_order >= 0]
-    strings = sliding_window_view(pieces.values, length)[starts[in_order]]
+    strings = sliding_window_view(groups.values, length)[starts[in_order]]
     classes = np.zeros(len(starts), np.int64)
     classes[in_order[1:]] = np.cumsum((strings[1:] != strings[:-1]).any(axis=1))
     return classes

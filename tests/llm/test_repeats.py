@@ -5,15 +5,16 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from quayside.llm.count_min import CountMin, estimated_repeats
 from quayside.llm.substring_dedup import remove_repeated_passages
-from quayside.llm.suffix_array import suffix_array
+from quayside.llm.suffix_array import suffix_arrays
 from quayside.llm.suffix_dedup import remove_repeated_bytes
-from quayside.llm.texts import Words
+from quayside.llm.texts import Bytes, Words
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, edited, prose, texts_by_id, words_of
 
 
@@ -44,9 +45,21 @@ def brute_force(documents, window, keep_first):
     return results
 
 
-@given(st.one_of(st.binary(max_size=80), st.text("ab", max_size=120).map(str.encode)))
-def test_the_suffix_array_is_the_sorted_order(text):
-    assert suffix_array(text) == sorted(range(len(text)), key=lambda start: text[start:])
+def assert_suffixes_sorted(texts):
+    expected = []
+    for text in texts:
+        expected += [len(expected) + start for start in sorted(range(len(text)), key=lambda start: text[start:])]
+    assert suffix_arrays(Bytes.of(pa.array(texts, pa.binary()))).tolist() == expected
+
+
+@given(st.lists(st.one_of(st.binary(max_size=80), st.text("ab", max_size=120).map(str.encode)), max_size=6))
+def test_each_suffix_array_is_the_sorted_order(texts):
+    assert_suffixes_sorted(texts)
+
+
+def test_long_periodic_and_empty_texts_are_sorted_side_by_side():
+    periodic = [b"\x00" * 300, b"a" * 300 + b"b", b"ab" * 200 + b"aab" * 90, (prose(1, 200) * 3).encode()]
+    assert_suffixes_sorted([b"", *periodic, b"", bytes(range(256))])
 
 
 @pytest.mark.parametrize(
