@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import shifted, window_number
+from quayside.operators.intervals import interval_slot, slots_over
 from quayside.operators.joins import lookup_join
 from quayside.operators.sessions import SESSION_COLUMNS, merge_sessions, session_pieces
 from quayside.operators.timeline import TimedRows
@@ -18,6 +19,7 @@ from quayside.streaming.runner import StreamRun
 from quayside.streaming.running_table import RunningTable
 
 PERIOD = "period"
+SLOT = "slot"
 
 
 def track_sessions(
@@ -30,25 +32,26 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep one row per session in ``sessions``, open ones included. A pause longer than ``gap`` ends one.
 
-    ``seen`` holds the distinct records, so that a repeat counts once whenever it comes. Both tables are partitioned
-    by ``period``, which may not change between runs, and sessions by the one that they end in. A micro-batch reads
-    only the records of its own span of time, and rewrites only the periods in which a session changes.
+    ``seen`` holds the distinct records, so that a repeat counts once whenever it comes. It is partitioned by
+    ``period``, which may not change between runs, and ``sessions`` by the ``slot`` of the periods that a session
+    spans. However late a record is, its micro-batch opens only the records of its own period and the slots that can
+    hold a session near it, and rewrites only the slots in which a session changes.
     """
     seen.create_for_loads(f"{PLAY_COLUMNS}, {PERIOD} bigint", [PERIOD])
-    running = RunningTable(sessions, PERIOD)
+    running = RunningTable(sessions, SLOT)
 
     def placed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PERIOD, window_number(F.col("session_end"), period))
+        first, last = (window_number(F.col(end), period) for end in ("session_start", "session_end"))
+        return rows.withColumn(SLOT, interval_slot(first, last))
 
     def update(batch: DataFrame, load_id: str) -> None:
-        pieces = placed(session_pieces(_new_records(batch, seen, period, load_id), gap))
+        pieces = materialize(placed(session_pieces(_new_records(batch, seen, period, load_id), gap)))
         stored = running.read_like(pieces)
         reopened = materialize(_within_reach(stored, pieces, gap, period))
-        changing = reopened.unionByName(pieces)
-        periods = partition_values(changing, PERIOD)
-        touched = stored.where(in_partitions(PERIOD, periods))
-        unchanged = touched.join(reopened, ["play_id", "session_start"], "left_anti")
-        running.rewrite(unchanged.unionByName(placed(merge_sessions(changing, gap))), load_id, periods)
+        merged = materialize(placed(merge_sessions(reopened.unionByName(pieces), gap)))
+        slots = partition_values(reopened.unionByName(merged), SLOT)
+        unchanged = stored.where(in_partitions(SLOT, slots)).join(reopened, ["play_id", "session_start"], "left_anti")
+        running.rewrite(unchanged.unionByName(merged), load_id, slots)
 
     return run.start(plays, update)
 
@@ -65,13 +68,10 @@ def _new_records(batch: DataFrame, seen: Table, period: timedelta, load_id: str)
 
 
 def _within_reach(stored: DataFrame, pieces: DataFrame, gap: timedelta, period: timedelta) -> DataFrame:
-    """The stored sessions that lie within ``gap`` of the span that a play's new pieces cover."""
-    spans = pieces.groupBy("play_id").agg(
-        shifted(F.min("session_start"), -gap).alias("reach_start"),
-        shifted(F.max("session_end"), gap).alias("reach_end"),
-    )
-    reach = TimedRows.store(spans, F.array("reach_start", "reach_end"))
-    is_near = (F.col(PERIOD) >= window_number(reach.first, period)) & (F.col("session_start") <= reach.last)
-    candidates = lookup_join(stored.where(is_near), reach.rows, ["play_id"], "inner")
+    """The stored sessions within ``gap`` of a new piece of their play, and perhaps some between two such pieces."""
+    start, end = shifted(F.col("session_start"), -gap), shifted(F.col("session_end"), gap)
+    reached = F.explode(F.sequence(window_number(start, period), window_number(end, period))).alias(PERIOD)
+    near = stored.where(in_partitions(SLOT, slots_over(partition_values(pieces.select(reached), PERIOD))))
+    spans = pieces.groupBy("play_id").agg(F.min(start).alias("reach_start"), F.max(end).alias("reach_end"))
     overlaps = (F.col("session_end") >= F.col("reach_start")) & (F.col("session_start") <= F.col("reach_end"))
-    return candidates.where(overlaps).select(*SESSION_COLUMNS, PERIOD)
+    return lookup_join(near, spans, ["play_id"], "inner").where(overlaps).select(*SESSION_COLUMNS, SLOT)

@@ -12,8 +12,10 @@ from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from quayside.operators.enrichment import KeyValueMap
+from quayside.operators.intervals import interval_slot, slots_over
 from quayside.operators.station_feed import station_fields
 from quayside.operators.transport import RecordedTransport
 from quayside.sinks.cell_store import CellStore
@@ -296,7 +298,7 @@ def test_a_late_record_bridges_two_sessions_across_midnight(workspace, inbox, ou
         track_sessions(plays.stream, output, seen, run).awaitTermination()
     track_sessions(plays.stream, output, seen, run).awaitTermination()
     expected = [("p", before, after, 3, True), ("q", at(0), at(0), 1, False), ("q", at(1801), at(1801), 1, False)]
-    assert_rows(output.read().drop("period"), expected)
+    assert_rows(output.read().drop("slot"), expected)
 
 
 def test_a_new_record_opens_neither_the_records_nor_the_sessions_of_earlier_hours(workspace, inbox, output, run):
@@ -304,11 +306,30 @@ def test_a_new_record_opens_neither_the_records_nor_the_sessions_of_earlier_hour
     plays.land(*((1, "p", at(3600 * hour), None) for hour in range(23)))
     track_sessions(plays.stream, output, seen, run).awaitTermination()
     plays.land((2, "p", at(3600 * 22 + 60), "stop"))
-    with unreadable(seen, "period < 7"), unreadable(output, "period < 7"):
+    with unreadable(seen, "period < 7"), unreadable(output, "slot < 2 * 7"):
         track_sessions(plays.stream, output, seen, run).awaitTermination()
     assert_rows(output.read().groupBy("record_count").count(), [(1, 22), (2, 1)])
 
 
+def test_a_late_record_finds_a_long_session_without_opening_those_of_later_hours(workspace, inbox, output, run):
+    plays, seen = inbox("play_records"), workspace.table("seen")
+    endless = [(1, "kiosk", at(1800 * step), None) for step in range(-3, 47)]
+    plays.land(*endless, *((1, "p", at(3600 * hour), None) for hour in range(23)))
+    track_sessions(plays.stream, output, seen, run).awaitTermination()
+    plays.land((2, "p", at(3660), None), (2, "kiosk", at(3660), None), (2, "p", at(3600 * 22 + 60), None))
+    with unreadable(seen, "period BETWEEN 1 AND 6"), unreadable(output, "slot BETWEEN 2 * 1 AND 2 * 6"):
+        track_sessions(plays.stream, output, seen, run).awaitTermination()
+    assert_rows(output.read().groupBy("record_count").count(), [(1, 21), (2, 2), (51, 1)])
+
+
+def test_every_interval_lies_in_a_slot_over_each_of_its_periods(frame):
+    spans = [(base + low, base + high) for base in (-20, 2**40 - 20) for high in range(40) for low in range(high + 1)]
+    placed = frame(spans, "first bigint, last bigint").select("*", interval_slot(F.col("first"), F.col("last")))
+    for first, last, slot in placed.collect():
+        assert all(slot in slots_over([period]) for period in range(first, last + 1))
+        assert 2 * first <= slot <= 2 * last
+
+
 def test_sessions_do_not_depend_on_the_order_of_arrival(workspace, inbox, output, run):
     draw, plays = random.Random(5), inbox("play_records")
     records = [(draw.choice("pq"), DAY_S + 600 * draw.randrange(-60, 60)) for _ in range(100)]
@@ -322,7 +343,7 @@ def test_sessions_do_not_depend_on_the_order_of_arrival(workspace, inbox, output
             sessions.append((play, []))
         sessions[-1][1].append(seconds)
     expected = [(play, at(times[0]), at(times[-1]), len(times), False) for play, times in sessions]
-    assert_rows(output.read().drop("period"), expected)
+    assert_rows(output.read().drop("slot"), expected)
 
 
 def test_messages_wait_for_their_snapshot_and_leave_exactly_once(workspace, frame, topic, source, lookup, output, run):
