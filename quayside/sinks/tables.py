@@ -17,8 +17,10 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 from urllib.parse import unquote
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +32,7 @@ LOAD_ID = "load_id"
 STAGING_FOLDER = "_staged"
 _STAGED_MARKER = "_STAGED"
 _PUBLISHED_MARKER = "_PUBLISHED"
+_DROPPED_MARKER = "_DROPPED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 PartitionValue = date | int | None
@@ -91,8 +94,8 @@ class Table:
     def create(self, schema: StructType | str, partition_by: Sequence[str] = (), location: str | None = None) -> Table:
         """Create the table, empty, unless it exists. An existing one must be partitioned as asked.
 
-        Spark refuses a default folder that still holds files, as it does after ``DROP TABLE`` of a table that was
-        ever replaced. A new ``location`` makes the name usable again without deleting anything.
+        After :meth:`drop`, the table gets a new folder beside its old one. Any other files in its default folder
+        are an error, since they may be those of a table that the catalog has forgotten.
         """
         if self.exists():
             self.require_partitioning(partition_by)
@@ -100,9 +103,28 @@ class Table:
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         placement = f"LOCATION {_quoted(location)}" if location else ""
-        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioning} {placement}")
+        try:
+            self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioning} {placement}")
+        except PySparkException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS" or not (folder := self._folder_after_drop()):
+                raise
+            return self.create(schema, partition_by, folder.uri)
         return self
 
+    def drop(self) -> Folder:
+        """Take the table out of the catalog and free its name. Returns the folder in which all its files remain."""
+        home = self.home()
+        if not home.has_file(_DROPPED_MARKER):
+            home.write_file(_DROPPED_MARKER)
+        # Spark deletes whatever a dropped table points at.
+        empty = home / STAGING_FOLDER / new_load_id()
+        empty.create()
+        partitions = self.partitions() if self._partition_columns() else []
+        for spec in [*map(_partition_spec, partitions), ""]:
+            self._relocate(empty, spec)
+        self.spark.sql(f"DROP TABLE {self.name}")
+        return home
+
     def create_for_loads(self, columns: str, partition_by: Sequence[str] = ()) -> Table:
         """Create an empty table for :meth:`append_once`, so that it can be read before the first load."""
         return self.create(f"{columns}, {LOAD_ID} string", [*partition_by, LOAD_ID])
@@ -197,6 +219,17 @@ class Table:
             self._relocate(staged.folder)
         staged.folder.write_file(_PUBLISHED_MARKER)
 
+    def _folder_after_drop(self) -> Folder | None:
+        """A new folder in the database, provided that all earlier tables of this name were dropped."""
+        catalog, name = self.spark.catalog, self.short_name.lower()
+        database = catalog.getDatabase(self.name.rpartition(".")[0] or catalog.currentDatabase())
+        folders = (Folder(self.spark, database.locationUri) / (f"{name}-{n}" if n else name) for n in count())
+        folder = next(folder for folder in folders if not folder.has_file(_DROPPED_MARKER))
+        if folder.exists():
+            return None
+        folder.create()
+        return folder
+
     def _publish_partitions(self, staged: StagedRows) -> None:
         folders = {_partition_spec(_partition_values(path)): folder for path, folder in staged.leaves().items()}
         # A load's own partitions never move, which spares a long-running stream the listing.

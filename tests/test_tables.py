@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quayside.plans.retention import superseded_files
@@ -185,3 +186,25 @@ def test_rows_with_one_load_time_are_not_shuffled(spark):
     days.append_by_load_day(spy, spark.range(9), utc("2018-11-25T00:05:00"))
     assert "2018-11-25" in plans[0]
     assert "Exchange" not in plans[0]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_dropped_table_keeps_its_files_and_its_name_can_be_used_again(spark, workspace, frame, partition_by):
+    table, files = workspace.table("dropped"), set()
+    for generation in range(3):
+        rows = frame([(generation, 1), (generation, None)], "value int, part int")
+        table.append(rows, partition_by)
+        assert_rows(table.read(), [(generation, 1), (generation, None)])
+        table.replace(rows.where("part = 1"), partition_by)
+        files |= {row.file_path for row in table.read().select("_metadata.file_path").collect()}
+        assert table.drop().exists()
+        assert not table.exists()
+    assert {row.value for row in spark.read.parquet(*files).collect()} == {0, 1, 2}
+
+
+def test_files_of_a_forgotten_table_are_not_passed_over(workspace, frame):
+    table, rows = workspace.table("forgotten"), frame([(1,)], "value int")
+    table.append(rows)
+    rows.write.parquet(f"{table.drop().uri}-1")
+    with pytest.raises(PySparkException, match="LOCATION_ALREADY_EXISTS"):
+        table.append(rows)
