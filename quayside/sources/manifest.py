@@ -53,12 +53,7 @@ class Manifest:
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A short text that stays the same for as long as the files and their sizes and times do."""
-        if not self.paths:
-            return "none"
-        with batched_listing(spark):
-            files = spark.read.load(sorted(set(self.paths)), "binaryFile", recursiveFileLookup=True)
-        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-        return observed(files.drop("content"), digest=digest)["digest"] or "none"
+        return fingerprint_of(spark, self.paths)
 
     def _schemas(self, spark: SparkSession) -> list[StructType]:
         """The distinct schemas of the files. Spark's Avro reader would go by any one file's."""
@@ -70,3 +65,13 @@ class Manifest:
         if None in texts or not (texts or chunks.isEmpty()):
             raise SchemaMismatchError("A listed file has no readable Avro schema.")
         return [spark.read.load([], AVRO_FORMAT, avroSchema=text).schema for text in sorted(texts)]
+
+
+def fingerprint_of(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of the files, of any format, below ``paths``. No file is opened."""
+    if not paths:
+        return "none"
+    with batched_listing(spark):
+        files = spark.read.load(sorted(set(paths)), "binaryFile", recursiveFileLookup=True)
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return observed(files.drop("content"), digest=digest)["digest"] or "none"
