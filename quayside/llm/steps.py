@@ -1,14 +1,17 @@
 """Steps of long jobs. Each is stored in the shared checkpoint folder, so a lost executor costs only its tasks."""
 
-from collections.abc import Callable
-from contextlib import ExitStack
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from functools import wraps
 from typing import Any, ParamSpec
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.scratch import Scratch, materialize_observed
+from quayside.filesystem import Folder
+from quayside.scratch import Scratch, materialize_observed, scratch_scope
 from quayside.session import sql_setting
 
 _Arguments = ParamSpec("_Arguments")
@@ -25,15 +28,37 @@ _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 _ADAPTIVE_THRESHOLD = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+_FINISHED_MARKER = "_FINISHED"
+
+
+@dataclass(frozen=True)
+class KeptStep:
+    """A finished step that outlasts the application. Its ``folder`` holds its rows and any other files of it."""
+
+    folder: Folder
+
+    def rows(self) -> DataFrame:
+        """A reader of the step's result."""
+        return self.folder.spark.read.parquet((self.folder / "rows").uri)
+
+
+def keep_step(attempts: Folder, job: Callable[[Folder], DataFrame]) -> KeptStep:
+    """Run ``job`` in a new folder below ``attempts`` and write its rows there, unless an earlier attempt finished."""
+    for attempt in attempts.subfolders():
+        if attempt.has_file(_FINISHED_MARKER):
+            return KeptStep(attempt)
+    attempt = attempts / uuid.uuid4().hex
+    with scratch_scope():
+        rows = job(attempt)
+        with _step_settings(attempts.spark):
+            rows.write.parquet((attempt / "rows").uri)
+    attempt.write_file(_FINISHED_MARKER)
+    return KeptStep(attempt)
 
 
 def store_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Compute ``rows`` once. Returns a reader of the copy, and the named ``aggregates`` of the same pass."""
-    spark = rows.sparkSession
-    threshold = spark.conf.get(_ADAPTIVE_THRESHOLD, None) or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    with ExitStack() as settings:
-        for key, value in {_ADAPTIVE_THRESHOLD: threshold, **_STEP_SETTINGS}.items():
-            settings.enter_context(sql_setting(spark, key, value))
+    with _step_settings(rows.sparkSession):
         return materialize_observed(rows, **aggregates)
 
 
@@ -70,3 +95,12 @@ def stores_result(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments,
             steps.release()
 
     return run
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    threshold = spark.conf.get(_ADAPTIVE_THRESHOLD, None) or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    with ExitStack() as settings:
+        for key, value in {_ADAPTIVE_THRESHOLD: threshold, **_STEP_SETTINGS}.items():
+            settings.enter_context(sql_setting(spark, key, value))
+        yield
