@@ -5,16 +5,23 @@ the last return the columns of the documents and drop any others. From the secon
 are one document, that with the greatest text, and rows without an id go. No rows give no rows.
 """
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.filesystem import Folder
 from quayside.llm.corpus import unique_rows
 from quayside.llm.decontamination import find_contamination
 from quayside.llm.mixing import mix_sources
 from quayside.llm.near_dedup import near_duplicate_groups
 from quayside.llm.quality import fit_quality_classifier
 from quayside.llm.queries import SOURCE_WEIGHTS, new_token_folder, read_table, tokenize_to
-from quayside.llm.steps import store, stores_result
+from quayside.llm.steps import KeptStep, keep_step, store, stores_result
 from quayside.operators.joins import lookup_join
+from quayside.session import build_session
+from quayside.sources.manifest import fingerprint_of
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -72,6 +79,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def prepare(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, KeptStep]:
+    """Like :func:`run`, but keep each stage's result below ``out_dir``, and skip the stages that are there already.
+
+    So a run that was cut off resumes at the stage that it was in. Results are filed under a fingerprint of the input
+    tables, and changed tables start afresh; after a change to a stage or the vocabulary, take a new ``out_dir``. The
+    token files are in ``tokens``, in the folder of the last step.
+    """
+    inputs = fingerprint_of(spark, [f"{data_dir}/{table}.parquet" for table in ("documents", "benchmark")])
+    docs, steps = read_table(spark, data_dir, "documents"), {}
+
+    def apply(stage: Callable, rows: DataFrame, folder: Folder) -> DataFrame:
+        return tokenize_to(rows, (folder / "tokens").uri) if stage is tokenize else stage(spark, rows, data_dir)
+
+    for name, stage in STAGES:
+        steps[name] = keep_step(Folder(spark, out_dir) / inputs / name, partial(apply, stage, docs))
+        docs = steps[name].rows()
+    return steps
+
+
+def main() -> None:
+    """Prepare a corpus from a shell, and print how many rows each stage leaves and where."""
+    parser = argparse.ArgumentParser(description="Turn documents into token files, resuming an unfinished run.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="a folder for the results that all executors share")
+    arguments = parser.parse_args()
+    for name, step in prepare(build_session("corpus-pipeline"), arguments.data_dir, arguments.out_dir).items():
+        print(f"{name}\t{step.rows().count()}\t{step.folder.uri}")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     docs, _ = unique_rows(docs.select(DOCUMENT_COLUMNS), "doc_id", DOCUMENT_COLUMNS)
     return lookup_join(docs, dropped.select("doc_id"), ["doc_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    main()
