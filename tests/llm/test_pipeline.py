@@ -4,9 +4,11 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
+from quayside.llm.token_files import read_token_files
 from tests.llm.corpora import ODD_ROWS, edited, prose
 
 FULL_DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -64,3 +66,26 @@ def test_only_clean_documents_reach_the_token_files_and_by_their_weights(spark,
     assert {row.doc_id for row in written} <= set(dict(CLEAN))
     assert Counter(row.doc_id % 3 for row in written) == {1: 38, 2: 15, 0: 8}
     assert [row.start + row.n_tokens for row in written] == list(accumulate(row.n_tokens for row in written))
+
+
+def test_a_broken_run_resumes_at_its_stage_and_changed_tables_start_afresh(spark, frame, data_dir, monkeypatch):
+    def broken(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 0, 'cut off') IS NULL")
+
+    def prepare(first, second):
+        stages = [("first", first), ("second", second), ("token_ids", corpus_pipeline.tokenize)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.prepare(spark, data_dir, f"{data_dir}/prepared")
+
+    frame(documents([*CLEAN, *JUNK, *LEAKED]), FULL_DOCUMENTS).write.parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(PySparkException, match="cut off"):
+        prepare(corpus_pipeline.drop_junk, broken)
+    steps = prepare(broken, corpus_pipeline.drop_contaminated)
+    assert [step.rows().count() for step in steps.values()] == [len(CLEAN) + len(LEAKED), len(CLEAN), len(CLEAN)]
+    written = read_token_files(spark, (steps["token_ids"].folder / "tokens").uri)
+    assert {row.doc_id for row in written.collect()} == set(dict(CLEAN))
+    assert prepare(broken, broken) == steps
+
+    frame(documents(COPIES), FULL_DOCUMENTS).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(PySparkException, match="cut off"):
+        prepare(broken, corpus_pipeline.drop_contaminated)
