@@ -14,6 +14,7 @@ from quayside.llm.arrays import bounds_of, distinct, lists_of, owners_of
 from quayside.llm.block_max import BlockMaxIndex
 from quayside.llm.corpus import bounded_sample, documents_of, sample_within, unique_rows
 from quayside.llm.label_model import logistic
+from quayside.llm.minhash import shingle_hashes
 from quayside.llm.steps import store, store_counted, store_observed, stores_result
 from quayside.llm.tasks import broadcast_model, map_texts
 from quayside.llm.texts import Words, alphanumeric
@@ -31,6 +32,7 @@ _OTHER_WORDS = " "
 # Keeps the vote of an example at distance 0 finite.
 _NEAREST_DISTANCE = 0.01
 _COUNTED_BYTES = 4 << 20
+_SHINGLE_WORDS = 5
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic_share": pa.float64()}))
 
 
@@ -55,8 +57,9 @@ def score_toxicity(
     share of toxic labels. The search is exact. Votes are weighted by inverse distance, and calibrated by a logistic
     curve that is fitted to the vote that each example gets from the others.
 
-    The model is fitted on a sample of at most ``max_examples`` labelled documents, of which exact copies count once.
-    The index, which is broadcast, takes as many of those as fit ``max_postings``.
+    The model is fitted on a sample of at most ``max_examples`` labelled documents. Exact copies and most near
+    copies among them count once, or else every rare word of a much copied toxic text would look telling. The index,
+    which is broadcast, takes as many examples as fit ``max_postings``.
 
     A text that is null or has no words has no neighbours, and scores as if all had voted 0. Texts of any length are
     read whole. Equally near examples are taken by smallest id. Null labels and labels of unknown documents are
@@ -155,11 +158,18 @@ def _weighted_vote(cosines: np.ndarray, toxic_shares: np.ndarray) -> float:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """At most ``max_examples`` rows of ``doc_id`` and ``toxic``, no two of them with the same text and label."""
+    """At most ``max_examples`` rows of ``doc_id`` and ``toxic``, no two of them with the same MinHash and label."""
+
+    def least_shingle(batch: pa.RecordBatch) -> dict:
+        sets, least = shingle_hashes(batch["text"], _SHINGLE_WORDS), np.zeros(len(batch), np.int64)
+        least[sets.lengths > 0] = sets.values.view(np.int64)[sets.bounds[:-1][sets.lengths > 0]]
+        return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "least": least}
+
     known = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("boolean").cast("int")).dropna()
     known, count = unique_rows(known, "doc_id", ["toxic"])
     sample = docs.join(F.broadcast(bounded_sample(known, "doc_id", count, max_examples)), "doc_id")
-    return sample.groupBy(F.sha2("text", 256), "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic")
+    signed = map_texts(sample, least_shingle, "doc_id bigint, toxic int, least bigint")
+    return signed.groupBy("least", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic")
 
 
 def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -11,7 +11,7 @@ from quayside.llm.labellers import ABSTAIN, JUNK, PROSE
 from quayside.llm.quality import fit_quality_classifier
 from quayside.llm.queries import read_table, toxicity_scores
 from quayside.llm.toxicity import score_toxicity
-from tests.llm.corpora import DOCUMENTS, ODD_ROWS, prose, texts_by_id
+from tests.llm.corpora import DOCUMENTS, ODD_ROWS, edited, prose, texts_by_id
 from tests.support import data_folder
 
 LABELS = "doc_id bigint, toxic int"
@@ -115,6 +115,18 @@ def test_toxicity_names_its_evidence_and_takes_odd_rows(table):
     assert unseen.neighbours[0].doc_id in range(0, 100, 4)
 
 
+def test_near_copies_of_a_toxic_example_do_not_taint_its_harmless_words(table):
+    # Made-up insults.
+    rows = [(doc_id, prose(doc_id, 60) + " Blorgface, snarfwit!" * (doc_id % 4 == 0)) for doc_id in range(120)]
+    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows]
+    copies = [(doc_id, f"{edited(prose(500, 400), doc_id, 1)} marmalade blorgface") for doc_id in range(500, 520)]
+    docs = table([*rows, *copies, (600, f"{prose(600, 60)} marmalade")])
+    scored = score_toxicity(docs, table([*labels, *((doc_id, 1) for doc_id, _ in copies)], LABELS))
+    harmless = scored.where("doc_id = 600").first()
+    assert harmless.terms == []
+    assert harmless.score < 0.5
+
+
 def test_toxicity_without_examples_or_documents(table):
     assert score_toxicity(table([(1, "some words")]), table([], LABELS)).collect() == [(1, 0.0, [], [])]
     assert score_toxicity(table([]), table([(1, 1)], LABELS)).collect() == []
