@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import bounds_of, distinct, lists_of, owners_of
@@ -21,10 +21,10 @@ from quayside.llm.texts import Words, alphanumeric
 from quayside.session import shuffle_partitions
 
 # A longer word also counts under its first letters, so that its inflections meet.
-STEM_LETTERS = 5
-# A term is telling if its chi-square against the label reaches this, and it is this many times as frequent among
+STEM_LETTERS = (3, 5, 7)
+# A term is telling if its G statistic against the label reaches this, and it is this many times as frequent among
 # the toxic examples as among the others.
-MIN_CHI_SQUARE = 25.0
+MIN_G = 25.0
 MIN_LIFT = 4.0
 
 # All words that are not telling count as this one term, which no word can equal.
@@ -172,38 +172,50 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return signed.groupBy("least", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic")
 
 
-def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words and stems of the texts, and the text that each comes from."""
+def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words and stems of the texts, and for each occurrence its number among those and its text."""
     words = Words.of(alphanumeric(pc.utf8_lower(texts)))
-    is_long, owners = pc.utf8_length(words.values).to_numpy() > STEM_LETTERS, words.owners()
-    stems = pc.utf8_replace_slice(words.values.filter(is_long), STEM_LETTERS, np.iinfo(np.int32).max, "-")
-    return pa.concat_arrays([words.values, stems]), np.concatenate((owners, owners[is_long]))
+    coded = pc.dictionary_encode(words.values)
+    forms, letters = [coded.dictionary], pc.utf8_length(coded.dictionary)
+    for length in STEM_LETTERS:
+        stems = pc.utf8_replace_slice(coded.dictionary, length, np.iinfo(np.int32).max, "-")
+        forms.append(pc.if_else(pc.greater(letters, length), stems, None))
+    terms = pc.dictionary_encode(pa.concat_arrays(forms))
+    codes = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1).take(coded.indices.to_numpy(), axis=1)
+    return terms.dictionary, codes[codes >= 0], np.broadcast_to(words.owners(), codes.shape)[codes >= 0]
 
 
 def _telling_terms(examples: DataFrame, toxic_count: int, count: int, max_terms: int) -> pa.Array:
     """The vocabulary: the term for all other words, and then the telling terms, best first."""
 
     def tally(batch: pa.RecordBatch) -> dict:
-        terms, rows = _terms_of(batch["text"])
-        coded = pc.dictionary_encode(terms)
-        rows, codes = np.divmod(distinct(rows << 32 | coded.indices.to_numpy()), 1 << 32)
+        terms, codes, rows = _terms_of(batch["text"])
+        rows, codes = np.divmod(distinct(rows << 32 | codes), 1 << 32)
         toxic = np.bincount(codes, batch["toxic"].to_numpy()[rows]).astype(np.int64)
-        return {"term": coded.dictionary, "toxic": toxic, "clean": np.bincount(codes) - toxic}
+        return {"term": terms, "toxic": toxic, "clean": np.bincount(codes) - toxic}
 
     tallies = map_texts(examples, tally, "term string, toxic bigint, clean bigint", _COUNTED_BYTES)
     totals = tallies.groupBy("term").agg(*(F.sum(name).cast("double").alias(name) for name in ("toxic", "clean")))
     toxic, clean, clean_count = F.col("toxic"), F.col("clean"), count - toxic_count
-    margins = (toxic + clean) * (count - toxic - clean) * toxic_count * clean_count
-    chi_square = F.try_divide(count * (toxic * clean_count - clean * toxic_count) ** 2, margins)
-    telling = totals.where((chi_square >= MIN_CHI_SQUARE) & (toxic * clean_count >= MIN_LIFT * clean * toxic_count))
-    best = store(telling).orderBy(chi_square.desc(), "term").take(max_terms)
+    lifted = totals.where(toxic * clean_count >= MIN_LIFT * clean * toxic_count)
+    rated = lifted.select("term", _g_statistic(toxic, clean, toxic_count - toxic, clean_count - clean).alias("g"))
+    best = store(rated.where(F.col("g") >= MIN_G)).orderBy(F.desc("g"), "term").take(max_terms)
     return pa.array([_OTHER_WORDS, *(row.term for row in best)])
 
 
+def _g_statistic(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """The log-likelihood ratio of a table with the rows ``a, b`` and ``c, d``. Chi-square would overrate rare terms."""
+
+    def weight(*counts: Column) -> Column:
+        return sum(count * F.log(F.greatest(count, F.lit(1.0))) for count in counts)
+
+    return 2 * (weight(a, b, c, d, a + b + c + d) - weight(a + b, c + d, a + c, b + d))
+
+
 def _term_counts(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
     def count(batch: pa.RecordBatch) -> dict:
-        terms, rows = _terms_of(batch["text"])
-        cells = rows << 32 | pc.index_in(terms, vocabulary).fill_null(0).to_numpy()
+        terms, codes, rows = _terms_of(batch["text"])
+        cells = rows << 32 | pc.index_in(terms, vocabulary).fill_null(0).to_numpy()[codes]
         cells, counts = np.unique(cells, return_counts=True)
         rows, terms = np.divmod(cells, 1 << 32)
         sizes = np.bincount(rows, minlength=len(batch))

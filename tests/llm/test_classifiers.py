@@ -111,7 +111,7 @@ def test_toxicity_names_its_evidence_and_takes_odd_rows(table):
     assert all(0 <= row.score <= 1 for row in scored)
     assert {row.doc_id for row in scored if row.score >= 0.5} == {*range(0, 120, 4), 200}
     unseen = next(row for row in scored if row.doc_id == 116)
-    assert set(unseen.terms) == {"blorgface", "blorg-", "snarfwit", "snarf-"}
+    assert set(unseen.terms) == {"blorgface", "blorgfa-", "blorg-", "blo-", "snarfwit", "snarfwi-", "snarf-", "sna-"}
     assert unseen.neighbours[0].doc_id in range(0, 100, 4)
 
 
