@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import bounds_of, distinct, lists_of, owners_of
@@ -17,15 +17,12 @@ from quayside.llm.label_model import logistic
 from quayside.llm.minhash import shingle_hashes
 from quayside.llm.steps import store, store_counted, store_observed, stores_result
 from quayside.llm.tasks import broadcast_model, map_texts
+from quayside.llm.term_selection import Classes, telling_terms
 from quayside.llm.texts import Words, alphanumeric
 from quayside.session import shuffle_partitions
 
 # A longer word also counts under its first letters, so that its inflections meet.
 STEM_LETTERS = (3, 5, 7)
-# A term is telling if its G statistic against the label reaches this, and it is this many times as frequent among
-# the toxic examples as among the others.
-MIN_G = 25.0
-MIN_LIFT = 4.0
 
 # All words that are not telling count as this one term, which no word can equal.
 _OTHER_WORDS = " "
@@ -44,6 +41,7 @@ def score_toxicity(
     max_examples: int = 200_000,
     max_terms: int = 4096,
     max_postings: int = 2_000_000,
+    false_term_share: float = 0.05,
 ) -> DataFrame:
     """Score every document by the votes of the labelled ones whose TF-IDF vectors have the greatest cosine to it.
 
@@ -51,11 +49,12 @@ def score_toxicity(
     of the label 1, and as evidence the document's telling ``terms`` and its ``neighbours``. A score depends on
     nothing but the text.
 
-    Over all words, the cosine would measure topic and language. So the vectors have the ``max_terms`` words and stems
-    that best tell toxic examples, and one term for all other words. Term frequencies are logarithmic, and document
-    frequencies are counted over all documents. Examples with equal counts are one neighbour that votes with their
-    share of toxic labels. The search is exact. Votes are weighted by inverse distance, and calibrated by a logistic
-    curve that is fitted to the vote that each example gets from the others.
+    Over all words, the cosine would measure topic and language. So the vectors have up to ``max_terms`` words and
+    stems that tell toxic examples, of which ``false_term_share`` may be expected to do so by chance, and one term for
+    all other words. Term frequencies are logarithmic, and document frequencies are counted over all documents.
+    Examples with equal counts are one neighbour that votes with their share of toxic labels. The search is exact.
+    Votes are weighted by inverse distance, and calibrated by a logistic curve that is fitted to the vote that each
+    example gets from the others.
 
     The model is fitted on a sample of at most ``max_examples`` labelled documents. Exact copies and most near
     copies among them count once, or else every rare word of a much copied toxic text would look telling. The index,
@@ -71,10 +70,13 @@ def score_toxicity(
     docs, count = documents_of(docs)
     docs = docs.withColumn("text", F.make_valid_utf8("text"))
     examples, classes = store_observed(
-        _examples(docs, labels, max_examples), toxic=F.count_if(F.col("toxic") == 1), total=F.count("*")
+        _examples(docs, labels, max_examples),
+        positives=F.count_if(F.col("toxic") == 1),
+        negatives=F.count_if(F.col("toxic") == 0),
     )
     examples = F.broadcast(examples)
-    vocabulary = _telling_terms(docs.join(examples, "doc_id"), classes["toxic"], classes["total"], max_terms)
+    telling = telling_terms(_tallies(docs.join(examples, "doc_id")), Classes(**classes), max_terms, false_term_share)
+    vocabulary = pa.array([_OTHER_WORDS, *telling])
     counted = store(_term_counts(docs, vocabulary))
 
     idf = np.ones(len(vocabulary))
@@ -185,31 +187,16 @@ def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return terms.dictionary, codes[codes >= 0], np.broadcast_to(words.owners(), codes.shape)[codes >= 0]
 
 
-def _telling_terms(examples: DataFrame, toxic_count: int, count: int, max_terms: int) -> pa.Array:
-    """The vocabulary: the term for all other words, and then the telling terms, best first."""
+def _tallies(examples: DataFrame) -> DataFrame:
+    """For each slice of the examples, how many toxic and other ones hold each term."""
 
     def tally(batch: pa.RecordBatch) -> dict:
         terms, codes, rows = _terms_of(batch["text"])
         rows, codes = np.divmod(distinct(rows << 32 | codes), 1 << 32)
         toxic = np.bincount(codes, batch["toxic"].to_numpy()[rows]).astype(np.int64)
-        return {"term": terms, "toxic": toxic, "clean": np.bincount(codes) - toxic}
+        return {"term": terms, "positive": toxic, "negative": np.bincount(codes) - toxic}
 
-    tallies = map_texts(examples, tally, "term string, toxic bigint, clean bigint", _COUNTED_BYTES)
-    totals = tallies.groupBy("term").agg(*(F.sum(name).cast("double").alias(name) for name in ("toxic", "clean")))
-    toxic, clean, clean_count = F.col("toxic"), F.col("clean"), count - toxic_count
-    lifted = totals.where(toxic * clean_count >= MIN_LIFT * clean * toxic_count)
-    rated = lifted.select("term", _g_statistic(toxic, clean, toxic_count - toxic, clean_count - clean).alias("g"))
-    best = store(rated.where(F.col("g") >= MIN_G)).orderBy(F.desc("g"), "term").take(max_terms)
-    return pa.array([_OTHER_WORDS, *(row.term for row in best)])
-
-
-def _g_statistic(a: Column, b: Column, c: Column, d: Column) -> Column:
-    """The log-likelihood ratio of a table with the rows ``a, b`` and ``c, d``. Chi-square would overrate rare terms."""
-
-    def weight(*counts: Column) -> Column:
-        return sum(count * F.log(F.greatest(count, F.lit(1.0))) for count in counts)
-
-    return 2 * (weight(a, b, c, d, a + b + c + d) - weight(a + b, c + d, a + c, b + d))
+    return map_texts(examples, tally, "term string, positive bigint, negative bigint", _COUNTED_BYTES)
 
 
 def _term_counts(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
@@ -244,4 +231,7 @@ def _calibration(examples: DataFrame, voters: Broadcast) -> tuple[float, float]:
     step = np.linalg.pinv((inputs.T * documents) @ inputs / 4)
     for _ in range(5000):
         curve -= step @ (inputs.T @ (documents * (logistic(inputs @ curve) - targets)))
+    if curve[0] <= 0:
+        # Leaving an example out tilts its own group against its label. Votes that show nothing else tell nothing.
+        return 0.0, float(np.log((documents @ targets) / (documents @ (1 - targets))))
     return float(curve[0]), float(curve[1])

@@ -1,5 +1,7 @@
 """The quality and toxicity classifiers: their parts against brute force, and the whole on held-out labels."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from quayside.llm.label_model import LabelModel
 from quayside.llm.labellers import ABSTAIN, JUNK, PROSE
 from quayside.llm.quality import fit_quality_classifier
 from quayside.llm.queries import read_table, toxicity_scores
+from quayside.llm.term_selection import MIN_LIFT, Classes
 from quayside.llm.toxicity import score_toxicity
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, edited, prose, texts_by_id
 from tests.support import data_folder
@@ -127,6 +130,34 @@ def test_near_copies_of_a_toxic_example_do_not_taint_its_harmless_words(table):
     assert harmless.score < 0.5
 
 
+def test_the_terms_expected_by_chance_are_the_mean_over_all_shuffles_of_the_labels():
+    classes, levels = Classes(4, 12), np.array([0.0, 2.0, 5.0, 9.0, 15.0, 99.0])
+    holds = np.random.default_rng(0).random((300, 16)) < np.linspace(0.05, 0.95, 300)[:, None]
+    holds = holds[holds.any(axis=1)]
+    passed = []
+    for chosen in combinations(range(16), 4):
+        positive = holds[:, chosen].sum(axis=1)
+        negative = holds.sum(axis=1) - positive
+        evidence = classes.evidence(positive, negative, lambda counts: np.log(np.maximum(counts, 1)))
+        passed.append((evidence[12 * positive >= MIN_LIFT * 4 * negative] >= levels[:, None]).sum(axis=1))
+    expected = classes.expected_by_chance(levels, *np.unique(holds.sum(axis=1), return_counts=True))
+    assert expected == pytest.approx(np.mean(passed, axis=0))
+
+
+def test_four_toxic_examples_are_enough_to_learn_from(table):
+    # Made-up insults.
+    rows = [(doc_id, prose(doc_id, 40) + " Blorgface, snarfwit!" * (doc_id % 8 == 0)) for doc_id in range(64)]
+    labels = [(doc_id, int(doc_id % 8 == 0)) for doc_id in range(32)]
+    flagged = score_toxicity(table(rows), table(labels, LABELS)).where("score >= 0.5")
+    assert sorted(row.doc_id for row in flagged.collect()) == list(range(0, 64, 8))
+
+
+def test_labels_that_no_word_explains_flag_nothing(table):
+    rows = [*((doc_id, prose(doc_id, 60)) for doc_id in range(200)), (201, "")]
+    scored = score_toxicity(table(rows), table([(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows], LABELS))
+    assert [(row.terms, round(row.score, 1)) for row in scored.collect()] == [([], 0.2)] * len(rows)
+
+
 def test_toxicity_without_examples_or_documents(table):
     assert score_toxicity(table([(1, "some words")]), table([], LABELS)).collect() == [(1, 0.0, [], [])]
     assert score_toxicity(table([]), table([(1, 1)], LABELS)).collect() == []
