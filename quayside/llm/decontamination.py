@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 import ahocorasick
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import bounds_of, merge_spans, true_spans
+from quayside.llm.arrays import bounds_of, changes, merge_spans, owners_of, ranges, true_spans
 from quayside.llm.corpus import documents_of
 from quayside.llm.tasks import broadcast_model, map_texts
 from quayside.llm.texts import Bytes, Words, alphanumeric
@@ -43,7 +43,8 @@ def find_contamination(
 
     The items are measured and broadcast, and one automaton scans each text once, without a shuffle. Items of more
     than ``max_automaton_bytes`` in all are dealt to several automata, each with its own scan and the same result.
-    A single longer text is a ``ValueError``.
+    Long items are cut into overlapping pieces first, so the bound only has to leave room for a window: one of more
+    than half of it may be refused with a ``ValueError``.
 
     A null text has no words, and an item without words is never found. Items that share an id count as one, and a
     null item id is empty text. Documents of any length are scanned whole. Rows that share a ``doc_id`` are one
@@ -57,7 +58,8 @@ def find_contamination(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
         F.explode(F.array_compact(F.array(*(F.col(name).cast("string") for name in item_columns)))).alias("text"),
     )
-    found, *further = (_scan(docs, part, window) for part in _parts(items.distinct(), max_automaton_bytes))
+    pieces = map_texts(items, partial(_pieces, window, max_automaton_bytes // 4 + 1), "item_id string, text binary")
+    found, *further = (_scan(docs, part, window) for part in _parts(pieces.distinct(), max_automaton_bytes))
     if further:
         found = _combined(reduce(DataFrame.unionByName, further, found))
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end_word - span.first_word)
@@ -141,6 +143,18 @@ def _located(normalised: pa.Array, first_words: np.ndarray, end_words: np.ndarra
     return list(zip(first_words, end_words, starts, ends, strict=True))
 
 
+def _pieces(window: int, piece_bytes: int, items: pa.RecordBatch) -> dict:
+    """The normalised items in pieces that have the same windows: those that start within ``piece_bytes`` make one."""
+    words = Words.of(alphanumeric(items["text"]))
+    counts = np.maximum(words.window_counts(window), words.lengths > 0)
+    starts, rows = ranges(words.bounds[:-1], counts), owners_of(counts)
+    bytes_before = bounds_of(Bytes.of(words.values).lengths + 1)
+    offsets = bytes_before[starts] - bytes_before[words.bounds[rows]]
+    heads = np.flatnonzero(changes(rows) | changes(offsets // piece_bytes))
+    lengths = np.diff(heads, append=len(starts)) + np.minimum(words.lengths[rows[heads]], window) - 1
+    return {"item_id": items["item_id"].take(rows[heads]), "text": words.stretches(starts[heads], lengths)}
+
+
 def _parts(items: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
     """The items in parts that are each measured to fit before they are fetched."""
     count, size = items.agg(F.count("*"), F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()
@@ -148,7 +162,7 @@ def _parts(items: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
         yield items.toArrow()
         return
     if count == 1:
-        raise ValueError(f"A benchmark text of {size} bytes needs a greater max_automaton_bytes.")
+        raise ValueError(f"A benchmark passage of {size} bytes needs a greater max_automaton_bytes.")
     parts = math.ceil(1.2 * size / max_bytes)
     rank = F.xxhash64("item_id", "text")
     least, greatest = items.agg(F.min(rank), F.max(rank)).first()

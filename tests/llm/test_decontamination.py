@@ -60,6 +60,21 @@ def test_spans_point_into_the_original_text_and_answers_are_searched_too(table):
     assert [text[span.start : span.end] for span in found.spans] == ["WHAT is... two\tplus two", "it's Four"]
 
 
+def test_an_item_larger_than_an_automaton_keeps_every_window_and_gains_none(table):
+    words = prose(70, 400).split()
+    rows = [(at, " ".join(words[at : at + 10])) for at in range(391)]
+    rows += [(1000 + at, " ".join(words[at : at + 9])) for at in range(400)]
+    item = " ".join(words)
+    found = find_contamination(table([*rows, (2000, item)]), table([(1, item)], ITEMS), max_automaton_bytes=1500)
+    hits = {row.doc_id: (row.n_hit, row.items, len(row.spans)) for row in found.where("contaminated").collect()}
+    assert hits == {**dict.fromkeys(range(391), (10, ["1"], 1)), 2000: (400, ["1"], 1)}
+
+
+def test_a_benchmark_without_words_leaves_documents_clean(table):
+    found = find_contamination(table([(1, "two words")]), table([(1, ""), (2, "?!"), (3, None)], ITEMS))
+    assert found.collect() == [(1, 2, 0, [], [], False)]
+
+
 def test_empty_tables_give_clean_documents_or_no_rows(table):
     assert find_contamination(table([(1, "two words")]), table([], ITEMS)).collect() == [(1, 2, 0, [], [], False)]
     assert find_contamination(table([]), table(BENCHMARK, ITEMS)).collect() == []
