@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import codes_of, lists_of, owners_of, ranges
@@ -17,6 +17,12 @@ from quayside.llm.tasks import broadcast_model
 
 _DESCRIBED_AT_ONCE = 512
 _LIST = ["scope", "dimensions", "pivot"]
+_CLIQUE = ["scope", "dimensions", "clique"]
+_NO_CLIQUE = -1
+# This many sampled vectors that link with one of them mark a crowded place.
+_CROWD = 3
+# Far more than the rounding error of a cosine in double precision.
+_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -50,6 +56,10 @@ def embedding_duplicate_groups(
     index may miss a few. Identical vectors are indexed once and always linked. Tasks count links and contract them
     to stars, so the pairs of a large group are never emitted.
 
+    Where the sample shows a crowd, the vectors within half the threshold's angle of its centre form a *clique*. The
+    triangle inequality proves all links among them, so they are counted, and compared only with other vectors. The
+    work for a great group of near copies thus grows with its size and not with the square.
+
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. Rows that share an id are one vector, their greatest; rows without an id and other
     columns are ignored. No rows give no rows.
@@ -60,7 +70,7 @@ def embedding_duplicate_groups(
     named = vectors.select(
         F.col("vec_id").cast("bigint"),
         (F.col(within) if within else F.lit(True)).alias("scope"),
-        F.col("embedding").cast("array<double>").alias("vector"),
+        F.col("embedding").cast(_exact_type(vectors)).alias("vector"),
     )
     rows, _ = unique_rows(named, "vec_id", ["vector", "scope"])
     usable = rows.where(F.col("scope").isNotNull() & _has_direction(F.col("vector")))
@@ -68,7 +78,8 @@ def embedding_duplicate_groups(
         usable.groupBy("scope", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
 
-    found = store(_linked(_described(originals, count, threshold, index), threshold, index))
+    described = _described(originals, count, threshold, index).withColumn("dimensions", F.size("vector"))
+    found = store(_linked(described, threshold, index).unionByName(_linked_in_cliques(described)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "root"))
     placed = originals.join(degrees, "node", "left").join(components, "node", "left")
@@ -82,47 +93,77 @@ def embedding_duplicate_groups(
     )
 
 
+def _exact_type(vectors: DataFrame) -> str:
+    """Single-precision vectors are moved as they are, at half the size, and widened only to be compared."""
+    return "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+
+
 def _has_direction(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
 def _described(originals: DataFrame, count: int, threshold: float, index: PivotIndex) -> DataFrame:
-    """Add the ordered nearest ``pivots`` of each vector."""
+    """Add the ordered nearest ``pivots`` of each vector, and its ``clique``."""
     largest = originals.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     wanted = min(index.max_pivots, 4 * math.isqrt(largest))
     sample = bounded_sample(originals, "node", count, wanted).select("vector").toArrow()
     directions = _unit_rows(sample["vector"].combine_chunks())
     pivots = broadcast_model(originals.sparkSession, _spread_out(directions, threshold))
+    centres = broadcast_model(originals.sparkSession, _crowd_centres(directions, threshold))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _DESCRIBED_AT_ONCE):
                 some = batch.slice(first, _DESCRIBED_AT_ONCE)
-                nearest = _nearest_pivots(_unit_rows(some["vector"]), pivots.value, index.described)
-                yield some.append_column("pivots", lists_of(nearest.ravel(), np.full(len(some), nearest.shape[1])))
+                units = _unit_rows(some["vector"])
+                nearest = _nearest_pivots(units, pivots.value, index.described)
+                some = some.append_column("pivots", lists_of(nearest.ravel(), np.full(len(some), nearest.shape[1])))
+                yield some.append_column("clique", pa.array(_cliques_of(units, centres.value, threshold), pa.int32()))
 
-    schema = originals.withColumn("pivots", F.lit(None).cast("array<int>")).schema
-    return store(originals.mapInArrow(describe, schema))
+    added = {"pivots": F.lit(None).cast("array<int>"), "clique": F.lit(None).cast("int")}
+    return store(originals.mapInArrow(describe, originals.withColumns(added).schema))
 
 
 def _linked(described: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Rows of a ``node``, some of its ``links``, and a ``root`` that they connect it with."""
-    postings = described.withColumn("dimensions", F.size("vector"))
-    postings = postings.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed)))
-    lengths = postings.groupBy(_LIST).agg(F.ceil(F.count("*") / index.block).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    dealt = postings.join(splittable(lengths.where("blocks > 1")), _LIST, "left").select(
-        *postings.columns,
-        F.pmod(F.xxhash64("node"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
-    )
+    """Rows of a ``node``, some of its ``links`` beyond its clique, and a ``root`` that they connect it with."""
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _links_of_tile(tile, threshold, index)
 
-    tiles = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return tiles.groupBy(*_LIST, "low", "high").applyInArrow(link_tile, "node bigint, links bigint, root bigint")
+    tiles = _tiles(described, index).groupBy(*_LIST, "low", "high")
+    return tiles.applyInArrow(link_tile, "node bigint, links bigint, root bigint")
+
+
+def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
+    """Each posting, once for every pair of a ``low`` and a ``high`` block of its list that it is compared in.
+
+    A clique has a run of blocks to itself, and those are not paired with each other.
+    """
+    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed)))
+    whole_list, blocks = Window.partitionBy(_LIST), F.col("blocks")
+    skipped = F.when(F.col("clique") == _NO_CLIQUE, 0).otherwise(blocks)
+    runs = postings.groupBy(*_LIST, "clique").agg(F.ceil(F.count("*") / index.block).alias("blocks"))
+    runs = runs.withColumns(
+        {
+            "first": F.sum(blocks).over(whole_list.orderBy("clique")) - blocks,
+            "partners": F.sum(blocks).over(whole_list) - skipped,
+        }
+    )
+    dealt = postings.join(splittable(runs.where("partners > 0")), [*_LIST, "clique"])
+    dealt = dealt.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+    block = F.col("first") + F.pmod(F.xxhash64("node"), blocks)
+    partner = F.col("turn") + F.when(F.col("turn") >= F.col("first"), skipped).otherwise(0)
+    places = [block.alias("block"), F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")]
+    return dealt.select(*_LIST, "node", "copies", "vector", "pivots", *places)
+
+
+def _linked_in_cliques(described: DataFrame) -> DataFrame:
+    """Each member of a clique as a ``node``, with its ``links`` to all the others and the least as its ``root``."""
+    members = described.where(F.col("clique") != _NO_CLIQUE).select(*_CLIQUE, "node", "copies")
+    cliques = members.groupBy(_CLIQUE).agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    links = F.col("size") - F.col("copies")
+    return members.join(splittable(cliques), _CLIQUE).select("node", links.alias("links"), "root")
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
@@ -148,6 +189,26 @@ def _spread_out(sample: np.ndarray, threshold: float) -> np.ndarray:
     return pivots[:count]
 
 
+def _crowd_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The mean directions of the crowds in the sample."""
+    sums, is_free = [], np.ones(len(sample), bool)
+    for at, candidate in enumerate(sample):
+        if is_free[at] and (crowd := is_free & (sample @ candidate >= threshold)).sum() >= _CROWD:
+            sums.append(sample[crowd].sum(axis=0))
+            is_free &= ~crowd
+    centres = np.reshape(sums, (-1, sample.shape[1]))
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
+
+
+def _cliques_of(directions: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
+    """The nearest centre of each vector, if it lies within half the threshold's angle."""
+    if not len(centres):
+        return np.full(len(directions), _NO_CLIQUE)
+    width = min(directions.shape[1], centres.shape[1])
+    cosines = directions[:, :width] @ centres[:, :width].T
+    return np.where(cosines.max(axis=1) >= math.sqrt((1 + threshold) / 2) + _MARGIN, cosines.argmax(axis=1), _NO_CLIQUE)
+
+
 def _nearest_pivots(directions: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
     width, count = min(directions.shape[1], pivots.shape[1]), min(count, len(pivots))
     distances = -directions[:, :width].astype(np.float32) @ pivots[:, :width].T

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from quayside.llm import embedding_dedup
 from quayside.llm.components import connected_components
 from quayside.llm.embedding_dedup import PivotIndex, embedding_duplicate_groups
 from quayside.llm.minhash import Banding, shingle_hashes, signatures
@@ -119,6 +120,38 @@ def test_large_groups_are_counted_once_across_lists_and_blocks(table):
     assert sorted(found.collect()) == [(key, links[key].sum(), least, key == least) for key, least in groups.items()]
 
 
+@pytest.mark.parametrize("precision", ["float", "double"])
+def test_cliques_their_fringes_and_their_neighbours_are_counted_exactly(table, precision):
+    draw = np.random.default_rng(2)
+    centre = draw.normal(size=64)
+    neighbour = centre + 0.33 * draw.normal(size=64)
+    crowds = [(centre, 0.05), (neighbour, 0.1), (centre, 0.19), (centre, 0.3), (0, 1)]
+    vectors = np.vstack([middle + noise * draw.normal(size=(120, 64)) for middle, noise in crowds])
+    vectors = np.vstack((vectors, vectors[::9])).astype(np.float32).astype(float)
+    labels = draw.integers(2, size=len(vectors))
+    rows = table(list(zip(range(len(labels)), vectors.tolist(), labels.tolist(), strict=True)), VECTORS)
+    rows = rows.withColumn("embedding", rows["embedding"].cast(f"array<{precision}>"))
+    found = embedding_duplicate_groups(rows, within="label", index=PivotIndex(block=32))
+    links = true_links(vectors, labels)
+    groups = smallest_linked(range(len(labels)), np.argwhere(links).tolist())
+    assert sorted(found.collect()) == [(key, links[key].sum(), least, key == least) for key, least in groups.items()]
+
+
+def test_a_great_group_of_near_copies_is_not_paired_with_itself(table, monkeypatch):
+    tiles, moved = embedding_dedup._tiles, []
+
+    def counted_tiles(described, index):
+        moved.append(tiles(described, index).where("node < 3000").count())
+        return tiles(described, index)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted_tiles)
+    vectors = np.vstack((clustered_vectors(1, 3000, noise=0.05), np.random.default_rng(1).normal(size=(100, 64))))
+    rows, index = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())], PivotIndex(block=100)
+    found = sorted(embedding_duplicate_groups(table(rows, VECTORS), index=index).collect())
+    assert [row.n_links for row in found] == [2999] * 3000 + [0] * 100
+    assert moved[0] <= 3000 * index.listed
+
+
 def test_odd_vectors_link_with_nothing(table):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(odd)]
