@@ -138,7 +138,8 @@ def _linked(described: DataFrame, threshold: float, index: PivotIndex) -> DataFr
 def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     """Each posting, once for every pair of a ``low`` and a ``high`` block of its list that it is compared in.
 
-    A clique has a run of blocks to itself, and those are not paired with each other.
+    A clique has a run of blocks to itself, and those are not paired with each other. The lists are laid out on ids
+    alone, and the vectors join at the end.
     """
     postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed)))
     whole_list, blocks = Window.partitionBy(_LIST), F.col("blocks")
@@ -155,7 +156,7 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     block = F.col("first") + F.pmod(F.xxhash64("node"), blocks)
     partner = F.col("turn") + F.when(F.col("turn") >= F.col("first"), skipped).otherwise(0)
     places = [block.alias("block"), F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")]
-    return dealt.select(*_LIST, "node", "copies", "vector", "pivots", *places)
+    return dealt.select(*_LIST, "node", *places).join(described.select("node", "copies", "vector", "pivots"), "node")
 
 
 def _linked_in_cliques(described: DataFrame) -> DataFrame:
