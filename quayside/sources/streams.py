@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import span_micros
-from quayside.session import batched_listing
+from quayside.session import keep_listing_batched
 from quayside.sources.datasets import DATASET_SCHEMAS
 from quayside.sources.files import AVRO_FORMAT
 from quayside.sources.plays import PLAY_AVRO_COLUMNS, PLAY_AVRO_SCHEMA, with_table_names
@@ -21,9 +21,13 @@ _UPLOAD_COLUMNS = "line string, schema_name string, file_id bigint"
 
 
 def file_stream(spark: SparkSession, path: str, file_format: str, schema: str, **options: str) -> DataFrame:
-    """The rows of every file that arrives below a path, however old its timestamp."""
-    with batched_listing(spark):
-        return spark.readStream.option("maxFileAge", _ANY_FILE_AGE).load(path, file_format, schema, **options)
+    """The rows of every file that arrives below a path, however old its timestamp.
+
+    On every trigger, the source lists its files under the settings that ``spark`` has at that moment, not those
+    that the stream was started with. So batched listing is switched on in the session, and stays on.
+    """
+    keep_listing_batched(spark)
+    return spark.readStream.option("maxFileAge", _ANY_FILE_AGE).load(path, file_format, schema, **options)
 
 
 def bare_messages(stream: DataFrame, value: str = "value", timestamp: str = "timestamp") -> DataFrame:

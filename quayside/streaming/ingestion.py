@@ -12,6 +12,7 @@ from quayside.operators.joins import lookup_join
 from quayside.operators.plays import EVENT_QUALIFIER, event_puts, with_event_day
 from quayside.operators.stamping import EVENT_SCHEMA, messages_as_events
 from quayside.scratch import materialize
+from quayside.session import batched_listing
 from quayside.sinks.cell_store import CellStore
 from quayside.sinks.days import DAY, clustered, in_partitions, partition_values
 from quayside.sinks.quarantine import Quarantine
@@ -98,7 +99,8 @@ def write_upload_receipts(folder: str, table: Table, rejects: Quarantine, receip
     No scan yields a row for an empty file, so empty uploads are taken from Spark's listing of ``folder``.
     Uploads that still wait for the stream get no receipt.
     """
-    landed = table.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    with batched_listing(table.spark):
+        landed = table.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     listing = literal_table(table.spark, zip(landed.inputFiles()), "path string")
     file_id = F.regexp_extract("path", r"/file_id=(-?\d+)/[^/]+\z", 1).try_cast("bigint").alias("file_id")
     empty = listing.select(file_id).subtract(landed.where("length > 0").select(file_id)).dropna()

@@ -12,7 +12,8 @@ from urllib.parse import urlsplit
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.sinks.tables import Table
 from quayside.sources.datasets import DATASET_SCHEMAS
@@ -77,6 +78,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def fewer_tasks_than(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Assert that the jobs in the block, streams included, launch fewer than ``limit`` tasks together."""
+
+    def next_task_id() -> int:
+        return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId()).collect()[0]
+
+    first = next_task_id()
+    yield
+    launched = next_task_id() - first - 1
+    assert launched < limit, f"{launched} tasks were launched"
+
+
 @contextmanager
 def stopped_at(table: Table, step: str, after: bool = False) -> Iterator[None]:
     """Make the job in the block die just before, or just after, it first calls a method of ``table``."""

@@ -30,7 +30,7 @@ from quayside.streaming.runner import StreamRun
 from quayside.streaming.running_table import RunningTable
 from quayside.streaming.service import ServiceSinks, enrich_requests, retry_dead_letters
 from quayside.streaming.sessions import track_sessions
-from tests.support import assert_rows, at, stopped_after_first_partition, stopped_at, unreadable
+from tests.support import assert_rows, at, fewer_tasks_than, stopped_after_first_partition, stopped_at, unreadable
 
 DAY_S = 86_400
 SNAPSHOTS = "taken timestamp, id string, name string"
@@ -163,6 +163,25 @@ def test_a_backlog_splits_no_upload_and_every_upload_gets_a_receipt(workspace, o
     assert_rows(workspace.table("receipts").read(), [(0, 2, 0), (1, 0, 1), (2, 0, 1), (3, 0, 0)])
 
 
+def test_uploads_are_loaded_and_receipted_without_a_task_for_each(spark, workspace, output, run, tmp_path):
+    landing, schemas, rejects = tmp_path / "landing", tmp_path / "schemas", workspace.quarantine()
+    schemas.mkdir()
+    (schemas / "v1").write_text('[{"name": "event_id", "type": "INT64"}]')
+    file_ids = range(100 + 25 * spark.sparkContext.defaultParallelism)
+    for file_id in file_ids:
+        folder = landing / "schema_name=v1" / f"file_id={file_id}"
+        folder.mkdir(parents=True)
+        (folder / "export.csv").write_text("7\n" * (file_id % 3))
+
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    with fewer_tasks_than(spark, len(file_ids)):
+        ingestion.ingest_csv_uploads(str(landing), str(schemas), output, rejects, run).awaitTermination()
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    with fewer_tasks_than(spark, len(file_ids)):
+        ingestion.write_upload_receipts(str(landing), output, rejects, workspace.table("receipts"))
+    assert_rows(workspace.table("receipts").read(), [(file_id, file_id % 3, 0) for file_id in file_ids])
+
+
 @pytest.mark.parametrize(("watched", "loaded", "rejected"), [("drop", 3, [["required"]]), ("drop/test.csv", 2, [])])
 def test_plain_csv_files_are_awaited_and_loaded_once(workspace, output, run, tmp_path, watched, loaded, rejected):
     schema_file, rejects = tmp_path / "schema.json", workspace.quarantine()
