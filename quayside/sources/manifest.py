@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.filesystem import Folder
 from quayside.operators.csv_records import merge_schemas
 from quayside.operators.sizing import observed
 from quayside.session import batched_listing
@@ -24,10 +25,15 @@ _SCHEMA_ENTRY = r"(?s)avro\.schema[\x80-\xff]*[\x00-\x7f](.*)"
 
 @dataclass(frozen=True)
 class Manifest:
-    """Avro files or folders. Folder names like ``file_id=7`` below ``base_path`` become columns."""
+    """Avro files or folders. Folder names like ``file_id=7`` below ``base_path`` become columns.
+
+    Spark discovers such columns in one thread, which is slow for very many folders. If there is only one and it holds
+    integers, name it as ``id_column``: the tasks then cut it out of each file's path instead.
+    """
 
     paths: Sequence[str]
     base_path: str | None = None
+    id_column: str | None = None
 
     @classmethod
     def of_uploads(cls, landing_dir: str, uploads: DataFrame) -> Manifest:
@@ -36,7 +42,7 @@ class Manifest:
         This fetches one id per file, less than Spark itself holds for each file that it plans to read.
         """
         file_ids = sorted(row.file_id for row in uploads.select("file_id").collect())
-        return cls([f"{landing_dir}/file_id={file_id}" for file_id in file_ids], landing_dir)
+        return cls([f"{landing_dir}/file_id={file_id}" for file_id in file_ids], landing_dir, "file_id")
 
     def read(self, spark: SparkSession, schema_if_empty: str) -> DataFrame:
         """Read the listed files, and no others, with every field that any of them has, matched by name.
@@ -47,14 +53,24 @@ class Manifest:
         if not self.paths:
             return literal_table(spark, [], schema_if_empty)
         options = {"basePath": self.base_path} if self.base_path else {}
+        if self.id_column:
+            options = {"recursiveFileLookup": "true"}
         with batched_listing(spark):
             schema = merge_schemas(self._schemas(spark)) or schema_if_empty
-            return spark.read.load(sorted(set(self.paths)), AVRO_FORMAT, schema, **options)
+            records = spark.read.load(sorted(set(self.paths)), AVRO_FORMAT, schema, **options)
+        return records.withColumn(self.id_column, self._id_in_path(spark)) if self.id_column else records
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A short text that stays the same for as long as the files and their sizes and times do."""
         return fingerprint_of(spark, self.paths)
 
+    def _id_in_path(self, spark: SparkSession) -> Column:
+        """The id in the first folder name below ``base_path`` that has one."""
+        mark = f"/{self.id_column}="
+        marks_above = Folder(spark, self.base_path).qualified_uri().count(mark) if self.base_path else 0
+        before_next_mark = F.substring_index("_metadata.file_path", mark, marks_above + 2)
+        return F.substring_index(F.substring_index(before_next_mark, mark, -1), "/", 1).cast("bigint")
+
     def _schemas(self, spark: SparkSession) -> list[StructType]:
         """The distinct schemas of the files. Spark's Avro reader would go by any one file's."""
         chunks = spark.read.text(sorted(set(self.paths)), lineSep="\0", recursiveFileLookup=True)

@@ -129,6 +129,16 @@ def test_files_of_different_schemas_keep_every_field(workspace, frame, avro, tab
     assert_rows(table.read().select("play_id", "date_time", "play_event"), [(*P1[:2], None), P2])
 
 
+def test_uploads_get_their_ids_without_partition_discovery(spark, frame, avro, tmp_path):
+    landing = "file_id=9/new uploads"
+    for file_id, record in [(-1, P1), (2**40, P2), (3, P3)]:
+        avro(f"{landing}/file_id={file_id}", record)
+    manifest = Manifest.of_uploads(str(tmp_path / landing), frame([(-1,), (2**40,)], "file_id bigint"))
+    records = manifest.read(spark, PLAY_AVRO_COLUMNS)
+    assert_rows(records, [(*P1, -1), (*P2, 2**40)])
+    assert "PartitionFilters: []" in physical_plan(records.where("file_id = -1"))
+
+
 def test_a_bad_address_field_or_type_fails_before_anything_is_written(spark, workspace, frame, avro, table, tmp_path):
     frame([(7,)], "play_id int").write.format(AVRO_FORMAT).save(str(tmp_path / "numbers"))
     files, rejects = [avro("a", P1, P3)], workspace.quarantine()
