@@ -1,6 +1,7 @@
 """Streaming sources: messages, arriving files and clock ticks."""
 
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import span_micros
-from quayside.session import keep_listing_batched
+from quayside.session import keep_listing_batched, small_file_session
 from quayside.sources.datasets import DATASET_SCHEMAS
 from quayside.sources.files import AVRO_FORMAT
 from quayside.sources.plays import PLAY_AVRO_COLUMNS, PLAY_AVRO_SCHEMA, with_table_names
@@ -76,8 +77,7 @@ def plain_file_stream(spark: SparkSession, path: str, max_batch_bytes: int | Non
     """Each ``line`` and its ``file_path``, of one file or of all that arrive in a folder. Neither need exist yet."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     pattern = path if set(name) & set("*?[]{}") else f"{parent}{slash}[{name[0]}]{name[1:]}"
-    lines = file_stream(spark, pattern, "text", "line string", **_batch_limit(max_batch_bytes))
-    return lines.select("line", F.col("_metadata.file_path").alias("file_path"))
+    return _small_file_lines(spark, pattern, **_batch_limit(max_batch_bytes)).select("line", "file_path")
 
 
 def play_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,6 +123,21 @@ class TickClock:
         return ticks if self.count is None else ticks.where(F.col("tick") < self.count)
 
 
+def _small_file_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """A stream of each ``line``, with its ``file_path`` and ``file_name``, of what may be very many small files.
+
+    A source lists and scans under the settings of the session that made it. This one is made in a session of its own
+    and handed over as a view, so the stream belongs to ``spark`` and leaves its settings as they are.
+    """
+    lines = file_stream(small_file_session(spark), path, "text", "line string", **options)
+    view = f"quayside_lines_{uuid.uuid4().hex}"
+    lines.select("line", "_metadata.file_path", "_metadata.file_name").createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _with_file_name(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.col("_metadata.file_name").alias("file_name"))
 

@@ -18,12 +18,13 @@ from quayside.operators.enrichment import KeyValueMap
 from quayside.operators.intervals import interval_slot, slots_over
 from quayside.operators.station_feed import station_fields
 from quayside.operators.transport import RecordedTransport
+from quayside.session import sql_setting
 from quayside.sinks.cell_store import CellStore
 from quayside.sources.datasets import DATASET_SCHEMAS
 from quayside.sources.files import AVRO_FORMAT
 from quayside.sources.lookup_query import LookupQuery
 from quayside.sources.plays import PLAY_AVRO_COLUMNS
-from quayside.sources.streams import TickClock
+from quayside.sources.streams import TickClock, plain_file_stream
 from quayside.streaming import ingestion, lookups, totals
 from quayside.streaming.reloads import enrich_from_live_table, publish_map_per_tick, run_on_ticks
 from quayside.streaming.runner import StreamRun
@@ -199,6 +200,31 @@ def test_plain_csv_files_are_awaited_and_loaded_once(workspace, output, run, tmp
     assert [row.reasons for row in rejects.table.read().collect()] == rejected
 
 
+def test_small_plain_files_share_their_tasks(spark, workspace, output, run, tmp_path):
+    drop, schema_file = tmp_path / "drop", tmp_path / "schema.json"
+    drop.mkdir()
+    schema_file.write_text('[{"name": "n", "type": "INT64"}]')
+    numbers = range(500 + 400 * spark.sparkContext.defaultParallelism)
+    for number in numbers:
+        (drop / f"{number}.csv").write_text(str(number))
+    with fewer_tasks_than(spark, len(numbers) // 32):
+        ingestion.ingest_plain_csv(str(drop), str(schema_file), output, workspace.quarantine(), run).awaitTermination()
+    assert_rows(output.read().select("n"), list(zip(numbers)))
+
+
+def test_a_stream_of_plain_files_follows_the_settings_of_its_session_and_changes_none(spark, run, tmp_path):
+    for number in range(40):
+        (tmp_path / f"{number}.csv").write_text("7")
+    tasks = []
+    with sql_setting(spark, "spark.sql.files.openCostInBytes", "128m"):
+        settings = spark.conf.getAll
+        lines = plain_file_stream(spark, str(tmp_path))
+        assert lines.sparkSession is spark
+        assert spark.conf.getAll == settings
+        run.start(lines, lambda batch, load_id: tasks.append(batch.rdd.getNumPartitions())).awaitTermination()
+    assert tasks == [40]
+
+
 def test_a_csv_stream_that_starts_on_an_empty_folder_waits_for_files(workspace, output, tmp_path):
     landing, upload = tmp_path / "landing", tmp_path / "schema_name=v1" / "file_id=1"
     for folder in (landing, upload, tmp_path / "schemas"):
