@@ -6,9 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.evaluation import evaluated_once
 from quayside.functions.times import span_micros
 from quayside.session import keep_listing_batched, small_file_session
 from quayside.sources.datasets import DATASET_SCHEMAS
@@ -19,6 +20,8 @@ from quayside.sources.plays import PLAY_AVRO_COLUMNS, PLAY_AVRO_SCHEMA, with_tab
 # reaches from any date that a clock can show to long before 1970.
 _ANY_FILE_AGE = "10000000d"
 _UPLOAD_COLUMNS = "line string, schema_name string, file_id bigint"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
 
 
 def file_stream(spark: SparkSession, path: str, file_format: str, schema: str, **options: str) -> DataFrame:
@@ -60,8 +63,22 @@ def csv_upload_stream(spark: SparkSession, folder: str, max_batch_bytes: int | N
 
     An upload of several parts must be moved into place whole, since it is accepted or rejected as one. With
     ``max_batch_bytes`` a backlog comes in several micro-batches, which must each go through :func:`whole_uploads`.
+
+    The tasks take names and ids from the paths. Spark's partition discovery would go through all folders in one
+    thread on every trigger. A file in neither kind of folder is not an upload; one in only one kind is an error.
     """
-    return _with_file_name(file_stream(spark, folder, "text", _UPLOAD_COLUMNS, **_batch_limit(max_batch_bytes)))
+    lines = _small_file_lines(spark, folder, recursiveFileLookup="true", **_batch_limit(max_batch_bytes))
+    for column in ("schema_name", "file_id"):
+        innermost = F.regexp_extract("file_path", rf"(?is)\A.*/{column}=([^/]+)/", 1)
+        lines = lines.withColumn(column, evaluated_once(innermost))
+    name, number = F.col("schema_name"), F.col("file_id")
+    misplaced = F.raise_error(F.concat(F.lit("An upload needs a schema name and a numeric id: "), "file_path"))
+    return lines.where((name != "") | (number != "")).select(
+        "line",
+        F.when(name == "", misplaced).when(name != _NULL_FOLDER, _unescaped(name)).alias("schema_name"),
+        F.when(number != _NULL_FOLDER, F.coalesce(number.try_cast("bigint"), misplaced)).alias("file_id"),
+        "file_name",
+    )
 
 
 def whole_uploads(batch: DataFrame, folder: str) -> DataFrame:
@@ -138,6 +155,17 @@ def _small_file_lines(spark: SparkSession, path: str, **options: str) -> DataFra
         spark.catalog.dropGlobalTempView(view)
 
 
+def _unescaped(value: Column) -> Column:
+    """A partition value from a file's URI, where it is escaped once for the folder's name and once for the URI."""
+
+    def restored(piece: Column) -> Column:
+        letter = F.char(F.conv(piece.substr(2, 2), 16, 10).cast("int"))
+        return F.when(piece.rlike(rf"\A{_ESCAPE}"), F.overlay(piece, letter, 1, 3)).otherwise(piece)
+
+    pieces = F.split(F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), f"(?={_ESCAPE})")
+    return F.when(value.contains("%"), F.array_join(F.transform(pieces, restored), "")).otherwise(value)
+
+
 def _with_file_name(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.col("_metadata.file_name").alias("file_name"))
 

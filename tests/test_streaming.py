@@ -24,7 +24,7 @@ from quayside.sources.datasets import DATASET_SCHEMAS
 from quayside.sources.files import AVRO_FORMAT
 from quayside.sources.lookup_query import LookupQuery
 from quayside.sources.plays import PLAY_AVRO_COLUMNS
-from quayside.sources.streams import TickClock, plain_file_stream
+from quayside.sources.streams import TickClock, csv_upload_stream, plain_file_stream
 from quayside.streaming import ingestion, lookups, totals
 from quayside.streaming.reloads import enrich_from_live_table, publish_map_per_tick, run_on_ticks
 from quayside.streaming.runner import StreamRun
@@ -183,6 +183,43 @@ def test_uploads_are_loaded_and_receipted_without_a_task_for_each(spark, workspa
     assert_rows(workspace.table("receipts").read(), [(file_id, file_id % 3, 0) for file_id in file_ids])
 
 
+def test_small_uploads_share_their_tasks(spark, run, tmp_path):
+    file_ids = range(100 * spark.sparkContext.defaultParallelism)
+    for file_id in file_ids:
+        folder = tmp_path / "schema_name=v1" / f"file_id={file_id}"
+        folder.mkdir(parents=True)
+        (folder / "export.csv").write_text("7")
+    batches = []
+
+    def note(batch, load_id):
+        batches.append((batch.rdd.getNumPartitions(), sorted(row.file_id for row in batch.collect())))
+
+    run.start(csv_upload_stream(spark, str(tmp_path)), note).awaitTermination()
+    assert batches == [(spark.sparkContext.defaultParallelism, list(file_ids))]
+
+
+def test_uploads_are_named_as_partition_discovery_names_them(spark, output, run, tmp_path):
+    landing = tmp_path / "landing"
+    names = ["v1.json", "a b+c}", "%2Fa%3Db%0A", "%2541", "100%", "%zz%e9", "__HIVE_DEFAULT_PARTITION__"]
+    for file_id, name in enumerate(names, start=-1):
+        folder = landing / f"schema_name={name}" / f"file_id={file_id}" / "parts"
+        folder.mkdir(parents=True)
+        (folder / "file_id=7.csv").write_text(name)
+    (landing / "notes.txt").write_text("not an upload")
+    expected = spark.read.schema("line string, schema_name string, file_id bigint").text(str(landing))
+    run.start(csv_upload_stream(spark, str(landing)), output.append_once).awaitTermination()
+    assert expected.count() == len(names)
+    assert_rows(output.read().select(expected.columns), expected)
+
+
+@pytest.mark.parametrize("folder", ["schema_name=v1/file_id=seven", "schema_name=v1", "file_id=7"])
+def test_a_misplaced_upload_fails_the_stream(spark, output, run, tmp_path, folder):
+    (tmp_path / folder).mkdir(parents=True)
+    (tmp_path / folder / "export.csv").write_text("7")
+    with sql_setting(spark, "spark.sql.ansi.enabled", "false"), pytest.raises(StreamingQueryException, match=folder):
+        run.start(csv_upload_stream(spark, str(tmp_path)), output.append_once).awaitTermination()
+
+
 @pytest.mark.parametrize(("watched", "loaded", "rejected"), [("drop", 3, [["required"]]), ("drop/test.csv", 2, [])])
 def test_plain_csv_files_are_awaited_and_loaded_once(workspace, output, run, tmp_path, watched, loaded, rejected):
     schema_file, rejects = tmp_path / "schema.json", workspace.quarantine()
