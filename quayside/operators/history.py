lookup_snapshot_changes: shuffle and sort the history once

Symptom: Ten times the snapshot rows caused 15 times the shuffled rows and 13 times the shuffled bytes (7.4 to 99.7 MB).
Evidence: On 2.2 million rows every entry was shuffled three times: for its map, for its key's window, and for a skew probe that ran because the 118 snapshot times were estimated to be too large to broadcast.
Fix: Store the snapshot times so that their size is known, and build maps, runs and changes from one shuffle and one sort by key; heavily repeated keys are still reduced before that shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 371 -> 266 s, shuffle 1.05 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 305 -> 235 MB; at 6 GB of input CPU 1294 -> 636 s, shuffle 6.62 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 372 -> 293 s, shuffle 0.88 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.24 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -1,15 +1,16 @@
 """Full reloads condensed into validity intervals and a change feed.
 
-The windows here run over map entries, of which a key has at most one per reload. However often the source
-repeats a key, it is reduced before the shuffle.
+The windows here run over map entries, of which a key has at most one per reload. One shuffle by key serves both
+the maps and the windows. A key that the source repeats often enough to burden a task is reduced before it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import has_hot_key, lookup_join
 from quayside.operators.snapshots import snapshot_maps
 from quayside.operators.timeline import with_previous
+from quayside.scratch import materialize
 
 
 def validity_intervals(snapshots: DataFrame) -> DataFrame:
@@ -18,16 +19,31 @@ def validity_intervals(snapshots: DataFrame) -> DataFrame:
     ``valid_to`` is the time of the first snapshot after the run, or null while the run lasts. A key that
     vanishes and returns starts a new run, even with its old value.
     """
-    entries = lookup_join(snapshot_maps(snapshots), _successors(snapshots), ["snapshot_ts"])
+    entries = lookup_join(_entries_by_key(snapshots), _successors(snapshots), ["snapshot_ts"])
     in_time = Window.partitionBy("lookup_key").orderBy("snapshot_ts")
-    follows_directly = F.lag("next_ts").over(in_time).eqNullSafe(F.col("snapshot_ts"))
-    keeps_value = F.lag("lookup_value").over(in_time).eqNullSafe(F.col("lookup_value"))
+    taken, value, position = F.col("snapshot_ts"), F.col("lookup_value"), F.col("position")
+    continues = (F.lag("next_ts").over(in_time) == taken) & F.lag(value).over(in_time).eqNullSafe(value)
+    is_continued = (F.lead(taken).over(in_time) == F.col("next_ts")) & F.lead(value).over(in_time).eqNullSafe(value)
+    run_edges = entries.withColumns(
+        {
+            "starts_run": ~continues.eqNullSafe(True),
+            "ends_run": ~is_continued.eqNullSafe(True),
+            "position": F.row_number().over(in_time),
+        }
+    ).where(F.col("starts_run") | F.col("ends_run"))
+
+    def at_run_end(column: Column) -> Column:
+        return F.when(F.col("ends_run"), column).otherwise(F.lead(column).over(in_time))
+
     return (
-        entries.withColumn("starts_run", ~(follows_directly & keeps_value))
-        .withColumn("valid_from", F.max(F.when(F.col("starts_run"), F.col("snapshot_ts"))).over(in_time))
-        .groupBy("lookup_key", "valid_from", "lookup_value")
-        .agg(F.max_by("next_ts", "snapshot_ts").alias("valid_to"), F.count("*").alias("snapshot_count"))
-        .select("lookup_key", "valid_from", "valid_to", "lookup_value", "snapshot_count")
+        run_edges.withColumns(
+            {
+                "valid_to": at_run_end(F.col("next_ts")),
+                "snapshot_count": (at_run_end(position) - position + 1).cast("bigint"),
+            }
+        )
+        .where("starts_run")
+        .select("lookup_key", taken.alias("valid_from"), "valid_to", "lookup_value", "snapshot_count")
     )
 
 
@@ -57,7 +73,18 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _entries_by_key(snapshots: DataFrame) -> DataFrame:
+    """The entries of all maps, with those of each key in one partition and in order of time."""
+    keyed = snapshots.select("snapshot_ts", "lookup_key", "lookup_value").where(F.col("lookup_key").isNotNull())
+    is_hot = has_hot_key(keyed, ["lookup_key"])
+    reduced = keyed.where(~is_hot).unionByName(snapshot_maps(keyed.where(is_hot)))
+    return snapshot_maps(reduced.repartition("lookup_key"), order=["lookup_key", "snapshot_ts"])
+
+
 def _successors(snapshots: DataFrame) -> DataFrame:
-    """The ``next_ts`` of every snapshot but the last."""
+    """The ``next_ts`` of every snapshot but the last.
+
+    They are stored, or Spark would estimate their size from that of the snapshots and a join take them for large.
+    """
     times = snapshots.select(F.col("snapshot_ts").alias("next_ts")).distinct()
-    return with_previous(times, [], "next_ts", F.col("next_ts"), "snapshot_ts")
+    return materialize(with_previous(times, [], "next_ts", F.col("next_ts"), "snapshot_ts"))

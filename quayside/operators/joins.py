@@ -46,6 +46,12 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return LookupTable(table, keys).join(rows, how)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition, never null, that holds for those of ``rows`` whose key would fill more than half a task."""
+    key_hash = F.xxhash64(*keys)
+    return key_hash.isin([hashed for hashes in _hot_keys(rows, key_hash).values() for hashed in hashes])
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key's rows over several tasks and send a copy of its table row to each of them."""
     key_hash = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))

@@ -6,6 +6,8 @@ no telling which value is meant. A key that a map lacks is absent, whatever earl
 A snapshot must appear in its source all at once and never change afterwards.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,17 @@ def key_copies(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_maps(
-    snapshots: DataFrame, repeats: Quarantine | None = None, load_id: str | None = None
+    snapshots: DataFrame,
+    repeats: Quarantine | None = None,
+    load_id: str | None = None,
+    order: Sequence[str] = ENTRY_KEY,
 ) -> DataFrame:
-    """The entries of each snapshot's map, from one aggregation. Repeated keys are reported to ``repeats``, if given."""
+    """The entries of each snapshot's map, from one aggregation. Repeated keys are reported to ``repeats``, if given.
+
+    The aggregation sorts by time and key in the given ``order``, so a window in that order need not sort again.
+    """
     keyed = snapshots.where(F.col("lookup_key").isNotNull())
-    counted = keyed.groupBy(ENTRY_KEY).agg(F.count("*").alias("copies"), F.max("lookup_value").alias("lookup_value"))
+    counted = keyed.groupBy(*order).agg(F.count("*").alias("copies"), F.max("lookup_value").alias("lookup_value"))
     if repeats is not None:
         counted = materialize(counted)
         repeats.put(counted.where(F.col("copies") > 1).drop("lookup_value"), load_id)

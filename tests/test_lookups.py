@@ -1,19 +1,23 @@
 """Snapshots as maps: enrichment, history and quality, partly against plain dictionaries."""
 
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from quayside.operators import enrichment, history
 from quayside.plans import lookup_quality
 from quayside.plans.lookup_table import merge_snapshots
+from quayside.scratch import materialize
+from quayside.session import sql_setting
 from quayside.sinks.quarantine import RejectedRowsError
 from quayside.sources.datasets import DATASET_SCHEMAS
 from quayside.sources.lookup_query import LookupQuery
-from tests.support import assert_rows, at, bag
+from tests.support import assert_rows, at, bag, physical_plan
 
 SNAPSHOTS = "snapshot_ts timestamp, lookup_key string, lookup_value string"
 MISS = object()
@@ -102,6 +106,50 @@ def test_a_key_that_returns_starts_a_new_interval(snapshots):
     assert_rows(history.validity_intervals(reloads), expected)
 
 
+def steady_reloads(spark, keys):
+    """Four reloads, ten seconds apart, of keys that never change."""
+    taken = F.timestamp_seconds(F.floor(F.col("id") / keys) * 10).alias("snapshot_ts")
+    key = (F.col("id") % keys).cast("string")
+    return spark.range(4 * keys).select(taken, key.alias("lookup_key"), key.alias("lookup_value"))
+
+
+def test_a_large_history_is_shuffled_and_sorted_once(spark):
+    reloads = materialize(steady_reloads(spark, 10_000))
+    with sql_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "8k"):
+        plan = physical_plan(history.change_feed(reloads))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["lookup_key"]
+    assert plan.count("Sort [") == 1
+
+
+def test_a_hot_key_is_reduced_before_its_history_meets_in_one_task(spark, snapshots):
+    copies = spark.range(10_000).select(F.lit(at(10)), F.lit("hot"), F.col("id").cast("string"))
+    singles = snapshots((0, "hot", "x"), (20, "hot", "x"), (30, "hot", None))
+    changes = history.change_feed(materialize(steady_reloads(spark, 10_000).union(copies).union(singles)))
+    assert "partial_count" in physical_plan(changes).partition("REPARTITION_BY_COL")[2]
+    of_hot_key = [
+        (at(0), "hot", "insert", None, "x"),
+        (at(10), "hot", "delete", "x", None),
+        (at(20), "hot", "insert", None, "x"),
+        (at(30), "hot", "update", "x", None),
+    ]
+    assert_rows(changes, of_hot_key + [(at(0), str(key), "insert", None, str(key)) for key in range(10_000)])
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["10m", "-1"])
+def test_the_change_feed_takes_nulls_copies_and_no_rows_at_all(spark, snapshots, broadcast_up_to):
+    reloads = snapshots((0, "", None), (10, "", ""), (20, None, "x"), (30, "", ""), (40, "", ""), (40, "", ""))
+    expected = [
+        (at(0), "", "insert", None, None),
+        (at(10), "", "update", None, ""),
+        (at(20), "", "delete", "", None),
+        (at(30), "", "insert", None, ""),
+        (at(40), "", "delete", "", None),
+    ]
+    with sql_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_up_to):
+        assert_rows(history.change_feed(reloads), expected)
+        assert_rows(history.change_feed(snapshots()), [])
+
+
 @pytest.mark.parametrize("periods", [[10, 30, 60, 300], [7, 20]])
 def test_staleness_agrees_with_asking_twice_for_every_message(snapshots, messages, periods):
     lookup = RandomLookup(seed=2)
