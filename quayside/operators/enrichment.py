@@ -30,9 +30,9 @@ class KeyValueMap:
         )
         self._answers = LookupTable(answers, [*scope, "body"])
 
-    def enrich(self, messages: DataFrame) -> DataFrame:
-        """Look up every message."""
-        return self._answers.join(messages).withColumn("matched", F.col("matched").isNotNull())
+    def enrich(self, messages: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+        """Look up every message. A ``sample`` of them, if one is at hand, spares a pass to find the hot keys."""
+        return self._answers.join(messages, sample=sample).withColumn("matched", F.col("matched").isNotNull())
 
 
 def with_enriched_text(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.scratch import materialize
+from quayside.scratch import materialize_split
 from quayside.sinks.quarantine import Quarantine
 
 ENTRY_KEY = ["snapshot_ts", "lookup_key"]
@@ -34,10 +34,11 @@ def snapshot_maps(
     """
     keyed = snapshots.where(F.col("lookup_key").isNotNull())
     counted = keyed.groupBy(*order).agg(F.count("*").alias("copies"), F.max("lookup_value").alias("lookup_value"))
-    if repeats is not None:
-        counted = materialize(counted)
-        repeats.put(counted.where(F.col("copies") > 1).drop("lookup_value"), load_id)
-    return counted.where(F.col("copies") == 1).drop("copies")
+    if repeats is None:
+        return counted.where(F.col("copies") == 1).drop("copies")
+    repeated, entries = materialize_split(counted, F.col("copies") > 1)
+    repeats.put(repeated.drop("lookup_value"), load_id)
+    return entries.drop("copies")
 
 
 def newest_snapshot(snapshots: DataFrame) -> DataFrame:

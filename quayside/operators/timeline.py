@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import shifted, window_number, window_start
 from quayside.operators.joins import LookupTable, lookup_join
+from quayside.operators.sizing import row_bytes
 from quayside.scratch import materialize_observed
 
 _SEARCH_SLOT = timedelta(minutes=1)
@@ -25,22 +26,27 @@ class TimedRows:
     instants: Column
     first: Column
     last: Column
+    rows_bytes: int
+    instants_bytes: int
 
     @classmethod
     def store(cls, rows: DataFrame, instants: Column) -> TimedRows:
-        """Store rows, each with an array of ``instants``, and note the span of those in the same pass."""
-        stored, span = materialize_observed(
+        """Store rows, each with an array of ``instants``, and note their span and size in the same pass."""
+        stored, noted = materialize_observed(
             rows,
             first=F.unix_micros(F.min(F.array_min(instants))),
             last=F.unix_micros(F.max(F.array_max(instants))),
+            rows_bytes=F.sum(row_bytes(rows)),
+            instants_bytes=F.sum(F.array_size(instants) * row_bytes(rows.select(F.explode(instants)))),
         )
-        first, last = (F.timestamp_micros(F.lit(span[end]).cast("bigint")) for end in ("first", "last"))
-        return cls(stored, instants, first, last)
+        first, last = (F.timestamp_micros(F.lit(noted[end]).cast("bigint")) for end in ("first", "last"))
+        return cls(stored, instants, first, last, noted["rows_bytes"] or 0, noted["instants_bytes"] or 0)
 
     def pick_from(self, history: DataFrame, time: str) -> DataFrame:
         """The rows of ``history`` at one of the instants. Its scan skips everything outside their span."""
         wanted = self.rows.select(F.explode(self.instants).alias(time))
-        return lookup_join(history.where(F.col(time).between(self.first, self.last)), wanted, [time], "left_semi")
+        in_span = history.where(F.col(time).between(self.first, self.last))
+        return lookup_join(in_span, wanted, [time], "left_semi", self.instants_bytes)
 
 
 class AsOfIndex:

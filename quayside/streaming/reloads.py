@@ -1,16 +1,20 @@
 """Publishing a lookup table as one key-value map per tick of a clock, and enriching messages from those maps."""
 
+import json
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from quayside.functions.times import span_micros, window_number
 from quayside.operators.enrichment import KeyValueMap, with_enriched_text, with_windows
+from quayside.operators.joins import IN_SAMPLE, distinct_with_sample
 from quayside.operators.snapshots import snapshot_maps
 from quayside.operators.timeline import TimedRows
+from quayside.scratch import materialize_observed
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import Table
 from quayside.sources.generated import literal_table
@@ -21,6 +25,7 @@ from quayside.streaming.runner import BatchHandler, StreamRun
 from quayside.streaming.running_table import RunningTable
 
 _MAP_COLUMNS = "tick bigint, tick_ts timestamp, lookup_key string, lookup_value string"
+_MESSAGE_COLUMNS = ["body", "publish_ts"]
 _TICK_HOUR = "tick_hour"
 _HOUR = timedelta(hours=1)
 _POLL_SECONDS = 0.02
@@ -32,10 +37,11 @@ def run_on_ticks(spark: SparkSession, clock: TickClock, checkpoint: str, handle:
     Ticks that are overdue, after a stop for instance, are handled without waiting.
     """
 
-    def when_due(batch: DataFrame, ticks: list[int], load_id: str) -> None:
-        if ticks:
+    def when_due(batch: DataFrame, load_id: str) -> list[int]:
+        if ticks := _ticks_in(batch):
             clock.wait(clock.time_of(ticks[-1]))
             handle(batch, load_id)
+        return ticks
 
     _run_while_ticking(clock.stream(spark), checkpoint, when_due, idle_batches=1)
 
@@ -50,9 +56,10 @@ def publish_map_per_tick(
     """
     reader = _MapReader(query, clock, repeats)
 
-    def publish(batch: DataFrame, ticks: list[int], load_id: str) -> None:
-        if ticks:
+    def publish(batch: DataFrame, load_id: str) -> list[int]:
+        if ticks := _ticks_in(batch):
             maps.append_once(reader.maps_of(ticks, load_id), load_id)
+        return ticks
 
     _run_while_ticking(clock.stream(maps.spark), checkpoint, publish, idle_batches=1)
 
@@ -80,38 +87,43 @@ def enrich_from_live_table(
     maps.create_for_loads(f"{_MAP_COLUMNS}, {_TICK_HOUR} bigint", [_TICK_HOUR])
     tick_ts = F.col("tick_ts")
 
-    def publish_and_release(batch: DataFrame, ticks: list[int], load_id: str) -> None:
-        if ticks:
+    def publish_and_release(batch: DataFrame, load_id: str) -> list[int]:
+        pending = _Pending(batch, held.read_like(batch.select(_MESSAGE_COLUMNS)), window, clock.period)
+        if ticks := pending.ticks:
             published = reader.maps_of(ticks, load_id).withColumn(_TICK_HOUR, window_number(tick_ts, _HOUR))
             maps.append_once(published, load_id, [_TICK_HOUR])
-        arrived = batch.where(F.col("tick").isNull()).select("body", "publish_ts")
-        if not ticks and output.exists() and arrived.isEmpty():
-            return
-        waiting = with_windows(held.read_like(arrived).unionByName(arrived), F.col("publish_ts"), window, clock.period)
-        waiting = waiting.withColumnRenamed("refresh_start", "tick_ts")
-        is_early = F.coalesce(tick_ts > clock.time_of(ticks[-1] if ticks else clock.count - 1), F.lit(False))
-        due = waiting.where(~is_early)
-        asked = TimedRows.store(due.select(tick_ts).distinct(), F.array(tick_ts))
-        hours = F.col(_TICK_HOUR).between(window_number(asked.first, _HOUR), window_number(asked.last, _HOUR))
-        entries = KeyValueMap(asked.pick_from(maps.read().where(hours), "tick_ts"), ["tick_ts"])
-        output.append_once(with_enriched_text(entries.enrich(due)), load_id)
-        held.rewrite(waiting.where(is_early).select(arrived.columns), load_id)
+        if not ticks and output.exists() and not pending.has_arrivals:
+            return ticks
+        now = clock.time_of(ticks[-1] if ticks else clock.count - 1)
+        is_early = F.coalesce(tick_ts > now, F.lit(False))
+        if pending.has_due(now) or not output.exists():
+            asked = TimedRows.store(pending.asked.where(~is_early), F.array(tick_ts))
+            hours = F.col(_TICK_HOUR).between(window_number(asked.first, _HOUR), window_number(asked.last, _HOUR))
+            entries = KeyValueMap(asked.pick_from(maps.read().where(hours), "tick_ts"), ["tick_ts"])
+            enriched = entries.enrich(pending.messages.where(~is_early), pending.sample.where(~is_early))
+            output.append_once(with_enriched_text(enriched), load_id)
+        early = pending.messages.where(is_early if pending.has_early(now) else F.lit(False))
+        held.rewrite(early.select(_MESSAGE_COLUMNS), load_id)
+        return ticks
 
     stream = bare_messages(messages).unionByName(clock.stream(spark), allowMissingColumns=True)
     # After a restart the first micro-batch may be a replay, which takes no new messages.
     _run_while_ticking(stream, checkpoint, publish_and_release, idle_batches=2)
 
 
+def _ticks_in(batch: DataFrame) -> list[int]:
+    return sorted(row.tick for row in batch.select("tick").dropna().collect())
+
+
 def _run_while_ticking(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, list[int], str], None], idle_batches: int
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], list[int]], idle_batches: int
 ) -> None:
-    """Run one stream, handing on each micro-batch with its ticks, until ``idle_batches`` have had none."""
+    """Run one stream until ``handle``, which returns the ticks of a micro-batch, has found none in ``idle_batches``."""
     idle = 0
 
     def on_batch(batch: DataFrame, load_id: str) -> None:
         nonlocal idle
-        ticks = sorted(row.tick for row in batch.select("tick").dropna().collect())
-        handle(batch, ticks, load_id)
+        ticks = handle(batch, load_id)
         idle += not ticks
 
     running = StreamRun(checkpoint, every=timedelta(0)).start(stream, on_batch)
@@ -122,6 +134,42 @@ def _run_while_ticking(
         running.stop()
 
 
+class _Pending:
+    """The held and the new ``messages`` of a micro-batch, and what a single pass tells about them.
+
+    That pass finds the batch's ``ticks``, the ``tick_ts`` that are ``asked`` for, and a ``sample`` to find hot keys in.
+    """
+
+    def __init__(self, batch: DataFrame, held: DataFrame, window: timedelta, period: timedelta) -> None:
+        is_message = F.col("tick").isNull()
+        arrived = batch.select(*_MESSAGE_COLUMNS, "tick", is_message.alias("is_arrival"))
+        rows = with_windows(held.unionByName(arrived, allowMissingColumns=True), F.col("publish_ts"), window, period)
+        rows = rows.withColumnRenamed("refresh_start", "tick_ts")
+        outline, self._noted = materialize_observed(
+            distinct_with_sample(rows.drop("publish_ts", "window_start"), ["tick", "is_arrival", "tick_ts"]),
+            ticks=F.to_json(F.collect_set("tick")),
+            has_arrivals=F.bool_or("is_arrival"),
+            has_untimed=F.bool_or(is_message & F.isnull("tick_ts")),
+            first=F.unix_micros(F.min("tick_ts")),
+            last=F.unix_micros(F.max("tick_ts")),
+        )
+        self.ticks: list[int] = sorted(json.loads(self._noted["ticks"]))
+        self.has_arrivals = bool(self._noted["has_arrivals"])
+        self.messages = rows.where(is_message).drop("tick", "is_arrival")
+        self.asked = outline.where(is_message & ~F.col(IN_SAMPLE)).select("tick_ts")
+        self.sample = outline.where(is_message & F.col(IN_SAMPLE))
+
+    def has_due(self, now: datetime) -> bool:
+        """Whether a message needs no later tick than the one at ``now``."""
+        first = self._noted["first"]
+        return bool(self._noted["has_untimed"]) or (first is not None and first <= TimestampType().toInternal(now))
+
+    def has_early(self, now: datetime) -> bool:
+        """Whether a message must wait for a tick after ``now``."""
+        last = self._noted["last"]
+        return last is not None and last > TimestampType().toInternal(now)
+
+
 class _MapReader:
     """Reads the maps of one micro-batch of ticks after the other."""
 

@@ -12,8 +12,9 @@ from urllib.parse import urlsplit
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark import TaskContext
+from pyspark import Accumulator, TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.sinks.tables import Table
 from quayside.sources.datasets import DATASET_SCHEMAS
@@ -91,6 +92,17 @@ def fewer_tasks_than(spark: SparkSession, limit: int) -> Iterator[None]:
     assert launched < limit, f"{launched} tasks were launched"
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows or stream, and a count of how often any of them has been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def note(_: object) -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(note, "boolean", useArrow=False).asNondeterministic()(rows.columns[0])), reads
+
+
 @contextmanager
 def stopped_at(table: Table, step: str, after: bool = False) -> Iterator[None]:
     """Make the job in the block die just before, or just after, it first calls a method of ``table``."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.backlog import split_into_runs
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import IN_SAMPLE, LookupTable, distinct_with_sample, lookup_join
 from quayside.operators.numbering import number_after, number_rows
 from quayside.operators.thresholds import above_minimum
 from quayside.operators.timeline import AsOfIndex, with_previous
@@ -78,6 +78,19 @@ def test_a_hot_key_is_split_even_if_one_partition_holds_it(spark, no_broadcasts,
         assert largest_task_share(lookup_join(by_key, odd_keys, ["key"])) < 0.15
 
 
+def test_a_sample_drawn_beside_the_distinct_values_spreads_hot_keys(spark, no_broadcasts, skewed, odd_keys):
+    rows = skewed.withColumn("group", F.col("key") % 500)
+    outline = materialize(distinct_with_sample(rows, ["group"]))
+    assert_rows(outline.where(~F.col(IN_SAMPLE)).select("group"), rows.select("group").distinct())
+    with (
+        sql_setting(spark, "spark.sql.shuffle.partitions", "32"),
+        sql_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        joined = LookupTable(odd_keys, ["key"]).join(rows, sample=outline.where(IN_SAMPLE))
+        assert largest_task_share(joined) < 0.15
+    assert_rows(joined, rows.join(odd_keys, "key", "left"))
+
+
 def test_numbers_have_no_gaps_and_follow_the_order_even_among_copies(spark, skewed):
     with sql_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         numbered = number_rows(skewed.fillna(-1), ["key"], "number", first=5)

@@ -4,12 +4,14 @@ import random
 import re
 from collections import Counter
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quayside.operators import enrichment, history
+from quayside.operators.snapshots import snapshot_maps
 from quayside.plans import lookup_quality
 from quayside.plans.lookup_table import merge_snapshots
 from quayside.scratch import materialize
@@ -82,6 +84,15 @@ def test_repeated_keys_miss_and_are_reported_or_fail_a_strict_run(workspace, sna
         enrichment.enrich_from_newest(sent, reloads, workspace.quarantine(strict=True))
 
 
+def test_reporting_repeated_keys_does_not_read_the_other_entries(spark, snapshots):
+    repeats = mock.Mock()
+    entries = snapshot_maps(steady_reloads(spark, 100).union(snapshots((10, "7", None))), repeats)
+    reported, _ = repeats.put.call_args.args
+    assert re.search(r"DataFilters: \[\].*PartitionFilters: \[\w", physical_plan(reported))
+    assert_rows(reported, [(at(10), "7", 2)])
+    assert entries.count() == 399
+
+
 @pytest.mark.parametrize("sql", ["SELECT 1 AS id, 2 AS name FROM absent_table", "SELECT 1 AS id"])
 def test_a_failing_query_or_a_missing_column_raises(spark, sql):
     with pytest.raises(AnalysisException):

@@ -31,7 +31,15 @@ from quayside.streaming.runner import StreamRun
 from quayside.streaming.running_table import RunningTable
 from quayside.streaming.service import ServiceSinks, enrich_requests, retry_dead_letters
 from quayside.streaming.sessions import track_sessions
-from tests.support import assert_rows, at, fewer_tasks_than, stopped_after_first_partition, stopped_at, unreadable
+from tests.support import (
+    assert_rows,
+    at,
+    counting_reads,
+    fewer_tasks_than,
+    stopped_after_first_partition,
+    stopped_at,
+    unreadable,
+)
 
 DAY_S = 86_400
 SNAPSHOTS = "taken timestamp, id string, name string"
@@ -525,6 +533,50 @@ def test_windows_wait_for_the_map_of_their_last_tick_and_a_restart_changes_none(
     assert_rows(workspace.table("output_held").read(), [("a", at(40))])
 
 
+@pytest.fixture
+def enrich_two_windows(workspace, output, run):
+    """Runs messages against a table with a plain, an unset, a repeated and a null key."""
+    sql = "SELECT * FROM VALUES ('a', 'x'), ('', NULL), ('twice', 'x'), ('twice', 'x'), (NULL, 'x') AS live(id, name)"
+
+    def enrich(stream, ticks_per_batch):
+        messages, query = stream.selectExpr("body AS value", "publish_ts AS timestamp"), LookupQuery(sql, "id", "name")
+        clock = TickClock(at(0), timedelta(seconds=10), 4, ticks_per_batch)
+        enrich_from_live_table(messages, query, clock, output, workspace.quarantine(), run.checkpoint)
+
+    return enrich
+
+
+def test_messages_whose_maps_exist_are_read_only_twice(topic, output, enrich_two_windows, no_broadcasts):
+    topic.land(*(message(number, "a", number % 40) for number in range(1000)))
+    stream, reads = counting_reads(topic.stream)
+    enrich_two_windows(stream, ticks_per_batch=4)
+    assert_rows(output.read().select("enriched"), [("a, x",)] * 1000)
+    assert reads.value == 2 * 1000
+
+
+@pytest.mark.parametrize("after", [False, True], ids=["before_holding", "after_holding"])
+def test_odd_messages_leave_a_live_table_job_exactly_once(workspace, topic, output, enrich_two_windows, after):
+    topic.land((1, "a", None, at(0)), message(2, None, 1), message(3, "", 1), message(4, "twice", 1))
+    topic.land(message(5, "a", 39), message(5, "a", 39))
+    with stopped_at(workspace.table("output_held"), "publish", after):
+        enrich_two_windows(topic.stream, ticks_per_batch=1)
+    assert_rows(output.read().select("body", "publish_ts"), [("a", None)])
+    enrich_two_windows(topic.stream, ticks_per_batch=1)
+    misses = [(None, False, "a, null"), (at(10), False, "null, null"), (at(10), False, "twice, null")]
+    hits = [(at(10), True, ", null"), (at(30), True, "a, x"), (at(30), True, "a, x")]
+    assert_rows(output.read().select("tick_ts", "matched", "enriched"), misses + hits)
+    assert_rows(workspace.table("output_held").read(), [])
+    repeats = [(at(seconds), "twice", 2) for seconds in (0, 10, 20, 30)]
+    assert_rows(workspace.quarantine().table.read().drop("load_id"), repeats)
+
+
+def test_maps_and_an_empty_output_are_stored_even_if_no_message_comes(workspace, topic, output, enrich_two_windows):
+    enrich_two_windows(topic.stream, ticks_per_batch=4)
+    assert_rows(output.read(), [])
+    entries = [(tick, key) for tick in range(4) for key in ("a", "")]
+    assert_rows(workspace.table("output_maps").read().select("tick", "lookup_key"), entries)
+
+
 def test_a_failing_query_fails_the_reload(lookup, output, run):
     broken = LookupQuery("SELECT * FROM absent_table", "id", "name")
     with pytest.raises(StreamingQueryException, match="absent_table"):
