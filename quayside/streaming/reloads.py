@@ -15,6 +15,7 @@ from quayside.operators.joins import IN_SAMPLE, distinct_with_sample
 from quayside.operators.snapshots import snapshot_maps
 from quayside.operators.timeline import TimedRows
 from quayside.scratch import materialize_observed
+from quayside.session import time_statistics
 from quayside.sinks.quarantine import Quarantine
 from quayside.sinks.tables import Table
 from quayside.sources.generated import literal_table
@@ -91,7 +92,8 @@ def enrich_from_live_table(
         pending = _Pending(batch, held.read_like(batch.select(_MESSAGE_COLUMNS)), window, clock.period)
         if ticks := pending.ticks:
             published = reader.maps_of(ticks, load_id).withColumn(_TICK_HOUR, window_number(tick_ts, _HOUR))
-            maps.append_once(published, load_id, [_TICK_HOUR])
+            with time_statistics(published.sparkSession):
+                maps.append_once(published, load_id, [_TICK_HOUR])
         if not ticks and output.exists() and not pending.has_arrivals:
             return ticks
         now = clock.time_of(ticks[-1] if ticks else clock.count - 1)
@@ -102,8 +104,11 @@ def enrich_from_live_table(
             entries = KeyValueMap(asked.pick_from(maps.read().where(hours), "tick_ts"), ["tick_ts"])
             enriched = entries.enrich(pending.messages.where(~is_early), pending.sample.where(~is_early))
             output.append_once(with_enriched_text(enriched), load_id)
-        early = pending.messages.where(is_early if pending.has_early(now) else F.lit(False))
-        held.rewrite(early.select(_MESSAGE_COLUMNS), load_id)
+        early = pending.messages.where(is_early).select(_MESSAGE_COLUMNS)
+        if pending.has_early(now):
+            held.rewrite(early, load_id)
+        elif pending.has_held:
+            held.rewrite(early.limit(0), load_id)
         return ticks
 
     stream = bare_messages(messages).unionByName(clock.stream(spark), allowMissingColumns=True)
@@ -149,12 +154,14 @@ class _Pending:
             distinct_with_sample(rows.drop("publish_ts", "window_start"), ["tick", "is_arrival", "tick_ts"]),
             ticks=F.to_json(F.collect_set("tick")),
             has_arrivals=F.bool_or("is_arrival"),
+            has_held=F.bool_or(F.isnull("is_arrival")),
             has_untimed=F.bool_or(is_message & F.isnull("tick_ts")),
             first=F.unix_micros(F.min("tick_ts")),
             last=F.unix_micros(F.max("tick_ts")),
         )
         self.ticks: list[int] = sorted(json.loads(self._noted["ticks"]))
         self.has_arrivals = bool(self._noted["has_arrivals"])
+        self.has_held = bool(self._noted["has_held"])
         self.messages = rows.where(is_message).drop("tick", "is_arrival")
         self.asked = outline.where(is_message & ~F.col(IN_SAMPLE)).select("tick_ts")
         self.sample = outline.where(is_message & F.col(IN_SAMPLE))

@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -570,6 +571,24 @@ def test_odd_messages_leave_a_live_table_job_exactly_once(workspace, topic, outp
     assert_rows(workspace.quarantine().table.read().drop("load_id"), repeats)
 
 
+def test_stored_maps_can_be_skipped_by_time_whatever_the_session_writes(spark, workspace, topic, enrich_two_windows):
+    with sql_setting(spark, "spark.sql.parquet.outputTimestampType", "INT96"):
+        enrich_two_windows(topic.stream, ticks_per_batch=4)
+        assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+    maps = workspace.table("output_maps").read()
+    footers = [pq.read_metadata(urlsplit(uri).path) for uri in maps.inputFiles()]
+    spans = [footer.row_group(0).column(maps.columns.index("tick_ts")).statistics for footer in footers]
+    assert all(spans)
+    assert (min(span.min for span in spans), max(span.max for span in spans)) == (at(0), at(30))
+
+
+def test_the_held_table_is_left_alone_while_no_message_waits(workspace, topic, output, enrich_two_windows):
+    topic.land(message(1, "a", 1), message(1, "a", 1), (2, None, None, at(0)))
+    enrich_two_windows(topic.stream, ticks_per_batch=2)
+    assert_rows(output.read().select("enriched"), [("a, x",), ("a, x",), ("null, null",)])
+    assert workspace.table("output_held").read().inputFiles() == []
+
+
 def test_maps_and_an_empty_output_are_stored_even_if_no_message_comes(workspace, topic, output, enrich_two_windows):
     enrich_two_windows(topic.stream, ticks_per_batch=4)
     assert_rows(output.read(), [])
