@@ -53,11 +53,15 @@ def enrich_as_of(
     time: Column,
     repeats: Quarantine | None = None,
     load_id: str | None = None,
+    refresh: timedelta | None = None,
 ) -> DataFrame:
-    """Enrich each message from the latest snapshot at or before ``time``, named in ``snapshot_ts``."""
-    index = AsOfIndex(messages, time, snapshots, "snapshot_ts")
+    """Enrich each message from the latest snapshot at or before ``time``, named in ``snapshot_ts``.
+
+    ``refresh``, the usual time between snapshots, only tells where to search first. Older ones are still found.
+    """
+    index = AsOfIndex(messages, time, snapshots, "snapshot_ts", sampled=["body"], spacing=refresh)
     maps = snapshot_maps(index.history_in_use(), repeats, load_id)
-    return KeyValueMap(maps, ["snapshot_ts"]).enrich(index.matched_rows())
+    return KeyValueMap(maps, ["snapshot_ts"]).enrich(index.matched_rows(), index.matched_sample())
 
 
 def enrich_by_window(

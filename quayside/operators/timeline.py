@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import shifted, window_number, window_start
-from quayside.operators.joins import LookupTable, lookup_join
+from quayside.operators.joins import IN_SAMPLE, LookupTable, distinct_with_sample, lookup_join
 from quayside.operators.sizing import row_bytes
 from quayside.scratch import materialize_observed
+from quayside.session import sql_setting
 
 _SEARCH_SLOT = timedelta(minutes=1)
 _RECENT_PAST = timedelta(hours=1)
@@ -54,31 +55,53 @@ class AsOfIndex:
 
     This as-of match needs neither a range join nor a sort of the rows. The index holds, for each minute in
     use, its own instants and the last one before it, and every row looks up its minute.
+
+    The pass that finds the minutes also draws the sample in which joins look for hot keys. Name in ``sampled`` the
+    columns that a later join needs in it. The usual ``spacing`` of the instants, if known, lets less history be read.
     """
 
-    def __init__(self, rows: DataFrame, time: Column, history: DataFrame, instant: str) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        time: Column,
+        history: DataFrame,
+        instant: str,
+        sampled: Sequence[str] = (),
+        spacing: timedelta | None = None,
+    ) -> None:
         self._rows, self._time, self._history, self._instant = rows, time, history, instant
-        asked = TimedRows.store(rows.select(_slot(time)).dropna().distinct(), F.array("_slot"))
-        known = _instants_around(history.select(F.col(instant).alias("_instant")), asked).distinct()
+        slotted = rows.select(_slot(time), time.alias("_time"), *sampled)
+        outline = TimedRows.store(distinct_with_sample(slotted, ["_slot"]), F.array("_slot"))
+        self._sample = outline.rows.where(IN_SAMPLE).drop(IN_SAMPLE)
+        asked = outline.rows.where(~F.col(IN_SAMPLE)).select("_slot").dropna()
+        known = _instants_around(history.select(F.col(instant).alias("_instant")), outline, spacing).distinct()
         slots = (
             known.select("_instant", _slot(F.col("_instant")))
-            .unionByName(asked.rows, allowMissingColumns=True)
+            .unionByName(asked, allowMissingColumns=True)
             .groupBy("_slot")
             .agg(F.collect_list("_instant").alias("_within"), F.bool_or(F.isnull("_instant")).alias("_asked"))
         )
         index = with_previous(slots, [], "_slot", F.array_max("_within"), "_before").where("_asked").drop("_asked")
         self._index = TimedRows.store(index, F.array_append("_within", F.col("_before")))
+        self._by_slot = LookupTable(self._index.rows, ["_slot"], self._index.rows_bytes)
 
     def matched_rows(self) -> DataFrame:
         """The rows with their instant added, which is null for those that are older than the history."""
-        indexed = LookupTable(self._index.rows, ["_slot"]).join(self._rows.select("*", _slot(self._time)))
-        in_own_slot = F.array_max(F.filter("_within", lambda candidate: candidate <= self._time))
-        return indexed.select(*self._rows.columns, F.coalesce(in_own_slot, "_before").alias(self._instant))
+        return self._matched(self._rows, self._time)
+
+    def matched_sample(self) -> DataFrame:
+        """The ``sampled`` columns and the instant of a sample of the rows, which are not read again for it."""
+        return self._matched(self._sample.drop("_slot"), F.col("_time")).drop("_time")
 
     def history_in_use(self) -> DataFrame:
         """The part of the history that was in force during the minutes of the rows."""
         return self._index.pick_from(self._history, self._instant)
 
+    def _matched(self, rows: DataFrame, time: Column) -> DataFrame:
+        indexed = self._by_slot.join(rows.select("*", _slot(time)), sample=self._sample)
+        in_own_slot = F.array_max(F.filter("_within", lambda candidate: candidate <= time))
+        return indexed.select(*rows.columns, F.coalesce(in_own_slot, "_before").alias(self._instant))
+
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str) -> DataFrame:
     """Add the last non-null ``value`` of the earlier rows with the same, non-null ``keys``.
@@ -106,9 +129,21 @@ def _slot(time: Column) -> Column:
     return window_start(time, _SEARCH_SLOT).alias("_slot")
 
 
-def _instants_around(instants: DataFrame, slots: TimedRows) -> DataFrame:
+def _instants_around(instants: DataFrame, slots: TimedRows, spacing: timedelta | None) -> DataFrame:
     """The instants that can matter to the slots. The distant past is read only if the recent one has none."""
     instant = F.col("_instant")
     candidates = instants.where(instant < shifted(slots.last, _SEARCH_SLOT))
-    recent = candidates.where(instant >= shifted(slots.first, -_RECENT_PAST))
-    return candidates if recent.where(instant <= slots.first).isEmpty() else recent
+    # Twice the spacing allows for an instant that is a little late.
+    look_backs = [2 * spacing, _RECENT_PAST] if spacing and 2 * spacing < _RECENT_PAST else [_RECENT_PAST]
+    for look_back in look_backs:
+        recent = candidates.where(instant >= shifted(slots.first, -look_back))
+        if _has_rows(recent.where(instant <= slots.first)):
+            return recent
+    return candidates
+
+
+def _has_rows(rows: DataFrame) -> bool:
+    """Whether a narrow filter leaves a row. Few partitions can hold one, so the search starts on all cores at once."""
+    spark = rows.sparkSession
+    with sql_setting(spark, "spark.sql.limit.initialNumPartitions", str(spark.sparkContext.defaultParallelism)):
+        return bool(rows.select().take(1))

@@ -94,7 +94,7 @@ def enrich_as_delivered(
 
     def enrich(batch: DataFrame, load_id: str) -> None:
         snapshots = lookup.query.snapshots(output.spark)
-        enriched = enrich_as_of(batch, snapshots, F.col("delivered_ts"), lookup.repeats, load_id)
+        enriched = enrich_as_of(batch, snapshots, F.col("delivered_ts"), lookup.repeats, load_id, lookup.refresh)
         output.append_once(with_enriched_text(enriched), load_id)
 
     paced = run if run.every is None else replace(run, every=max(run.every, lookup.refresh))

@@ -3,18 +3,20 @@
 import random
 import re
 from bisect import bisect_right
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.backlog import split_into_runs
+from quayside.operators.enrichment import enrich_as_of
 from quayside.operators.joins import IN_SAMPLE, LookupTable, distinct_with_sample, lookup_join
 from quayside.operators.numbering import number_after, number_rows
 from quayside.operators.thresholds import above_minimum
 from quayside.operators.timeline import AsOfIndex, with_previous
 from quayside.scratch import Scratch, materialize
 from quayside.session import sql_setting
-from tests.support import assert_rows, at, bag, physical_plan
+from tests.support import assert_rows, at, bag, counting_reads, physical_plan, unreadable
 
 DAY_S = 86_400
 
@@ -146,3 +148,34 @@ def test_the_as_of_index_agrees_with_a_binary_search(frame, earliest_row_s):
     index = AsOfIndex(rows, F.col("time"), history, "taken")
     assert_rows(index.matched_rows(), expected)
     assert {taken for _, taken in expected} - {None} <= {taken for (taken,) in bag(index.history_in_use())}
+
+
+@pytest.mark.parametrize("age_s", [0, 20, 21, 3600, 3601, 9 * DAY_S])
+def test_an_instant_is_found_however_much_older_than_the_spacing_it_is(frame, age_s):
+    history = frame([(at(-age_s - 1),), (at(-age_s),), (at(1),), (None,)], "taken timestamp")
+    rows = frame([(at(0),)], "time timestamp")
+    index = AsOfIndex(rows, F.col("time"), history, "taken", spacing=timedelta(seconds=10))
+    assert_rows(index.matched_rows(), [(at(0), at(-age_s))])
+
+
+def test_a_regular_history_is_read_only_near_the_rows(workspace, frame):
+    table = workspace.table("history")
+    table.append(frame([("x", -600), ("x", -10)], "value string, taken_s int"), ["taken_s"])
+    history = table.read().select(F.timestamp_seconds("taken_s").alias("taken"))
+    rows = frame([(at(5),)], "time timestamp")
+    with unreadable(table, "taken_s = -600"):
+        index = AsOfIndex(rows, F.col("time"), history, "taken", spacing=timedelta(seconds=10))
+        assert_rows(index.matched_rows(), [(at(5), at(-10))])
+
+
+def test_an_as_of_lookup_spreads_hot_keys_after_one_pass_over_the_messages(spark, frame, no_broadcasts, skewed):
+    sent, reads = counting_reads(skewed.select(F.col("key").cast("string").alias("body"), F.lit(at(5)).alias("time")))
+    reloads = frame([(at(0), "7", "x")], "snapshot_ts timestamp, lookup_key string, lookup_value string")
+    with (
+        sql_setting(spark, "spark.sql.shuffle.partitions", "32"),
+        sql_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        enriched = enrich_as_of(sent, reloads, F.col("time"))
+        assert reads.value == 60_000
+        assert largest_task_share(enriched) < 0.15
+    assert_rows(enriched.select("lookup_value"), skewed.select(F.when(F.col("key") == 7, "x")))

@@ -84,6 +84,22 @@ def test_repeated_keys_miss_and_are_reported_or_fail_a_strict_run(workspace, sna
         enrichment.enrich_from_newest(sent, reloads, workspace.quarantine(strict=True))
 
 
+@pytest.mark.parametrize("broadcast_up_to", ["10m", "-1"])
+def test_an_as_of_lookup_takes_nulls_copies_and_no_rows_at_all(spark, frame, snapshots, broadcast_up_to):
+    def enrich(rows, reloads):
+        sent = frame(rows, "body string, time timestamp")
+        return enrichment.enrich_as_of(sent, reloads, F.col("time"), refresh=timedelta(seconds=10)).drop("time")
+
+    reloads = snapshots((0, "a", "x"), (0, "", None), (0, "twice", "x"), (0, "twice", "x"), (10, None, "x"))
+    rows = [("a", at(1)), ("a", at(1)), ("", at(1)), ("twice", at(1)), (None, at(10)), ("a", at(10)), ("a", None)]
+    hits = [("a", at(0), True, "x"), ("a", at(0), True, "x"), ("", at(0), True, None)]
+    misses = [(*asked, False, None) for asked in [("twice", at(0)), (None, at(10)), ("a", at(10)), ("a", None)]]
+    with sql_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_up_to):
+        assert_rows(enrich(rows, reloads), hits + misses)
+        assert_rows(enrich([("a", at(1))], snapshots()), [("a", None, False, None)])
+        assert_rows(enrich([], reloads), [])
+
+
 def test_reporting_repeated_keys_does_not_read_the_other_entries(spark, snapshots):
     repeats = mock.Mock()
     entries = snapshot_maps(steady_reloads(spark, 100).union(snapshots((10, "7", None))), repeats)

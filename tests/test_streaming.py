@@ -473,6 +473,15 @@ def test_new_snapshots_are_picked_up_without_a_restart(workspace, frame, topic,
     assert_rows(output.read().select("snapshot_ts", "enriched"), expected)
 
 
+def test_delivered_messages_are_read_only_twice(frame, topic, source, lookup, output, run, no_broadcasts):
+    source.append(frame([(at(0), "a", "x")], SNAPSHOTS))
+    topic.land(*(message(number, "a", number % 90) for number in range(1000)))
+    stream, reads = counting_reads(topic.stream)
+    lookups.enrich_as_delivered(stream, lookup, output, run).awaitTermination()
+    assert_rows(output.read().select("enriched"), [("a, x",)] * 1000)
+    assert reads.value == 2 * 1000
+
+
 def test_a_repeated_key_fails_a_strict_stream_before_it_writes(frame, topic, source, lookup, output, run):
     source.append(frame([(at(0), "a", "x"), (at(0), "a", "y")], SNAPSHOTS))
     topic.land(message(1, "a", 1))
